@@ -20,11 +20,14 @@ _SHORT_NAMES = {"location_country": "country", "location_city": "city", "dob_age
 def rollup_by_place(detail: DataFrame) -> DataFrame:
     """Count and mean age per city, per country and in total. ``rollup_level`` tells nulls from subtotals."""
     cities = _age_totals(detail.withColumnsRenamed(_SHORT_NAMES), "country", "city")
-    level = F.when(F.grouping("country") == 1, "total").when(F.grouping("city") == 1, "country").otherwise("city")
+
+    def level(name: str, *keys: str) -> DataFrame:
+        return cities.groupBy(*keys).agg(*_merged_summary()).select(F.lit(name).alias("rollup_level"), "*")
+
     return (
-        cities.rollup("country", "city")
-        .agg(level.alias("rollup_level"), *_merged_summary())
-        .select("rollup_level", "country", "city", "user_count", "avg_age")
+        level("city", "country", "city")
+        .unionByName(level("country", "country"), allowMissingColumns=True)
+        .unionByName(level("total"), allowMissingColumns=True)
     )
 
 

@@ -80,6 +80,8 @@ def heavy_keys(messages: DataFrame, one_in: int = 1000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(xxhash64(msg_key), {counters})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Without a grouping key, a task that has no sketches to combine fails.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total"))
         .select("total", F.explode(F.expr(f"approx_top_k_estimate(sketch, {counters}).item")).alias("item"))
     )
