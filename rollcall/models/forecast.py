@@ -8,6 +8,9 @@ from rollcall.workspace import materialize
 
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
+# Single hours are noisy, so each time of day also learns from this many hours on either side.
+_NEIGHBOUR_HOURS = 2
+
 
 def forecast(history: DataFrame, hours: DataFrame) -> DataFrame:
     """Add ``forecast_count`` to rows with an ``hour``, learning from ``hourly_counts`` in ``history``.
@@ -17,7 +20,13 @@ def forecast(history: DataFrame, hours: DataFrame) -> DataFrame:
     no rows.
     """
     past = history.withColumns(_seasons())
-    usual = past.groupBy("time_of_day").agg(F.median("message_count").alias("usual"))
+    nearby = F.sequence(F.col("hour") - _NEIGHBOUR_HOURS, F.col("hour") + _NEIGHBOUR_HOURS)
+    usual = (
+        history.withColumn("hour", F.explode(nearby))
+        .withColumns(_seasons())
+        .groupBy("time_of_day")
+        .agg(F.median("message_count").alias("usual"))
+    )
     factors = (
         past.join(usual, "time_of_day")
         .groupBy("weekday")

@@ -12,9 +12,6 @@ from rollcall.workspace import materialize
 # Two persons can be near duplicates only if they agree in all of these.
 _SAME = ("location_country", "location_city", "name_first", "dob_age")
 
-# Namesakes are paired in tiles of about this many persons.
-_TILE_PERSONS = 500
-
 
 def persons(detail: DataFrame, email: Column, *columns: str) -> DataFrame:
     """One row per non-empty value of ``email``: the one with the smallest id."""
@@ -51,11 +48,12 @@ def linked_clusters(detail: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(detail: DataFrame) -> DataFrame:
+def near_duplicates(detail: DataFrame, tile_persons: int = 500) -> DataFrame:
     """Pairs of persons with the same place, first name and age whose surnames are at most one edit apart.
 
     Distinct surnames are matched first, through patterns that only similar names share, and persons
     are joined on afterwards. The work therefore grows with the matches, not with a block's size squared.
+    Many namesakes are cut into tiles of about ``tile_persons``, so that no one task lists all their matches.
     """
     named = (
         persons(detail, folded("email"), *_SAME, "name_last")
@@ -66,7 +64,7 @@ def near_duplicates(detail: DataFrame) -> DataFrame:
     crowded = named.groupBy("block").count().where("count > 1").select("block")
     people = materialize(salted_join(named, crowded, ["block"], "left_semi"), "crowded-persons")
 
-    names = people.groupBy("block", "name_last").agg(F.ceil(F.count("*") / _TILE_PERSONS).alias("tiles"))
+    names = people.groupBy("block", "name_last").agg(F.ceil(F.count("*") / tile_persons).alias("tiles"))
     tiled = salted_join(people, names, ["block", "name_last"]).select(
         "block", "name_last", F.pmod(F.xxhash64("id"), "tiles"), "id"
     )

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.sinks.store import Batch
 
+_CASSANDRA = "org.apache.spark.sql.cassandra"
+
 # Cassandra refuses null and empty partition keys. These stand in for them, and real keys that begin
 # with the escape character get a second one.
 _ESCAPE, _NULL_KEY, _EMPTY_KEY = "~", "~null", "~"
@@ -21,8 +22,6 @@ class CassandraTable:
     ``text_keys`` names key columns that may be null or empty, such as the summary's ``country``.
     """
 
-    source_format: ClassVar[str] = "org.apache.spark.sql.cassandra"
-
     spark: SparkSession
     keyspace: str
     table: str
@@ -43,7 +42,7 @@ class CassandraTable:
         return self.append(rows, batch)
 
     def read(self) -> DataFrame:
-        rows = self.spark.read.format(self.source_format).options(**self._connection()).load()
+        rows = self.spark.read.format(_CASSANDRA).options(**self._connection()).load()
         for name in self.text_keys:
             key = F.nullif(F.col(name), F.lit(_NULL_KEY))
             rows = rows.withColumn(name, F.regexp_replace(key, f"^{_ESCAPE}", ""))
@@ -63,7 +62,7 @@ class CassandraTable:
             key = F.col(name)
             stand_in = F.when(key.isNull(), _NULL_KEY).when(key == "", _EMPTY_KEY)
             rows = rows.withColumn(name, stand_in.otherwise(F.regexp_replace(key, f"^{_ESCAPE}", "$0$0")))
-        rows.write.format(self.source_format).options(**self._connection() | options).mode(mode).save()
+        rows.write.format(_CASSANDRA).options(**self._connection() | options).mode(mode).save()
         return True
 
 
@@ -75,8 +74,6 @@ class MongoCollection:
     unless the rows bring an ``_id``.
     """
 
-    source_format: ClassVar[str] = "mongodb"
-
     spark: SparkSession
     uri: str = field(repr=False)
     database: str
@@ -93,7 +90,7 @@ class MongoCollection:
         return self._write(rows, "append", {"operationType": "replace", "idFieldList": ",".join(keys)})
 
     def read(self) -> DataFrame:
-        return self.spark.read.format(self.source_format).options(**self._connection()).load()
+        return self.spark.read.format("mongodb").options(**self._connection()).load()
 
     def _connection(self) -> dict[str, str]:
         return {
@@ -104,5 +101,5 @@ class MongoCollection:
         }
 
     def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> bool:
-        rows.write.format(self.source_format).options(**self._connection() | options).mode(mode).save()
+        rows.write.format("mongodb").options(**self._connection() | options).mode(mode).save()
         return True

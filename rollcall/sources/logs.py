@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +55,6 @@ class KafkaTopic:
     Publishing is at least once.
     """
 
-    source_format: ClassVar[str] = "kafka"
-
     spark: SparkSession
     bootstrap_servers: str = "localhost:9092"
     topic: str = DEFAULT_TOPIC
@@ -70,11 +68,11 @@ class KafkaTopic:
         start = self.starting_offsets
         position = start if isinstance(start, str) else json.dumps({self.topic: dict(start)})
         options = self._options({"subscribe": self.topic, "startingOffsets": position})
-        return _from_kafka(self.spark.readStream.format(self.source_format).options(**options).load())
+        return _from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     def read(self) -> DataFrame:
         options = self._options({"subscribe": self.topic, "startingOffsets": "earliest"})
-        return _from_kafka(self.spark.read.format(self.source_format).options(**options).load())
+        return _from_kafka(self.spark.read.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame, batch: Batch | None = None) -> bool:
         headers = [
@@ -88,7 +86,7 @@ class KafkaTopic:
             F.array(*headers).cast("array<struct<key: string, value: binary>>").alias("headers"),
         )
         options = self._options({"topic": self.topic, **_DELIVERY})
-        records.write.format(self.source_format).options(**options).mode("append").save()
+        records.write.format("kafka").options(**options).mode("append").save()
         return True
 
     def _options(self, defaults: dict[str, str]) -> dict[str, str]:
