@@ -1,16 +1,17 @@
-"""The command line: run the consumer or the producer from a configuration file, or a plan on a folder."""
+"""Run the consumer or the producer from a configuration file, or a plan over a folder of tables."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import yaml
 from pyspark.sql import SparkSession
 
-from rollcall.config import Config, ConfigError
-from rollcall.plans.catalog import all_plans
-from rollcall.streaming.consumer import consume, rebuild_summary
-from rollcall.streaming.producer import keep_publishing, publish
-from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, await_all, start, supervised
+from rollcall import service
+from rollcall.config import Config, ConfigError, bind_arguments
+from rollcall.plans.catalog import all_plans, plan_options
+from rollcall.session import start_session
 
 logger = logging.getLogger(__name__)
 
@@ -32,35 +33,33 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _consume(arguments: argparse.Namespace) -> None:
     """Stream the log into the configured sinks."""
-    config, spark = _deployment(arguments.config)
-    trigger = UNTIL_CAUGHT_UP if arguments.once else config.trigger
-    consume(config.open_log(spark), config.open_sinks(spark, arguments.sink), trigger)
+    spark, config = _deployment(arguments.config)
+    service.run_consumer(spark, config, arguments.sink, arguments.once)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Publish the users of landed responses to the log."""
-    config, spark = _deployment(arguments.config)
-    landing, log = config.open_responses(spark), config.open_log(spark)
+    spark, config = _deployment(arguments.config)
     if arguments.all:
-        publish(landing.read(), log)
-        return
-    writer = keep_publishing(landing.stream(), log, config.producer.get("forget_after"))
-    trigger = UNTIL_CAUGHT_UP if arguments.once else config.trigger
-    with supervised() as queries:
-        queries.append(start(writer, config.producer_checkpoint(), trigger, "producer"))
-        await_all(queries)
+        service.publish_all(spark, config)
+    else:
+        service.run_producer(spark, config, arguments.once)
 
 
 def _rebuild(arguments: argparse.Namespace) -> None:
     """Replace a summary sink's table with the summary of the whole log."""
-    config, spark = _deployment(arguments.config)
-    rebuild_summary(config.open_log(spark), config.open_summary(spark, arguments.sink))
+    spark, config = _deployment(arguments.config)
+    service.rebuild_sink(spark, config, arguments.sink)
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a plan over the tables of a data folder."""
     _start_logging({})
-    result = all_plans()[arguments.plan](_session({}), arguments.data_dir)
+    plan = all_plans()[arguments.plan]
+    defaults = plan_options(plan)
+    options = {name: _option_value(text, defaults.get(name)) for name, text in arguments.set}
+    run = bind_arguments(plan, options, arguments.plan, leading=2)
+    result = run(start_session(dict(arguments.conf)), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -70,43 +69,62 @@ def _run(arguments: argparse.Namespace) -> None:
 def _list(arguments: argparse.Namespace) -> None:
     """List the plans."""
     for name, plan in all_plans().items():
-        print(f"{name}: {plan.__doc__}")
+        print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    """Show what a plan returns, and its options."""
+    plan = all_plans()[arguments.plan]
+    print(inspect.getdoc(plan))
+    for name, default in plan_options(plan).items():
+        print(f"  --set {name}=...  (default: {default!r})")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollcall", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    consuming, publishing, rebuilding = add("consume", _consume), add("publish", _publish), add("rebuild", _rebuild)
-    for subparser in (consuming, publishing, rebuilding):
+    consume, publish, rebuild = add("consume", _consume), add("publish", _publish), add("rebuild", _rebuild)
+    for subparser in (consume, publish, rebuild):
         subparser.add_argument("config", help="a YAML configuration file")
-    for subparser in (consuming, publishing):
+    for subparser in (consume, publish):
         subparser.add_argument("--once", action="store_true", help="stop after catching up")
-    consuming.add_argument("--sink", action="append", default=[], help="run only this sink; may be repeated")
-    publishing.add_argument("--all", action="store_true", help="publish all responses, without a checkpoint")
-    rebuilding.add_argument("--sink", required=True, help="the summary sink whose table is replaced")
-
-    running = add("run", _run)
-    running.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from 'rollcall list'")
-    running.add_argument("data_dir", help="the folder with the Parquet tables")
-    running.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+    consume.add_argument("--sink", action="append", default=[], help="run only this sink; may be repeated")
+    publish.add_argument("--all", action="store_true", help="publish all responses, without a checkpoint")
+    rebuild.add_argument("--sink", required=True, help="the summary sink whose table is replaced")
+
     add("list", _list)
+    describe, run = add("describe", _describe), add("run", _run)
+    for subparser in (describe, run):
+        subparser.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from 'rollcall list'")
+    run.add_argument("data_dir", help="the folder with the Parquet tables")
+    run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+    for flag, meaning in (("--set", "an option of the plan"), ("--conf", "a Spark setting")):
+        run.add_argument(flag, action="append", default=[], type=_assignment, metavar="NAME=VALUE", help=meaning)
     return parser
 
 
-def _deployment(path: str) -> tuple[Config, SparkSession]:
-    config = Config.load(path)
-    _start_logging(config.logging)
-    return config, _session(config.spark)
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _option_value(text: str, default: object) -> object:
+    """Numbers and lists are written as in YAML. Text and paths are taken as they are."""
+    return text if default is None or isinstance(default, str) else yaml.safe_load(text)
 
 
-def _session(settings: Mapping) -> SparkSession:
-    return SparkSession.builder.config(map={"spark.app.name": "rollcall", **settings}).getOrCreate()
+def _deployment(path: str) -> tuple[SparkSession, Config]:
+    config = Config.load(path)
+    _start_logging(config.logging)
+    return start_session(config.spark), config
 
 
 def _start_logging(settings: Mapping) -> None:

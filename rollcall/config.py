@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.sinks.databases import CassandraTable, MongoCollection
 from rollcall.sinks.folder import FolderTable
+from rollcall.sinks.store import Store
 from rollcall.sources.landing import ResponseFiles, ResponseTable
 from rollcall.sources.logs import FolderLog, KafkaTopic, Log
 from rollcall.streaming import aggregates, consumer, matching, routing, users, widening
@@ -89,7 +90,7 @@ class Config:
             raise ConfigError(f"cannot read {path}: {error}") from error
         if not isinstance(sections, Mapping):
             raise ConfigError(f"{path} must hold a mapping of sections")
-        return _bound(cls, _with_environment(sections), str(path))()
+        return bind_arguments(cls, _with_environment(sections), str(path))()
 
     def open_log(self, spark: SparkSession) -> Log:
         return _open(spark, self.log, "log")
@@ -106,13 +107,26 @@ class Config:
             raise ConfigError("the configuration has no sinks")
         return [_open_sink(spark, name, _one_of(self.sinks, name, "sink")) for name in names or self.sinks]
 
-    def open_summary(self, spark: SparkSession, name: str):
-        """The target of a summary sink. Any other sink is refused, as its rows would be replaced."""
+    def open_target(self, spark: SparkSession, name: str) -> Store:
+        """The store that a sink writes to."""
         section = _one_of(self.sinks, name, "sink")
-        if section.get("job") != consumer.keep_summary.__name__:
-            raise ConfigError(f"sinks.{name} does not hold the country summary")
         return _open(spark, _required(section, "target", f"sinks.{name}"), f"sinks.{name}.target")
 
+    def open_summary(self, spark: SparkSession, name: str) -> Store:
+        """The target of a summary sink. Any other sink is refused, as its rows would be replaced."""
+        if _one_of(self.sinks, name, "sink").get("job") != consumer.keep_summary.__name__:
+            raise ConfigError(f"sinks.{name} does not hold the country summary")
+        return self.open_target(spark, name)
+
+
+def bind_arguments(function: Callable, arguments: Mapping[str, Any], where: str, leading: int = 0) -> Callable:
+    """Bind all arguments but the leading ones, so that a misspelt key fails before anything runs."""
+    try:
+        inspect.signature(function).bind(*[None] * leading, **arguments)
+    except TypeError as error:
+        raise ConfigError(f"{where}: {error}") from None
+    return partial(function, **arguments)
+
 
 def _open_sink(spark: SparkSession, name: str, section: Mapping[str, Any]) -> consumer.Sink:
     where = f"sinks.{name}"
@@ -121,21 +135,14 @@ def _open_sink(spark: SparkSession, name: str, section: Mapping[str, Any]) -> co
     for key in section.keys() - {"job", "checkpoint"}:
         value = _open(spark, section[key], f"{where}.{key}") if isinstance(section[key], Mapping) else section[key]
         arguments[key] = _PREPARED[key](value) if key in _PREPARED else value
-    return consumer.Sink(name, _bound(job, arguments, where, leading=1), _required(section, "checkpoint", where))
+    checkpoint = _required(section, "checkpoint", where)
+    return consumer.Sink(name, bind_arguments(job, arguments, where, leading=1), checkpoint)
 
 
 def _open(spark: SparkSession, section: Mapping[str, Any], where: str):
     kind = _one_of(KINDS, _required(section, "kind", where), f"{where}.kind")
-    return _bound(kind, {key: value for key, value in section.items() if key != "kind"}, where, leading=1)(spark)
-
-
-def _bound(function: Callable, arguments: Mapping[str, Any], where: str, leading: int = 0) -> Callable:
-    """Bind all arguments but the leading ones, so that a misspelt key fails before anything runs."""
-    try:
-        inspect.signature(function).bind(*[None] * leading, **arguments)
-    except TypeError as error:
-        raise ConfigError(f"{where}: {error}") from None
-    return partial(function, **arguments)
+    arguments = {key: value for key, value in section.items() if key != "kind"}
+    return bind_arguments(kind, arguments, where, leading=1)(spark)
 
 
 def _required(section: Mapping[str, Any], key: str, where: str):

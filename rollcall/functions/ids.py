@@ -16,10 +16,19 @@ def email_in_key(key: Column | str) -> Column:
     return F.substr(key, F.lit(UUID_LENGTH + 1))
 
 
+def key_checksum() -> Column:
+    """The number whose remainder picks a keyed message's partition."""
+    return F.crc32("msg_key")
+
+
+def derived_uuid(text: Column | str) -> Column:
+    """The MD5 of a text, in the layout of a UUID."""
+    return F.regexp_replace(F.md5(text), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+
+
 def position_id() -> Column:
-    """An id in UUID layout made from a message's place in the log, so a replay repeats it."""
-    digest = F.md5(F.concat_ws(":", "topic", "msg_partition", "msg_offset"))
-    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    """An id made from a message's place in the log, so a replay repeats it."""
+    return derived_uuid(F.concat_ws(":", "topic", "msg_partition", "msg_offset"))
 
 
 def content_digest(*names: str) -> Column:

@@ -2,98 +2,116 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
-from itertools import product
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollcall.models.holdout import split_persons
 from rollcall.schemas import PLAUSIBLE_AGES
-from rollcall.workspace import materialize
-
-logger = logging.getLogger(__name__)
+from rollcall.workspace import cached, materialize
 
 _CATEGORIES = ("gender", "name_title", "name_first", "location_country")
 
-# Category values are hashed into this many buckets, which bounds the model that is broadcast.
-_BUCKETS = 1 << 18
+# Category values are hashed into this many buckets, which bounds the table that is broadcast.
+_BUCKETS = 1 << 20
 
 # A bucket's mean age is pulled towards the overall mean as if it had this many more persons.
 _PRIOR_PERSONS = 2
 
+# Keeps the regression solvable when features repeat each other, as they do among very few persons.
+_RIDGE = 0.01
+
 # The prediction when there is nobody to learn from.
 _FALLBACK_AGE = 40.0
 
 
 @dataclass(frozen=True)
-class AgeModel:
-    """A linear model of the years since registration and of the mean age in each category."""
+class AgeFeatures:
+    """Turns a profile into numbers: years since registration, and how much older each category is than all."""
 
     mean_age: float
     buckets: DataFrame
-    weights: tuple[float, ...] = ()
 
     @classmethod
-    def fit(cls, people: DataFrame) -> AgeModel:
-        """Learn from rows with a ``known_age``. Spark adds up the normal equations in one pass."""
-        mean_age = people.agg(F.coalesce(F.avg("known_age"), F.lit(_FALLBACK_AGE))).first()[0]
-        excess = F.col("known_age") - mean_age
-        memberships = F.posexplode(F.array(*map(_bucket, _CATEGORIES))).alias("category", "bucket")
+    def fit(cls, people: DataFrame, mean_age: float) -> AgeFeatures:
+        """Add up, per bucket, the persons and the years by which they exceed the mean."""
         buckets = (
-            people.select("known_age", memberships)
-            .groupBy("category", "bucket")
-            .agg(F.struct(F.sum(excess).alias("excess"), F.count("*").alias("persons")).alias("seen"))
+            people.select("known_age", F.explode(F.array(*map(_bucket, _CATEGORIES))).alias("bucket"))
+            .groupBy("bucket")
+            .agg(F.sum(F.col("known_age") - mean_age).alias("excess"), F.count("*").alias("persons"))
         )
-        encoder = cls(mean_age, materialize(buckets, "age-buckets"))
+        return cls(mean_age, materialize(buckets, "age-buckets"))
+
+    def transform(self, people: DataFrame, in_training: bool = False) -> DataFrame:
+        """Add the vector ``features``.
+
+        In training each person is left out of their own buckets, or a rare name would look like a
+        perfect predictor.
+        """
+        own_excess, own_count = (F.col("known_age") - self.mean_age, 1) if in_training else (0, 0)
+        years = F.when(F.col("registered_age").between(*PLAUSIBLE_AGES), F.col("registered_age"))
+        features = {"years_unknown": years.isNull().cast("int"), "years": years, "years_squared": years**2}
+        rows = people
+        for name in _CATEGORIES:
+            bucket, excess, persons = (f"{name}_{column}" for column in self.buckets.columns)
+            lookup = F.broadcast(self.buckets.toDF(bucket, excess, persons))
+            rows = rows.withColumn(bucket, _bucket(name)).join(lookup, bucket, "left")
+            features[f"{name}_effect"] = (F.col(excess) - own_excess) / (F.col(persons) - own_count + _PRIOR_PERSONS)
+        rows = rows.withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in features.items()})
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        return assembler.transform(rows).select(*people.columns, "features")
+
+
+@dataclass(frozen=True)
+class AgeModel:
+    """A linear regression on ``AgeFeatures``. Without two different ages to learn from, it is just a mean."""
+
+    features: AgeFeatures
+    regression: LinearRegressionModel | None
 
-        # Each person is left out of their own buckets, or rare names would look like perfect predictors.
-        features = encoder._with_features(people, own_excess=excess, own_count=1)
-        names = [name for name in features.columns if name.startswith("_feature")]
-        products = [f"coalesce(sum({a} * {b}), 0)" for a, b in product(names, [*names, "_target"])]
-        sums = np.array(features.withColumn("_target", excess).selectExpr(*products).first(), dtype=float)
-        sums = sums.reshape(len(names), -1)
-        weights = np.linalg.solve(sums[:, :-1] + np.eye(len(names)), sums[:, -1])
-        return cls(mean_age, encoder.buckets, tuple(weights.tolist()))
+    @classmethod
+    def fit(cls, people: DataFrame) -> AgeModel:
+        """Learn from rows with a ``known_age``."""
+        mean_age, ages_differ = people.agg(
+            F.coalesce(F.avg("known_age"), F.lit(_FALLBACK_AGE)), F.min("known_age") < F.max("known_age")
+        ).first()
+        features = AgeFeatures.fit(people, mean_age)
+        if not ages_differ:
+            return cls(features, None)
+        learner = LinearRegression(labelCol="known_age", solver="normal", regParam=_RIDGE)
+        with cached(features.transform(people, in_training=True).select("features", "known_age")) as training:
+            return cls(features, learner.fit(training))
 
     def predict(self, people: DataFrame) -> DataFrame:
         """Add ``predicted_age``, a plausible age also for missing and unseen values."""
-        age = sum((F.col(f"_feature{index}") * weight for index, weight in enumerate(self.weights)), self.mean_age)
+        if self.regression is None:
+            return people.withColumn("predicted_age", F.lit(self.features.mean_age))
         youngest, oldest = (F.lit(float(limit)) for limit in PLAUSIBLE_AGES)
-        plausible = F.least(F.greatest(age, youngest), oldest)
-        return self._with_features(people).select(*people.columns, plausible.alias("predicted_age"))
-
-    def _with_features(self, people: DataFrame, own_excess: Column | int = 0, own_count: int = 0) -> DataFrame:
-        years = F.when(F.col("registered_age").between(*PLAUSIBLE_AGES), F.col("registered_age"))
-        known_years = F.coalesce(years.cast("double"), F.lit(0.0))
-        features = [F.lit(1.0), years.isNull().cast("double"), known_years, known_years**2]
-        for number, name in enumerate(_CATEGORIES):
-            lookup = self.buckets.where(F.col("category") == number).select("bucket", "seen")
-            lookup = F.broadcast(lookup.toDF(f"_bucket{number}", f"_seen{number}"))
-            people = people.join(lookup, _bucket(name) == F.col(f"_bucket{number}"), "left")
-            seen = F.col(f"_seen{number}")
-            effect = (seen["excess"] - own_excess) / (seen["persons"] - own_count + _PRIOR_PERSONS)
-            features.append(F.coalesce(effect, F.lit(0.0)))
-        return people.withColumns({f"_feature{index}": feature for index, feature in enumerate(features)})
+        plausible = F.least(F.greatest("prediction", youngest), oldest)
+        predicted = self.regression.transform(self.features.transform(people))
+        return predicted.select(*people.columns, plausible.alias("predicted_age"))
 
 
 def impute_ages(detail: DataFrame) -> DataFrame:
-    """Predict the age of persons who lack a plausible one or are held out, and log the error on the latter."""
+    """Predict the age of the persons who lack a plausible one or are held out, having learned from the others."""
     known_age = F.when(F.col("dob_age").between(*PLAUSIBLE_AGES), F.col("dob_age"))
     people = split_persons(detail.withColumn("known_age", known_age), "known_age", "registered_age", *_CATEGORIES)
     teaches = ~F.col("held_out") & F.col("known_age").isNotNull()
-    model = AgeModel.fit(people.where(teaches))
-    result = model.predict(people.where(~teaches)).select("id", "known_age", "predicted_age")
-    judged, error, baseline = result.agg(
-        F.count("known_age"),
-        F.sqrt(F.avg((F.col("known_age") - F.col("predicted_age")) ** 2)),
-        F.sqrt(F.avg((F.col("known_age") - model.mean_age) ** 2)),
+    predicted = AgeModel.fit(people.where(teaches)).predict(people.where(~teaches))
+    return predicted.select("id", "known_age", "predicted_age")
+
+
+def age_errors(predictions: DataFrame) -> Row:
+    """How many ``persons`` from ``impute_ages`` can be judged, the ``rmse`` on them, and that of their own mean."""
+    return predictions.agg(
+        F.count("known_age").alias("persons"),
+        F.sqrt(F.avg((F.col("known_age") - F.col("predicted_age")) ** 2)).alias("rmse"),
+        F.stddev_pop("known_age").alias("rmse_of_mean"),
     ).first()
-    logger.info("Age RMSE on %d held-out persons: %s; always guessing the mean: %s", judged, error, baseline)
-    return result
 
 
-def _bucket(name: str) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(_BUCKETS))
+def _bucket(category: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(category), category), F.lit(_BUCKETS))

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollcall.functions.geo import coarser_edge, degree_cell, on_globe
 from rollcall.models.holdout import split_persons
 from rollcall.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 _POINT = ("coordinates_latitude", "coordinates_longitude")
 
 # Cell sizes in degrees. The largest cell covers the globe, so every place gets some vote.
@@ -62,16 +59,17 @@ class CountryMap:
 
 
 def impute_countries(detail: DataFrame) -> DataFrame:
-    """Predict the country of persons who lack one or are held out, and log the accuracy on the latter."""
+    """Predict the country of the persons who lack one or are held out, having learned from the others."""
     people = split_persons(detail, "location_country", *_POINT).where(on_globe(*map(F.col, _POINT)))
     teaches = ~F.col("held_out") & F.col("location_country").isNotNull()
     predicted = CountryMap.fit(people.where(teaches)).predict(people.where(~teaches))
-    result = predicted.select("id", F.col("location_country").alias("known_country"), "predicted_country")
-    result = materialize(result, "predicted-countries")
+    return predicted.select("id", F.col("location_country").alias("known_country"), "predicted_country")
+
+
+def country_accuracy(predictions: DataFrame) -> Row:
+    """How many ``persons`` from ``impute_countries`` can be judged, and the ``accuracy`` on them."""
     is_right = (F.col("known_country") == F.col("predicted_country")).cast("int")
-    judged, accuracy = result.agg(F.count(is_right), F.avg(is_right)).first()
-    logger.info("Country accuracy on %d held-out persons: %s", judged, accuracy)
-    return result
+    return predictions.agg(F.count(is_right).alias("persons"), F.avg(is_right).alias("accuracy")).first()
 
 
 def _with_cell(people: DataFrame) -> DataFrame:

@@ -6,17 +6,18 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.geo import EARTH_RADIUS_KM, arc_km, degree_cell, on_globe, unit_vector
+from rollcall.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 _POINT = ("coordinates_latitude", "coordinates_longitude")
-_AXES = "xyz"
-_SEEDING_STEPS = 100
+_AXES = ("x", "y", "z")
 
 
 @dataclass(frozen=True)
@@ -29,40 +30,37 @@ class Regions:
     def fit(cls, detail: DataFrame, count: int = 12, tolerance_km: float = 50, max_passes: int = 200) -> Regions:
         """Learn ``count`` non-empty regions, or one per place if there are fewer places.
 
-        Lloyd's passes run over all rows until every center is within the tolerance of its rows' mean.
-        They start from centers fitted to the one-degree map cells, so few passes are needed.
+        MLlib's k-means first runs on the one-degree map cells, which are few however many rows there
+        are. Passes over all rows then move the centers until each is within the tolerance of its
+        rows' mean, and start a missing region at a point far from its center. One pass is usual.
         """
         points = _points(detail)
-        model = cls(_seeds(points, count))
+        model = cls(_centers_of_cells(points, count))
+        if not len(model.centers):
+            return model
         for passes in range(1, max_passes + 1):
-            if not len(model.centers):
-                return model
             means, outposts = model._regroup(points)
-            if len(means) == len(model.centers) and (len(means) == count or not len(outposts)):
-                if np.linalg.norm(means - model.centers, axis=1).max() * EARTH_RADIUS_KM < tolerance_km:
-                    logger.info("Found %d regions in %d passes", len(means), passes)
-                    return model
+            all_regions_found = len(means) == len(model.centers) and (len(means) == count or not len(outposts))
+            if all_regions_found and _longest_move_km(model.centers, means) < tolerance_km:
+                logger.info("Found %d regions in %d passes", len(means), passes)
+                return model
             model = cls(np.concatenate([means, outposts])[:count])
         raise RuntimeError(f"the region centers still move after {max_passes} passes")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per region, with its center in degrees."""
-        x, y, z = self.centers.T
-        centers = {
-            "region_id": np.arange(len(x), dtype=np.int32),
-            "center_latitude": np.degrees(np.arctan2(z, np.hypot(x, y))),
-            "center_longitude": np.degrees(np.arctan2(y, x)),
-        }
-        return spark.createDataFrame(pa.table(centers))
+        ids = spark.range(len(self.centers), numPartitions=1).select(F.col("id").cast("int").alias("region_id"))
+        return ids.select("region_id", *self._center_in_degrees())
 
     def assign(self, detail: DataFrame) -> DataFrame:
         """Each row that lies on the globe, with its nearest center and the distance to it."""
-        return (
-            self._with_nearest(_points(detail))
-            .join(F.broadcast(self.table(detail.sparkSession)), "region_id")
-            .withColumn("distance_km", arc_km(F.col("squared_chord")))
-            .select("id", "region_id", "center_latitude", "center_longitude", "distance_km")
-        )
+        distance = arc_km(F.col("squared_chord")).alias("distance_km")
+        return self._with_nearest(_points(detail)).select("id", "region_id", *self._center_in_degrees(), distance)
+
+    def _center_in_degrees(self) -> list[Column]:
+        x, y, z = self.centers.T
+        angles = {"center_latitude": np.arctan2(z, np.hypot(x, y)), "center_longitude": np.arctan2(y, x)}
+        return [F.get(F.lit(np.degrees(angle)), F.col("region_id")).alias(name) for name, angle in angles.items()]
 
     def _with_nearest(self, points: DataFrame) -> DataFrame:
         chords = ", ".join(
@@ -88,9 +86,10 @@ class Regions:
             .collect()
         )
         regions.sort(key=lambda region: region.region_id)
-        means = _directions(
-            np.array([region.total for region in regions]), self.centers[[region.region_id for region in regions]]
-        )
+        totals = np.array([region.total for region in regions])
+        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+        # Points that cancel out have no mean direction, and their region keeps its center.
+        means = np.divide(totals, lengths, self.centers[[region.region_id for region in regions]], where=lengths > 1e-9)
         return means, np.array([region.farthest for region in regions if region.divisible]).reshape(-1, 3)
 
 
@@ -99,27 +98,19 @@ def _points(detail: DataFrame) -> DataFrame:
     return detail.where(on_globe(*point)).withColumns(unit_vector(*point))
 
 
-def _directions(vectors: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    """Scale to unit length. Points that cancel out have no direction and get the fallback."""
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.divide(vectors, lengths, out=np.array(fallback, dtype=float), where=lengths > 1e-9)
-
-
-def _seeds(points: DataFrame, count: int) -> np.ndarray:
-    """Weighted k-means++ on the sums of the one-degree cells, of which there are at most 64,800."""
+def _centers_of_cells(points: DataFrame, count: int) -> np.ndarray:
+    """Up to ``count`` centers for the one-degree cells, each cell weighted by its rows."""
     south, west = degree_cell(*map(F.col, _POINT))
-    cells = points.groupBy(south.alias("south"), west.alias("west")).agg(*[F.sum(a).alias(a) for a in _AXES])
-    totals = cells.toArrow().to_pandas().sort_values(["south", "west"])[list(_AXES)].to_numpy(dtype=float)
-    weights = np.linalg.norm(totals, axis=1)
-    places = totals / weights[:, None]
-
-    random = np.random.default_rng(0)
-    chosen, distances = [], np.ones(len(places))
-    while len(chosen) < count and (odds := weights * distances).any():
-        chosen.append(random.choice(len(places), p=odds / odds.sum()))
-        distances = np.minimum(distances, np.square(places - places[chosen[-1]]).sum(axis=1) / 4)
-    centers = places[chosen]
-    for _ in range(_SEEDING_STEPS if chosen else 0):
-        members = np.eye(len(centers))[(places @ centers.T).argmax(axis=1)]
-        centers = _directions(members.T @ totals, centers)
-    return centers
+    cells = points.groupBy(south.alias("south"), west.alias("west")).agg(
+        array_to_vector(F.array(*[F.avg(axis) for axis in _AXES])).alias("features"), F.count("*").alias("rows")
+    )
+    cells = materialize(cells.sortWithinPartitions("south", "west"), "map-cells")
+    if cells.isEmpty():
+        return np.empty((0, len(_AXES)))
+    learner = KMeans(k=count, weightCol="rows", distanceMeasure="cosine", maxIter=100, tol=1e-6, seed=0)
+    centers = np.array(learner.fit(cells).clusterCenters())
+    return centers / np.linalg.norm(centers, axis=1, keepdims=True)
+
+
+def _longest_move_km(before: np.ndarray, after: np.ndarray) -> float:
+    return np.linalg.norm(after - before, axis=1).max() * EARTH_RADIUS_KM

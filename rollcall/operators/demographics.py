@@ -170,6 +170,6 @@ def _age_totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def _merged_summary() -> list[Column]:
     return [
-        F.sum("rows").alias("user_count"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("user_count"),
         F.try_divide(F.sum("age_sum"), F.sum("age_count")).alias("avg_age"),
     ]

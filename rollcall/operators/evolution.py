@@ -15,26 +15,20 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, StructType
 
 from rollcall.functions.ids import position_id
-from rollcall.functions.jsontext import evaluated_once
+from rollcall.functions.jsontext import FAULT, parse_object, was_object
 from rollcall.functions.text import utf8
 from rollcall.operators.drift import message_shapes
-from rollcall.operators.records import with_record
-from rollcall.schemas import BYTES, DETAIL, DOUBLE, INT, LONG, TEXT, USER_LEAVES, flat_name
+from rollcall.schemas import BYTES, DETAIL, DOUBLE, INT, LONG, TEXT, USER_LEAVES, JsonPath, flat_name, nested_schema
 
 UNMAPPED = "unmapped_value"
 
-JsonPath = tuple[str, ...]
-
 _DECLARED = {flat_name(path): tuple(path.split(".")) for path in USER_LEAVES}
 _COLUMN_TYPES = {"integer": LONG, "fraction": DOUBLE, "boolean": BooleanType(), "string": TEXT, "array": TEXT}
 _KINDS_HELD = {INT: {"integer"}, LONG: {"integer"}, DOUBLE: {"integer", "fraction"}, BooleanType(): {"boolean"}}
-_VARIANTS_HELD = {LONG: "^BIGINT", DOUBLE: "^(BIGINT|DECIMAL|DOUBLE)", BooleanType(): "^BOOLEAN"}
-
-# Member names that a variant path can address.
-_ADDRESSABLE = re.compile(r'[^"?]+')
+_MAX_DEPTH = 8
 
 
 class Layout(NamedTuple):
@@ -44,6 +38,14 @@ class Layout(NamedTuple):
     complete: bool
 
 
+class _Leaf(NamedTuple):
+    """A column and the member that it is read from."""
+
+    column: str
+    path: JsonPath
+    data_type: DataType
+
+
 def widen(schema: StructType, messages: DataFrame, max_columns: int = 200) -> Layout:
     """Add the columns that the messages need, commonest member first, up to ``max_columns`` in all."""
     widened = StructType(list(schema))
@@ -53,12 +55,12 @@ def widen(schema: StructType, messages: DataFrame, max_columns: int = 200) -> La
     members = _leaf_counts(messages).orderBy(F.desc("message_count"), "names", "kind").take(most + 1)
     complete = len(members) <= most
     for names, kind, _ in members:
-        types = [column.dataType for column in widened if _path_of(column) == tuple(names)]
-        if any(held == TEXT or kind in _KINDS_HELD[held] for held in types):
+        leaves, path = _leaves(widened), tuple(names)
+        if _has_place(leaves, path, kind):
             continue
-        if len(widened) >= max_columns or not all(_ADDRESSABLE.fullmatch(name) for name in names):
+        if len(widened) >= max_columns or len(path) > _MAX_DEPTH or path[0] == FAULT:
             complete = False
-        elif types:
+        elif any(leaf.path == path for leaf in leaves):
             widened.add(_unused_name(widened, [*names, "text"]), TEXT, metadata={"path": names})
         else:
             widened.add(_unused_name(widened, names), _COLUMN_TYPES[kind], metadata={"path": names})
@@ -66,29 +68,25 @@ def widen(schema: StructType, messages: DataFrame, max_columns: int = 200) -> La
 
 
 def widened_rows(messages: DataFrame, layout: Layout) -> DataFrame:
-    """One row per message in the layout's schema. Declared columns mean what they always did."""
-    values = {"id": position_id()}
-    leftovers: dict[JsonPath, Column] = {}
-    for column in layout.schema:
-        path = _path_of(column)
-        if not path:
-            continue
-        if column.name in _DECLARED:
-            values[column.name] = F.col(".".join(path))
-        elif path in leftovers:
-            values[column.name] = leftovers.pop(path)
-        else:
-            values[column.name] = _member(path, column.dataType)
-        if column.dataType != TEXT:
-            leftovers[path] = F.when(values[column.name].isNull(), _member(path, TEXT))
-
-    unplaced = F.coalesce(*leftovers.values(), F.lit(None)).isNotNull() | F.lit(not layout.complete)
-    values[UNMAPPED] = F.when(~F.col("is_object") | F.col("_document").isNull() | unplaced, F.col("msg_value"))
-    return (
-        with_record(messages)
-        .withColumn("_document", evaluated_once(F.try_parse_json(utf8("msg_value"))))
-        .select(*[values[column.name].alias(column.name, metadata=column.metadata) for column in layout.schema])
-    )
+    """One row per message in the layout's schema. Declared columns mean what they always did.
+
+    One schema cannot read a member in two ways, so the columns are read in groups. Every message is
+    parsed for the first group; only those with a value that did not fit it are parsed for the others.
+    """
+    leaves = _leaves(layout.schema)
+    spares = _spare_leaves(leaves)
+    rows, values, read_before = messages, {"id": position_id()}, []
+    for number, group in enumerate(_without_overlaps(leaves + spares)):
+        reading = f"_reading{number}"
+        text = F.col("_reading0")[FAULT] if number else utf8("msg_value")
+        rows = rows.withColumn(reading, _parsed(text, group))
+        values |= {leaf.column: _unless_taken(leaf, reading, read_before) for leaf in group}
+        read_before += [(reading, leaf.path) for leaf in group]
+
+    leftover = F.coalesce(*[values[spare.column] for spare in spares], F.lit(None))
+    all_placed = was_object(F.col("_reading0")) & leftover.isNull() & F.lit(layout.complete)
+    values[UNMAPPED] = F.when(~all_placed, F.col("msg_value"))
+    return rows.select(*[values[column.name].alias(column.name, metadata=column.metadata) for column in layout.schema])
 
 
 def _leaf_counts(messages: DataFrame) -> DataFrame:
@@ -101,21 +99,70 @@ def _leaf_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _path_of(column: StructField) -> JsonPath:
-    return _DECLARED.get(column.name) or tuple(column.metadata.get("path", ()))
+def _leaves(schema: StructType) -> list[_Leaf]:
+    paths = [_DECLARED.get(column.name) or tuple(column.metadata.get("path", ())) for column in schema]
+    return [_Leaf(column.name, path, column.dataType) for column, path in zip(schema, paths) if path]
+
+
+def _has_place(leaves: list[_Leaf], path: JsonPath, kind: str) -> bool:
+    """A text column holds any value, and also whole objects unless there are columns for their members."""
+    for leaf in leaves:
+        if leaf.path == path and (leaf.data_type == TEXT or kind in _KINDS_HELD[leaf.data_type]):
+            return True
+        if leaf.data_type == TEXT and _lies_below(path, leaf.path):
+            if not any(_lies_below(other.path, leaf.path) for other in leaves):
+                return True
+    return False
+
+
+def _lies_below(path: JsonPath, parent: JsonPath) -> bool:
+    return len(path) > len(parent) and path[: len(parent)] == parent
+
+
+def _overlap(a: JsonPath, b: JsonPath) -> bool:
+    return a == b or _lies_below(a, b) or _lies_below(b, a)
 
 
 def _unused_name(schema: StructType, names: list[str]) -> str:
     """Spark ignores the case of column names, so ``Location`` and ``location`` need a number."""
-    stem = re.sub("[^a-z0-9]+", "_", "_".join(names).lower())
+    stem = re.sub("[^a-z0-9]+", "_", "_".join(names).lower()) or "_"
     taken = {name.lower() for name in [*schema.names, *DETAIL.names, "commit_number"]}
     candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
     return next(name for name in candidates if name not in taken)
 
 
-def _member(path: JsonPath, data_type: DataType) -> Column:
-    """The leaf at a path if the type holds it. Text holds everything but objects, which have own leaves."""
-    member = F.try_variant_get("_document", "$" + "".join(f'["{name}"]' for name in path), "variant")
-    sent_as = F.schema_of_variant(member)
-    held = ~sent_as.startswith("OBJECT") if data_type == TEXT else sent_as.rlike(_VARIANTS_HELD[data_type])
-    return F.when(held, member.try_cast(data_type))
+def _spare_leaves(leaves: list[_Leaf]) -> list[_Leaf]:
+    """Text readings of the leaves that have no text column, to notice a number too large for its own."""
+    as_text = {leaf.path for leaf in leaves if leaf.data_type == TEXT}
+    return [_Leaf(f"{leaf.column} (spare)", leaf.path, TEXT) for leaf in leaves if leaf.path not in as_text]
+
+
+def _without_overlaps(leaves: list[_Leaf]) -> list[list[_Leaf]]:
+    """Put each leaf into the first group that reads nothing at, above or below its path."""
+    groups: list[list[_Leaf]] = [[]]
+    for leaf in leaves:
+        free = [group for group in groups if not any(_overlap(leaf.path, other.path) for other in group)]
+        if free:
+            free[0].append(leaf)
+        else:
+            groups.append([leaf])
+    return groups
+
+
+def _parsed(text: Column, leaves: list[_Leaf]) -> Column:
+    parsed = parse_object(text, nested_schema({leaf.path: leaf.data_type for leaf in leaves}))
+    return parsed.cast(nested_schema({_field(leaf.path): leaf.data_type for leaf in leaves} | {FAULT: TEXT}))
+
+
+def _field(path: JsonPath) -> str:
+    """Where ``_parsed`` puts a member. Member names may hold any character, or differ only in case."""
+    return ".".join(f"m{name.encode().hex()}" for name in path)
+
+
+def _unless_taken(leaf: _Leaf, reading: str, read_before: list[tuple[str, JsonPath]]) -> Column:
+    """The leaf's value, unless an earlier reading has already placed what stands there."""
+    rivals = {f"{name}.{_field(path[: len(leaf.path)])}" for name, path in read_before if _overlap(path, leaf.path)}
+    value = F.col(f"{reading}.{_field(leaf.path)}")
+    for rival in sorted(rivals):
+        value = F.when(F.isnull(rival), value)
+    return value

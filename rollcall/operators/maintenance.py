@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rollcall.functions.ids import email_in_key, position_id
+from rollcall.functions.ids import derived_uuid, email_in_key, position_id
 from rollcall.functions.text import folded, salted_hash
 from rollcall.operators.dedup import latest_by
 from rollcall.operators.profiles import deleted_users
-from rollcall.operators.records import leaf_columns, with_record
+from rollcall.operators.records import leaf_columns, nested_columns, with_record
 from rollcall.operators.skew import salted_join
 from rollcall.schemas import DETAIL_COLUMNS, MESSAGE_ORDER
 from rollcall.workspace import materialize
 
+_DOCUMENT_ID_DIGITS = 24
+
 
 def merge_by_email(detail: DataFrame, messages: DataFrame) -> DataFrame:
     """The detail table with each email's last message merged in, and a ``merge_action`` for each row.
@@ -45,10 +47,7 @@ def without_copies(detail: DataFrame) -> DataFrame:
 
 def differing_records(documents: DataFrame, detail: DataFrame) -> DataFrame:
     """The records that the two stores hold a different number of times, with both counts."""
-    rows = documents.select(*leaf_columns(), F.lit(True).alias("is_document")).unionByName(
-        detail.select(*DETAIL_COLUMNS, F.lit(False).alias("is_document"))
-    )
-    counted = _by_record(rows).agg(
+    counted = _by_record(_both_stores(documents, detail)).agg(
         F.count_if("is_document").alias("document_count"),
         F.count_if(~F.col("is_document")).alias("detail_count"),
     )
@@ -70,6 +69,31 @@ def drift_by_country(differing: DataFrame, detail: DataFrame) -> DataFrame:
     )
 
 
+def one_sided_records(documents: DataFrame, detail: DataFrame) -> DataFrame:
+    """The records that only one store has, each once: ``is_document`` and its smallest ``row_key`` there."""
+    return (
+        _by_record(_both_stores(documents, detail))
+        .agg(
+            F.bool_and("is_document").alias("is_document"),
+            F.bool_or("is_document").alias("in_documents"),
+            F.min("row_key").alias("row_key"),
+        )
+        .where(F.col("is_document") == F.col("in_documents"))
+        .drop("in_documents")
+    )
+
+
+def missing_detail(one_sided: DataFrame) -> DataFrame:
+    """The detail rows to add for ``one_sided_records``. Their ids follow from the documents' keys."""
+    return one_sided.where("is_document").select(derived_uuid("row_key").alias("id"), *DETAIL_COLUMNS)
+
+
+def missing_documents(one_sided: DataFrame) -> DataFrame:
+    """The documents to add for ``one_sided_records``. Their keys follow from the detail rows' ids."""
+    document_id = F.substring(F.md5("row_key"), 1, _DOCUMENT_ID_DIGITS).alias("document_id")
+    return one_sided.where(~F.col("is_document")).select(document_id, *nested_columns())
+
+
 def deleted_emails(messages: DataFrame) -> DataFrame:
     """The folded emails of deleted users, each once."""
     emails = deleted_users(messages).select(folded(email_in_key("user_key")).alias("folded_email"))
@@ -93,6 +117,20 @@ def masked(detail: DataFrame, salt: str) -> DataFrame:
     )
 
 
+def small_crowds(detail: DataFrame, min_people: int) -> DataFrame:
+    """The combinations of country, gender and age that fewer than ``min_people`` people have in ``masked``."""
+    return (
+        detail.groupBy(F.col("location_country").alias("country"), "gender", "dob_age")
+        .agg(F.count_distinct(folded("email")).alias("people_count"), F.count("*").alias("row_count"))
+        .where(F.col("people_count") < min_people)
+    )
+
+
+def _both_stores(documents: DataFrame, detail: DataFrame) -> DataFrame:
+    flat = documents.select(*leaf_columns(), F.col("document_id").alias("row_key"), F.lit(True).alias("is_document"))
+    return flat.union(detail.select(*DETAIL_COLUMNS, "id", F.lit(False)))
+
+
 def _by_record(rows: DataFrame) -> GroupedData:
     """Group by all leaves. A sort compares keys in order, so the one that best tells rows apart leads."""
     return rows.groupBy("email", *[name for name in DETAIL_COLUMNS if name != "email"])

@@ -1,11 +1,12 @@
 """Offsets: how the log's partitions are filled, and how far each sink has read them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import micros_between, utc_date
 from rollcall.operators.sequences import Sequences
 from rollcall.operators.skew import join_small
+from rollcall.operators.summary import summarize, with_country_and_age
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
@@ -82,6 +83,45 @@ def backlog(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def committed_summaries(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """For each sink, the country summary of the messages below its committed offsets, from one parse."""
+    rows = with_country_and_age(messages).select("msg_partition", "msg_offset", "country", "age")
+    with_sinks = join_small(rows, sink_offsets(positions).drop("planned_offset"), ["msg_partition"])
+    return summarize(with_sinks.where(F.col("msg_offset") < F.col("committed_offset")), "sink_name", "country")
+
+
+def daily_progress(positions: DataFrame) -> DataFrame:
+    """Per sink and day of planning: its batches, how long they took, and by how many offsets it advanced.
+
+    A partition's first committed position is where counting starts.
+    """
+    dated = positions.withColumn("batch_date", utc_date("planned_at"))
+    finished, sink_and_day = F.col("committed_at").isNotNull(), ["sink_name", "batch_date"]
+    seconds = micros_between(F.min("planned_at"), F.max("committed_at")) / 1e6
+    batches = (
+        dated.groupBy(*sink_and_day, "batch_id")
+        .agg(F.when(F.bool_and(finished), seconds).alias("seconds"))
+        .groupBy(*sink_and_day)
+        .agg(
+            F.count("*").alias("batch_count"),
+            F.count_if(F.isnull("seconds")).alias("unfinished_count"),
+            F.avg("seconds").alias("avg_batch_seconds"),
+            F.max("seconds").alias("max_batch_seconds"),
+        )
+    )
+    days = Window.partitionBy("sink_name", "msg_partition").orderBy("batch_date")
+    reached_before = F.coalesce(F.max("last").over(days.rowsBetween(Window.unboundedPreceding, -1)), "first")
+    advances = (
+        dated.where(finished)
+        .groupBy(*sink_and_day, "msg_partition")
+        .agg(F.min("next_offset").alias("first"), F.max("next_offset").alias("last"))
+        .withColumn("advance", F.greatest(F.col("last") - reached_before, F.lit(0)))
+        .groupBy(*sink_and_day)
+        .agg(F.sum("advance").alias("offsets_advanced"))
+    )
+    return batches.join(advances, sink_and_day, "left").fillna({"offsets_advanced": 0})
+
+
 def commit_delays(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per sink and day, how long messages took until the first commit that covered their offset.
 

@@ -10,6 +10,7 @@ from rollcall.functions.text import utf8
 from rollcall.operators.dedup import latest_by
 from rollcall.operators.records import with_record
 from rollcall.operators.sequences import Sequences
+from rollcall.operators.summary import as_totals
 from rollcall.schemas import DELETED, MESSAGE_ORDER, flat_name, user_fields
 
 
@@ -40,6 +41,29 @@ def deleted_users(messages: DataFrame) -> DataFrame:
     return latest_by(events, ["user_key"], MESSAGE_ORDER).where(DELETED).select("user_key")
 
 
+def population_changes(incoming: DataFrame, remembered: DataFrame) -> DataFrame:
+    """What a batch's ``latest_events`` do to the totals per country, given the same users' earlier ones.
+
+    An event that is newer than the remembered one takes the old profile away and adds its own. A
+    deletion has no profile to add or to take away.
+    """
+    event = F.struct(
+        F.struct(*MESSAGE_ORDER).alias("order"),
+        DELETED,
+        F.col("location_country").alias("country"),
+        F.col("dob_age").alias("age"),
+    )
+    new, old = F.col("new"), F.col("old")
+    profiles = (
+        incoming.select("user_key", event.alias("new"))
+        .join(remembered.select("user_key", event.alias("old")), "user_key", "left")
+        .where(old.isNull() | (new["order"] > old["order"]))
+        .select(F.inline(F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))))
+        .where(~F.col(DELETED))
+    )
+    return as_totals(profiles, F.col("sign"))
+
+
 def location_history(messages: DataFrame) -> DataFrame:
     """One numbered version for each period in which a user stayed in one country and city.
 
@@ -51,6 +75,9 @@ def location_history(messages: DataFrame) -> DataFrame:
         *MESSAGE_ORDER,
         F.when(~F.col(DELETED), F.struct("location_country", "location_city")).alias("place"),
     )
+    events = users.computed_once(events, "places")
+
+    # A deletion has no place, so it closes a version without opening one.
     place, before, instant = F.col("place"), F.col("before"), F.col("msg_timestamp")
     moved = ~place.eqNullSafe(before)
     marked = users.with_previous(events, "before", place).select(
@@ -58,6 +85,8 @@ def location_history(messages: DataFrame) -> DataFrame:
         (moved & place.isNotNull()).cast("long").alias("opens"),
         (moved & before.isNotNull()).alias("closes"),
     )
+
+    # An event can have two roles: a member of its own version, and the end of the one before.
     last_version = F.coalesce("opened", F.lit(0))
     as_member = F.struct((last_version + F.col("opens")).alias("version"), F.lit(True).alias("is_member"))
     as_end = F.struct(last_version.alias("version"), F.lit(False).alias("is_member"))
@@ -76,6 +105,29 @@ def location_history(messages: DataFrame) -> DataFrame:
     )
 
 
+def daily_population(messages: DataFrame) -> DataFrame:
+    """Per country, the days on which users came or went, and how many lived there at the day's end.
+
+    Only a user's last event of each day matters, so even the busiest has no more rows than days.
+    """
+    events = profile_events(messages, ["location.country"]).withColumn("day", utc_date("msg_timestamp"))
+    # The struct tells a user whose country is unknown from one who has been deleted.
+    home, before = F.when(~F.col(DELETED), F.struct(F.col("location_country").alias("country"))), F.col("before")
+    changes = (
+        latest_by(events, ["user_key", "day"], MESSAGE_ORDER)
+        .withColumn("before", F.lag(home).over(Window.partitionBy("user_key").orderBy("day")))
+        .where(~home.eqNullSafe(before))
+        .select("day", F.stack(F.lit(2), home, F.lit(True), before, F.lit(False)).alias("home", "arrives"))
+        .where(F.col("home").isNotNull())
+    )
+    so_far = Window.partitionBy("country").orderBy("population_date")
+    return (
+        changes.groupBy(F.col("day").alias("population_date"), "home.country")
+        .agg(F.count_if("arrives").alias("arrived_count"), F.count_if(~F.col("arrives")).alias("left_count"))
+        .withColumn("people_count", F.sum(F.col("arrived_count") - F.col("left_count")).over(so_far))
+    )
+
+
 def moves_between_countries(messages: DataFrame) -> DataFrame:
     """How often, and by how many users, one country followed another. Messages without one are skipped."""
     users = Sequences.sampled(keyed(messages), ["user_key"], MESSAGE_ORDER)
@@ -85,7 +137,7 @@ def moves_between_countries(messages: DataFrame) -> DataFrame:
         .where(F.col("to_country").isNotNull())
     )
     return (
-        users.with_previous(placed, "from_country", F.col("to_country"))
+        users.with_previous(users.computed_once(placed, "countries"), "from_country", F.col("to_country"))
         .where(F.col("from_country") != F.col("to_country"))
         .groupBy("from_country", "to_country")
         .agg(F.count("*").alias("move_count"), F.count_distinct("user_key").alias("mover_count"))

@@ -1,6 +1,6 @@
 """From messages to user records and back. Everything here works on tables and streams alike."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +19,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"msg_key": utf8("msg_key"), "msg_value": utf8("msg_value")})
 
 
-def with_record(messages: DataFrame, schema: StructType = USER) -> DataFrame:
-    """Add the schema's fields, read from each message's value, and the flag ``is_object``.
+def parse_records(messages: DataFrame, schema: StructType = USER, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """The columns in ``keep``, followed by the schema's fields as read from each message's value.
 
     Every message keeps its row: junk and deletions give null fields. Pass a schema with only the
-    leaves that are needed, because Spark converts all that it declares.
+    leaves that are needed, because Spark converts all that it declares. To filter on the fields,
+    use ``with_record``.
     """
-    record = F.col("_record")
-    parsed = messages.withColumn("_record", evaluated_once(parse_object(utf8("msg_value"), schema)))
-    fields = [record[name].alias(name) for name in schema.names]
-    return parsed.select(*messages.columns, *fields, was_object(record).alias("is_object"))
+    parsed = messages.withColumn("_record", parse_object(utf8("msg_value"), schema))
+    return parsed.select(*keep, *_fields(schema))
 
 
-def parse_records(messages: DataFrame, schema: StructType = USER) -> DataFrame:
-    """One nested record per message, without the log's own columns."""
-    return with_record(messages.select("msg_value"), schema).drop("msg_value", "is_object")
+def with_record(messages: DataFrame, schema: StructType = USER) -> DataFrame:
+    """Add the schema's fields and the flag ``is_object``, so that a filter on them parses nothing again."""
+    parsed = messages.withColumn("_record", evaluated_once(parse_object(utf8("msg_value"), schema)))
+    return parsed.select(*messages.columns, *_fields(schema), was_object(F.col("_record")).alias("is_object"))
 
 
 def leaf_columns(schema: StructType = USER, exclude: Collection[str] = ()) -> list[Column]:
@@ -48,6 +48,16 @@ def leaf_columns(schema: StructType = USER, exclude: Collection[str] = ()) -> li
     ]
 
 
+def nested_columns(schema: StructType = USER, prefix: str = "") -> list[Column]:
+    """The schema's fields, built from the flat columns of their leaves."""
+    return [
+        F.struct(*nested_columns(field.dataType, f"{prefix}{field.name}.")).alias(field.name)
+        if isinstance(field.dataType, StructType)
+        else F.col(flat_name(prefix + field.name)).alias(field.name)
+        for field in schema
+    ]
+
+
 def flatten(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Replace structs by their leaves, each named by its path joined with underscores."""
     return rows.select(*leaf_columns(rows.schema, exclude))
@@ -63,7 +73,8 @@ def detail_rows(
     """
     if ids not in _ROW_IDS:
         raise ValueError(f"ids must be one of {list(_ROW_IDS)}, not {ids!r}")
-    return with_record(messages, schema).select(*leaf_columns(schema, exclude), _ROW_IDS[ids]().alias("id"))
+    records = parse_records(messages, schema, keep=[_ROW_IDS[ids]().alias("_id")])
+    return records.select(*leaf_columns(schema, exclude), F.col("_id").alias("id"))
 
 
 def encode_records(records: DataFrame, schema: StructType = USER) -> DataFrame:
@@ -75,6 +86,11 @@ def encode_records(records: DataFrame, schema: StructType = USER) -> DataFrame:
     )
 
 
+def _fields(schema: StructType) -> list[Column]:
+    record = F.col("_record")
+    return [record[name].alias(name) for name in schema.names]
+
+
 def _leaf_names(schema: StructType) -> Iterator[tuple[str, ...]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from rollcall.operators.skew import draw_hot_keys, is_hot, key_hash
+from rollcall.workspace import materialize
 
 # Session setting: the number of consecutive offsets in one stretch of a topic partition.
 BLOCK_OFFSETS_SETTING = "rollcall.skew.blockOffsets"
@@ -54,6 +55,10 @@ class Sequences:
         split = is_hot(keys, hot)
         return cls(keys, order, F.when(split, _cuts_passed(cuts, F.array(key_hash(keys), *position))), split)
 
+    def computed_once(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Store rows that are costly to make if any key is split, as each look back reads such keys twice."""
+        return rows if self.stretch is None else materialize(rows, purpose)
+
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the value of the row before; null in a key's first row."""
         last = F.max_by(name, F.struct(*self.order) if len(self.order) > 1 else self.order[0])

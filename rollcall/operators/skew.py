@@ -17,9 +17,11 @@ _DEFAULT_PIECE_ROWS = 10_000
 _MAX_DRAWS = 50_000
 _DRAWS_OF_A_HOT_KEY = 4
 _MAX_BROADCAST_ROWS = 100_000
+_MAX_BROADCAST_HASHES = 4_000_000
 
 
 def key_hash(keys: Sequence[str]) -> Column:
+    """Eight bytes that stand for a key where a rare collision does no harm."""
     return F.xxhash64(*keys)
 
 
@@ -77,3 +79,16 @@ def join_small(
     if head.num_rows > max_rows:
         return salted_join(facts, lookup, keys)
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head)), list(keys))
+
+
+def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BROADCAST_HASHES) -> DataFrame:
+    """All rows that agree with a row of ``wanted`` in its columns, and perhaps very few others.
+
+    Up to ``max_rows``, the wanted keys are broadcast as hashes, so a large table is scanned but not
+    shuffled. ``wanted`` is counted first and should be cached.
+    """
+    keys = wanted.columns
+    if wanted.count() > max_rows:
+        return rows.join(wanted.distinct(), keys, "left_semi").select(*rows.columns)
+    hashes = wanted.select(key_hash(keys).alias("_hash"))
+    return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("_hash"), "left_semi")

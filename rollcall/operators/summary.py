@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.functions.dates import utc_date
-from rollcall.operators.records import with_record
+from rollcall.operators.records import parse_records
 from rollcall.schemas import DECLARED_SUMMARY, user_fields
 
 
 def with_country_and_age(messages: DataFrame) -> DataFrame:
     """Add the two values that the summary needs, converting nothing else in the message."""
-    records = with_record(messages, user_fields("location.country", "dob.age"))
+    records = parse_records(messages, user_fields("location.country", "dob.age"), keep=messages.columns)
     return records.select(*messages.columns, "location.country", "dob.age")
 
 
@@ -65,6 +65,24 @@ def add_up(totals: DataFrame) -> DataFrame:
     return merged.withColumn("avg_age", F.try_divide("age_sum", "age_count"))
 
 
+def merged_spellings(totals: DataFrame) -> DataFrame:
+    """Merge rows of ``add_up`` whose countries differ only in case, outer spaces or Unicode form.
+
+    Each country is named by its commonest spelling. Blank countries join the null one.
+    """
+    spelling = F.nullif(F.trim("country"), F.lit(""))
+    return (
+        totals.groupBy(F.collate(spelling, "UNICODE_CI").alias("same_country"))
+        .agg(
+            F.min_by(spelling, F.struct(-F.col("user_count"), "country")).alias("country"),
+            F.count("*").alias("spelling_count"),
+            F.sum("user_count").alias("user_count"),
+            F.try_divide(F.sum("age_sum"), F.sum("age_count")).alias("avg_age"),
+        )
+        .drop("same_country")
+    )
+
+
 def daily_history(messages: DataFrame) -> DataFrame:
     """The summary at the end of each day of the log, by the messages' own timestamps."""
     dated = messages.withColumn("day", utc_date("msg_timestamp"))

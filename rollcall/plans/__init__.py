@@ -1,5 +1,15 @@
 """Whole jobs over a data folder, each a function of ``(spark, data_dir)`` that returns its result.
 
-A plan wires sources, operators and stores together. It never changes its input: what it stores goes
-to new folders below ``spark.checkpoint.dir``. Streaming jobs are fed by a replay of the stored tables.
+A plan wires sources, operators and stores together, and never changes its input. A batch plan that
+stores something takes a ``target`` folder. Streaming plans are fed by a replay of the stored tables
+and fill new stores; to keep the same jobs running, list them as sinks in a configuration file.
+Whatever has no ``target`` goes to a new folder below ``spark.checkpoint.dir``.
+
+Unless a plan says otherwise:
+
+* Every message and stored row counts, also repeats, deletions and junk.
+* Text is compared exactly, and null is a group of its own.
+* A mean age is taken over the ages that are present, plausible or not.
+* A user is a non-null message key, and their messages are ordered by timestamp, partition and offset.
+* Days and hours are those of UTC.
 """

@@ -4,82 +4,144 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import demographics, identity, profiles, sketches, summary
 from rollcall.operators.records import flatten
-from rollcall.sinks.folder import FolderTable
+from rollcall.plans.outputs import stored
 from rollcall.sources.tables import DETAIL, DOCUMENTS, MESSAGES
 
 
 def summary_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country summary at the end of each day, which the replaced summary table does not keep."""
+    """The country summary at the end of each day, which the replaced summary table does not keep.
+
+    From its first day on, a country has a row for every day of the log, also when it sent nothing.
+    """
     return summary.daily_history(MESSAGES.read(spark, data_dir))
 
 
+def canonical_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country summary with all spellings of a country merged under the commonest one.
+
+    The plain summary splits a country by case, outer spaces and Unicode form, and so understates it.
+    """
+    rows = summary.with_country_and_age(MESSAGES.read(spark, data_dir))
+    return summary.merged_spellings(summary.add_up(summary.as_totals(rows)))
+
+
 def distinct_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People beside messages per country, to show how far repeats distort the summary."""
+    """People beside messages per country, to show how far repeats distort the summary.
+
+    A user counts once in each country that they have named, with the greatest age they gave there.
+    """
     return summary.people_summary(MESSAGES.read(spark, data_dir))
 
 
-def rolling_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day and country, and estimate daily and weekly users from those."""
-    daily = FolderTable.holding(sketches.daily_user_sketches(MESSAGES.read(spark, data_dir)), "user-sketches")
-    return sketches.rolling_users(daily.read())
+def rolling_distinct_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store a sketch per day and country, and estimate daily and weekly users from those.
+
+    A week is a day and the six before it. Sketches can be merged, so the log is read only once.
+    """
+    daily = stored(sketches.daily_user_sketches(MESSAGES.read(spark, data_dir)), "user-sketches", target)
+    return sketches.rolling_users(daily)
 
 
-def user_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a versioned table of where each user lived and when, for questions about a past date."""
-    history = profiles.location_history(MESSAGES.read(spark, data_dir))
-    return FolderTable.holding(history, "location-history").read()
+def user_location_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write a versioned table of where each user lived and when, for questions about a past date.
+
+    A version lasts until the user names another country or city, or is deleted.
+    """
+    return stored(profiles.location_history(MESSAGES.read(spark, data_dir)), "location-history", target)
+
+
+def population_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users lived in each country at the end of each day on which some came or went.
+
+    The past of the live population table. Users arrive by signing up or moving in, and leave by
+    moving out or being deleted; changes that are undone on the same day do not show.
+    """
+    return profiles.daily_population(MESSAGES.read(spark, data_dir))
 
 
 def country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves of users from one country to another."""
+    """The moves of users from one country to another, counted per pair of countries.
+
+    Messages that name no country are passed over, so they neither make nor hide a move.
+    """
     return profiles.moves_between_countries(MESSAGES.read(spark, data_dir))
 
 
 def user_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users are new each day, and how many of them come back on later days."""
+    """How many users are new each day, and how many of them come back on later days.
+
+    Any message but a deletion makes a user active on its day.
+    """
     return profiles.return_cohorts(MESSAGES.read(spark, data_dir))
 
 
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and mean age of the stored documents for the world, each country and each city."""
+    """Count and mean age of the stored documents for the world, each country and each city.
+
+    ``rollup_level`` tells a subtotal from the group whose country or city is unknown.
+    """
     return demographics.rollup_by_place(flatten(DOCUMENTS.read(spark, data_dir)))
 
 
 def registrations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sign-ups in the stored documents per country and month, with a running total."""
+    """Sign-ups in the stored documents per country and month, with a running total.
+
+    Dates that do not begin with a real YYYY-MM-DD go under a null month, outside the running total.
+    """
     return demographics.monthly_registrations(flatten(DOCUMENTS.read(spark, data_dir)))
 
 
 def age_gender_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's stored users by ten-year age band and gender."""
+    """Each country's stored users by ten-year age band and gender, with the band's share.
+
+    Missing and implausible ages share a null band.
+    """
     return demographics.age_pyramid(DETAIL.read(spark, data_dir))
 
 
-def top_cities_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five cities with the most stored users in each country."""
-    return demographics.top_cities(DETAIL.read(spark, data_dir))
+def top_cities_per_country(spark: SparkSession, data_dir: str, per_country: int = 5) -> DataFrame:
+    """The cities with the most stored users in each country, with their share and mean age.
+
+    Rows that lack a country or a city are left out. Ties go by the city's name.
+    """
+    return demographics.top_cities(DETAIL.read(spark, data_dir), per_country)
 
 
 def age_distribution_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and spread of each country's ages, beside the mean that wild values distort."""
+    """Exact quartiles and spread of each country's stored ages, beside the mean that wild values distort.
+
+    Quartiles are interpolated between neighbouring ages; the spread is the sample standard deviation.
+    """
     return demographics.age_distribution(DETAIL.read(spark, data_dir))
 
 
 def coordinate_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored users per map cell at three zoom levels, for a heat map."""
+    """Stored users and their mean age per map cell of 1, 5 and 30 degrees, for a heat map.
+
+    A cell is named by its south and west edge. Points that are not on the globe are left out.
+    """
     return demographics.grid_density(DETAIL.read(spark, data_dir))
 
 
 def country_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How countries and ages in the log differ from those of the stored earlier period."""
+    """How countries and ages in the log differ from those of the stored earlier period.
+
+    Gives each country's share of both, and the Kolmogorov-Smirnov distance between its ages in them.
+    """
     return demographics.mix_shift(DETAIL.read(spark, data_dir), MESSAGES.read(spark, data_dir))
 
 
 def near_duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People who seem to have signed up twice under different emails."""
+    """Pairs of stored people who seem to be one person with two emails.
+
+    They agree in country, city, first name and age, and their surnames are at most one edit apart.
+    """
     return identity.near_duplicates(DETAIL.read(spark, data_dir))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows linked into identities by shared emails, usernames and phones."""
+    """Stored rows linked into identities by shared emails, usernames and phones, over any number of steps.
+
+    Every row gets its cluster's smallest id and size. Empty values and the placeholder phone 0 link nothing.
+    """
     return identity.linked_clusters(DETAIL.read(spark, data_dir))

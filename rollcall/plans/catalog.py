@@ -20,3 +20,9 @@ def all_plans() -> dict[str, Plan]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def plan_options(plan: Plan) -> dict[str, object]:
+    """The arguments that a plan takes after the session and the data folder, with their defaults."""
+    _, _, *options = inspect.signature(plan).parameters.values()
+    return {option.name: option.default for option in options}

@@ -1,78 +1,110 @@
 """Reading the user topic into the country summary, the detail table and the document collections."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.config import Config
 from rollcall.operators import records, summary
 from rollcall.operators.arrivals import daily_manifest
 from rollcall.operators.offsets import committed_offsets, offset_ranges
-from rollcall.sinks.folder import FolderTable
+from rollcall.plans.outputs import output_folder, output_table
+from rollcall.service import run_consumer
 from rollcall.sources.logs import FolderLog, StartPosition, start_position
 from rollcall.sources.tables import MESSAGES, POSITIONS
 from rollcall.streaming import consumer
 from rollcall.streaming.replay import Replay
-from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, each_batch
+from rollcall.streaming.runtime import each_batch
 from rollcall.workspace import new_folder
 
 # The job and the file format of each of the four standard sinks.
 _SINKS = {
-    "raw_documents": (consumer.store_documents, "parquet"),
-    "detail_table": (consumer.store_detail, "parquet"),
-    "summary_table": (consumer.keep_summary, "parquet"),
-    "summary_documents": (consumer.keep_summary, "json"),
+    "raw_documents": ("store_documents", "parquet"),
+    "detail_table": ("store_detail", "parquet"),
+    "summary_table": ("keep_summary", "parquet"),
+    "summary_documents": ("keep_summary", "json"),
 }
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message count and mean age per country, largest first, computed directly from the log."""
+    """Message count and mean age per country, largest first, computed directly from the log.
+
+    This is the question that the whole system exists to answer. It counts messages and not people,
+    and messages without a readable country form the null group.
+    """
     return summary.largest_first(summary.country_summary(MESSAGES.read(spark, data_dir)))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's position, key and value as text, for reading the log by eye."""
+    """Every message's position, key and value as text, for reading the log by eye.
+
+    Bytes that are no UTF-8 show as the replacement character.
+    """
     decoded = records.decode_messages(MESSAGES.read(spark, data_dir))
     printable = [F.make_valid_utf8(name).alias(name) for name in ("msg_key", "msg_value")]
     return decoded.select("msg_partition", "msg_offset", *printable)
 
 
 def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's position and the 17 leaves that the declared schema reads from it."""
-    parsed = records.with_record(MESSAGES.read(spark, data_dir))
-    return parsed.select("msg_partition", "msg_offset", *records.leaf_columns())
+    """Every message's position and the 17 leaves that the declared schema reads from it.
+
+    Shows what the consumer makes of a given message: missing and mistyped leaves are null.
+    """
+    position = ["msg_partition", "msg_offset"]
+    return records.flatten(records.parse_records(MESSAGES.read(spark, data_dir), keep=position))
 
 
 def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the log and keep each partition's message count and offset range."""
-    ranges = FolderTable.new(spark, "offset-ranges")
+    """Subscribe to the log and keep each partition's message count and offset range.
+
+    Parses nothing, so it tells problems of the source from problems of the payload.
+    """
+    ranges = output_table(spark, "offset-ranges")
     with Replay(spark, data_dir) as replay:
         replay.run(each_batch(offset_ranges(replay.stream()), ranges.replace, "complete"))
     return ranges.read()
 
 
 def country_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the summary table, replacing it after each batch."""
-    return _consume_into(spark, data_dir, "summary_table")[0]
+    """Stream the log into the summary table, replacing it after each batch.
+
+    Returns the table after the last batch, which has the rows of ``country_summary``.
+    """
+    (table,) = _consume_into(spark, data_dir, "summary_table")
+    return table
 
 
 def summary_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into a collection of JSON summary documents that a dashboard can read."""
-    return _consume_into(spark, data_dir, "summary_documents")[0]
+    """Stream the log into a collection of JSON summary documents that a dashboard can read.
+
+    Each batch replaces the collection with one document per country. Returns the last documents.
+    """
+    (collection,) = _consume_into(spark, data_dir, "summary_documents")
+    return collection
 
 
 def user_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the detail table, one flat row with a surrogate key per message."""
-    return _consume_into(spark, data_dir, "detail_table")[0]
+    """Stream the log into the detail table, one flat row with a surrogate key per message.
+
+    A row has the 17 leaves and an ``id`` in UUID layout. Junk and deletions fill only the ``id``.
+    """
+    (table,) = _consume_into(spark, data_dir, "detail_table")
+    return table
 
 
 def raw_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the raw collection, one nested document per message."""
-    return _consume_into(spark, data_dir, "raw_documents")[0]
+    """Stream the log into the raw collection, one nested document per message.
+
+    A document has the nine declared fields as they were sent, and nothing of the log itself.
+    """
+    (collection,) = _consume_into(spark, data_dir, "raw_documents")
+    return collection
 
 
 def fan_out_four_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed all four sinks at once, then summarize what each holds to show that they agree."""
+    """Feed all four sinks at once, then summarize what each holds to show that they agree.
+
+    Returns a country summary for each ``sink_name``, worked out from that sink's store alone.
+    """
     documents, detail, table, collection = _consume_into(spark, data_dir, *_SINKS)
 
     def labelled(sink_name: str, rows: DataFrame) -> DataFrame:
@@ -86,22 +118,33 @@ def fan_out_four_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def summary_from_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a new summary consumer at the offsets where the stopped summary sink left off."""
-    start = start_position(committed_offsets(POSITIONS.read(spark, data_dir), "summary_table"))
-    return _consume_into(spark, data_dir, "summary_table", start=start)[0]
+def summary_from_start_offsets(spark: SparkSession, data_dir: str, stopped_sink: str = "summary_table") -> DataFrame:
+    """Start a new summary consumer at the offsets where a stopped sink left off.
 
+    Totals begin at zero. A partition in which that sink never finished a batch is read from its start.
+    """
+    start = start_position(committed_offsets(POSITIONS.read(spark, data_dir), stopped_sink))
+    (table,) = _consume_into(spark, data_dir, "summary_table", start=start)
+    return table
 
-def country_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the summary table from the whole log in one batch run, and rank its countries."""
-    table = FolderTable.new(spark, "summary_table")
+
+def country_summary_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the summary table from the whole log in one batch run, and rank its countries.
+
+    For when a checkpoint is lost. Whatever the table held is replaced, so the run can be repeated.
+    """
+    table = output_table(spark, "summary-table", target)
     consumer.rebuild_summary(FolderLog(spark, MESSAGES.path(data_dir)), table)
     return summary.with_rank(table.read())
 
 
 def message_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the raw log in daily folders, and list what each day holds per partition."""
-    archive = new_folder(spark, "archive")
+    """Archive the raw log in daily folders before the topic's retention drops it.
+
+    A late message is filed under the day of its own timestamp. Returns the archive's manifest:
+    messages, bytes and offset range per day and partition.
+    """
+    archive = output_folder(spark, "archive")
     with Replay(spark, data_dir) as replay:
         replay.run(consumer.archive_messages(replay.stream(), archive))
     return daily_manifest(consumer.read_archive(spark, archive))
@@ -110,12 +153,20 @@ def message_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def _consume_into(
     spark: SparkSession, data_dir: str, *sink_names: str, start: StartPosition = "earliest"
 ) -> list[DataFrame]:
-    """Run the consumer over the whole log with new stores, and read them back in the order named."""
-    stores, sinks = [], []
+    """Configure a deployment with new stores, let it catch up, and read the stores in the order named."""
     with Replay(spark, data_dir) as replay:
-        for name in sink_names:
-            job, file_format = _SINKS[name]
-            stores.append(FolderTable.new(spark, name, file_format=file_format))
-            sinks.append(consumer.Sink(name, partial(job, target=stores[-1]), replay.checkpoint(name)))
-        consumer.consume(replay.log(start), sinks, UNTIL_CAUGHT_UP)
-    return [store.read() for store in stores]
+        config = Config(
+            log={"kind": "folder_log", "starting_offsets": start, **replay.files()._asdict()},
+            sinks={name: _sink_section(spark, name) for name in sink_names},
+        )
+        run_consumer(spark, config, once=True)
+    return [config.open_target(spark, name).read() for name in sink_names]
+
+
+def _sink_section(spark: SparkSession, name: str) -> dict:
+    job, file_format = _SINKS[name]
+    return {
+        "job": job,
+        "target": {"kind": "folder", "path": output_folder(spark, name), "file_format": file_format},
+        "checkpoint": new_folder(spark, f"{name}-checkpoint"),
+    }

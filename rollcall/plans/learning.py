@@ -1,42 +1,68 @@
 """Jobs that learn from the stored users or from the log, and apply what they learned."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.models.age import impute_ages
-from rollcall.models.country import impute_countries
+from rollcall.models.age import age_errors, impute_ages
+from rollcall.models.country import country_accuracy, impute_countries
 from rollcall.models.forecast import backtest
 from rollcall.models.oddness import OddnessModel
 from rollcall.models.regions import Regions
 from rollcall.operators.records import leaf_columns, with_record
-from rollcall.sinks.folder import FolderTable
+from rollcall.plans.outputs import stored
 from rollcall.sources.tables import DETAIL, MESSAGES
 
+logger = logging.getLogger(__name__)
+
 
-def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn twelve regions from users' coordinates, store their centers and assign every user to one."""
+def location_clusters(spark: SparkSession, data_dir: str, target: str | None = None, count: int = 12) -> DataFrame:
+    """Learn geographic regions from users' coordinates, store their centers and assign every user to one.
+
+    Returns each stored row that lies on the globe, with its nearest center and the distance to it.
+    """
     detail = DETAIL.read(spark, data_dir)
-    regions = Regions.fit(detail)
-    FolderTable.holding(regions.table(spark), "region-centers")
+    regions = Regions.fit(detail, count)
+    stored(regions.table(spark), "region-centers", target)
     return regions.assign(detail)
 
 
-def country_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the country from coordinates, to place the users in the summary's null group."""
-    return impute_countries(DETAIL.read(spark, data_dir))
+def country_imputation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Learn the country from coordinates, to place the users in the summary's null group.
+
+    Stores a prediction for each person who lacks a country or was held out of training, and logs
+    the accuracy on the latter.
+    """
+    predictions = stored(impute_countries(DETAIL.read(spark, data_dir)), "predicted-countries", target)
+    logger.info("Country accuracy on %d held-out persons: %s", *country_accuracy(predictions))
+    return predictions
 
 
-def age_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn age from the rest of a profile, to estimate the ages that the summary's mean leaves out."""
-    return impute_ages(DETAIL.read(spark, data_dir))
+def age_imputation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Learn age from the rest of a profile, to estimate the ages that the summary's mean leaves out.
+
+    Stores a prediction for each person who lacks a plausible age or was held out of training, and
+    logs the error on the latter.
+    """
+    predictions = stored(impute_ages(DETAIL.read(spark, data_dir)), "predicted-ages", target)
+    logger.info("Age RMSE on %d held-out persons: %s; of the best constant guess: %s", *age_errors(predictions))
+    return predictions
 
 
 def arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast hourly volume a week ahead for capacity planning, tested on the log's last week."""
+    """Forecast hourly volume a week ahead for capacity planning, tested on the log's last week.
+
+    Returns each of the last 168 hours with its real count and the forecast made from earlier hours.
+    """
     return backtest(MESSAGES.read(spark, data_dir))
 
 
-def unusual_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each profile in the log against the stored users, to surface fake or corrupted accounts."""
+def unusual_profile_scores(spark: SparkSession, data_dir: str, unusual_share: float = 0.01) -> DataFrame:
+    """Score each profile in the log against the stored users, to surface fake or corrupted accounts.
+
+    Returns each JSON object's position, its score in bits, the trait that adds most to it, and
+    whether it is odder than all but ``unusual_share`` of the stored people.
+    """
     position = ["msg_partition", "msg_offset"]
     profiles = with_record(MESSAGES.read(spark, data_dir)).where("is_object").select(*position, *leaf_columns())
-    return OddnessModel.fit(DETAIL.read(spark, data_dir)).score(profiles, position)
+    return OddnessModel.fit(DETAIL.read(spark, data_dir), unusual_share).score(profiles, position)

@@ -1,36 +1,94 @@
 """Reports for those who operate the topic and its sinks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import arrivals, offsets, sketches
+from rollcall.operators import arrivals, offsets, sketches, topic
 from rollcall.sources.tables import MESSAGES, POSITIONS
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's size, offset range and holes, to spot lost data and uneven load."""
+    """Each partition's size, offset range and holes, to spot lost data and uneven load.
+
+    Gives the number of holes, the offsets missing in all of them, and the size of the largest.
+    """
     return offsets.offset_gaps(MESSAGES.read(spark, data_dir))
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that occur in more than one partition, whose messages have no reliable order.
+
+    Shows which users a change of the partition count or of the producer has put at risk.
+    ``stray_count`` counts a key's messages outside its main partition.
+    """
+    return topic.scattered_keys(MESSAGES.read(spark, data_dir))
+
+
+def partition_count_sizing(
+    spark: SparkSession, data_dir: str, partition_counts: Sequence[int] = (3, 6, 12, 24, 48, 96)
+) -> DataFrame:
+    """How evenly the log's keys would fill a new topic, for several numbers of partitions.
+
+    Keys are placed by their CRC-32. Where ``max_messages`` stops falling, one key fills a partition
+    by itself, and more partitions no longer help.
+    """
+    return topic.load_by_partition_count(MESSAGES.read(spark, data_dir), partition_counts)
+
+
+def sink_progress_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sink and day, how many batches it ran, how long they took and how far they got.
+
+    Needs only the sinks' positions, so it still works for days that the log no longer retains.
+    """
+    return offsets.daily_progress(POSITIONS.read(spark, data_dir))
+
+
+def sink_expected_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country summary that each sink's store should give, going by the offsets it has committed.
+
+    Sinks run independently and rarely stand at the same offsets, so this is what to check one against.
+    """
+    return offsets.committed_summaries(MESSAGES.read(spark, data_dir), POSITIONS.read(spark, data_dir))
+
+
 def sink_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sink is behind in each partition, and what a restart would write a second time."""
+    """How far each sink is behind in each partition, and what a restart would write a second time.
+
+    Counts real messages, because offsets have holes. Those of a batch that began but never ended
+    are the ``replay_count``.
+    """
     return offsets.backlog(MESSAGES.read(spark, data_dir), POSITIONS.read(spark, data_dir))
 
 
 def sink_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sink and day, how long messages took to be committed."""
+    """Per sink and day, the mean and the longest time that messages took to be committed.
+
+    The time runs from a message's timestamp to the first commit past its offset. Messages that a
+    sink has not yet committed are left out.
+    """
     return offsets.commit_delays(MESSAGES.read(spark, data_dir), POSITIONS.read(spark, data_dir))
 
 
 def arrival_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour's volume, marked where the feed dropped out or burst."""
+    """Every hour's volume, marked where the feed dropped out or burst.
+
+    An outage has less than a tenth of the median for its time of day, a burst more than 2.5 times it.
+    """
     return arrivals.unusual_hours(MESSAGES.read(spark, data_dir))
 
 
 def approx_message_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of message size, for sizing brokers and batches."""
+    """Daily percentiles of message size, for sizing brokers and batches.
+
+    Deletions have no size. Count and maximum are exact; a percentile's rank is within 0.05 percent.
+    """
     return sketches.size_quantiles(MESSAGES.read(spark, data_dir))
 
 
-def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that have a thousandth of all messages or more, and so distort the summary."""
-    return sketches.heavy_keys(MESSAGES.read(spark, data_dir))
+def heavy_hitter_keys(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+    """The keys that flood the topic and so distort the summary, with their message counts.
+
+    A key is listed if it has at least one in ``one_in`` of all messages that have a key.
+    """
+    return sketches.heavy_keys(MESSAGES.read(spark, data_dir), one_in)

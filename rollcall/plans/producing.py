@@ -1,30 +1,44 @@
-"""Filling the user topic from service responses, and checking that every fetched user got there."""
+"""Filling the user topic from service responses, and checking that every fetched user got there.
+
+A fetched user is an object in the ``results`` array of a call that was answered without an error.
+A call that was landed twice counts once.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.text import utf8
 from rollcall.operators.delivery import undelivered
-from rollcall.operators.records import encode_records, leaf_columns, with_record
+from rollcall.operators.records import encode_records, flatten, parse_records
 from rollcall.operators.responses import daily_outcomes, fetched_users
-from rollcall.sinks.folder import FolderTable
-from rollcall.sources.logs import FolderLog
+from rollcall.plans.outputs import output_folder, output_table
+from rollcall.sources.logs import DEFAULT_TOPIC, FolderLog
 from rollcall.sources.tables import DOCUMENTS, MESSAGES, RESPONSES
 from rollcall.streaming.consumer import keep_summary
 from rollcall.streaming.matching import match_deliveries
 from rollcall.streaming.producer import keep_publishing, publish
 from rollcall.streaming.replay import Replay
-from rollcall.workspace import new_folder
 
 
 def unnest_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat row per user in the usable responses, as the consumer would come to read them."""
-    users = with_record(fetched_users(RESPONSES.read(spark, data_dir)))
-    return users.select("response_id", "result_index", *leaf_columns())
+    """One flat row per fetched user, as the consumer would come to read them.
+
+    A dry run of the producer: nothing is published.
+    """
+    users = fetched_users(RESPONSES.read(spark, data_dir))
+    return flatten(parse_records(users, keep=["response_id", "result_index"]))
 
 
-def publish_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one keyed JSON message per fetched user, and read the messages back from the log."""
-    log = FolderLog(spark, new_folder(spark, "log"))
+def publish_user_messages(
+    spark: SparkSession, data_dir: str, target: str | None = None, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Publish one keyed JSON message per fetched user, and read the messages back from the log.
+
+    The value keeps every member of the user. The key is the login UUID followed by the email, or
+    null if the user lacks either.
+    """
+    log = FolderLog(spark, output_folder(spark, "log", target), topic)
     publish(RESPONSES.read(spark, data_dir), log)
     return log.table.read().select(
         "response_id",
@@ -36,36 +50,57 @@ def publish_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_to_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run producer and consumer together, with only a log between them, and return the summary table."""
-    log, table = FolderLog(spark, new_folder(spark, "log")), FolderTable.new(spark, "summary_table")
+    """Run producer and consumer together, with only a log between them, and return the summary table.
+
+    The two are separate streams with separate checkpoints, as they are in a deployment.
+    """
+    log, table = FolderLog(spark, output_folder(spark, "log")), output_table(spark, "summary-table")
     with Replay(spark, data_dir) as replay:
         replay.run(keep_publishing(replay.stream(RESPONSES), log), keep_summary(log.stream(), table))
     return table.read()
 
 
-def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a log from the document store, with each document as a JSON message."""
-    log = FolderLog(spark, new_folder(spark, "log"))
+def encode_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Refill a log from the document store, with each document as a JSON message.
+
+    Nulls are written out, so a message parses back to its document. Documents have no login UUID,
+    which leaves the messages without a key.
+    """
+    log = FolderLog(spark, output_folder(spark, "log", target))
     log.append(encode_records(DOCUMENTS.read(spark, data_dir)))
     return log.table.read().select("document_id", utf8("msg_value").alias("message_value"))
 
 
 def response_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how the calls to the profile service ended and how many users they yielded."""
+    """Per day, how the calls to the profile service ended and how many users they yielded.
+
+    An outcome is the first that fits of no_response, http_error, not_object, no_users and usable.
+    """
     return daily_outcomes(RESPONSES.read(spark, data_dir))
 
 
-def republish_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put fetched users that did not reach the topic within two hours on a retry log."""
-    retries = FolderLog(spark, new_folder(spark, "retry-log"))
-    retries.append(undelivered(fetched_users(RESPONSES.read(spark, data_dir)), MESSAGES.read(spark, data_dir)))
+def republish_missing_users(
+    spark: SparkSession, data_dir: str, target: str | None = None, within_hours: float = 2
+) -> DataFrame:
+    """Put fetched users that did not reach the topic in time on a retry log, and list them.
+
+    Any message with the user's key and a value, from the fetch until ``within_hours`` later, counts
+    as their arrival. Users without a key cannot be traced and are left out.
+    """
+    fetched, messages = fetched_users(RESPONSES.read(spark, data_dir)), MESSAGES.read(spark, data_dir)
+    retries = FolderLog(spark, output_folder(spark, "retry-log", target))
+    retries.append(undelivered(fetched, messages, timedelta(hours=within_hours)))
     queued = retries.table.read()
     return queued.select("response_id", "result_index", utf8("msg_key").alias("message_key"), "fetched_at")
 
 
-def fetch_publish_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the response and message streams to measure how long each user took to be published."""
-    matches = FolderTable.new(spark, "deliveries")
+def fetch_publish_match_stream(spark: SparkSession, data_dir: str, within_minutes: float = 10) -> DataFrame:
+    """Join the response and message streams to measure how long each user took to be published.
+
+    One row for each fetched user and each message with their key and a value that followed in
+    time, so a retried send shows as a second row.
+    """
+    matches = output_table(spark, "deliveries")
     with Replay(spark, data_dir) as replay:
-        replay.run(match_deliveries(replay.stream(MESSAGES), replay.stream(RESPONSES), matches))
+        replay.run(match_deliveries(replay.stream(MESSAGES), replay.stream(RESPONSES), matches, within_minutes))
     return matches.read()

@@ -1,49 +1,72 @@
-"""Backfills and repairs of the stores. Each writes a new table and leaves its input as it is."""
+"""Backfills and repairs of the stores. Each writes a table of its own and leaves its input as it is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import maintenance
+from rollcall.operators import maintenance, topic
 from rollcall.operators.offsets import with_segment
 from rollcall.operators.records import flatten
 from rollcall.operators.summary import as_totals, conform, summarize, with_country_and_age
+from rollcall.plans.outputs import output_folder, output_table, stored
 from rollcall.sinks.export import export_masked
-from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch
 from rollcall.sinks.totals import merge_totals
-from rollcall.sources.tables import DETAIL, DOCUMENTS, MESSAGES
+from rollcall.sources.tables import DETAIL, DOCUMENTS, MESSAGES, Table
 from rollcall.streaming.replay import Replay
 from rollcall.streaming.widening import store_widening_detail
-from rollcall.workspace import materialize, new_folder
+from rollcall.workspace import materialize
 
 
 def summary_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the stored documents in the declared summary schema, whose count has 32 bits."""
+    """Summarize the stored documents per country in the declared summary schema.
+
+    That schema's count has 32 bits. A count that does not fit fails the job instead of wrapping.
+    """
     return conform(summarize(DOCUMENTS.read(spark, data_dir), "location.country", age="dob.age"))
 
 
-def flatten_documents(spark: SparkSession, data_dir: str, exclude=("login.password",)) -> DataFrame:
-    """Backfill a flat table from the nested documents, leaving out passwords."""
-    return FolderTable.holding(flatten(DOCUMENTS.read(spark, data_dir), exclude), "flat-documents").read()
+def flatten_documents(
+    spark: SparkSession, data_dir: str, target: str | None = None, exclude: Collection[str] = ("login.password",)
+) -> DataFrame:
+    """Backfill a flat table from the nested documents, leaving out passwords.
+
+    Each leaf becomes a column named by its path joined with underscores, unless it is in ``exclude``.
+    """
+    return stored(flatten(DOCUMENTS.read(spark, data_dir), exclude), "flat-documents", target)
 
 
-def user_detail_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log's newest profile for each email into the detail table."""
+def user_detail_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the log's newest profile for each email into the detail table.
+
+    Stored rows with that email take all its leaves, an unknown email adds a row, and nothing is
+    removed. Returns the merged table with each row marked as inserted, updated or kept.
+    """
     merged = maintenance.merge_by_email(DETAIL.read(spark, data_dir), MESSAGES.read(spark, data_dir))
-    return FolderTable.holding(merged, "merged-detail").read()
+    return stored(merged, "merged-detail", target)
+
 
+def user_detail_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Remove the copies that replayed batches left in the detail table under new ids.
 
-def user_detail_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the copies that replayed batches left in the detail table under new ids."""
-    cleaned = FolderTable.holding(maintenance.without_copies(DETAIL.read(spark, data_dir)), "cleaned-detail")
-    return cleaned.read().select("id", "email", "location_country", "dob_age", "copy_count")
+    Of rows that agree in all leaves, the smallest id stays. Returns the kept rows in short, each
+    with the number of rows that it stands for.
+    """
+    cleaned = stored(maintenance.without_copies(DETAIL.read(spark, data_dir)), "cleaned-detail", target)
+    return cleaned.select("id", "email", "location_country", "dob_age", "copy_count")
 
 
 def summary_incremental_merge(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
-    """Start all-time country totals from the detail table, then merge the log in, stretch by stretch."""
-    totals = FolderTable.new(spark, "totals")
-    stored = DETAIL.read(spark, data_dir).select("location_country", "dob_age").toDF("country", "age")
-    merge_totals(totals, as_totals(stored), Batch(DETAIL.name))
+    """Start all-time country totals from the detail table, then merge the log in, stretch by stretch.
+
+    A merge needs only the stored totals and its own stretch, and a stretch that is applied again is
+    skipped. Returns the final totals with the number of ages behind each mean.
+    """
+    totals = output_table(spark, "totals")
+    history = DETAIL.read(spark, data_dir).select("location_country", "dob_age").toDF("country", "age")
+    merge_totals(totals, as_totals(history), Batch(DETAIL.name))
     log = with_segment(MESSAGES.read(spark, data_dir), increments)
     for number in range(increments):
         stretch = with_country_and_age(log.where(F.col("segment") == number))
@@ -51,33 +74,95 @@ def summary_incremental_merge(spark: SparkSession, data_dir: str, increments: in
     return totals.read().select("country", "user_count", "age_count", "avg_age")
 
 
-def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the records on which the two stores disagree, and count matches and excess per country."""
+def store_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the records on which the two stores disagree, and count matches and excess per country.
+
+    The stores share no key, so rows are compared by all their leaves and by how often they occur.
+    """
     documents, detail = DOCUMENTS.read(spark, data_dir), DETAIL.read(spark, data_dir)
-    differing = FolderTable.holding(maintenance.differing_records(documents, detail), "differing-records")
-    return maintenance.drift_by_country(differing.read(), detail)
+    differing = stored(maintenance.differing_records(documents, detail), "differing-records", target)
+    return maintenance.drift_by_country(differing, detail)
+
+
+def store_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Work out the rows that each store has missed and the other has, ready to be appended.
+
+    Each store's rows get a folder below ``target``, in that store's schema and under keys that a
+    second run would repeat. Copies are not carried over. Returns the rows of both in short.
+    """
+    folder = output_folder(spark, "missing-rows", target)
+    one_sided = maintenance.one_sided_records(DOCUMENTS.read(spark, data_dir), DETAIL.read(spark, data_dir))
+    one_sided = materialize(one_sided, "one-sided-records")
+
+    def listed(store: Table, missing: DataFrame, key: str) -> DataFrame:
+        rows = flatten(stored(missing, store.name, f"{folder}/{store.name}"))
+        return rows.select(*_row_address(store, key), "email", "location_country")
+
+    documents, detail = maintenance.missing_documents(one_sided), maintenance.missing_detail(one_sided)
+    return listed(DOCUMENTS, documents, "document_id").union(listed(DETAIL, detail, "id"))
+
 
+def erase_deleted_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite both stores without the rows of users whom the log has deleted, and list what is left.
 
-def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite both stores without the rows of users whom the log has deleted, and list what is left."""
+    A user is deleted if their very last message has no value. Rows are found by the email in that
+    message's key, whatever its case and outer spaces. Each store gets a folder below ``target``.
+    """
+    folder = output_folder(spark, "erased-stores", target)
     emails = materialize(maintenance.deleted_emails(MESSAGES.read(spark, data_dir)), "deleted-emails")
-    documents, detail = (
-        FolderTable.holding(maintenance.without_emails(store.read(spark, data_dir), emails), store.name)
-        .read()
-        .select(F.lit(store.name).alias("store_name"), F.col(key).alias("row_id"), "email")
-        for store, key in ((DOCUMENTS, "document_id"), (DETAIL, "id"))
-    )
-    return documents.union(detail)
 
+    def rewritten(store: Table, key: str) -> DataFrame:
+        left = maintenance.without_emails(store.read(spark, data_dir), emails)
+        return stored(left, store.name, f"{folder}/{store.name}").select(*_row_address(store, key), "email")
 
-def masked_detail_export(spark: SparkSession, data_dir: str, salt: str = "export-1:") -> DataFrame:
-    """Export the detail table in one folder per country, without names, contact data or credentials."""
-    return export_masked(DETAIL.read(spark, data_dir), new_folder(spark, "export"), salt)
+    return rewritten(DOCUMENTS, "document_id").union(rewritten(DETAIL, "id"))
+
+
+def masked_detail_export(
+    spark: SparkSession, data_dir: str, target: str | None = None, salt: str = "export-1:"
+) -> DataFrame:
+    """Export the detail table in one folder per country, without names, contact data or credentials.
+
+    The email is replaced by a salted hash, which still lets analysts count people. Anyone who knows
+    the salt can test a guessed email against it, so pass a secret one for real data.
+    """
+    return export_masked(DETAIL.read(spark, data_dir), output_folder(spark, "export", target), salt)
+
+
+def export_anonymity_audit(spark: SparkSession, data_dir: str, min_people: int = 5) -> DataFrame:
+    """The groups in the masked export that are small enough to give their members away.
+
+    The export keeps country, gender and age, and a rare combination of these can identify a person.
+    People are counted by email.
+    """
+    return maintenance.small_crowds(DETAIL.read(spark, data_dir), min_people)
+
+
+def log_compaction(
+    spark: SparkSession, data_dir: str, target: str | None = None, keep_deletions_hours: float = 24
+) -> DataFrame:
+    """Write the log as a compacted topic would hold it, and report per partition what that saves.
+
+    A key keeps only its last message in each partition, at the same offset, and disappears if that
+    is an old deletion. Messages without a key all stay.
+    """
+    messages = MESSAGES.read(spark, data_dir)
+    kept = stored(topic.compacted(messages, timedelta(hours=keep_deletions_hours)), "compacted-log", target)
+    return topic.compaction_savings(messages, kept)
 
 
 def detail_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into a copy of the detail table that gains columns as producers add or retype fields."""
-    table = FolderTable.holding(DETAIL.read(spark, data_dir), "widening-detail")
+    """Stream the log into a copy of the detail table that gains columns as producers add or retype fields.
+
+    Returns the widened table. Declared columns keep their types, earlier rows are null in the added
+    ones, and a message with a value that fits no column keeps its bytes in ``unmapped_value``.
+    """
+    table = output_table(spark, "widening-detail")
+    table.append(DETAIL.read(spark, data_dir))
     with Replay(spark, data_dir) as replay:
-        replay.run(store_widening_detail(replay.messages_in_order(), table))
+        replay.run(store_widening_detail(replay.stream(), table))
     return table.read()
+
+
+def _row_address(store: Table, key: str) -> list[Column]:
+    return [F.lit(store.name).alias("store_name"), F.col(key).alias("row_id")]

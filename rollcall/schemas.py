@@ -16,6 +16,9 @@ from pyspark.sql.types import (
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 BYTES, INSTANT = BinaryType(), TimestampType()
 
+# The member names that lead to a value in a JSON object.
+JsonPath = tuple[str, ...]
+
 # The leaves of a user record by dotted path, in column order.
 USER_LEAVES: dict[str, DataType] = {
     "gender": TEXT,
@@ -41,11 +44,11 @@ USER_LEAVES: dict[str, DataType] = {
 PLAUSIBLE_AGES = (0, 120)
 
 
-def nested_schema(leaves: Mapping[str, DataType]) -> StructType:
-    """Build a struct from dotted leaf paths. Every field is nullable."""
+def nested_schema(leaves: Mapping[str | JsonPath, DataType]) -> StructType:
+    """Build a struct from leaf paths, dotted or as tuples of names. Every field is nullable."""
     root = StructType()
     for path, data_type in leaves.items():
-        *parents, name = path.split(".")
+        *parents, name = path.split(".") if isinstance(path, str) else path
         struct = root
         for parent in parents:
             if parent not in struct.names:

@@ -1,7 +1,5 @@
 """A table in a folder, for deployments without a database."""
 
-from __future__ import annotations
-
 import json
 from collections import deque
 from collections.abc import Sequence
@@ -14,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from rollcall.files import SharedPath
 from rollcall.operators.dedup import latest_by
+from rollcall.operators.skew import narrowed_to_keys
 from rollcall.schemas import DELETED
 from rollcall.sinks.store import Batch
-from rollcall.workspace import new_folder
 
 _COMMIT = "commit_number"
 _NOTE = "_commit.json"
@@ -66,23 +64,9 @@ class FolderTable:
         self._written: list[int] = []
         self._replaced: deque[list[int]] = deque()
 
-    @classmethod
-    def new(cls, spark: SparkSession, purpose: str, **options) -> FolderTable:
-        """An empty table in the session's shared folder."""
-        return cls(spark, new_folder(spark, purpose), **options)
-
-    @classmethod
-    def holding(cls, rows: DataFrame, purpose: str) -> FolderTable:
-        """A new table in the session's shared folder, filled with the rows."""
-        table = cls.new(rows.sparkSession, purpose)
-        table.replace(rows)
-        return table
-
-    def commit_count(self) -> int:
-        return self._latest().number + 1
-
     def exists(self) -> bool:
-        return self.commit_count() > 0
+        """Whether anything has been committed."""
+        return self._latest().number >= 0
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been committed."""
@@ -122,10 +106,9 @@ class FolderTable:
         return self._commits(note, note.number).drop(_COMMIT)
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows, deletions included, that agree with a row of ``wanted`` in its key columns."""
+        """The current rows, deletions included, for the keys in ``wanted``; see ``narrowed_to_keys``."""
         note = self._latest()
-        rows = self._commits(note, note.first).join(wanted.distinct(), wanted.columns, "left_semi")
-        return _winners(rows, note)
+        return _winners(narrowed_to_keys(self._commits(note, note.first), wanted), note)
 
     def superseded(self) -> list[str]:
         """Commit folders that are no longer part of the table, for a retention policy to drop."""

@@ -19,6 +19,9 @@ _OK = 200
 
 _FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 
+# Spark plans as if every file had 4 MB, which would give a task only a few dozen small responses.
+_SPLITS_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class ResponseTable:
@@ -29,9 +32,11 @@ class ResponseTable:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
+        """All calls landed so far."""
         return self.spark.read.schema(RESPONSE).parquet(str(self.path), recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
+        """The calls as they land."""
         return stream_folder(self.spark, self.path, RESPONSE, self.files_per_batch)
 
 
@@ -44,10 +49,13 @@ class ResponseFiles:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
+        """All files landed so far, as rows of ``schemas.RESPONSE``."""
         files = self.spark.read.load(str(self.path), "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True)
-        return _as_responses(files)
+        tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return _as_responses(files.coalesce(tasks))
 
     def stream(self) -> DataFrame:
+        """The files as they land."""
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.files import SharedPath
+from rollcall.functions.ids import key_checksum
 from rollcall.schemas import MESSAGE
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch
@@ -32,11 +33,10 @@ _DELIVERY = {"kafka.acks": "all", "kafka.retries": "3"}
 # The Kafka source's columns, in the order of schemas.MESSAGE.
 _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
-# Spark numbers the rows of a task in this many low bits of monotonically_increasing_id.
-_ROW_BITS = 33
-
 
 class Log(Protocol):
+    """What producer and consumer expect from the place where messages are kept."""
+
     def stream(self, checkpoint: str | None = None) -> DataFrame:
         """The messages for the query with this checkpoint. The start position counts only if it is new."""
 
@@ -102,6 +102,7 @@ class FolderLog:
     topic: str = DEFAULT_TOPIC
     starting_offsets: StartPosition = "earliest"
     files_per_batch: int | None = None
+    partitions: int = 16
 
     def __post_init__(self):
         _check_start(self.starting_offsets)
@@ -123,19 +124,31 @@ class FolderLog:
         return self.spark.read.schema(MESSAGE).parquet(self.table.path, recursiveFileLookup=True)
 
     def append(self, messages: DataFrame, batch: Batch | None = None) -> bool:
-        """Publish exactly once per batch. Each writing task is a partition, and offsets rise with commits."""
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        placed = messages.withColumns(
+        """Publish exactly once per batch, without a shuffle.
+
+        A key always gets the same partition, and messages without one are spread over all. Offsets
+        rise from commit to commit but have wide gaps, since each task numbers its rows on its own.
+        """
+        numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id() + self._next_offset())
+        placed = numbered.withColumns(
             {
                 "topic": F.lit(self.topic),
-                "msg_partition": F.spark_partition_id().cast("long"),
-                "msg_offset": row_in_task + (self.table.commit_count() << _ROW_BITS),
+                "msg_partition": F.coalesce(key_checksum(), "msg_offset") % self.partitions,
                 "msg_timestamp": F.current_timestamp(),
                 "timestamp_type": F.lit(0),
             }
         )
         return self.table.append(placed, batch)
 
+    def _next_offset(self) -> int:
+        """The latest commit has the greatest offset, unless it is empty."""
+        if self.table.exists():
+            for read in (self.table.last_written, self.table.read):
+                last = read().agg(F.max("msg_offset")).first()[0]
+                if last is not None:
+                    return last + 1
+        return 0
+
     def _first_start(self, checkpoint: str) -> dict[int, int]:
         """Where the checkpoint's first run began. Spark records the files it has read, but not this."""
         record = SharedPath(self.spark, checkpoint) / "start_offsets.json"

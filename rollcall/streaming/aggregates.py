@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.operators.arrivals import value_bytes
-from rollcall.operators.records import with_record
+from rollcall.operators.records import parse_records
 from rollcall.operators.sketches import distinct_users
 from rollcall.operators.summary import summarize, with_country_and_age
 from rollcall.schemas import user_fields
@@ -19,7 +19,7 @@ from rollcall.streaming.runtime import each_batch
 
 def keep_city_summary(messages: DataFrame, target: Store) -> DataStreamWriter:
     """Upsert count and mean age of the cities that each batch touched."""
-    records = with_record(messages, user_fields("location.city", "location.country", "dob.age"))
+    records = parse_records(messages, user_fields("location.city", "location.country", "dob.age"))
     cities = summarize(records, "location.country", "location.city", age="dob.age")
     return _upsert_changes(cities, target, ["country", "city"])
 

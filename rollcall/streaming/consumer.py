@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.functions.dates import utc_date
 from rollcall.functions.ids import position_id
-from rollcall.operators.records import detail_rows, parse_records, with_record
+from rollcall.operators.records import detail_rows, parse_records
 from rollcall.operators.summary import country_summary, largest_first
 from rollcall.schemas import MESSAGE, USER
 from rollcall.sinks.store import Store
@@ -76,10 +76,8 @@ def store_documents(
     ``id_field`` adds a key made from the message's position. As ``_id`` it lets MongoDB absorb a
     repeated batch.
     """
-    if id_field is None:
-        return each_batch(parse_records(messages, schema), target.append)
-    documents = with_record(messages, schema).select(position_id().alias(id_field), *schema.names)
-    return each_batch(documents, target.append)
+    key = [position_id().alias(id_field)] if id_field else []
+    return each_batch(parse_records(messages, schema, keep=key), target.append)
 
 
 def archive_messages(messages: DataFrame, folder: str) -> DataStreamWriter:

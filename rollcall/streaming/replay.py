@@ -1,95 +1,122 @@
 """Running a streaming job over stored tables, to backfill its stores or to try it out."""
 
-from __future__ import annotations
-
 import math
 from collections import deque
 from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.files import SharedPath
 from rollcall.operators.offsets import with_segment
-from rollcall.sources.logs import FolderLog, StartPosition, stream_folder
+from rollcall.session import changed_settings
+from rollcall.sources.logs import stream_folder
 from rollcall.sources.tables import MESSAGES, Table
 from rollcall.streaming.runtime import start, supervised
+from rollcall.streaming.tuning import settings_for_replay
 from rollcall.workspace import new_folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_PARTITION = 8 << 20
+# Jobs cache their batch, so a large table is cut into batches that give each core about this much.
+_BATCH_BYTES_PER_CORE = 1 << 30
+
+# A copy has a file per core and batch, unless the files would get smaller than this.
+_MIN_FILE_BYTES = 256 << 10
+
+# A copy is read once and whole, so building dictionaries for it would not pay.
+_COPY_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
-_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
-_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+class BatchedFiles(NamedTuple):
+    """A folder with a table's rows, and the number of its files that make a batch."""
 
-# Small row groups let all tasks share a batch that consists of a few copied files.
-_COPY_OPTIONS = {"parquet.block.size": str(8 << 20)}
+    path: str
+    files_per_batch: int
 
 
 class Replay(ExitStack):
-    """Offers the tables of a data folder as streams that arrive in several batches.
+    """Offers the tables of a data folder as streams that arrive in ``min_batches`` batches or more.
 
     A table with enough files is streamed where it lies. It is copied only if it has too few, or if
     the job needs offset order. Leaving the context removes the copies and restores the session's
     settings; checkpoints stay.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, batches: int = 3):
+    def __init__(self, spark: SparkSession, data_dir: str, min_batches: int = 3):
         super().__init__()
         self.spark = spark
         self.data_dir = data_dir
-        self.batches = batches
-        self._max_partitions = int(spark.conf.get(_PARTITIONS))
-        self._input_bytes = 0
+        self.min_batches = min_batches
         self._held_back: deque[tuple[SharedPath, SharedPath]] = deque()
+        self._input_bytes = 0
+        self._tuning = self.enter_context(ExitStack())
+
+    def files(self, table: Table = MESSAGES) -> BatchedFiles:
+        """The table as files for a streaming source to read, in no particular order."""
+        size = self.tune_for(table)
+        batches = self._batches_for(size)
+        folder, rows = table.path(self.data_dir), table.read(self.spark, self.data_dir)
+        file_count = len(rows.inputFiles())
+        if file_count < batches:
+            folder = str(self._new_copy())
+            tasks = min(math.ceil(size / batches / _MIN_FILE_BYTES), self.spark.sparkContext.defaultParallelism)
+            rows_per_file = math.ceil(rows.count() / max(batches * tasks, 1))
+            rows.write.options(maxRecordsPerFile=rows_per_file, **_COPY_OPTIONS).parquet(folder)
+            file_count = len(self.spark.read.schema(table.schema).parquet(folder).inputFiles())
+        return BatchedFiles(folder, _files_per_batch(file_count, batches))
 
     def stream(self, table: Table = MESSAGES) -> DataFrame:
         """The table as a stream, in no particular order."""
-        folder, files_per_batch = self._in_several_files(table)
+        folder, files_per_batch = self.files(table)
         return stream_folder(self.spark, folder, table.schema, files_per_batch)
 
-    def log(self, starting_offsets: StartPosition = "earliest") -> FolderLog:
-        """The messages as a log for the consumer, in no particular order."""
-        folder, files_per_batch = self._in_several_files(MESSAGES)
-        return FolderLog(self.spark, folder, starting_offsets=starting_offsets, files_per_batch=files_per_batch)
-
     def messages_in_order(self) -> DataFrame:
-        """The messages as a broker serves them: each batch continues every partition where the last ended."""
-        self.size_for(MESSAGES)
+        """The messages as a broker serves them: each batch continues every partition where the last ended.
+
+        The log is written in segments, which ``run`` moves into the stream's folder one at a time.
+        """
+        batches = self._batches_for(self.tune_for(MESSAGES))
         messages = MESSAGES.read(self.spark, self.data_dir)
         copy = self._new_copy()
         waiting, arrived = copy / "waiting", copy / "arrived"
-        segmented = with_segment(messages, self.batches)
-        segmented.write.options(**_COPY_OPTIONS).partitionBy("segment").parquet(str(waiting))
+        with_segment(messages, batches).write.options(**_COPY_OPTIONS).partitionBy("segment").parquet(str(waiting))
         written = set(waiting.names())
-        segments = [name for number in range(self.batches) if (name := f"segment={number}") in written]
+        segments = [name for number in range(batches) if (name := f"segment={number}") in written]
         self._held_back.extend((waiting / name, arrived / name) for name in segments)
         if not segments:
             # An empty log still gives one batch, so that the job creates its tables.
             messages.write.parquet(str(arrived))
         return stream_folder(self.spark, str(arrived), MESSAGES.schema)
 
-    def checkpoint(self, name: str = "job") -> str:
-        """A new checkpoint folder."""
-        folder = new_folder(self.spark, f"{name}-checkpoint")
-        on_local_files = SharedPath(self.spark, folder).uri.startswith("file:")
-        if on_local_files and self.spark.conf.get(_FILE_MANAGER, None) is None:
-            # There, Spark's default manager starts several shell processes for every file it renames.
-            self._override(_FILE_MANAGER, _PLAIN_RENAMES)
-        return folder
-
     def run(self, *writers: DataStreamWriter) -> None:
         """Run jobs until they have read everything. A job that reads another's output goes after it."""
         with supervised() as queries:
             self._release_segment()
             for writer in writers:
-                queries.append(start(writer, self.checkpoint()))
+                queries.append(start(writer, new_folder(self.spark, "checkpoint")))
             while True:
                 for query in queries:
                     query.processAllAvailable()
                 if not self._release_segment():
                     return
 
+    def tune_for(self, table: Table) -> int:
+        """Fit the session's streaming settings to the tables offered so far. Returns this one's bytes."""
+        size = SharedPath(self.spark, table.path(self.data_dir)).total_bytes()
+        self._input_bytes += size
+        self._tuning.close()
+        self._tuning.enter_context(changed_settings(self.spark, settings_for_replay(self.spark, self._input_bytes)))
+        return size
+
+    def _batches_for(self, size: int) -> int:
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return max(self.min_batches, math.ceil(size / batch_bytes))
+
+    def _new_copy(self) -> SharedPath:
+        copy = SharedPath(self.spark, new_folder(self.spark, "replay"))
+        self.callback(copy.remove)
+        return copy
+
     def _release_segment(self) -> bool:
         if not self._held_back:
             return False
@@ -97,33 +124,8 @@ class Replay(ExitStack):
         waiting.rename(arrived)
         return True
 
-    def _in_several_files(self, table: Table) -> tuple[str, int]:
-        """A folder with the table's rows, and the number of its files that make a batch."""
-        self.size_for(table)
-        folder, rows = table.path(self.data_dir), table.read(self.spark, self.data_dir)
-        if len(rows.inputFiles()) < self.batches:
-            folder = str(self._new_copy())
-            rows_per_file = math.ceil(rows.count() / self.batches)
-            rows.write.options(maxRecordsPerFile=rows_per_file, **_COPY_OPTIONS).parquet(folder)
-            rows = self.spark.read.schema(table.schema).parquet(folder)
-        return folder, math.ceil(len(rows.inputFiles()) / self.batches)
-
-    def _new_copy(self) -> SharedPath:
-        copy = SharedPath(self.spark, new_folder(self.spark, "replay"))
-        self.callback(copy.remove)
-        return copy
 
-    def size_for(self, table: Table) -> None:
-        """Streams cannot merge small shuffle partitions as they run, so a small input gets few."""
-        self._input_bytes += SharedPath(self.spark, table.path(self.data_dir)).total_bytes()
-        needed = self._input_bytes // _BYTES_PER_PARTITION + 1
-        self._override(_PARTITIONS, str(min(needed, self._max_partitions)))
-
-    def _override(self, setting: str, value: str) -> None:
-        conf = self.spark.conf
-        before = conf.get(setting, None)
-        conf.set(setting, value)
-        if before is None:
-            self.callback(conf.unset, setting)
-        else:
-            self.callback(conf.set, setting, before)
+def _files_per_batch(file_count: int, batches: int) -> int:
+    """An even share, rounded down where rounding up would leave the last batch without a file."""
+    share = math.ceil(file_count / batches)
+    return share if share * (batches - 1) < file_count else max(share - 1, 1)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.operators.dedup import latest_by
-from rollcall.operators.profiles import field_changes, latest_events, profile_events
+from rollcall.operators.profiles import field_changes, latest_events, population_changes, profile_events
 from rollcall.operators.sequences import Sequences
 from rollcall.operators.sessions import session_changes, session_pieces
-from rollcall.operators.summary import as_totals
 from rollcall.schemas import DELETED, MESSAGE_ORDER
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch, Store
@@ -46,15 +45,9 @@ def keep_current_users(
 def keep_population(messages: DataFrame, target: FolderTable, users: FolderTable) -> DataStreamWriter:
     """Keep totals per country over current users: a user's new profile is added, their old one taken away."""
 
-    def counted(events: DataFrame, sign: int) -> DataFrame:
-        living = events.where(~F.col(DELETED))
-        return as_totals(living.withColumnsRenamed({"location_country": "country", "dob_age": "age"}), sign)
-
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        with cached(latest_events(arrived, ["location.country", "dob.age"]), measure=True) as incoming:
-            with cached(_remembered(users, incoming, ["user_key"])) as before:
-                after = latest_by(incoming.unionByName(before), ["user_key"], MESSAGE_ORDER)
-                merge_totals(target, counted(after, 1).unionByName(counted(before, -1)), batch)
+        with cached(latest_events(arrived, ["location.country", "dob.age"])) as incoming:
+            merge_totals(target, population_changes(incoming, _remembered(users, incoming, ["user_key"])), batch)
             users.upsert(incoming, batch, keys=["user_key"], order=MESSAGE_ORDER)
 
     return each_batch(messages, apply)
@@ -70,12 +63,12 @@ def feed_changes(
     keys, order = ["user_key", "msg_partition"], ["msg_offset"]
 
     def apply(profiles: DataFrame, batch: Batch) -> None:
+        if last_seen.holds(batch):
+            return
         with cached(profiles):
-            sequences = Sequences.sampled(profiles, keys, order)
             history = profiles.unionByName(_remembered(last_seen, profiles, keys))
-            if not last_seen.holds(batch):
-                target.append(field_changes(history, fields, sequences), batch)
-                last_seen.upsert(latest_by(profiles, keys, order), batch, keys=keys, order=order)
+            target.append(field_changes(history, fields, Sequences.sampled(profiles, keys, order)), batch)
+            last_seen.upsert(latest_by(profiles, keys, order), batch, keys=keys, order=order)
 
     return each_batch(profile_events(messages, fields).where(~F.col(DELETED)).drop(DELETED), apply)
 
@@ -85,7 +78,7 @@ def keep_sessions(messages: DataFrame, target: FolderTable, gap_minutes: float =
     gap = timedelta(minutes=gap_minutes)
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        with cached(session_pieces(arrived, gap), measure=True) as pieces:
+        with cached(session_pieces(arrived, gap)) as pieces:
             stored = _remembered(target, pieces.withColumn(DELETED, F.lit(False)), ["user_key"])
             changes = session_changes(pieces, stored.where(~F.col(DELETED)).drop(DELETED), gap)
             target.upsert(changes, batch, keys=["user_key", "first_seen"])

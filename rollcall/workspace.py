@@ -37,16 +37,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
-    """Keep rows that are used several times. Lost blocks are computed again from the lineage.
-
-    ``measure`` fills the cache at once. Spark then knows the size before it plans a join, and can
-    broadcast few rows instead of shuffling a large table.
-    """
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are used several times. Lost blocks are computed again from the lineage."""
     rows.persist()
     try:
-        if measure:
-            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -31,6 +31,7 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
 
 def test_a_cache_is_released_after_a_failure(spark):
     rows = spark.range(5)
-    with pytest.raises(ZeroDivisionError), cached(rows, measure=True):
+    with pytest.raises(ZeroDivisionError), cached(rows):
+        assert rows.count() == 5 and rows.storageLevel.useMemory
         raise ZeroDivisionError
     assert not rows.storageLevel.useMemory
