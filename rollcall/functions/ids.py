@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UUID_LENGTH = 36
+_UUID_HYPHENS = (9, 14, 19, 24)
 
 
 def message_key(uuid: Column | str, email: Column | str) -> Column:
@@ -23,7 +24,10 @@ def key_checksum() -> Column:
 
 def derived_uuid(text: Column | str) -> Column:
     """The MD5 of a text, in the layout of a UUID."""
-    return F.regexp_replace(F.md5(text), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    uuid = F.md5(text)
+    for position in _UUID_HYPHENS:
+        uuid = F.overlay(uuid, F.lit("-"), position, 0)
+    return uuid
 
 
 def position_id() -> Column:

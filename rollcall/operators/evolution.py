@@ -75,14 +75,13 @@ def widened_rows(messages: DataFrame, layout: Layout) -> DataFrame:
     """
     leaves = _leaves(layout.schema)
     spares = _spare_leaves(leaves)
-    rows, values, read_before = messages, {"id": position_id()}, []
+    rows, readings = messages, {}
     for number, group in enumerate(_without_overlaps(leaves + spares)):
-        reading = f"_reading{number}"
         text = F.col("_reading0")[FAULT] if number else utf8("msg_value")
-        rows = rows.withColumn(reading, _parsed(text, group))
-        values |= {leaf.column: _unless_taken(leaf, reading, read_before) for leaf in group}
-        read_before += [(reading, leaf.path) for leaf in group]
+        rows = rows.withColumn(f"_reading{number}", _parsed(text, group))
+        readings |= dict.fromkeys(group, f"_reading{number}")
 
+    values = {leaf.column: _unless_taken(leaf, readings) for leaf in readings} | {"id": position_id()}
     leftover = F.coalesce(*[values[spare.column] for spare in spares], F.lit(None))
     all_placed = was_object(F.col("_reading0")) & leftover.isNull() & F.lit(layout.complete)
     values[UNMAPPED] = F.when(~all_placed, F.col("msg_value"))
@@ -159,10 +158,12 @@ def _field(path: JsonPath) -> str:
     return ".".join(f"m{name.encode().hex()}" for name in path)
 
 
-def _unless_taken(leaf: _Leaf, reading: str, read_before: list[tuple[str, JsonPath]]) -> Column:
-    """The leaf's value, unless an earlier reading has already placed what stands there."""
-    rivals = {f"{name}.{_field(path[: len(leaf.path)])}" for name, path in read_before if _overlap(path, leaf.path)}
-    value = F.col(f"{reading}.{_field(leaf.path)}")
-    for rival in sorted(rivals):
-        value = F.when(F.isnull(rival), value)
+def _unless_taken(leaf: _Leaf, readings: dict[_Leaf, str]) -> Column:
+    """The leaf's value. Text gives way to a typed column of the same member, and to the columns of its members."""
+    field = _field(leaf.path)
+    value = F.col(f"{readings[leaf]}.{field}")
+    if leaf.data_type == TEXT:
+        rivals = {reading for other, reading in readings.items() if other.path[: len(leaf.path)] == leaf.path}
+        for rival in sorted(rivals - {readings[leaf]}):
+            value = F.when(F.isnull(f"{rival}.{field}"), value)
     return value
