@@ -1,15 +1,21 @@
 """Whether, and how fast, fetched users reached the log.
 
-Both joins add a time slot to the message key. That spreads a hot key over many tasks, and compares a
-fetch only with messages from about its own time.
+Both joins add a time slot to the message key, which compares a fetch only with messages from about
+its own time. A key that is hot even within one slot is salted as well.
 """
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import micros_between, time_slot, whole_spans
+from rollcall.functions.text import utf8
+from rollcall.operators.skew import draw_hot_keys, salted_join
+from rollcall.workspace import materialize
+
+_KEY_AND_SLOT = ["msg_key", "slot"]
 
 
 def undelivered(fetched: DataFrame, messages: DataFrame, within: timedelta = timedelta(hours=2)) -> DataFrame:
@@ -22,7 +28,7 @@ def undelivered(fetched: DataFrame, messages: DataFrame, within: timedelta = tim
     evidence = (
         _published(messages)
         .select("msg_key", instant, F.posexplode(F.array(slot, slot - 1)).alias("slots_ahead", "slot"))
-        .groupBy("msg_key", "slot")
+        .groupBy(*_KEY_AND_SLOT)
         .agg(
             F.max(F.when(F.col("slots_ahead") == 0, instant)).alias("last_in_slot"),
             F.min(F.when(F.col("slots_ahead") == 1, instant)).alias("first_in_next"),
@@ -30,32 +36,49 @@ def undelivered(fetched: DataFrame, messages: DataFrame, within: timedelta = tim
     )
     start = F.col("fetched_at")
     delivered = (F.col("last_in_slot") >= start) | (F.col("first_in_next") <= start + within)
-    return (
-        fetched.where(F.col("msg_key").isNotNull())
-        .withColumn("slot", time_slot(start, within))
-        .join(evidence, ["msg_key", "slot"], "left")
-        .where(~delivered.eqNullSafe(True))
-        .select(*fetched.columns)
-    )
+    slotted = fetched.where(F.col("msg_key").isNotNull()).withColumn("slot", time_slot(start, within))
+    checked = salted_join(materialize(slotted, "fetched-users"), evidence, _KEY_AND_SLOT, "left")
+    return checked.where(~delivered.eqNullSafe(True)).select(*fetched.columns)
+
 
+def deliveries(
+    fetched: DataFrame,
+    messages: DataFrame,
+    within: timedelta = timedelta(minutes=10),
+    hot_keys: Collection[str] = (),
+    lanes: int = 1,
+) -> DataFrame:
+    """Each fetched user with each message of theirs that followed in time. Works on two streams as well.
 
-def deliveries(fetched: DataFrame, messages: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Each fetched user with each message of theirs that followed in time. Works on two streams as well."""
+    The messages of each of the ``hot_keys`` are dealt over so many ``lanes``, and its fetches go to all.
+    """
     start, instant = F.col("fetched_at"), F.col("msg_timestamp")
-    slot = time_slot(start, within)
-    fetches = fetched.select(
-        "response_id", "result_index", "msg_key", start, F.explode(F.array(slot, slot + 1)).alias("slot")
+    lane_count = F.when(utf8("msg_key").isin(list(hot_keys)), lanes).otherwise(1)
+    fetches = (
+        fetched.select("response_id", "result_index", "msg_key", start)
+        .withColumn("slot", F.explode(F.array(time_slot(start, within), time_slot(start, within) + 1)))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
     )
-    published = _published(messages).select(
-        "msg_partition", "msg_offset", "msg_key", instant, time_slot(instant, within).alias("slot")
+    published = (
+        _published(messages)
+        .select("msg_partition", "msg_offset", "msg_key", instant)
+        .withColumn("slot", time_slot(instant, within))
+        .withColumn("lane", F.pmod(F.hash("msg_partition", "msg_offset"), lane_count))
     )
     delay_ms = whole_spans(micros_between(start, instant), timedelta(milliseconds=1))
     return (
-        fetches.join(published, ["msg_key", "slot"])
+        fetches.join(published, [*_KEY_AND_SLOT, "lane"])
         .where((instant >= start) & (instant <= start + within))
         .select("response_id", "result_index", "msg_partition", "msg_offset", delay_ms.alias("delay_ms"))
     )
 
 
+def lanes_needed(messages: DataFrame, within: timedelta) -> tuple[set[str], int]:
+    """The ``hot_keys`` and ``lanes`` with which ``deliveries`` stays balanced on a stored log."""
+    slotted = messages.withColumn("slot", time_slot("msg_timestamp", within))
+    hot = draw_hot_keys(slotted, _KEY_AND_SLOT, utf8("msg_key")).values()
+    return {draws[0][0] for draws in hot} - {None}, max(map(len, hot), default=1)
+
+
 def _published(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())

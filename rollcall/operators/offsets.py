@@ -1,5 +1,7 @@
 """Offsets: how the log's partitions are filled, and how far each sink has read them."""
 
+import operator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from rollcall.operators.sequences import Sequences
 from rollcall.operators.skew import join_small
 from rollcall.operators.summary import summarize, with_country_and_age
 
+_WORD_BITS = 64
+
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
     """Each partition's number of messages and its first and last offset."""
@@ -28,20 +32,32 @@ def with_segment(messages: DataFrame, segments: int) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Each partition's size and range, with the holes between offsets that follow each other."""
-    offsets = messages.select("msg_partition", "msg_offset")
-    partitions = Sequences.in_blocks(offsets, ["msg_partition"], ["msg_offset"])
-    gap = F.coalesce(F.col("msg_offset") - F.col("previous") - 1, F.lit(0))
+    """Each partition's size and range, with the holes between offsets that follow each other.
+
+    Tasks fold neighbouring offsets into the bits of one word, so up to 64 messages cross the shuffle
+    as one row. A hole is then a run of zeros within a word, or lies between two words.
+    """
+    offset = F.col("msg_offset")
+    place = F.pmod(offset, F.lit(_WORD_BITS))
+    words = messages.groupBy("msg_partition", (offset - place).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))).alias("present"),
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+    )
+    within = F.transform(F.regexp_extract_all(F.bin("present"), F.lit("(0+)1")), F.length).cast("array<long>")
+    in_front = F.col("first_offset") - F.col("previous") - 1
     return (
-        partitions.with_previous(offsets, "previous", F.col("msg_offset"))
+        Sequences.in_blocks(words, ["msg_partition"], ["word"])
+        .with_previous(words, "previous", F.col("last_offset"))
+        .withColumn("gaps", F.filter(F.array_append(within, in_front), lambda size: size > 0))
         .groupBy("msg_partition")
         .agg(
-            F.count("*").alias("message_count"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.count_if(gap > 0).alias("gap_count"),
-            F.sum(gap).alias("missing_offsets"),
-            F.max(gap).alias("longest_gap"),
+            F.sum(F.bit_count("present")).alias("message_count"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.sum(F.size("gaps")).alias("gap_count"),
+            F.sum(F.aggregate("gaps", F.lit(0).cast("long"), operator.add)).alias("missing_offsets"),
+            F.coalesce(F.max(F.array_max("gaps")), F.lit(0)).alias("longest_gap"),
         )
     )
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.text import utf8
-from rollcall.operators.delivery import undelivered
+from rollcall.operators.delivery import lanes_needed, undelivered
 from rollcall.operators.records import encode_records, flatten, parse_records
 from rollcall.operators.responses import daily_outcomes, fetched_users
 from rollcall.plans.outputs import output_folder, output_table
@@ -101,6 +101,8 @@ def fetch_publish_match_stream(spark: SparkSession, data_dir: str, within_minute
     time, so a retried send shows as a second row.
     """
     matches = output_table(spark, "deliveries")
+    hot_keys, lanes = lanes_needed(MESSAGES.read(spark, data_dir), timedelta(minutes=within_minutes))
     with Replay(spark, data_dir) as replay:
-        replay.run(match_deliveries(replay.stream(MESSAGES), replay.stream(RESPONSES), matches, within_minutes))
+        messages, responses = replay.stream(MESSAGES), replay.stream(RESPONSES)
+        replay.run(match_deliveries(messages, responses, matches, within_minutes, hot_keys=hot_keys, lanes=lanes))
     return matches.read()

@@ -1,5 +1,6 @@
 """Jobs that join the message stream with another stream or with a stored table."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from rollcall.functions.text import folded
 from rollcall.operators.delivery import deliveries
 from rollcall.operators.records import with_record
 from rollcall.operators.responses import fetched_users
-from rollcall.operators.skew import draw_hot_keys, salted_join
+from rollcall.operators.skew import draw_hot_keys, narrowed_to_keys, salted_join
 from rollcall.schemas import user_fields
 from rollcall.sinks.store import Batch, Store
 from rollcall.streaming.runtime import each_batch
@@ -23,29 +24,32 @@ def match_deliveries(
     target: Store,
     within_minutes: float = 10,
     max_lateness: str | None = None,
+    hot_keys: Collection[str] = (),
+    lanes: int = 32,
 ) -> DataStreamWriter:
     """Append each fetched user's matches in the message stream, whichever of the two arrives first.
 
     Both sides wait in state for ever unless ``max_lateness`` gives a watermark such as ``"4 days"``.
+    Each of the ``hot_keys`` is spread over ``lanes`` tasks. State is laid out by these two arguments,
+    so they must stay the same for as long as the checkpoint is used.
     """
     if max_lateness:
         messages = messages.withWatermark("msg_timestamp", max_lateness)
         responses = responses.withWatermark("fetched_at", max_lateness)
-    matches = deliveries(fetched_users(responses), messages, timedelta(minutes=within_minutes))
+    matches = deliveries(fetched_users(responses), messages, timedelta(minutes=within_minutes), hot_keys, lanes)
     return each_batch(matches, target.append)
 
 
 def mark_known_users(messages: DataFrame, detail: DataFrame, target: Store) -> DataStreamWriter:
     """Append, for each message, how many stored rows have its email and whether one has its country.
 
-    The detail table is reduced to two lookups when the job starts. Each has one row per key, so an
-    email with many stored rows never multiplies its messages.
+    The detail table is counted by email and country when the job starts, so an email with many stored
+    rows never multiplies its messages. A batch shuffles only the counts for its own emails.
     """
     by_email, by_place = ["email"], ["email", "place"]
     # Inside an array a null country joins with a null country.
     stored = detail.select(folded("email").alias("email"), F.array("location_country").alias("place"))
-    places = materialize(stored.dropna().groupBy(*by_place).count(), "known-places")
-    emails = materialize(places.groupBy(*by_email).agg(F.sum("count").alias("stored_rows")), "known-emails")
+    all_places = materialize(stored.dropna().groupBy(*by_place).count(), "known-places")
     status = (
         F.when(F.col("email").isNull(), "no_email")
         .when(F.col("stored_rows").isNull(), "new")
@@ -55,6 +59,8 @@ def mark_known_users(messages: DataFrame, detail: DataFrame, target: Store) -> D
 
     def mark(arrived: DataFrame, batch: Batch) -> None:
         with cached(arrived):
+            places = narrowed_to_keys(all_places, arrived.select(*by_email))
+            emails = places.groupBy(*by_email).agg(F.sum("count").alias("stored_rows"))
             counted = salted_join(arrived, emails, by_email, "left")
             placed = salted_join(counted, places, by_place, "left", hot=draw_hot_keys(arrived, by_place))
             stored_rows = F.coalesce("stored_rows", F.lit(0)).alias("stored_rows")

@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from rollcall.operators.sequences import BLOCK_OFFSETS_SETTING
 from rollcall.operators.skew import PIECE_ROWS_SETTING
+from rollcall.session import changed_settings
 from tests.awkward import write_awkward_tables
 from tests.building import write_tables
 
@@ -15,6 +17,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.crossJoin.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -47,19 +51,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.sequences import BLOCK_OFFSETS_SETTING, Sequences
-from rollcall.operators.skew import PIECE_ROWS_SETTING, draw_hot_keys, join_small, salted_join
+from rollcall.operators.skew import PIECE_ROWS_SETTING, draw_hot_keys, join_small, narrowed_to_keys, salted_join
 from tests.comparing import assert_rows, rows_of
 
 ROWS = 6000
@@ -60,6 +60,14 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, facts, capsys, max_r
     assert_rows(joined, rows_of(facts.join(lookup, "key")))
 
 
+@pytest.mark.parametrize("max_rows, join", [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
+def test_wanted_keys_are_broadcast_only_within_their_bound(spark, facts, capsys, max_rows, join):
+    narrowed = narrowed_to_keys(facts, spark.range(100).selectExpr("id DIV 2 AS key"), max_rows)
+    narrowed.explain()
+    assert join in capsys.readouterr().out
+    assert_rows(narrowed, rows_of(facts.where("key < 50")))
+
+
 @pytest.mark.parametrize(
     "cut, order", [(Sequences.sampled, ["instant", "offset"]), (Sequences.in_blocks, ["offset"])]
 )
