@@ -1,12 +1,14 @@
 """When messages arrive: volume per hour and day, and lateness within a partition."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import HOUR, micros, micros_between, slot_start, time_slot, whole_spans
+from rollcall.functions.dates import HOUR, micros, micros_between, slot_start, time_slot, utc_date, whole_spans
 from rollcall.operators.sequences import Sequences
+from rollcall.schemas import MESSAGE_ORDER
 
 HOURS_PER_DAY = 24
 
@@ -83,3 +85,18 @@ def with_lateness(messages: DataFrame, tolerance: timedelta, earlier: DataFrame
         .where("_is_message")
         .select(*messages.columns, late_seconds.alias("late_seconds"))
     )
+
+
+def daily_lateness(messages: DataFrame, tolerances_minutes: Sequence[int]) -> DataFrame:
+    """Per day and tolerance, how many messages lag at least that far, in the sense of ``with_lateness``."""
+    tolerance = F.col("tolerance_minutes")
+    return (
+        with_lateness(messages.select(*MESSAGE_ORDER), timedelta(0))
+        .withColumn("tolerance_minutes", F.explode(F.lit(sorted(set(tolerances_minutes)))))
+        .groupBy(utc_date("msg_timestamp").alias("message_date"), tolerance)
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(F.col("late_seconds") >= tolerance * 60).alias("late_count"),
+        )
+        .withColumn("late_share", F.col("late_count") / F.col("message_count"))
+    )

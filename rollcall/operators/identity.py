@@ -1,12 +1,18 @@
 """Telling which stored rows belong to the same person."""
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded
 from rollcall.operators.components import connected_components
 from rollcall.operators.dedup import earliest_by
+from rollcall.operators.records import flatten, nested_columns
 from rollcall.operators.skew import salted_join
+from rollcall.schemas import DETAIL_COLUMNS, USER_LEAVES, flat_name, user_fields
 from rollcall.workspace import materialize
 
 # Two persons can be near duplicates only if they agree in all of these.
@@ -19,7 +25,7 @@ def persons(detail: DataFrame, email: Column, *columns: str) -> DataFrame:
     return earliest_by(rows, ["email"], ["id"])
 
 
-def linked_clusters(detail: DataFrame) -> DataFrame:
+def linked_clusters(detail: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cluster rows that share an email, username or phone, directly or through other rows.
 
     The smallest id among the rows with a value is the value's hub, so sharers are never paired.
@@ -45,9 +51,29 @@ def linked_clusters(detail: DataFrame) -> DataFrame:
         "id",
         F.coalesce("cluster_id", "id").alias("cluster_id"),
         F.coalesce("count", F.lit(1)).alias("cluster_size"),
+        *keep,
     )
 
 
+def merged_clusters(detail: DataFrame) -> DataFrame:
+    """One flat profile without a password for each of the ``linked_clusters``.
+
+    Each field comes from the fullest row that has any of it, or from the smallest id among those.
+    A field is taken whole, so one row's city is never put in another row's country.
+    """
+    paths = [path for path in USER_LEAVES if path != "login.password"]
+    rank = F.struct(sum(F.isnull(flat_name(path)).cast("int") for path in paths), "id")
+
+    def best(field: str, value: Column) -> Column:
+        present = [F.isnotnull(flat_name(path)) for path in paths if path.split(".")[0] == field]
+        return F.min_by(value, F.when(reduce(operator.or_, present), F.col("_rank"))).alias(field)
+
+    schema = user_fields(*paths)
+    rows = linked_clusters(detail, DETAIL_COLUMNS).withColumn("_rank", rank)
+    fields = map(best, schema.names, nested_columns(schema))
+    return flatten(rows.groupBy("cluster_id", "cluster_size").agg(*fields))
+
+
 def near_duplicates(detail: DataFrame, tile_persons: int = 500) -> DataFrame:
     """Pairs of persons with the same place, first name and age whose surnames are at most one edit apart.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rollcall.functions.ids import derived_uuid, email_in_key, position_id
-from rollcall.functions.text import folded, salted_hash
+from rollcall.functions.text import folded, salted_hash, utf8
 from rollcall.operators.dedup import latest_by
 from rollcall.operators.profiles import deleted_users
 from rollcall.operators.records import leaf_columns, nested_columns, with_record
@@ -106,6 +106,12 @@ def without_emails(store: DataFrame, emails: DataFrame) -> DataFrame:
     return salted_join(rows, emails, ["folded_email"], "left_anti").select(*store.columns)
 
 
+def without_users(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """The messages but for those whose key is a ``user_key`` of ``users``."""
+    rows = messages.withColumn("user_key", utf8("msg_key"))
+    return salted_join(rows, users, ["user_key"], "left_anti").select(*messages.columns)
+
+
 def masked(detail: DataFrame, salt: str) -> DataFrame:
     """What analysts may see. Columns are listed by name, so one added to the table stays private."""
     return detail.select(

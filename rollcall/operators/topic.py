@@ -1,15 +1,18 @@
-"""The topic as its keys shape it: where keys land, how partitions would fill, and what compaction keeps."""
+"""What fills the topic: where keys land, what their messages repeat, and what retention and compaction keep."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import HOUR, time_slot, utc_date
 from rollcall.functions.ids import key_checksum
 from rollcall.operators.arrivals import value_bytes
 from rollcall.operators.dedup import latest_by
 from rollcall.operators.profiles import keyed
+from rollcall.operators.sequences import Sequences
+from rollcall.schemas import MESSAGE_ORDER
 
 
 def scattered_keys(messages: DataFrame) -> DataFrame:
@@ -49,6 +52,48 @@ def load_by_partition_count(messages: DataFrame, partition_counts: Sequence[int]
     )
 
 
+def daily_message_kinds(messages: DataFrame) -> DataFrame:
+    """Per day, the messages and bytes of each kind, judged against the key's previous message.
+
+    Values are compared by their SHA-256, so they are neither parsed nor shuffled.
+    """
+    digest, before = F.col("digest"), F.col("before")
+    repeat = F.when(before["msg_timestamp"] == F.col("msg_timestamp"), "retry").otherwise("resend")
+    kind = (
+        F.when(F.col("msg_key").isNull(), "no_key")
+        .when(before.isNotNull() & before["digest"].eqNullSafe(digest), repeat)
+        .when(digest.isNull(), "deletion")
+        .when(before["digest"].isNull(), "sign_up")
+        .otherwise("change")
+    )
+    sends = messages.withColumns({"digest": F.unhex(F.sha2("msg_value", 256)), "size": F.length("msg_value")})
+    return (
+        Sequences.sampled(messages, ["msg_key"], MESSAGE_ORDER)
+        .with_previous(sends, "before", F.struct("digest", "msg_timestamp"))
+        .groupBy(utc_date("msg_timestamp").alias("message_date"), kind.alias("message_kind"))
+        .agg(F.count("*").alias("message_count"), F.sum(F.coalesce("size", F.lit(0))).alias("value_bytes"))
+    )
+
+
+def peak_retained(messages: DataFrame, retention_hours: Sequence[int]) -> DataFrame:
+    """For each retention and partition, the most messages and value bytes in so many clock hours in a row."""
+    hourly = messages.groupBy("msg_partition", time_slot("msg_timestamp", HOUR).alias("hour")).agg(
+        F.count("*").alias("message_count"), value_bytes()
+    )
+
+    def held(hours: int) -> Column:
+        recent = Window.partitionBy("msg_partition").orderBy("hour").rangeBetween(1 - hours, 0)
+        sums = [F.sum(name).over(recent).alias(name) for name in ("message_count", "value_bytes")]
+        return F.struct(F.lit(hours).alias("retention_hours"), *sums)
+
+    return (
+        hourly.select("msg_partition", F.array(*map(held, retention_hours)).alias("held"))
+        .select("msg_partition", F.inline("held"))
+        .groupBy("retention_hours", "msg_partition")
+        .agg(F.max("message_count").alias("peak_messages"), F.max("value_bytes").alias("peak_bytes"))
+    )
+
+
 def compacted(messages: DataFrame, keep_deletions: timedelta) -> DataFrame:
     """Each key's last message in each partition, and all messages without a key.
 
@@ -62,8 +107,8 @@ def compacted(messages: DataFrame, keep_deletions: timedelta) -> DataFrame:
     return last.where(~expired).unionByName(messages.where(~has_key))
 
 
-def compaction_savings(messages: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each partition's messages and value bytes before and after compaction."""
+def before_and_after(messages: DataFrame, kept: DataFrame) -> DataFrame:
+    """Each partition's messages and value bytes in the log, and in what was ``kept`` of it."""
     before = messages.groupBy("msg_partition").agg(F.count("*").alias("message_count"), value_bytes())
     after = kept.groupBy("msg_partition").agg(
         F.count("*").alias("kept_count"),

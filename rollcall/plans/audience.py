@@ -145,3 +145,12 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row gets its cluster's smallest id and size. Empty values and the placeholder phone 0 link nothing.
     """
     return identity.linked_clusters(DETAIL.read(spark, data_dir))
+
+
+def merged_identity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile for each identity of ``identity_clusters``, for those who need a person only once.
+
+    The identity's fullest row gives the profile, and its other rows fill the fields that this one
+    lacks. Passwords are left out.
+    """
+    return identity.merged_clusters(DETAIL.read(spark, data_dir))

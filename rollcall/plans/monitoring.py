@@ -36,6 +36,35 @@ def partition_count_sizing(
     return topic.load_by_partition_count(MESSAGES.read(spark, data_dir), partition_counts)
 
 
+def retention_sizing(
+    spark: SparkSession, data_dir: str, retention_hours: Sequence[int] = (24, 72, 168)
+) -> DataFrame:
+    """The most messages and value bytes that each partition would have held, for several retention times.
+
+    This is the disk space that a broker needs for one replica. Messages age by their own timestamps.
+    """
+    return topic.peak_retained(MESSAGES.read(spark, data_dir), retention_hours)
+
+
+def message_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much of the traffic is news and how much only repeats a user's previous message.
+
+    A retry has that message's bytes and timestamp, a resend only its bytes. The others are a
+    deletion, a sign_up (the first message, or the first since a deletion), a change, or have no_key.
+    """
+    return topic.daily_message_kinds(MESSAGES.read(spark, data_dir))
+
+
+def late_arrivals_daily(
+    spark: SparkSession, data_dir: str, tolerances_minutes: Sequence[int] = (1, 10, 60, 360, 1440, 4320)
+) -> DataFrame:
+    """Per day, the share of messages that arrived at least so many minutes late, for choosing a watermark.
+
+    A message's lateness is how far it lags the newest timestamp at an earlier offset of its partition.
+    """
+    return arrivals.daily_lateness(MESSAGES.read(spark, data_dir), tolerances_minutes)
+
+
 def sink_progress_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sink and day, how many batches it ran, how long they took and how far they got.
 

@@ -8,7 +8,7 @@ import re
 from importlib.resources import files
 
 # Named subqueries that statements may use. A later one may use an earlier one.
-_SHARED = ("fetched_users", "parsed_messages", "parsed_fetches", "latest_profiles")
+_SHARED = ("fetched_users", "parsed_messages", "parsed_fetches", "latest_profiles", "clustered_rows")
 
 
 def statement(name: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import maintenance, topic
 from rollcall.operators.offsets import with_segment
+from rollcall.operators.profiles import deleted_users
 from rollcall.operators.records import flatten
 from rollcall.operators.summary import as_totals, conform, summarize, with_country_and_age
 from rollcall.plans.outputs import output_folder, output_table, stored
@@ -118,6 +119,17 @@ def erase_deleted_users(spark: SparkSession, data_dir: str, target: str | None =
     return rewritten(DOCUMENTS, "document_id").union(rewritten(DETAIL, "id"))
 
 
+def erase_deleted_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the log without any message of a deleted user, and report per partition what is left.
+
+    Otherwise a replay from the archive would put erased users back into the stores. The deletions
+    go too, since their keys hold the email.
+    """
+    messages = MESSAGES.read(spark, data_dir)
+    users = materialize(deleted_users(messages), "deleted-users")
+    return topic.before_and_after(messages, stored(maintenance.without_users(messages, users), "erased-log", target))
+
+
 def masked_detail_export(
     spark: SparkSession, data_dir: str, target: str | None = None, salt: str = "export-1:"
 ) -> DataFrame:
@@ -148,7 +160,7 @@ def log_compaction(
     """
     messages = MESSAGES.read(spark, data_dir)
     kept = stored(topic.compacted(messages, timedelta(hours=keep_deletions_hours)), "compacted-log", target)
-    return topic.compaction_savings(messages, kept)
+    return topic.before_and_after(messages, kept)
 
 
 def detail_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,18 @@ def test_only_records_with_differing_counts_are_listed(spark):
     assert_rows(differing.select("email", "document_count", "detail_count"), [("a", 2, 1), ("c", 0, 1)])
 
 
+def test_repaired_stores_hold_the_same_records_under_unique_keys(spark, awkward_dir):
+    documents = DOCUMENTS.read(spark, awkward_dir)
+    detail = DETAIL.read(spark, awkward_dir).where("NOT email <=> 'b@x.example'")
+    one_sided = materialize(maintenance.one_sided_records(documents, detail), "one-sided")
+    assert {row.is_document for row in one_sided.collect()} == {True, False}
+    documents = documents.unionByName(maintenance.missing_documents(one_sided))
+    detail = detail.unionByName(maintenance.missing_detail(one_sided))
+    assert maintenance.one_sided_records(documents, detail).isEmpty()
+    assert documents.select("document_id").distinct().count() == documents.count()
+    assert detail.select("id").distinct().count() == detail.count()
+
+
 def test_erasing_keeps_other_rows_whole_and_a_second_run_removes_nothing(spark, awkward_dir):
     uuid = "0" * 36
     log = log_of(
