@@ -12,6 +12,8 @@ from rollcall import service
 from rollcall.config import Config, ConfigError, bind_arguments
 from rollcall.plans.catalog import all_plans, plan_options
 from rollcall.session import start_session
+from rollcall.streaming.tuning import STATE_ON_DISK
+from rollcall.workspace import removing_intermediates
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +54,12 @@ def _rebuild(arguments: argparse.Namespace) -> None:
     service.rebuild_sink(spark, config, arguments.sink)
 
 
+def _show(arguments: argparse.Namespace) -> None:
+    """Print the first rows of a sink's store."""
+    spark, config = _deployment(arguments.config)
+    config.open_target(spark, arguments.sink).read().show(arguments.rows)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run a plan over the tables of a data folder."""
     _start_logging({})
@@ -59,11 +67,13 @@ def _run(arguments: argparse.Namespace) -> None:
     defaults = plan_options(plan)
     options = {name: _option_value(text, defaults.get(name)) for name, text in arguments.set}
     run = bind_arguments(plan, options, arguments.plan, leading=2)
-    result = run(start_session(dict(arguments.conf)), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    spark = start_session(dict(arguments.conf))
+    with removing_intermediates(spark):
+        result = run(spark, arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(arguments.rows)
 
 
 def _list(arguments: argparse.Namespace) -> None:
@@ -89,14 +99,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    consume, publish, rebuild = add("consume", _consume), add("publish", _publish), add("rebuild", _rebuild)
-    for subparser in (consume, publish, rebuild):
+    consume, publish = add("consume", _consume), add("publish", _publish)
+    rebuild, show = add("rebuild", _rebuild), add("show", _show)
+    for subparser in (consume, publish, rebuild, show):
         subparser.add_argument("config", help="a YAML configuration file")
-    for subparser in (consume, publish):
+    extent = publish.add_mutually_exclusive_group()
+    for subparser in (consume, extent):
         subparser.add_argument("--once", action="store_true", help="stop after catching up")
+    extent.add_argument("--all", action="store_true", help="publish all responses, without a checkpoint")
     consume.add_argument("--sink", action="append", default=[], help="run only this sink; may be repeated")
-    publish.add_argument("--all", action="store_true", help="publish all responses, without a checkpoint")
     rebuild.add_argument("--sink", required=True, help="the summary sink whose table is replaced")
+    show.add_argument("--sink", required=True, help="the sink whose target is read")
 
     add("list", _list)
     describe, run = add("describe", _describe), add("run", _run)
@@ -104,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from 'rollcall list'")
     run.add_argument("data_dir", help="the folder with the Parquet tables")
     run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+    for subparser in (show, run):
+        subparser.add_argument("--rows", type=int, default=20, help="how many rows to show")
     for flag, meaning in (("--set", "an option of the plan"), ("--conf", "a Spark setting")):
         run.add_argument(flag, action="append", default=[], type=_assignment, metavar="NAME=VALUE", help=meaning)
     return parser
@@ -124,7 +139,7 @@ def _option_value(text: str, default: object) -> object:
 def _deployment(path: str) -> tuple[SparkSession, Config]:
     config = Config.load(path)
     _start_logging(config.logging)
-    return start_session(config.spark), config
+    return start_session({**STATE_ON_DISK, **config.spark}), config
 
 
 def _start_logging(settings: Mapping) -> None:

@@ -42,6 +42,7 @@ JOBS = {
         consumer.store_documents,
         consumer.archive_messages,
         widening.store_widening_detail,
+        aggregates.keep_totals,
         aggregates.keep_city_summary,
         aggregates.keep_hourly_summary,
         aggregates.append_closed_hours,
@@ -78,6 +79,7 @@ class Config:
     log: Mapping[str, Any]
     sinks: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     producer: Mapping[str, Any] = field(default_factory=dict)
+    positions: Mapping[str, Any] = field(default_factory=dict)
     trigger: Mapping[str, Any] = field(default_factory=dict)
     spark: Mapping[str, Any] = field(default_factory=dict)
     logging: Mapping[str, Any] = field(default_factory=dict)
@@ -101,6 +103,10 @@ class Config:
     def producer_checkpoint(self) -> str:
         return _required(self.producer, "checkpoint", "producer")
 
+    def open_positions(self, spark: SparkSession) -> Store | None:
+        """The store in which the consumer records how far each sink has read, if there is one."""
+        return _open(spark, self.positions, "positions") if self.positions else None
+
     def open_sinks(self, spark: SparkSession, names: Sequence[str] = ()) -> list[consumer.Sink]:
         """The named sinks, or all of them."""
         if not self.sinks:

@@ -7,13 +7,15 @@ from pyspark.sql import SparkSession
 from rollcall.config import Config
 from rollcall.streaming.consumer import consume, rebuild_summary
 from rollcall.streaming.producer import keep_publishing, publish
+from rollcall.streaming.progress import reporting_progress
 from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, await_all, start, supervised
 
 
 def run_consumer(spark: SparkSession, config: Config, sink_names: Sequence[str] = (), once: bool = False) -> None:
     """Stream the log into the named sinks, or into all. With ``once``, end when each has caught up."""
     trigger = UNTIL_CAUGHT_UP if once else config.trigger
-    consume(config.open_log(spark), config.open_sinks(spark, sink_names), trigger)
+    with reporting_progress(spark, config.open_positions(spark)):
+        consume(config.open_log(spark), config.open_sinks(spark, sink_names), trigger)
 
 
 def run_producer(spark: SparkSession, config: Config, once: bool = False) -> None:
@@ -21,7 +23,7 @@ def run_producer(spark: SparkSession, config: Config, once: bool = False) -> Non
     responses = config.open_responses(spark).stream()
     writer = keep_publishing(responses, config.open_log(spark), config.producer.get("forget_after"))
     trigger = UNTIL_CAUGHT_UP if once else config.trigger
-    with supervised() as queries:
+    with reporting_progress(spark), supervised() as queries:
         queries.append(start(writer, config.producer_checkpoint(), trigger, "producer"))
         await_all(queries)
 

@@ -6,7 +6,10 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from rollcall.streaming.tuning import PLAIN_CACHES
+
 _DEFAULTS = {
+    **PLAIN_CACHES,
     "spark.app.name": "rollcall",
     "spark.sql.session.timeZone": "UTC",
     # The web page shows connector options to anyone who can reach it, so a deployment must ask for it.

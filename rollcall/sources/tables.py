@@ -16,7 +16,8 @@ class Table(NamedTuple):
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        """The declared columns, without those that the names of subfolders would add."""
+        return spark.read.schema(self.schema).parquet(self.path(data_dir)).select(*self.schema.names)
 
 
 RESPONSES = Table("api_responses", schemas.RESPONSE)

@@ -1,9 +1,11 @@
-"""Running aggregates by city, hour and partition. Spark combines rows in each task before the shuffle.
+"""Running aggregates by country, city, hour and partition. Each task combines its rows before the shuffle.
 
 ``max_lateness`` is a watermark such as ``"3 days"``. With it, state for older windows is freed and
 later messages are dropped. Without it no message is lost and state grows with the number of windows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,12 +13,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollcall.operators.arrivals import value_bytes
 from rollcall.operators.records import parse_records
 from rollcall.operators.sketches import distinct_users
-from rollcall.operators.summary import summarize, with_country_and_age
+from rollcall.operators.summary import as_totals, summarize, with_country_and_age
 from rollcall.schemas import user_fields
+from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Store
+from rollcall.sinks.totals import merge_totals
 from rollcall.streaming.runtime import each_batch
 
 
+def keep_totals(messages: DataFrame, target: FolderTable) -> DataStreamWriter:
+    """Add each batch to stored totals per country.
+
+    The table is the job's only state, so it can begin with totals for messages that have left the log.
+    """
+    return each_batch(as_totals(with_country_and_age(messages)), partial(merge_totals, target))
+
+
 def keep_city_summary(messages: DataFrame, target: Store) -> DataStreamWriter:
     """Upsert count and mean age of the cities that each batch touched."""
     records = parse_records(messages, user_fields("location.city", "location.country", "dob.age"))

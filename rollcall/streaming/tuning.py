@@ -1,4 +1,4 @@
-"""Settings that a stream cannot change once it has started, chosen from the size of its input."""
+"""Settings that a stream takes over when it starts, chosen from the size of its input."""
 
 import math
 
@@ -20,6 +20,9 @@ LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
+# A cached batch is read a few times and dropped, so compressing it would not pay.
+PLAIN_CACHES = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 2 << 20
 _MAX_INPUT_BYTES_FOR_HEAP_STATE = 512 << 20
@@ -31,7 +34,7 @@ def settings_for_replay(spark: SparkSession, input_bytes: int) -> dict[str, str]
     Every state partition writes files in every batch, so a small input gets fewer partitions than
     the session has. The other settings are chosen only where the session leaves them open.
     """
-    preferred = {}
+    preferred = dict(PLAIN_CACHES)
     if input_bytes > _MAX_INPUT_BYTES_FOR_HEAP_STATE:
         preferred |= STATE_ON_DISK
     if SharedPath(spark, shared_folder(spark)).uri.startswith("file:"):

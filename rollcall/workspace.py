@@ -3,10 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.files import SharedPath
+
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,10 +37,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, and lets Spark choose later joins by the real size of the rows.
     """
     folder = new_folder(rows.sparkSession, purpose)
+    _intermediates.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def removing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what ``materialize`` wrote inside. Results that rest on it must be used up by then."""
+    folders: list[str] = []
+    token = _intermediates.set(folders)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in folders:
+            SharedPath(spark, folder).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that are used several times. Lost blocks are computed again from the lineage."""

@@ -7,7 +7,9 @@ import pytest
 import yaml
 
 from rollcall.cli import main
-from rollcall.config import Config, ConfigError
+from rollcall.config import JOBS, KINDS, Config, ConfigError
+from rollcall.plans import consuming, stores
+from rollcall.plans.catalog import all_plans
 from rollcall.sinks.databases import CassandraTable, MongoCollection
 from rollcall.sinks.folder import FolderTable
 from tests.building import user
@@ -16,7 +18,19 @@ from tests.comparing import assert_rows
 EXAMPLES = Path(__file__).parents[1] / "conf"
 
 
-def test_the_folder_deployment_runs_from_landed_files_to_all_four_stores(spark, tmp_path, monkeypatch):
+@pytest.fixture(autouse=True)
+def session_left_as_it_was(spark):
+    """The commands apply their settings to the session that all tests share."""
+    before = spark.conf.getAll
+    yield
+    for name, value in spark.conf.getAll.items():
+        if name not in before and spark.conf.isModifiable(name):
+            spark.conf.unset(name)
+        elif before.get(name, value) != value:
+            spark.conf.set(name, before[name])
+
+
+def test_the_folder_deployment_runs_from_landed_files_to_all_four_stores(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv("ROLLCALL_HOME", str(tmp_path))
     config = str(EXAMPLES / "folders.yml")
     (tmp_path / "landing").mkdir()
@@ -34,16 +48,23 @@ def test_the_folder_deployment_runs_from_landed_files_to_all_four_stores(spark,
     main(["consume", config, "--once", "--sink", "summary_table", "--sink", "detail_table"])
 
     assert_rows(stored("summary_table"), [("A", 2, 30.0), ("B", 1, None)])
-    assert stored("detail_table").select("id").distinct().count() == 3
-    assert "login_password" not in stored("detail_table").columns
-    assert stored("raw_documents").count() == 2
+    assert stored("user_detail.parquet").select("id").distinct().count() == 3
+    assert "login_password" not in stored("user_detail.parquet").columns
+    assert stored("user_documents.parquet").count() == 2
     assert_rows(stored("summary_documents", file_format="json"), [("A", 1, 20.0), ("B", 1, None)])
 
+    main(["show", config, "--sink", "summary_table"])
+    assert "|A|2|30.0|" in capsys.readouterr().out.replace(" ", "")
+
     main(["rebuild", config, "--sink", "summary_documents"])
     assert_rows(stored("summary_documents", file_format="json"), [("A", 2, 30.0), ("B", 1, None)])
     with pytest.raises(SystemExit):
         main(["rebuild", config, "--sink", "detail_table"])
 
+    assert_rows(consuming.country_summary_stream(spark, tmp_path), [("A", 2, 30.0), ("B", 1, None)])
+    assert_rows(stores.store_reconciliation(spark, tmp_path), [("A", 1, 0, 1), ("B", 1, 0, 0)])
+    assert stores.flatten_documents(spark, tmp_path).select("document_id").distinct().count() == 2
+
 
 def test_the_service_deployment_takes_its_endpoints_from_the_environment(spark, monkeypatch):
     for name in ("CONNECTOR_PACKAGES", "ROLLCALL_HOME", "KAFKA_SERVERS", "CASSANDRA_HOST", "MONGODB_URI"):
@@ -53,6 +74,7 @@ def test_the_service_deployment_takes_its_endpoints_from_the_environment(spark,
     assert config.open_log(spark).bootstrap_servers == "kafka_servers"
     assert targets["detail_table"] == CassandraTable(spark, "people", "user_detail", "cassandra_host")
     assert targets["raw_documents"] == MongoCollection(spark, "mongodb_uri", "people", "users")
+    assert config.open_positions(spark).path == "rollcall_home/sink_positions.parquet"
 
 
 @pytest.mark.parametrize(
@@ -78,3 +100,18 @@ def test_plans_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert "country_summary: Message count" in capsys.readouterr().out
     main(["run", "partition_offset_audit", awkward_dir, "--output", str(tmp_path / "audit")])
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 4
+
+
+def test_a_plan_takes_its_options_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    main(["describe", "flatten_documents"])
+    assert "--set exclude=" in capsys.readouterr().out
+    main(["run", "flatten_documents", awkward_dir, "--set", f"target={tmp_path}", "--set", "exclude=[email, phone]"])
+    columns = FolderTable(spark, tmp_path).read().columns
+    assert "login_password" in columns and not {"email", "phone"} & set(columns)
+    with pytest.raises(SystemExit):
+        main(["run", "flatten_documents", awkward_dir, "--set", "exlude=[email]"])
+
+
+def test_the_readme_names_every_plan_and_job():
+    readme = (EXAMPLES.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*all_plans(), *JOBS, *KINDS] if f"`{name}`" not in readme] == []

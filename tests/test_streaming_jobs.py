@@ -5,7 +5,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollcall.operators.summary import as_totals
 from rollcall.sinks.folder import FolderTable
+from rollcall.sinks.store import Batch
+from rollcall.sinks.totals import merge_totals
 from rollcall.streaming import aggregates, consumer, routing, users, widening
 from tests.building import GrowingLog, at, message, user
 from tests.comparing import assert_rows, rows_of
@@ -14,6 +17,7 @@ from tests.comparing import assert_rows, rows_of
 JOBS = {
     consumer.keep_summary: ["target"],
     consumer.store_detail: ["target"],
+    aggregates.keep_totals: ["target"],
     aggregates.keep_city_summary: ["target"],
     routing.quarantine_faulty: ["accepted", "quarantine"],
     routing.divert_late: ["on_time", "late", "marks"],
@@ -107,6 +111,15 @@ def test_late_messages_join_and_extend_sessions(log, table):
     assert_rows(table.last_written().select("first_seen", "is_deleted"), [(at(70), False), (at(100), True)])
 
 
+def test_running_totals_continue_from_what_the_table_held_before_the_stream(spark, log, table):
+    history = spark.sql("SELECT * FROM VALUES ('A', 10), ('A', NULL), ('B', 50) AS history(country, age)")
+    merge_totals(table, as_totals(history), Batch("history"))
+    log.arrive(message(user("A", 40)), message(None))
+    log.catch_up(partial(aggregates.keep_totals, target=table))
+    totals = table.read().select("country", "user_count", "avg_age")
+    assert_rows(totals, [("A", 3, 25.0), ("B", 1, 50.0), (None, 1, None)])
+
+
 def test_only_changed_cities_are_written(log, table):
     log.arrive(message(user("A", 10, "X")), message(user("A", 10, None)))
     log.arrive(message(user("A", 20, None)))

@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from rollcall.workspace import cached, materialize, new_folder, shared_folder
+from rollcall.files import SharedPath
+from rollcall.plans.outputs import stored
+from rollcall.workspace import cached, materialize, new_folder, removing_intermediates, shared_folder
 
 
 def cluster_session(settings: dict):
@@ -29,6 +31,15 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
 
 
+def test_only_intermediates_from_inside_the_scope_are_removed(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with removing_intermediates(spark):
+        inside = materialize(earlier, "inside")
+        result = stored(inside, "result")
+    left = [SharedPath(spark, rows.inputFiles()[0]).exists() for rows in (earlier, inside, result)]
+    assert left == [True, False, True]
+
+
 def test_a_cache_is_released_after_a_failure(spark):
     rows = spark.range(5)
     with pytest.raises(ZeroDivisionError), cached(rows):
