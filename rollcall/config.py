@@ -138,11 +138,11 @@ def _open_sink(spark: SparkSession, name: str, section: Mapping[str, Any]) -> co
     where = f"sinks.{name}"
     job = _one_of(JOBS, _required(section, "job", where), f"{where}.job")
     arguments = {}
-    for key in section.keys() - {"job", "checkpoint"}:
+    for key in section.keys() - {"job", "checkpoint", "max_partitions"}:
         value = _open(spark, section[key], f"{where}.{key}") if isinstance(section[key], Mapping) else section[key]
         arguments[key] = _PREPARED[key](value) if key in _PREPARED else value
-    checkpoint = _required(section, "checkpoint", where)
-    return consumer.Sink(name, bind_arguments(job, arguments, where, leading=1), checkpoint)
+    bound = bind_arguments(job, arguments, where, leading=1)
+    return consumer.Sink(name, bound, _required(section, "checkpoint", where), section.get("max_partitions"))
 
 
 def _open(spark: SparkSession, section: Mapping[str, Any], where: str):

@@ -14,14 +14,15 @@ from rollcall.sources.tables import MESSAGES, POSITIONS
 from rollcall.streaming import consumer
 from rollcall.streaming.replay import Replay
 from rollcall.streaming.runtime import each_batch
+from rollcall.streaming.tuning import FEW_GROUPS
 from rollcall.workspace import new_folder
 
-# The job and the file format of each of the four standard sinks.
+# The job, file format and limit on state partitions of each of the four standard sinks.
 _SINKS = {
-    "raw_documents": ("store_documents", "parquet"),
-    "detail_table": ("store_detail", "parquet"),
-    "summary_table": ("keep_summary", "parquet"),
-    "summary_documents": ("keep_summary", "json"),
+    "raw_documents": ("store_documents", "parquet", None),
+    "detail_table": ("store_detail", "parquet", None),
+    "summary_table": ("keep_summary", "parquet", FEW_GROUPS),
+    "summary_documents": ("keep_summary", "json", FEW_GROUPS),
 }
 
 
@@ -60,7 +61,7 @@ def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ranges = output_table(spark, "offset-ranges")
     with Replay(spark, data_dir) as replay:
-        replay.run(each_batch(offset_ranges(replay.stream()), ranges.replace, "complete"))
+        replay.run(each_batch(offset_ranges(replay.stream()), ranges.replace, "complete"), max_partitions=FEW_GROUPS)
     return ranges.read()
 
 
@@ -164,9 +165,10 @@ def _consume_into(
 
 
 def _sink_section(spark: SparkSession, name: str) -> dict:
-    job, file_format = _SINKS[name]
+    job, file_format, max_partitions = _SINKS[name]
     return {
         "job": job,
         "target": {"kind": "folder", "path": output_folder(spark, name), "file_format": file_format},
         "checkpoint": new_folder(spark, f"{name}-checkpoint"),
+        "max_partitions": max_partitions,
     }

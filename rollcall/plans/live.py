@@ -7,6 +7,7 @@ from rollcall.plans.outputs import output_table
 from rollcall.sources.tables import DETAIL
 from rollcall.streaming import aggregates, matching, routing, users
 from rollcall.streaming.replay import Replay
+from rollcall.streaming.tuning import FEW_GROUPS
 
 
 def city_summary_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def approx_distinct_users_stream(spark: SparkSession, data_dir: str) -> DataFram
     """
     table = output_table(spark, "distinct-users")
     with Replay(spark, data_dir) as replay:
-        replay.run(aggregates.keep_distinct_users(replay.stream(), table))
+        replay.run(aggregates.keep_distinct_users(replay.stream(), table), max_partitions=FEW_GROUPS)
     return table.read()
 
 

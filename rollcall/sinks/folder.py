@@ -4,6 +4,7 @@ import json
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,27 @@ _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
 
 @dataclass(frozen=True)
 class _Note:
-    """Kept with each commit: the table then consists of the commits ``first`` to ``number``."""
+    """Kept with each commit: the table then consists of the commits ``older`` and ``first`` to ``number``."""
 
     number: int = -1
     first: int = 0
+    older: Sequence[int] = ()
     schema: dict | None = None
     writers: dict[str, int] = field(default_factory=dict)
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
 
+    @property
+    def live(self) -> list[int]:
+        return [*self.older, *range(self.first, self.number + 1)]
+
+    def worth_merging(self) -> list[int]:
+        """The newest commits, back to one that stands for more than twice as many writes as all after it."""
+        for before, number in reversed(list(pairwise([-1, *self.live]))):
+            if number - before > 2 * (self.number + 1 - number):
+                return [later for later in self.live if later > number]
+        return self.live
+
 
 class FolderTable:
     """Every write goes to a hidden folder, and one rename turns it into ``commit_number=N``.
@@ -61,8 +74,8 @@ class FolderTable:
         self.keep_replaced = keep_replaced
         self._root = SharedPath(spark, self.path)
         self._note: _Note | None = None
-        self._written: list[int] = []
-        self._replaced: deque[list[int]] = deque()
+        self._written: set[int] = set()
+        self._replaced: deque[set[int]] = deque()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -74,10 +87,10 @@ class FolderTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add rows. They may bring new columns, which are null in earlier rows."""
-        return self._commit(rows, batch, replacing=False)
+        return self._commit(rows, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> bool:
-        return self._commit(rows, batch, replacing=True)
+        return self._commit(rows, batch, replacing=self._latest().live)
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, *, keys: Sequence[str], order: Sequence[str] = ()
@@ -85,35 +98,37 @@ class FolderTable:
         """Apply changes, at most one per key. The greatest ``order`` wins, then the later commit.
 
         Only the changes are written, so a batch costs its own size, and reading picks each key's
-        winner. Every ``compact_every`` commits the table is rewritten with the winners alone.
+        winner. Every ``compact_every`` commits the recent ones are merged. The bulk of the table
+        joins in ever more rarely, so a row is rewritten only logarithmically often.
         """
         note = self._latest()
-        compacting = note.number - note.first + 1 >= self.compact_every
-        if compacting:
+        merged = note.worth_merging() if note.number - note.first + 1 >= self.compact_every else []
+        if merged:
             pending = rows.withColumn(_COMMIT, F.lit(note.number + 1))
-            rows = _winners(self._commits(note, note.first).unionByName(pending), note)
-        return self._commit(rows, batch, compacting, keys, order)
+            rows = _winners(self._commits(note, merged).unionByName(pending), note)
+        return self._commit(rows, batch, merged, keys, order)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later commits do not change the result."""
         note = self._latest()
-        rows = _winners(self._commits(note, note.first), note)
+        rows = _winners(self._commits(note, note.live), note)
         return rows.where(~F.col(DELETED)).drop(DELETED) if note.keys and DELETED in rows.columns else rows
 
     def last_written(self) -> DataFrame:
         """The rows of the latest commit alone."""
         note = self._latest()
-        return self._commits(note, note.number).drop(_COMMIT)
+        return self._commits(note, [note.number]).drop(_COMMIT)
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows, deletions included, for the keys in ``wanted``; see ``narrowed_to_keys``."""
         note = self._latest()
-        return _winners(narrowed_to_keys(self._commits(note, note.first), wanted), note)
+        return _winners(narrowed_to_keys(self._commits(note, note.live), wanted), note)
 
     def superseded(self) -> list[str]:
         """Commit folders that are no longer part of the table, for a retention policy to drop."""
-        first = self._latest().first
-        return [self._folder(number) for number in self._numbers() if number < first]
+        note = self._latest()
+        unused = set(self._numbers()).difference(note.live)
+        return [self._folder(number) for number in sorted(unused) if number < note.number]
 
     def _folder(self, number: int) -> str:
         return f"{self._root}/{_COMMIT}={number}"
@@ -135,18 +150,18 @@ class FolderTable:
         self._note = _Note(**json.loads((self._path(numbers[-1]) / _NOTE).read_text()))
         return self._note
 
-    def _commits(self, note: _Note, first: int) -> DataFrame:
+    def _commits(self, note: _Note, numbers: Sequence[int]) -> DataFrame:
         if note.schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         schema = StructType.fromJson(note.schema).add(_COMMIT, "long")
-        folders = [self._folder(number) for number in range(first, note.number + 1)]
+        folders = [self._folder(number) for number in numbers]
         return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
 
     def _commit(
         self,
         rows: DataFrame,
         batch: Batch | None,
-        replacing: bool,
+        replacing: Sequence[int] = (),
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
     ) -> bool:
@@ -156,12 +171,13 @@ class FolderTable:
         note = _Note(
             number=last.number + 1,
             first=last.number + 1 if replacing else last.first,
+            older=sorted(set(last.live).difference(replacing)) if replacing else last.older,
             schema=rows.schema.jsonValue(),
             writers={**last.writers, batch.writer: batch.number} if batch else last.writers,
             keys=list(keys),
             order=list(order),
         )
-        if note.first < note.number:
+        if note.older or note.first < note.number:
             _check_continues(last, note)
         pending = self._root / f"_pending-{uuid4().hex}"
         options = _WRITE_OPTIONS.get(self.file_format, {})
@@ -173,14 +189,14 @@ class FolderTable:
             pending.remove()
             raise
         self._note = note
+        self._written.add(note.number)
         if replacing:
-            self._retire_own_commits()
-        self._written.append(note.number)
+            self._retire_own_commits(self._written.intersection(replacing))
         return True
 
-    def _retire_own_commits(self) -> None:
-        self._replaced.append(self._written)
-        self._written = []
+    def _retire_own_commits(self, numbers: set[int]) -> None:
+        self._written -= numbers
+        self._replaced.append(numbers)
         while len(self._replaced) > self.keep_replaced:
             for number in self._replaced.popleft():
                 self._path(number).remove()

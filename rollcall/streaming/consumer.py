@@ -13,19 +13,26 @@ from rollcall.functions.ids import position_id
 from rollcall.operators.records import detail_rows, parse_records
 from rollcall.operators.summary import country_summary, largest_first
 from rollcall.schemas import MESSAGE, USER
+from rollcall.session import changed_settings
 from rollcall.sinks.store import Store
 from rollcall.sources.logs import Log
 from rollcall.streaming.runtime import await_all, each_batch, start, supervised
+from rollcall.streaming.tuning import fewer_partitions
 
 logger = logging.getLogger(__name__)
 
 
 class Sink(NamedTuple):
-    """A job with its stores bound to it, and the checkpoint that it continues from."""
+    """A job with its stores bound to it, and the checkpoint that it continues from.
+
+    ``max_partitions`` spares a job with little state the session's many shuffle partitions, each of
+    which writes files in every batch. It does not limit the tasks that read and parse.
+    """
 
     name: str
     job: Callable[[DataFrame], DataStreamWriter]
     checkpoint: str
+    max_partitions: int | None = None
 
 
 def consume(source: Log, sinks: Sequence[Sink], trigger: Mapping | None = None) -> None:
@@ -39,7 +46,10 @@ def consume(source: Log, sinks: Sequence[Sink], trigger: Mapping | None = None)
     with supervised() as queries:
         for sink in sinks:
             logger.info("Starting sink %s with checkpoint %s", sink.name, sink.checkpoint)
-            queries.append(start(sink.job(source.stream(sink.checkpoint)), sink.checkpoint, trigger, sink.name))
+            messages = source.stream(sink.checkpoint)
+            spark, writer = messages.sparkSession, sink.job(messages)
+            with changed_settings(spark, fewer_partitions(spark, sink.max_partitions)):
+                queries.append(start(writer, sink.checkpoint, trigger, sink.name))
         await_all(queries)
 
 

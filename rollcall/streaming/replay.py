@@ -14,7 +14,7 @@ from rollcall.session import changed_settings
 from rollcall.sources.logs import stream_folder
 from rollcall.sources.tables import MESSAGES, Table
 from rollcall.streaming.runtime import start, supervised
-from rollcall.streaming.tuning import settings_for_replay
+from rollcall.streaming.tuning import fewer_partitions, settings_for_replay
 from rollcall.workspace import new_folder
 
 # Jobs cache their batch, so a large table is cut into batches that give each core about this much.
@@ -88,9 +88,9 @@ class Replay(ExitStack):
             messages.write.parquet(str(arrived))
         return stream_folder(self.spark, str(arrived), MESSAGES.schema)
 
-    def run(self, *writers: DataStreamWriter) -> None:
+    def run(self, *writers: DataStreamWriter, max_partitions: int | None = None) -> None:
         """Run jobs until they have read everything. A job that reads another's output goes after it."""
-        with supervised() as queries:
+        with changed_settings(self.spark, fewer_partitions(self.spark, max_partitions)), supervised() as queries:
             self._release_segment()
             for writer in writers:
                 queries.append(start(writer, new_folder(self.spark, "checkpoint")))

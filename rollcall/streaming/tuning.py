@@ -23,6 +23,9 @@ LOCAL_CHECKPOINTS = {
 # A cached batch is read a few times and dropped, so compressing it would not pay.
 PLAIN_CACHES = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
+# Enough partitions for an aggregate with a few hundred groups, such as countries, whatever the input's size.
+FEW_GROUPS = 4
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 2 << 20
 _MAX_INPUT_BYTES_FOR_HEAP_STATE = 512 << 20
@@ -40,5 +43,9 @@ def settings_for_replay(spark: SparkSession, input_bytes: int) -> dict[str, str]
     if SharedPath(spark, shared_folder(spark)).uri.startswith("file:"):
         preferred |= LOCAL_CHECKPOINTS
     settings = {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
-    needed = max(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), 1)
-    return settings | {_PARTITIONS: str(min(needed, int(spark.conf.get(_PARTITIONS))))}
+    return settings | fewer_partitions(spark, max(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), 1))
+
+
+def fewer_partitions(spark: SparkSession, limit: int | None) -> dict[str, str]:
+    """The setting that gives a new stream at most ``limit`` shuffle and state partitions."""
+    return {_PARTITIONS: str(min(limit, int(spark.conf.get(_PARTITIONS))))} if limit else {}

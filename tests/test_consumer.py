@@ -13,7 +13,7 @@ from rollcall.sources.tables import MESSAGES
 from rollcall.streaming import consumer
 from rollcall.streaming.consumer import Sink, consume, keep_summary
 from rollcall.streaming.replay import Replay
-from rollcall.streaming.runtime import each_batch
+from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, each_batch
 from tests.building import GrowingLog, log_of, message, user
 from tests.comparing import assert_rows, rows_of
 
@@ -82,6 +82,16 @@ def test_sinks_may_not_share_a_checkpoint(log, table):
         consume(log.source(), [Sink("a", job, log.checkpoint), Sink("b", job, log.checkpoint + "/")])
 
 
+def test_a_sink_can_have_fewer_state_partitions_than_the_session(spark, log, tmp_path):
+    log.arrive(message(user("a", 1)))
+    sinks = [
+        Sink(name, partial(keep_summary, target=FolderTable(spark, tmp_path / f"{name}-table")), tmp_path / name, limit)
+        for name, limit in {"small": 2, "plain": None}.items()
+    ]
+    consume(log.source(), sinks, UNTIL_CAUGHT_UP)
+    assert [len(list(sink.checkpoint.glob("state/0/[0-9]*"))) for sink in sinks] == [2, 8]
+
+
 def test_a_rebuild_replaces_whatever_the_table_held(spark, log, table):
     table.replace(spark.sql("SELECT 'stale' AS country"))
     log.arrive(message(user("a", 1)), message(None))
