@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
 
 import yaml
 from pyspark.sql import SparkSession
@@ -143,5 +144,7 @@ def _deployment(path: str) -> tuple[SparkSession, Config]:
 
 
 def _start_logging(settings: Mapping) -> None:
-    logging.basicConfig(filename=settings.get("file"), format=settings.get("format", _LOG_FORMAT))
+    if file := settings.get("file"):
+        Path(file).parent.mkdir(parents=True, exist_ok=True)
+    logging.basicConfig(filename=file, format=settings.get("format", _LOG_FORMAT))
     logging.getLogger("rollcall").setLevel(settings.get("level", "INFO"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from pathlib import Path
-from typing import Any
+from typing import Any, get_type_hints
 
 import yaml
 from pyspark.sql import SparkSession
@@ -20,7 +20,7 @@ from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Store
 from rollcall.sources.landing import ResponseFiles, ResponseTable
 from rollcall.sources.logs import FolderLog, KafkaTopic, Log
-from rollcall.streaming import aggregates, consumer, matching, routing, users, widening
+from rollcall.streaming import aggregates, consumer, matching, routing, scoring, users, widening
 
 # What a section with a ``kind`` describes. Its other keys are the arguments of the class.
 KINDS = {
@@ -57,6 +57,7 @@ JOBS = {
         routing.drop_retries,
         matching.match_deliveries,
         matching.mark_known_users,
+        scoring.score_profiles,
     )
 }
 
@@ -142,6 +143,9 @@ def _open_sink(spark: SparkSession, name: str, section: Mapping[str, Any]) -> co
         value = _open(spark, section[key], f"{where}.{key}") if isinstance(section[key], Mapping) else section[key]
         arguments[key] = _PREPARED[key](value) if key in _PREPARED else value
     bound = bind_arguments(job, arguments, where, leading=1)
+    for key, wanted in get_type_hints(job).items():
+        if wanted is FolderTable and not isinstance(arguments[key], FolderTable):
+            raise ConfigError(f"{where}.{key} must be of the kind 'folder'")
     return consumer.Sink(name, bound, _required(section, "checkpoint", where), section.get("max_partitions"))
 
 

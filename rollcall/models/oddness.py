@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import leading_date
 from rollcall.operators.identity import persons
+from rollcall.operators.records import leaf_columns, with_record
 from rollcall.schemas import DETAIL_COLUMNS
 from rollcall.workspace import materialize
 
 # Traits are counted in this many hash buckets, which bounds the model that is broadcast.
 _BUCKETS = 1 << 22
 
+# Passwords play no part, so a detail table that was stored without them will do.
+_JUDGED = [name for name in DETAIL_COLUMNS if name != "login_password"]
+
 
 @dataclass(frozen=True)
 class OddnessModel:
-    """How many stored persons show each trait, such as a title for their gender or a city for their country.
+    """How many stored persons show each trait, such as a title for their gender or a place for their country.
 
     A profile's score is the sum of its traits' surprisals in bits. ``threshold`` is the score that
     only a small share of the stored persons exceed.
@@ -31,7 +35,7 @@ class OddnessModel:
     @classmethod
     def fit(cls, detail: DataFrame, unusual_share: float = 0.01) -> OddnessModel:
         """Learn from one row per email, so that an account cannot make itself ordinary by repetition."""
-        columns = [name for name in DETAIL_COLUMNS if name != "email"]
+        columns = [name for name in _JUDGED if name != "email"]
         people = materialize(persons(detail, F.col("email"), *columns).select("id", _traits()), "traits")
         buckets = people.select(F.inline("traits")).select(F.explode(F.array("context", "value")).alias("bucket"))
         counts = materialize(buckets.groupBy("bucket").count(), "trait-counts")
@@ -43,6 +47,11 @@ class OddnessModel:
         scores = self._scores(profiles.select(*keys, _traits()), keys, counted_already=0)
         return scores.withColumn("is_unusual", F.coalesce(F.col("score") > self.threshold, F.lit(False)))
 
+    def score_messages(self, messages: DataFrame) -> DataFrame:
+        """Score each message that holds a JSON object, under its position."""
+        position = ["msg_partition", "msg_offset"]
+        return self.score(with_record(messages).where("is_object").select(*position, *leaf_columns()), position)
+
     def _scores(self, rows: DataFrame, keys: Sequence[str], counted_already: int) -> DataFrame:
         traits = rows.select(*keys, F.posexplode("traits")).select(*keys, "pos", "col.*")
         for name in ("context", "value"):
@@ -63,7 +72,7 @@ def _trait_definitions() -> dict[str, tuple[Column, Column]]:
     email_form = F.regexp_replace(F.regexp_replace("email", "[a-z0-9._+-]+", "a"), "[A-Z][A-Za]*", "A")
     year_of_record = F.year(leading_date("registered_date")) + F.col("registered_age").cast("long")
     return {
-        "missing_fields": (F.array(*[F.isnull(name) for name in DETAIL_COLUMNS]), anyone),
+        "missing_fields": (F.array(*[F.isnull(name) for name in _JUDGED]), anyone),
         "gender": (F.col("gender"), anyone),
         "title_for_gender": (F.col("name_title"), F.col("gender")),
         "age_for_title": (decade, F.col("name_title")),

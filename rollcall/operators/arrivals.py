@@ -36,7 +36,7 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
 
 
 def unusual_hours(messages: DataFrame, outage_factor: float = 10, burst_factor: float = 2.5) -> DataFrame:
-    """Judge each hour against the median for its time of day."""
+    """Compare each hour with the median for its time of day."""
     count, typical = F.col("message_count"), F.col("typical_count")
     verdict = (
         F.when(typical == 0, "normal")

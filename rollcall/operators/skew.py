@@ -7,15 +7,16 @@ whatever it draws.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session setting: the fewest rows that one piece of a split key should hold.
+# Session setting: the rows in one piece of a split key. Without it, they follow from the input's size.
 PIECE_ROWS_SETTING = "rollcall.skew.pieceRows"
-_DEFAULT_PIECE_ROWS = 10_000
+_MIN_PIECE_ROWS, _MAX_PIECE_ROWS = 10_000, 1_000_000
 
-_MAX_DRAWS = 50_000
-_DRAWS_OF_A_HOT_KEY = 4
+_PIECES_OF_A_HOT_KEY = 4
+_DRAWS_PER_PIECE = 16
+_MAX_DRAWS = 400_000
 _MAX_BROADCAST_ROWS = 100_000
 _MAX_BROADCAST_HASHES = 4_000_000
 
@@ -26,20 +27,21 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def draw_hot_keys(rows: DataFrame, keys: Sequence[str], *values: Column) -> dict[int, list[list]]:
-    """Map the hash of each hot key to ``values`` from a uniform sample of its rows.
+    """Map the hash of each hot key to one sampled row of ``values`` per piece that it should be split into.
 
-    A key gets about one draw for each piece that it should be split into. The sample has a fixed
-    upper size: larger inputs give larger pieces, not more of them.
+    A key is hot if it would fill a task by itself. Its sampled rows are evenly spaced in the order of
+    their values. The sample has a fixed upper size, beyond which larger inputs give larger pieces.
     """
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
     total = rows.count()
-    if total < piece_rows * _DRAWS_OF_A_HOT_KEY:
+    piece_rows = _piece_rows(rows.sparkSession, total)
+    if total < piece_rows * _PIECES_OF_A_HOT_KEY:
         return {}
-    sample = rows.select(key_hash(keys), *values).sample(min(1 / piece_rows, _MAX_DRAWS / total), seed=0)
+    fraction = min(_DRAWS_PER_PIECE / piece_rows, _MAX_DRAWS / total, 1.0)
     draws = defaultdict(list)
-    for key, *drawn in sample.collect():
+    for key, *drawn in rows.select(key_hash(keys), *values).sample(fraction, seed=0).collect():
         draws[key].append(drawn)
-    return {key: drawn for key, drawn in draws.items() if len(drawn) >= _DRAWS_OF_A_HOT_KEY}
+    pieces = {key: sorted(drawn)[_DRAWS_PER_PIECE - 1 :: _DRAWS_PER_PIECE] for key, drawn in draws.items()}
+    return {key: drawn for key, drawn in pieces.items() if len(drawn) >= _PIECES_OF_A_HOT_KEY}
 
 
 def is_hot(keys: Sequence[str], hot: dict[int, list[list]]) -> Column:
@@ -92,3 +94,10 @@ def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BR
         return rows.join(wanted.distinct(), keys, "left_semi").select(*rows.columns)
     hashes = wanted.select(key_hash(keys).alias("_hash"))
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("_hash"), "left_semi")
+
+
+def _piece_rows(spark: SparkSession, total: int) -> int:
+    if chosen := spark.conf.get(PIECE_ROWS_SETTING, None):
+        return int(chosen)
+    task_rows = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(task_rows // _PIECES_OF_A_HOT_KEY, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)

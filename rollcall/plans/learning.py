@@ -9,7 +9,6 @@ from rollcall.models.country import country_accuracy, impute_countries
 from rollcall.models.forecast import backtest
 from rollcall.models.oddness import OddnessModel
 from rollcall.models.regions import Regions
-from rollcall.operators.records import leaf_columns, with_record
 from rollcall.plans.outputs import stored
 from rollcall.sources.tables import DETAIL, MESSAGES
 
@@ -63,6 +62,5 @@ def unusual_profile_scores(spark: SparkSession, data_dir: str, unusual_share: fl
     Returns each JSON object's position, its score in bits, the trait that adds most to it, and
     whether it is odder than all but ``unusual_share`` of the stored people.
     """
-    position = ["msg_partition", "msg_offset"]
-    profiles = with_record(MESSAGES.read(spark, data_dir)).where("is_object").select(*position, *leaf_columns())
-    return OddnessModel.fit(DETAIL.read(spark, data_dir), unusual_share).score(profiles, position)
+    model = OddnessModel.fit(DETAIL.read(spark, data_dir), unusual_share)
+    return model.score_messages(MESSAGES.read(spark, data_dir))

@@ -95,7 +95,11 @@ class KafkaTopic:
 
 @dataclass
 class FolderLog:
-    """A folder of Parquet files with the log's columns, read in the order the files arrive."""
+    """A folder of Parquet files with the log's columns, read in the order the files arrive.
+
+    The files of one ``append`` arrive together. ``files_per_batch`` may part them, so leave it unset
+    for jobs that need each partition in offset order.
+    """
 
     spark: SparkSession
     path: str

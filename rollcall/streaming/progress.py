@@ -32,6 +32,9 @@ def reporting_progress(spark: SparkSession, positions: Store | None = None) -> I
     Spark knows offsets per partition only for a Kafka source. Reports are made beside the streams,
     so a slow or failing store of positions never holds up a sink.
     """
+    if positions is None and not logger.isEnabledFor(logging.INFO):
+        yield
+        return
     reporter = _Reporter(spark, positions)
     spark.streams.addListener(reporter)
     try:

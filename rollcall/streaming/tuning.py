@@ -27,15 +27,16 @@ PLAIN_CACHES = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 FEW_GROUPS = 4
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_PARTITION = 2 << 20
+_MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES = 2 << 20, 64 << 20
 _MAX_INPUT_BYTES_FOR_HEAP_STATE = 512 << 20
 
 
 def settings_for_replay(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """Settings for a stream that will read ``input_bytes`` and end.
 
-    Every state partition writes files in every batch, so a small input gets fewer partitions than
-    the session has. The other settings are chosen only where the session leaves them open.
+    Every state partition writes files in every batch, so there is one per core unless they would be
+    too small or too large, and never more than the session has. The other settings are chosen only
+    where the session leaves them open.
     """
     preferred = dict(PLAIN_CACHES)
     if input_bytes > _MAX_INPUT_BYTES_FOR_HEAP_STATE:
@@ -43,7 +44,9 @@ def settings_for_replay(spark: SparkSession, input_bytes: int) -> dict[str, str]
     if SharedPath(spark, shared_folder(spark)).uri.startswith("file:"):
         preferred |= LOCAL_CHECKPOINTS
     settings = {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
-    return settings | fewer_partitions(spark, max(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), 1))
+    bytes_per_core = math.ceil(input_bytes / spark.sparkContext.defaultParallelism)
+    partition_bytes = min(max(bytes_per_core, _MIN_PARTITION_BYTES), _MAX_PARTITION_BYTES)
+    return settings | fewer_partitions(spark, max(math.ceil(input_bytes / partition_bytes), 1))
 
 
 def fewer_partitions(spark: SparkSession, limit: int | None) -> dict[str, str]:

@@ -3,7 +3,6 @@
 Everything here is made up for the tests, including the passwords and the deliberately corrupted text.
 """
 
-import json
 import random
 from pathlib import Path
 

@@ -14,8 +14,9 @@ from tests.building import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A failed task gets a second attempt, as it would on a cluster."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

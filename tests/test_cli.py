@@ -85,6 +85,10 @@ def test_the_service_deployment_takes_its_endpoints_from_the_environment(spark,
         ({"checkpoint": "${NOT_SET_ANYWHERE}"}, "NOT_SET_ANYWHERE"),
         ({"exclude": []}, "sinks.summary: .*'exclude'"),
         ({"target": {"kind": "cassandra", "keyspace": "people"}}, "sinks.summary.target: .*'table'"),
+        (
+            {"job": "keep_sessions", "target": {"kind": "cassandra", "keyspace": "people", "table": "sessions"}},
+            "sinks.summary.target must be of the kind 'folder'",
+        ),
     ],
 )
 def test_mistakes_are_named_before_anything_runs(spark, tmp_path, change, complaint):

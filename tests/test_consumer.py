@@ -121,10 +121,10 @@ def test_a_folder_log_gives_every_published_message_its_own_rising_position(spar
     log = FolderLog(spark, tmp_path, topic="people")
     for value in ("earlier", "later"):
         log.append(log_of(spark, *[message(value)] * 10).select("msg_key", "msg_value").repartition(3))
-    rows = log.read().collect()
+    rows = log.read().orderBy("msg_offset").collect()
     assert len({(row.msg_partition, row.msg_offset) for row in rows}) == 20
     assert {row.topic for row in rows} == {"people"}
-    assert [row.msg_value for row in sorted(rows, key=lambda row: row.msg_offset)] == [b"earlier"] * 10 + [b"later"] * 10
+    assert [row.msg_value for row in rows] == [b"earlier"] * 10 + [b"later"] * 10
 
 
 @pytest.mark.parametrize("batches", [2, 5])

@@ -52,7 +52,9 @@ def test_a_value_links_only_within_its_own_column(spark):
 def test_near_duplicates_are_all_pairs_within_one_edit(spark, as_if_huge, tile_persons):
     surnames = ["".join(letters) for length in range(4) for letters in product("aé😀", repeat=length)] + ["aa"] * 6
     same = {"location_country": "A", "location_city": "X", "name_first": "Al", "dob_age": 30}
-    people = [{"id": f"{n:03}", "email": f"{n}@x.example", "name_last": name, **same} for n, name in enumerate(surnames)]
+    people = [
+        {"id": f"{n:03}", "email": f"{n}@x.example", "name_last": name, **same} for n, name in enumerate(surnames)
+    ]
     others = [people[5] | {"id": f"x{name}", "email": name, name: None} for name in [*same, "name_last"]]
     again = [people[5] | {"id": "999", "email": " 5@X.example"}]
     assert_rows(

@@ -2,7 +2,6 @@
 
 import hashlib
 import logging
-import random
 
 import numpy as np
 import pytest
@@ -31,7 +30,8 @@ TRAINING = [email for email in EMAILS if email not in HELD_OUT]
 
 
 def person(email: str, latitude=10.0, longitude=10.0, **columns) -> dict:
-    return {"id": email, "email": email, "coordinates_latitude": latitude, "coordinates_longitude": longitude, **columns}
+    point = {"coordinates_latitude": latitude, "coordinates_longitude": longitude}
+    return {"id": email, "email": email, **point, **columns}
 
 
 def vectors(latitudes, longitudes) -> np.ndarray:
@@ -80,8 +80,9 @@ def test_imputations_cover_exactly_the_held_out_and_unknown_persons(spark, reque
     countries, ages = learning.country_imputation(spark, data_dir), learning.age_imputation(spark, data_dir)
     placeless = f"SELECT id, location_country AS c FROM {PERSONS} WHERE {ON_GLOBE} AND (held_out OR c IS NULL)"
     ageless = f"SELECT id, if(dob_age BETWEEN 0 AND 120, dob_age, NULL) AS a FROM {PERSONS} WHERE held_out OR a IS NULL"
-    assert_rows(countries.dropna(subset="predicted_country").select("id", "known_country"), rows_of(run_sql(data_dir, placeless)))
-    assert_rows(ages.where("predicted_age BETWEEN 0 AND 120").select("id", "known_age"), rows_of(run_sql(data_dir, ageless)))
+    placed, aged = countries.dropna(subset="predicted_country"), ages.where("predicted_age BETWEEN 0 AND 120")
+    assert_rows(placed.select("id", "known_country"), rows_of(run_sql(data_dir, placeless)))
+    assert_rows(aged.select("id", "known_age"), rows_of(run_sql(data_dir, ageless)))
 
 
 def test_countries_of_held_out_persons_are_mostly_right(spark, sample_dir, caplog):
@@ -124,9 +125,8 @@ def test_the_forecast_beats_the_training_mean(spark, large_sample_dir):
 def test_the_forecast_uses_only_the_hours_before_the_test_week(spark):
     early, last_week = [message("x", minute=0)] * 2, [message("x", minute=60)] * 50 + [message("x", minute=168 * 60)]
     actual = {1: 50, 168: 1}
-    assert_rows(
-        backtest(log_of(spark, *early, *last_week)), [(at(hour * 60), actual.get(hour, 0), 2.0) for hour in range(1, 169)]
-    )
+    expected = [(at(hour * 60), actual.get(hour, 0), 2.0) for hour in range(1, 169)]
+    assert_rows(backtest(log_of(spark, *early, *last_week)), expected)
     assert backtest(log_of(spark, *last_week)).isEmpty()
 
 
