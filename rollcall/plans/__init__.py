@@ -1,9 +1,9 @@
 """Whole jobs over a data folder, each a function of ``(spark, data_dir)`` that returns its result.
 
-A plan wires sources, operators and stores together, and never changes its input. A batch plan that
-stores something takes a ``target`` folder. Streaming plans are fed by a replay of the stored tables
-and fill new stores; to keep the same jobs running, list them as sinks in a configuration file.
-Whatever has no ``target`` goes to a new folder below ``spark.checkpoint.dir``.
+A plan wires sources, operators and stores together, and never changes its input. One that stores
+something takes a ``target`` folder, without which it writes below ``spark.checkpoint.dir``. Streaming
+plans are fed by a replay of the stored tables and fill new stores, each in a subfolder of the target.
+To keep the same jobs running, list them as sinks in a configuration file.
 
 Unless a plan says otherwise:
 

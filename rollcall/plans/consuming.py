@@ -7,7 +7,7 @@ from rollcall.config import Config
 from rollcall.operators import records, summary
 from rollcall.operators.arrivals import daily_manifest
 from rollcall.operators.offsets import committed_offsets, offset_ranges
-from rollcall.plans.outputs import output_folder, output_table
+from rollcall.plans.outputs import new_table, output_table, unused_folder
 from rollcall.service import run_consumer
 from rollcall.sources.logs import FolderLog, StartPosition, start_position
 from rollcall.sources.tables import MESSAGES, POSITIONS
@@ -54,59 +54,59 @@ def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.flatten(records.parse_records(MESSAGES.read(spark, data_dir), keep=position))
 
 
-def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_stream_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Subscribe to the log and keep each partition's message count and offset range.
 
     Parses nothing, so it tells problems of the source from problems of the payload.
     """
-    ranges = output_table(spark, "offset-ranges")
+    ranges = new_table(spark, "offset-ranges", target)
     with Replay(spark, data_dir) as replay:
         replay.run(each_batch(offset_ranges(replay.stream()), ranges.replace, "complete"), max_partitions=FEW_GROUPS)
     return ranges.read()
 
 
-def country_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_summary_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the log into the summary table, replacing it after each batch.
 
     Returns the table after the last batch, which has the rows of ``country_summary``.
     """
-    (table,) = _consume_into(spark, data_dir, "summary_table")
+    (table,) = _consume_into(spark, data_dir, target, "summary_table")
     return table
 
 
-def summary_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_documents_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the log into a collection of JSON summary documents that a dashboard can read.
 
     Each batch replaces the collection with one document per country. Returns the last documents.
     """
-    (collection,) = _consume_into(spark, data_dir, "summary_documents")
+    (collection,) = _consume_into(spark, data_dir, target, "summary_documents")
     return collection
 
 
-def user_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_detail_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the log into the detail table, one flat row with a surrogate key per message.
 
     A row has the 17 leaves and an ``id`` in UUID layout. Junk and deletions fill only the ``id``.
     """
-    (table,) = _consume_into(spark, data_dir, "detail_table")
+    (table,) = _consume_into(spark, data_dir, target, "detail_table")
     return table
 
 
-def raw_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_documents_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the log into the raw collection, one nested document per message.
 
     A document has the nine declared fields as they were sent, and nothing of the log itself.
     """
-    (collection,) = _consume_into(spark, data_dir, "raw_documents")
+    (collection,) = _consume_into(spark, data_dir, target, "raw_documents")
     return collection
 
 
-def fan_out_four_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_out_four_sinks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Feed all four sinks at once, then summarize what each holds to show that they agree.
 
     Returns a country summary for each ``sink_name``, worked out from that sink's store alone.
     """
-    documents, detail, table, collection = _consume_into(spark, data_dir, *_SINKS)
+    documents, detail, table, collection = _consume_into(spark, data_dir, target, *_SINKS)
 
     def labelled(sink_name: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(sink_name).alias("sink_name"), "*")
@@ -119,13 +119,15 @@ def fan_out_four_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def summary_from_start_offsets(spark: SparkSession, data_dir: str, stopped_sink: str = "summary_table") -> DataFrame:
+def summary_from_start_offsets(
+    spark: SparkSession, data_dir: str, target: str | None = None, stopped_sink: str = "summary_table"
+) -> DataFrame:
     """Start a new summary consumer at the offsets where a stopped sink left off.
 
     Totals begin at zero. A partition in which that sink never finished a batch is read from its start.
     """
     start = start_position(committed_offsets(POSITIONS.read(spark, data_dir), stopped_sink))
-    (table,) = _consume_into(spark, data_dir, "summary_table", start=start)
+    (table,) = _consume_into(spark, data_dir, target, "summary_table", start=start)
     return table
 
 
@@ -139,36 +141,36 @@ def country_summary_rebuild(spark: SparkSession, data_dir: str, target: str | No
     return summary.with_rank(table.read())
 
 
-def message_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_archive_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive the raw log in daily folders before the topic's retention drops it.
 
     A late message is filed under the day of its own timestamp. Returns the archive's manifest:
     messages, bytes and offset range per day and partition.
     """
-    archive = output_folder(spark, "archive")
+    archive = unused_folder(spark, "archive", target)
     with Replay(spark, data_dir) as replay:
         replay.run(consumer.archive_messages(replay.stream(), archive))
     return daily_manifest(consumer.read_archive(spark, archive))
 
 
 def _consume_into(
-    spark: SparkSession, data_dir: str, *sink_names: str, start: StartPosition = "earliest"
+    spark: SparkSession, data_dir: str, target: str | None, *sink_names: str, start: StartPosition = "earliest"
 ) -> list[DataFrame]:
     """Configure a deployment with new stores, let it catch up, and read the stores in the order named."""
     with Replay(spark, data_dir) as replay:
         config = Config(
             log={"kind": "folder_log", "starting_offsets": start, **replay.files()._asdict()},
-            sinks={name: _sink_section(spark, name) for name in sink_names},
+            sinks={name: _sink_section(spark, name, target) for name in sink_names},
         )
         run_consumer(spark, config, once=True)
     return [config.open_target(spark, name).read() for name in sink_names]
 
 
-def _sink_section(spark: SparkSession, name: str) -> dict:
+def _sink_section(spark: SparkSession, name: str, target: str | None) -> dict:
     job, file_format, max_partitions = _SINKS[name]
     return {
         "job": job,
-        "target": {"kind": "folder", "path": output_folder(spark, name), "file_format": file_format},
+        "target": {"kind": "folder", "path": unused_folder(spark, name, target), "file_format": file_format},
         "checkpoint": new_folder(spark, f"{name}-checkpoint"),
         "max_partitions": max_partitions,
     }

@@ -3,158 +3,164 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.plans.outputs import output_table
+from rollcall.plans.outputs import new_table
 from rollcall.sources.tables import DETAIL
 from rollcall.streaming import aggregates, matching, routing, users
 from rollcall.streaming.replay import Replay
 from rollcall.streaming.tuning import FEW_GROUPS
 
 
-def city_summary_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_summary_upsert_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep count and mean age per country and city, sending only the changed cities to the table.
 
     Cities are too many to rewrite after every batch, as the country summary is.
     """
-    table = output_table(spark, "city-summary")
+    table = new_table(spark, "city-summary", target)
     with Replay(spark, data_dir) as replay:
         replay.run(aggregates.keep_city_summary(replay.stream(), table))
     return table.read()
 
 
-def hourly_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_country_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep count and mean age per hour and country, correcting past hours for late messages.
 
     No message is ever dropped, so an hour's row is never final; compare ``closed_hours_stream``.
     """
-    table = output_table(spark, "hourly-summary")
+    table = new_table(spark, "hourly-summary", target)
     with Replay(spark, data_dir) as replay:
         replay.run(aggregates.keep_hourly_summary(replay.stream(), table))
     return table.read()
 
 
-def closed_hours_stream(spark: SparkSession, data_dir: str, max_lateness: str = "2 hours") -> DataFrame:
+def closed_hours_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_lateness: str = "2 hours"
+) -> DataFrame:
     """Append each country's hour once, when it has closed, so that rows are final and state stays small.
 
     An hour closes when a batch has shown a message ``max_lateness`` past its end. Messages for it
     in later batches are dropped, and the log's last hours are still open when the run ends.
     """
-    table = output_table(spark, "closed-hours")
+    table = new_table(spark, "closed-hours", target)
     with Replay(spark, data_dir) as replay:
         replay.run(aggregates.append_closed_hours(replay.messages_in_order(), table, max_lateness))
     return table.read()
 
 
-def sliding_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_throughput_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each partition's messages, deletions and bytes over fifteen minutes, every five minutes.
 
     The windows overlap, so each message counts in three.
     """
-    table = output_table(spark, "throughput")
+    table = new_table(spark, "throughput", target)
     with Replay(spark, data_dir) as replay:
         replay.run(aggregates.keep_throughput(replay.stream(), table))
     return table.read()
 
 
-def approx_distinct_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_users_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep an estimate of each country's distinct users in state of a fixed size.
 
     The estimate has a standard error below one percent. The message count beside it is exact.
     """
-    table = output_table(spark, "distinct-users")
+    table = new_table(spark, "distinct-users", target)
     with Replay(spark, data_dir) as replay:
         replay.run(aggregates.keep_distinct_users(replay.stream(), table), max_partitions=FEW_GROUPS)
     return table.read()
 
 
-def current_users_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_users_upsert_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each user's current profile, applying updates and deletions in message order.
 
     Junk is ignored. An old message that arrives late changes nothing. Returns one row per user who
     has not been deleted, with the time of their last profile.
     """
-    table = output_table(spark, "current-users")
+    table = new_table(spark, "current-users", target)
     with Replay(spark, data_dir) as replay:
         replay.run(users.keep_current_users(replay.stream(), table))
     return table.read().withColumnRenamed("msg_timestamp", "updated_at").drop("msg_partition", "msg_offset")
 
 
-def live_population_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_population_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the number and mean age of current users per country as they arrive, move and leave.
 
     Each user counts once, where their last profile puts them. An emptied country loses its row.
     """
-    table, residents = output_table(spark, "population"), output_table(spark, "residents")
+    table, residents = new_table(spark, "population", target), new_table(spark, "residents", target)
     with Replay(spark, data_dir) as replay:
         replay.run(users.keep_population(replay.stream(), table, residents))
     return table.read().select("country", F.col("user_count").alias("people_count"), "avg_age")
 
 
-def profile_change_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_change_feed_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn the stream of whole profiles into a feed of changed fields, with old and new value as text.
 
     Surname, city, country, age and phone are watched. A profile is compared with the user's
     previous one in the same partition; junk and deletions in between are passed over.
     """
-    feed, last_seen = output_table(spark, "changes"), output_table(spark, "last-profiles")
+    feed, last_seen = new_table(spark, "changes", target), new_table(spark, "last-profiles", target)
     with Replay(spark, data_dir) as replay:
         replay.run(users.feed_changes(replay.messages_in_order(), feed, last_seen))
     return feed.read()
 
 
-def user_sessions_stream(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
+def user_sessions_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, gap_minutes: float = 30
+) -> DataFrame:
     """Keep each user's bursts of activity, which end with a pause longer than ``gap_minutes``.
 
     Returns every session with its first and last instant and its messages, unfinished ones included.
     """
-    table = output_table(spark, "sessions")
+    table = new_table(spark, "sessions", target)
     with Replay(spark, data_dir) as replay:
         replay.run(users.keep_sessions(replay.stream(), table, gap_minutes))
     return table.read()
 
 
-def message_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pass on the messages that the summary can use, and return the others with their reasons.
 
     A reason is the first that fits of null_value, not_object, no_country, no_age and
     age_out_of_range. The quarantine keeps the original bytes, so messages can be repaired later.
     """
-    accepted, quarantine = output_table(spark, "accepted"), output_table(spark, "quarantine")
+    accepted, quarantine = new_table(spark, "accepted", target), new_table(spark, "quarantine", target)
     with Replay(spark, data_dir) as replay:
         replay.run(routing.quarantine_faulty(replay.stream(), accepted, quarantine))
     value_bytes = F.length("msg_value").alias("value_bytes")
     return quarantine.read().select("msg_partition", "msg_offset", "reason", value_bytes)
 
 
-def late_message_routing_stream(spark: SparkSession, data_dir: str, tolerance_minutes: float = 60) -> DataFrame:
+def late_message_routing_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, tolerance_minutes: float = 60
+) -> DataFrame:
     """Divert late messages to a side table for later correction, and return those.
 
     A message is late if an earlier offset of its partition has a timestamp more than the tolerance
     ahead of its own. Unlike a watermark, this does not depend on where batches end.
     """
-    on_time, late, marks = (output_table(spark, name) for name in ("on-time", "late", "high-marks"))
+    on_time, late, marks = (new_table(spark, name, target) for name in ("on-time", "late", "high-marks"))
     with Replay(spark, data_dir) as replay:
         replay.run(routing.divert_late(replay.messages_in_order(), on_time, late, marks, tolerance_minutes))
     return late.read().select("msg_partition", "msg_offset", "msg_timestamp", "late_seconds")
 
 
-def retry_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_dedup_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Drop the copies that producer retries made, and keep the country summary over the rest.
 
     A copy has the same key, value and timestamp, in any partition and any number of batches later.
     """
-    cleaned, totals = output_table(spark, "cleaned-log"), output_table(spark, "send-totals")
+    cleaned, totals = new_table(spark, "cleaned-log", target), new_table(spark, "send-totals", target)
     with Replay(spark, data_dir) as replay:
         replay.run(routing.drop_retries(replay.stream(), cleaned, totals))
     return totals.read().select("country", "user_count", "avg_age")
 
 
-def known_user_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_user_lookup_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Mark each message as from a new or a stored user by looking its email up in the detail table.
 
     Case and outer spaces of emails are ignored. A status is no_email, new, known_same_country or
     known_other_country.
     """
-    table = output_table(spark, "marked-messages")
+    table = new_table(spark, "marked-messages", target)
     with Replay(spark, data_dir) as replay:
         replay.run(matching.mark_known_users(replay.stream(), DETAIL.read(spark, data_dir), table))
     return table.read()

@@ -12,7 +12,7 @@ from rollcall.functions.text import utf8
 from rollcall.operators.delivery import lanes_needed, undelivered
 from rollcall.operators.records import encode_records, flatten, parse_records
 from rollcall.operators.responses import daily_outcomes, fetched_users
-from rollcall.plans.outputs import output_folder, output_table
+from rollcall.plans.outputs import new_table, output_folder, unused_folder
 from rollcall.sources.logs import DEFAULT_TOPIC, FolderLog
 from rollcall.sources.tables import DOCUMENTS, MESSAGES, RESPONSES
 from rollcall.streaming.consumer import keep_summary
@@ -49,12 +49,12 @@ def publish_user_messages(
     )
 
 
-def responses_to_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def responses_to_summary_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run producer and consumer together, with only a log between them, and return the summary table.
 
     The two are separate streams with separate checkpoints, as they are in a deployment.
     """
-    log, table = FolderLog(spark, output_folder(spark, "log")), output_table(spark, "summary-table")
+    log, table = FolderLog(spark, unused_folder(spark, "log", target)), new_table(spark, "summary-table", target)
     with Replay(spark, data_dir) as replay:
         replay.run(keep_publishing(replay.stream(RESPONSES), log), keep_summary(log.stream(), table))
     return table.read()
@@ -94,13 +94,15 @@ def republish_missing_users(
     return queued.select("response_id", "result_index", utf8("msg_key").alias("message_key"), "fetched_at")
 
 
-def fetch_publish_match_stream(spark: SparkSession, data_dir: str, within_minutes: float = 10) -> DataFrame:
+def fetch_publish_match_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, within_minutes: float = 10
+) -> DataFrame:
     """Join the response and message streams to measure how long each user took to be published.
 
     One row for each fetched user and each message with their key and a value that followed in
     time, so a retried send shows as a second row.
     """
-    matches = output_table(spark, "deliveries")
+    matches = new_table(spark, "deliveries", target)
     hot_keys, lanes = lanes_needed(MESSAGES.read(spark, data_dir), timedelta(minutes=within_minutes))
     with Replay(spark, data_dir) as replay:
         messages, responses = replay.stream(MESSAGES), replay.stream(RESPONSES)

@@ -11,7 +11,7 @@ from rollcall.operators.offsets import with_segment
 from rollcall.operators.profiles import deleted_users
 from rollcall.operators.records import flatten
 from rollcall.operators.summary import as_totals, conform, summarize, with_country_and_age
-from rollcall.plans.outputs import output_folder, output_table, stored
+from rollcall.plans.outputs import new_table, output_folder, stored
 from rollcall.sinks.export import export_masked
 from rollcall.sinks.store import Batch
 from rollcall.sinks.totals import merge_totals
@@ -59,13 +59,15 @@ def user_detail_dedup(spark: SparkSession, data_dir: str, target: str | None = N
     return cleaned.select("id", "email", "location_country", "dob_age", "copy_count")
 
 
-def summary_incremental_merge(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
+def summary_incremental_merge(
+    spark: SparkSession, data_dir: str, target: str | None = None, increments: int = 2
+) -> DataFrame:
     """Start all-time country totals from the detail table, then merge the log in, stretch by stretch.
 
     A merge needs only the stored totals and its own stretch, and a stretch that is applied again is
     skipped. Returns the final totals with the number of ages behind each mean.
     """
-    totals = output_table(spark, "totals")
+    totals = new_table(spark, "totals", target)
     history = DETAIL.read(spark, data_dir).select("location_country", "dob_age").toDF("country", "age")
     merge_totals(totals, as_totals(history), Batch(DETAIL.name))
     log = with_segment(MESSAGES.read(spark, data_dir), increments)
@@ -163,13 +165,13 @@ def log_compaction(
     return topic.before_and_after(messages, kept)
 
 
-def detail_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_schema_evolution(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the log into a copy of the detail table that gains columns as producers add or retype fields.
 
     Returns the widened table. Declared columns keep their types, earlier rows are null in the added
     ones, and a message with a value that fits no column keeps its bytes in ``unmapped_value``.
     """
-    table = output_table(spark, "widening-detail")
+    table = new_table(spark, "widening-detail", target)
     table.append(DETAIL.read(spark, data_dir))
     with Replay(spark, data_dir) as replay:
         replay.run(store_widening_detail(replay.stream(), table))

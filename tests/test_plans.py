@@ -4,7 +4,7 @@ from importlib.resources import files
 
 import pytest
 
-from rollcall.plans.catalog import all_plans
+from rollcall.plans.catalog import all_plans, plan_options
 from rollcall.plans.sql import statement
 from tests.comparing import assert_matches_sql
 
@@ -26,9 +26,18 @@ def test_plan_matches_its_sql_on_awkward_rows_with_keys_split(spark, awkward_dir
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
+def test_plan_copes_with_empty_tables_and_writes_to_its_target(spark, empty_dir, tmp_path, name):
+    options = {"target": str(tmp_path)} if "target" in plan_options(PLANS[name]) else {}
+    result = PLANS[name](spark, empty_dir, **options)
+    assert any(tmp_path.iterdir()) == bool(options)
     if name in STATEMENTS:
         assert_matches_sql(result, empty_dir, statement(STATEMENTS[name]))
     else:
         assert result.collect() == []
+
+
+def test_a_replay_refuses_to_add_to_a_store_that_it_has_filled_before(spark, awkward_dir, tmp_path):
+    rows = PLANS["user_detail_stream"](spark, awkward_dir, tmp_path).count()
+    with pytest.raises(FileExistsError):
+        PLANS["user_detail_stream"](spark, awkward_dir, tmp_path)
+    assert spark.read.parquet(str(tmp_path / "detail_table")).count() == rows
