@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import leading_date
 from rollcall.operators.identity import persons
 from rollcall.operators.records import leaf_columns, with_record
-from rollcall.schemas import DETAIL_COLUMNS
+from rollcall.schemas import DETAIL_COLUMNS, POSITION
 from rollcall.workspace import materialize
 
 # Traits are counted in this many hash buckets, which bounds the model that is broadcast.
@@ -49,8 +49,7 @@ class OddnessModel:
 
     def score_messages(self, messages: DataFrame) -> DataFrame:
         """Score each message that holds a JSON object, under its position."""
-        position = ["msg_partition", "msg_offset"]
-        return self.score(with_record(messages).where("is_object").select(*position, *leaf_columns()), position)
+        return self.score(with_record(messages).where("is_object").select(*POSITION, *leaf_columns()), POSITION)
 
     def _scores(self, rows: DataFrame, keys: Sequence[str], counted_already: int) -> DataFrame:
         traits = rows.select(*keys, F.posexplode("traits")).select(*keys, "pos", "col.*")

@@ -31,6 +31,22 @@ def with_segment(messages: DataFrame, segments: int) -> DataFrame:
     )
 
 
+def with_period(messages: DataFrame, segments: int) -> DataFrame:
+    """Add ``segment`` like ``with_segment``, but keep the partitions in step with each other in time.
+
+    Time is cut into periods with equally many messages. A partition enters a period at its first
+    offset whose timestamp has reached it, so a late message stays as late as it was.
+    """
+    instant, offset = F.col("instant"), F.col("msg_offset")
+    timed = messages.withColumn("instant", F.unix_micros("msg_timestamp"))
+    ends = timed.approxQuantile("instant", [(number + 1) / segments for number in range(segments)], 0.001)
+    entries = timed.groupBy("msg_partition").agg(
+        F.array(F.min(offset), *[F.min(F.when(instant > end, offset)) for end in ends[:-1]]).alias("entries")
+    )
+    segment = F.size(F.filter("entries", lambda entry: entry <= offset)) - 1
+    return join_small(messages, entries, ["msg_partition"]).select(*messages.columns, segment.alias("segment"))
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each partition's size and range, with the holes between offsets that follow each other.
 

@@ -18,7 +18,7 @@ _PIECES_OF_A_HOT_KEY = 4
 _DRAWS_PER_PIECE = 16
 _MAX_DRAWS = 400_000
 _MAX_BROADCAST_ROWS = 100_000
-_MAX_BROADCAST_HASHES = 4_000_000
+_MAX_BROADCAST_NUMERIC_ROWS = 4_000_000
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -83,7 +83,12 @@ def join_small(
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head)), list(keys))
 
 
-def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BROADCAST_HASHES) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, max_rows: int = _MAX_BROADCAST_NUMERIC_ROWS) -> DataFrame:
+    """Mark rows of a few numbers for broadcast if there are at most ``max_rows``. They should be cached."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BROADCAST_NUMERIC_ROWS) -> DataFrame:
     """All rows that agree with a row of ``wanted`` in its columns, and perhaps very few others.
 
     Up to ``max_rows``, the wanted keys are broadcast as hashes, so a large table is scanned but not

@@ -8,6 +8,7 @@ from rollcall.operators import records, summary
 from rollcall.operators.arrivals import daily_manifest
 from rollcall.operators.offsets import committed_offsets, offset_ranges
 from rollcall.plans.outputs import new_table, output_table, unused_folder
+from rollcall.schemas import POSITION
 from rollcall.service import run_consumer
 from rollcall.sources.logs import FolderLog, StartPosition, start_position
 from rollcall.sources.tables import MESSAGES, POSITIONS
@@ -42,7 +43,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     decoded = records.decode_messages(MESSAGES.read(spark, data_dir))
     printable = [F.make_valid_utf8(name).alias(name) for name in ("msg_key", "msg_value")]
-    return decoded.select("msg_partition", "msg_offset", *printable)
+    return decoded.select(*POSITION, *printable)
 
 
 def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,7 @@ def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shows what the consumer makes of a given message: missing and mistyped leaves are null.
     """
-    position = ["msg_partition", "msg_offset"]
-    return records.flatten(records.parse_records(MESSAGES.read(spark, data_dir), keep=position))
+    return records.flatten(records.parse_records(MESSAGES.read(spark, data_dir), keep=POSITION))
 
 
 def message_stream_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -33,16 +33,17 @@ def hourly_country_stream(spark: SparkSession, data_dir: str, target: str | None
 
 
 def closed_hours_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, max_lateness: str = "2 hours"
+    spark: SparkSession, data_dir: str, target: str | None = None, max_lateness: str = "2 hours", batches: int = 3
 ) -> DataFrame:
     """Append each country's hour once, when it has closed, so that rows are final and state stays small.
 
     An hour closes when a batch has shown a message ``max_lateness`` past its end. Messages for it
-    in later batches are dropped, and the log's last hours are still open when the run ends.
+    in later batches are dropped, and the log's last hours are still open when the run ends. The
+    more ``batches`` the replay has, the closer it comes to what a live stream would drop.
     """
     table = new_table(spark, "closed-hours", target)
-    with Replay(spark, data_dir) as replay:
-        replay.run(aggregates.append_closed_hours(replay.messages_in_order(), table, max_lateness))
+    with Replay(spark, data_dir, batches) as replay:
+        replay.run(aggregates.append_closed_hours(replay.messages_in_order(in_step=True), table, max_lateness))
     return table.read()
 
 

@@ -86,8 +86,11 @@ MESSAGE = nested_schema(
     }
 )
 
+# Tells one message from all others.
+POSITION = ["msg_partition", "msg_offset"]
+
 # Decides which of a user's messages is the later one. No two messages tie.
-MESSAGE_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
+MESSAGE_ORDER = ("msg_timestamp", *POSITION)
 
 # The boolean column that marks a row as the removal of its key.
 DELETED = "is_deleted"

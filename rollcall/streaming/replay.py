@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.files import SharedPath
-from rollcall.operators.offsets import with_segment
+from rollcall.operators.offsets import with_period, with_segment
 from rollcall.session import changed_settings
 from rollcall.sources.logs import stream_folder
 from rollcall.sources.tables import MESSAGES, Table
@@ -70,16 +70,18 @@ class Replay(ExitStack):
         folder, files_per_batch = self.files(table)
         return stream_folder(self.spark, folder, table.schema, files_per_batch)
 
-    def messages_in_order(self) -> DataFrame:
+    def messages_in_order(self, in_step: bool = False) -> DataFrame:
         """The messages as a broker serves them: each batch continues every partition where the last ended.
 
         The log is written in segments, which ``run`` moves into the stream's folder one at a time.
+        A job with a watermark needs the partitions ``in_step``, or the fastest makes the others look late.
         """
         batches = self._batches_for(self.tune_for(MESSAGES))
         messages = MESSAGES.read(self.spark, self.data_dir)
         copy = self._new_copy()
         waiting, arrived = copy / "waiting", copy / "arrived"
-        with_segment(messages, batches).write.options(**_COPY_OPTIONS).partitionBy("segment").parquet(str(waiting))
+        segmented = with_period(messages, batches) if in_step else with_segment(messages, batches)
+        segmented.write.options(**_COPY_OPTIONS).partitionBy("segment").parquet(str(waiting))
         written = set(waiting.names())
         segments = [name for number in range(batches) if (name := f"segment={number}") in written]
         self._held_back.extend((waiting / name, arrived / name) for name in segments)

@@ -14,8 +14,9 @@ from rollcall.functions.ids import content_digest
 from rollcall.operators.arrivals import high_marks, with_lateness
 from rollcall.operators.dedup import earliest_by
 from rollcall.operators.quality import with_rejection
+from rollcall.operators.skew import broadcast_if_few
 from rollcall.operators.summary import as_totals, with_country_and_age
-from rollcall.schemas import MESSAGE, USER
+from rollcall.schemas import MESSAGE, POSITION, USER
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch, Store
 from rollcall.sinks.totals import merge_totals
@@ -45,17 +46,19 @@ def divert_late(
 
     Batches must continue each partition in offset order. ``marks`` carries the newest timestamps from
     batch to batch and is written last, so a repeated batch is judged as it was the first time.
+    Lateness is worked out from positions and timestamps, so values are not shuffled while few are late.
     """
 
     def route(arrived: DataFrame, batch: Batch) -> None:
         if marks.holds(batch):
             return
         earlier = marks.read() if marks.exists() else high_marks(arrived.limit(0))
-        with cached(with_lateness(arrived, timedelta(minutes=tolerance_minutes), earlier)) as judged:
-            is_late = F.col("late_seconds").isNotNull()
-            on_time.append(judged.where(~is_late).drop("late_seconds"), batch)
-            late.append(judged.where(is_late), batch)
-            marks.replace(high_marks(judged.select(*earlier.columns).unionByName(earlier)), batch)
+        lags = with_lateness(arrived.select(*earlier.columns), timedelta(minutes=tolerance_minutes), earlier)
+        with cached(arrived), cached(lags.select(*POSITION, "late_seconds").dropna()) as late_positions:
+            stragglers = broadcast_if_few(late_positions)
+            on_time.append(arrived.join(stragglers, POSITION, "left_anti").select(*arrived.columns), batch)
+            late.append(arrived.join(stragglers, POSITION).select(*arrived.columns, "late_seconds"), batch)
+            marks.replace(high_marks(arrived.select(*earlier.columns).unionByName(earlier)), batch)
 
     return each_batch(messages, route)
 
@@ -76,7 +79,7 @@ def drop_retries(messages: DataFrame, cleaned: FolderTable, summary: FolderTable
 
     def clean(arrived: DataFrame, batch: Batch) -> None:
         if not cleaned.holds(batch):
-            with cached(earliest_by(arrived, _SEND, ["msg_partition", "msg_offset"])) as sends:
+            with cached(earliest_by(arrived, _SEND, POSITION)) as sends:
                 cleaned.append(unseen(sends).select(*MESSAGE.names, *_SEND), batch)
         merge_totals(summary, as_totals(with_country_and_age(cleaned.last_written())), batch)
 

@@ -5,7 +5,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.sequences import BLOCK_OFFSETS_SETTING, Sequences
-from rollcall.operators.skew import PIECE_ROWS_SETTING, draw_hot_keys, join_small, narrowed_to_keys, salted_join
+from rollcall.operators.skew import (
+    PIECE_ROWS_SETTING,
+    broadcast_if_few,
+    draw_hot_keys,
+    join_small,
+    narrowed_to_keys,
+    salted_join,
+)
 from tests.comparing import assert_rows, rows_of
 
 ROWS = 6000
@@ -51,13 +58,20 @@ def test_evenly_spread_keys_are_not_hot(facts):
     assert draw_hot_keys(facts, ["offset"]) == {}
 
 
+@pytest.mark.parametrize("partitions, hot_keys", [(8, 1), (200, 2)])
+def test_a_key_is_hot_if_it_has_more_than_one_tasks_share(spark, settings, partitions, hot_keys):
+    settings({"spark.sql.shuffle.partitions": partitions})
+    rows = spark.range(2_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 18 = 1 THEN -2 ELSE id END AS key")
+    assert len(draw_hot_keys(rows, ["key"])) == hot_keys
+
+
 @pytest.mark.parametrize("max_rows, join", [(500, "BroadcastHashJoin"), (499, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, facts, capsys, max_rows, join):
     lookup = spark.range(500).selectExpr("id AS key", "id AS label")
-    joined = join_small(facts, lookup, ["key"], max_rows)
-    joined.explain()
-    assert join in capsys.readouterr().out
-    assert_rows(joined, rows_of(facts.join(lookup, "key")))
+    for joined in (join_small(facts, lookup, ["key"], max_rows), facts.join(broadcast_if_few(lookup, max_rows), "key")):
+        joined.explain()
+        assert join in capsys.readouterr().out
+        assert_rows(joined, rows_of(facts.join(lookup, "key")))
 
 
 @pytest.mark.parametrize("max_rows, join", [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])

@@ -1,17 +1,20 @@
 """Streaming jobs across batch boundaries, restarts and crashes."""
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollcall.operators.summary import as_totals
+from rollcall.plans import live
+from rollcall.plans.sql import statement
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch
 from rollcall.sinks.totals import merge_totals
 from rollcall.streaming import aggregates, consumer, routing, users, widening
 from tests.building import GrowingLog, at, message, user
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, run_sql
 
 # Each job with the names of the stores that it takes.
 JOBS = {
@@ -137,6 +140,19 @@ def test_an_hour_is_appended_once_and_stragglers_after_its_close_are_dropped(log
     assert_rows(table.read(), [(at(0), "A", 2, 20.0), (at(60), "B", 1, 1.0)])
 
 
+def test_closed_hours_of_a_replay_lack_only_stragglers_and_the_open_end(spark, sample_dir):
+    closed = rows_of(live.closed_hours_stream(spark, sample_dir, batches=15))
+    counts = {(hour, country): count for hour, country, count, _ in closed}
+    hours = rows_of(run_sql(sample_dir, statement("hourly_country_stream")))
+    last_closed = max(hour for hour, *_ in hours) - timedelta(hours=3)
+    complete = {(hour, country): count for hour, country, count, _ in hours if hour <= last_closed}
+
+    assert len(counts) == len(closed)
+    assert all(count <= complete[group] for group, count in counts.items())
+    late_messages = run_sql(sample_dir, statement("late_message_routing_stream")).num_rows
+    assert 0 < sum(complete.values()) - sum(counts.values()) <= late_messages
+
+
 def test_sends_that_differ_only_in_where_bytes_stand_are_all_kept(spark, log, table, tmp_path):
     sends = [message("b", "a"), message("ab", ""), message("ab", None), message("", "ab"), message(None, "ab")]
     log.arrive(*sends)

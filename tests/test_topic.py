@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
-from rollcall.operators.offsets import offset_gaps
+from rollcall.operators.offsets import offset_gaps, with_period
 from rollcall.operators.topic import compacted
 from rollcall.plans import monitoring
 from rollcall.sources.tables import MESSAGES
@@ -41,6 +41,14 @@ def test_holes_are_found_within_words_between_them_and_at_their_edges(spark):
     assert_rows(offset_gaps(frame(spark, MESSAGES, messages).repartition(3)), expected)
 
 
+def test_periods_follow_the_clock_in_every_partition_and_never_go_back(spark):
+    # The partition, minute and expected period of each message, in offset order.
+    sent = [(0, 0, 0), (0, 2, 0), (0, 10, 1), (0, 1, 1), (0, 20, 2), (1, 21, 2), (1, 11, 2), (2, 12, 1), (2, 22, 2)]
+    log = log_of(spark, *[message("x", minute=minute, partition=partition) for partition, minute, _ in sent])
+    expected = [(offset, period) for offset, (*_, period) in enumerate(sent)]
+    assert_rows(with_period(log, 3).select("msg_offset", "segment"), expected)
+
+
 def test_compaction_keeps_last_offsets_recent_deletions_and_keyless_messages_whole(spark):
     log = log_of(
         spark,
