@@ -73,7 +73,7 @@ class FolderTable:
         self.compact_every = compact_every
         self.keep_replaced = keep_replaced
         self._root = SharedPath(spark, self.path)
-        self._note: _Note | None = None
+        self._note = _Note()
         self._written: set[int] = set()
         self._replaced: deque[set[int]] = deque()
 
@@ -141,13 +141,14 @@ class FolderTable:
         return sorted(int(name[len(prefix) :]) for name in self._root.names() if name.startswith(prefix))
 
     def _latest(self) -> _Note:
+        """Only appends make a table long to list, so their writer just looks whether anyone has followed it."""
         known = self._note
-        if known and self._path(known.number).exists() and not self._path(known.number + 1).exists():
+        appending = known.number in self._written and known.first < known.number and not known.keys
+        if appending and not self._path(known.number + 1).exists():
             return known
-        numbers = self._numbers()
-        if not numbers:
-            return _Note()
-        self._note = _Note(**json.loads((self._path(numbers[-1]) / _NOTE).read_text()))
+        number = max(self._numbers(), default=-1)
+        if number != known.number:
+            self._note = _Note(**json.loads((self._path(number) / _NOTE).read_text())) if number >= 0 else _Note()
         return self._note
 
     def _commits(self, note: _Note, numbers: Sequence[int]) -> DataFrame:

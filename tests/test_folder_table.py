@@ -39,6 +39,14 @@ def test_a_reader_keeps_its_snapshot_and_sees_the_next_on_reading_again(spark, t
     assert_rows(reader.read(), [("new", 2)])
 
 
+def test_a_reader_finds_the_latest_snapshot_after_those_in_between_were_removed(spark, tmp_path, rows):
+    reader, writer = FolderTable(spark, tmp_path), FolderTable(spark, tmp_path, keep_replaced=0)
+    reader.replace(rows("('earlier run', 0)"))
+    for number in (1, 2):
+        writer.replace(rows(f"('this run', {number})"))
+    assert_rows(reader.read(), [("this run", 2)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = FolderTable(spark, tmp_path)
     table.replace(rows("('a', 1)"))
