@@ -4,18 +4,18 @@ Both joins add a time slot to the message key, which compares a fetch only with
 its own time. A key that is hot even within one slot is salted as well.
 """
 
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import micros_between, time_slot, whole_spans
-from rollcall.functions.text import utf8
-from rollcall.operators.skew import draw_hot_keys, salted_join
+from rollcall.operators.skew import salted_join
+from rollcall.schemas import MESSAGE_ORDER, POSITION
 from rollcall.workspace import materialize
 
 _KEY_AND_SLOT = ["msg_key", "slot"]
+_FETCH = ["response_id", "result_index", "fetched_at"]
 
 
 def undelivered(fetched: DataFrame, messages: DataFrame, within: timedelta = timedelta(hours=2)) -> DataFrame:
@@ -41,44 +41,33 @@ def undelivered(fetched: DataFrame, messages: DataFrame, within: timedelta = tim
     return checked.where(~delivered.eqNullSafe(True)).select(*fetched.columns)
 
 
-def deliveries(
-    fetched: DataFrame,
-    messages: DataFrame,
-    within: timedelta = timedelta(minutes=10),
-    hot_keys: Collection[str] = (),
-    lanes: int = 1,
-) -> DataFrame:
-    """Each fetched user with each message of theirs that followed in time. Works on two streams as well.
+def sightings(fetched: DataFrame, messages: DataFrame, within: timedelta) -> DataFrame:
+    """Fetches and messages in one table, or one stream, by key and slot and without their values.
 
-    The messages of each of the ``hot_keys`` are dealt over so many ``lanes``, and its fetches go to all.
+    A fetch stands in both slots that the wait after it touches.
     """
+    slot = time_slot("fetched_at", within)
+    fetches = fetched.select("msg_key", F.explode(F.array(slot, slot + 1)).alias("slot"), *_FETCH)
+    sent = _published(messages).select("msg_key", time_slot("msg_timestamp", within).alias("slot"), *MESSAGE_ORDER)
+    return fetches.where(F.col("msg_key").isNotNull()).unionByName(sent, allowMissingColumns=True)
+
+
+def new_deliveries(arrived: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    """Each fetch with each message of its user that followed in time, unless both were among the ``earlier``.
+
+    Both arguments hold ``sightings`` and should be cached. A fetch that comes again counts once.
+    """
+    rows = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
     start, instant = F.col("fetched_at"), F.col("msg_timestamp")
-    lane_count = F.when(utf8("msg_key").isin(list(hot_keys)), lanes).otherwise(1)
-    fetches = (
-        fetched.select("response_id", "result_index", "msg_key", start)
-        .withColumn("slot", F.explode(F.array(time_slot(start, within), time_slot(start, within) + 1)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    )
-    published = (
-        _published(messages)
-        .select("msg_partition", "msg_offset", "msg_key", instant)
-        .withColumn("slot", time_slot(instant, within))
-        .withColumn("lane", F.pmod(F.hash("msg_partition", "msg_offset"), lane_count))
-    )
+    fetches = rows.where(start.isNotNull()).groupBy(*_KEY_AND_SLOT, *_FETCH).agg(F.every("is_new").alias("new_fetch"))
+    sent = rows.where(instant.isNotNull()).drop(*_FETCH)
     delay_ms = whole_spans(micros_between(start, instant), timedelta(milliseconds=1))
     return (
-        fetches.join(published, [*_KEY_AND_SLOT, "lane"])
-        .where((instant >= start) & (instant <= start + within))
-        .select("response_id", "result_index", "msg_partition", "msg_offset", delay_ms.alias("delay_ms"))
+        salted_join(sent, fetches, _KEY_AND_SLOT)
+        .where((F.col("is_new") | F.col("new_fetch")) & instant.between(start, start + within))
+        .select("response_id", "result_index", *POSITION, delay_ms.alias("delay_ms"))
     )
 
 
-def lanes_needed(messages: DataFrame, within: timedelta) -> tuple[set[str], int]:
-    """The ``hot_keys`` and ``lanes`` with which ``deliveries`` stays balanced on a stored log."""
-    slotted = messages.withColumn("slot", time_slot("msg_timestamp", within))
-    hot = draw_hot_keys(slotted, _KEY_AND_SLOT, utf8("msg_key")).values()
-    return {draws[0][0] for draws in hot} - {None}, max(map(len, hot), default=1)
-
-
 def _published(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())

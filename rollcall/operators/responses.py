@@ -48,11 +48,16 @@ def with_results(responses: DataFrame) -> DataFrame:
 
 
 def fetched_users(responses: DataFrame) -> DataFrame:
+    """The ``users_in`` the responses, where a call that was landed twice counts once."""
+    return users_in(distinct_responses(answered(responses)))
+
+
+def users_in(responses: DataFrame) -> DataFrame:
     """One message per user in a usable response, with where and when it was fetched.
 
     Failed calls and malformed bodies give no rows. A user who lacks part of the key gets a null key.
     """
-    elements = with_results(distinct_responses(answered(responses))).select(
+    elements = with_results(answered(responses)).select(
         "response_id", "fetched_at", F.posexplode_outer("results").alias("result_index", "user")
     )
     users = elements.where(F.col("user").isNotNull()).withColumn("msg_value", F.col("user").cast("binary"))

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.text import utf8
-from rollcall.operators.delivery import lanes_needed, undelivered
+from rollcall.operators.delivery import undelivered
 from rollcall.operators.records import encode_records, flatten, parse_records
 from rollcall.operators.responses import daily_outcomes, fetched_users
 from rollcall.plans.outputs import new_table, output_folder, unused_folder
@@ -102,9 +102,7 @@ def fetch_publish_match_stream(
     One row for each fetched user and each message with their key and a value that followed in
     time, so a retried send shows as a second row.
     """
-    matches = new_table(spark, "deliveries", target)
-    hot_keys, lanes = lanes_needed(MESSAGES.read(spark, data_dir), timedelta(minutes=within_minutes))
+    matches, seen = new_table(spark, "deliveries", target), new_table(spark, "sightings", target)
     with Replay(spark, data_dir) as replay:
-        messages, responses = replay.stream(MESSAGES), replay.stream(RESPONSES)
-        replay.run(match_deliveries(messages, responses, matches, within_minutes, hot_keys=hot_keys, lanes=lanes))
+        replay.run(match_deliveries(replay.stream(MESSAGES), replay.stream(RESPONSES), matches, seen, within_minutes))
     return matches.read()

@@ -1,6 +1,5 @@
 """Jobs that join the message stream with another stream or with a stored table."""
 
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,36 +7,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.functions.text import folded
-from rollcall.operators.delivery import deliveries
+from rollcall.operators.delivery import new_deliveries, sightings
 from rollcall.operators.records import with_record
-from rollcall.operators.responses import fetched_users
+from rollcall.operators.responses import users_in
 from rollcall.operators.skew import draw_hot_keys, narrowed_to_keys, salted_join
 from rollcall.schemas import user_fields
+from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch, Store
 from rollcall.streaming.runtime import each_batch
 from rollcall.workspace import cached, materialize
 
 
 def match_deliveries(
-    messages: DataFrame,
-    responses: DataFrame,
-    target: Store,
-    within_minutes: float = 10,
-    max_lateness: str | None = None,
-    hot_keys: Collection[str] = (),
-    lanes: int = 32,
+    messages: DataFrame, responses: DataFrame, target: Store, seen: FolderTable, within_minutes: float = 10
 ) -> DataStreamWriter:
-    """Append each fetched user's matches in the message stream, whichever of the two arrives first.
+    """Append each fetched user's matches in the message stream, whichever arrives first and however late.
 
-    Both sides wait in state for ever unless ``max_lateness`` gives a watermark such as ``"4 days"``.
-    Each of the ``hot_keys`` is spread over ``lanes`` tasks. State is laid out by these two arguments,
-    so they must stay the same for as long as the checkpoint is used.
+    Spark's join of two streams could promise that only by keeping every row in executor state. This
+    job keeps keys and times in ``seen``, and reads back those of a batch's own keys and time range.
+    That table is written last, and is valid for one value of ``within_minutes``.
     """
-    if max_lateness:
-        messages = messages.withWatermark("msg_timestamp", max_lateness)
-        responses = responses.withWatermark("fetched_at", max_lateness)
-    matches = deliveries(fetched_users(responses), messages, timedelta(minutes=within_minutes), hot_keys, lanes)
-    return each_batch(matches, target.append)
+    within = timedelta(minutes=within_minutes)
+
+    def seen_before(arrived: DataFrame) -> DataFrame:
+        if not seen.exists():
+            return arrived.limit(0)
+        first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
+        same_time = seen.read().where(F.col("slot").between(first, last))
+        return narrowed_to_keys(same_time, arrived.select("msg_key", "slot"))
+
+    def match(arrived: DataFrame, batch: Batch) -> None:
+        if seen.holds(batch):
+            return
+        with cached(arrived), cached(seen_before(arrived)) as earlier:
+            target.append(new_deliveries(arrived, earlier, within), batch)
+            seen.append(arrived, batch)
+
+    return each_batch(sightings(users_in(responses), messages, within), match)
 
 
 def mark_known_users(messages: DataFrame, detail: DataFrame, target: Store) -> DataStreamWriter:

@@ -1,19 +1,20 @@
 """Matching fetched users with their messages. The accounts are made up."""
 
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rollcall.operators.delivery import deliveries, lanes_needed
+from rollcall.operators.delivery import new_deliveries, sightings
 from rollcall.operators.responses import fetched_users
 from rollcall.operators.skew import PIECE_ROWS_SETTING
-from rollcall.sinks.folder import FolderTable
 from rollcall.sources.landing import ResponseTable
 from rollcall.sources.tables import RESPONSES
 from rollcall.streaming.matching import match_deliveries
-from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, start
-from tests.building import GrowingLog, arrow, frame, log_of, message, response
+from tests.building import CrashingTable, GrowingLog, arrow, frame, log_of, message, response
 from tests.comparing import assert_rows, rows_of
 
 WITHIN = timedelta(minutes=10)
@@ -28,28 +29,28 @@ def test_a_key_that_floods_one_instant_is_spread_over_tasks(spark, as_if_huge, s
     messages = log_of(spark, *[message("x", "hot@")] * 1000, message("x", "calm@"))
     fetched = fetched_users(frame(spark, RESPONSES, [response(1, [account("hot"), account("calm")])]))
 
-    hot_keys, lanes = lanes_needed(messages, WITHIN)
-    matches = deliveries(fetched, messages, WITHIN, hot_keys, lanes)
-    assert hot_keys == {"hot@"}
+    arrived = sightings(fetched, messages, WITHIN)
+    matches = new_deliveries(arrived, arrived.limit(0), WITHIN)
     assert_rows(matches, [(1, 0, 0, offset, 0) for offset in range(1000)] + [(1, 1, 0, 1000, 0)])
     assert max(rows for _, rows in rows_of(matches.groupBy(F.spark_partition_id()).count())) < 500
 
 
-def test_either_side_may_come_first_and_a_watermark_frees_the_state(spark, tmp_path, settings):
-    settings({"spark.sql.shuffle.partitions": 2})
-    log, landing, matches = GrowingLog(spark, tmp_path), tmp_path / "landing", FolderTable(spark, tmp_path / "matches")
-    landing.mkdir()
-
-    def state_rows_after(call: dict, sent: dict) -> int:
-        pq.write_table(arrow(RESPONSES, [call]), landing / f"{call['response_id']}.parquet")
-        log.arrive(sent)
-        job = match_deliveries(log.source().stream(), ResponseTable(spark, landing).stream(), matches, 10, "1 hour")
-        query = start(job, log.checkpoint, UNTIL_CAUGHT_UP)
-        query.awaitTermination()
-        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
-
-    first = state_rows_after(response(1, [account("ann")]), message("x", "bob@", 2))
-    second = state_rows_after(response(2, [account("bob")]), message("x", "ann@", 10))
-    much_later = state_rows_after(response(3, [account("cy")], minute=999), message("x", "di@", 999))
-    assert_rows(matches.read(), [(1, 0, 0, 1, 600_000), (2, 0, 0, 0, 120_000)])
-    assert second > first == much_later
+def test_either_side_may_come_days_late_and_neither_repeats_nor_crashes_add_a_match(spark, tmp_path):
+    log, landing = GrowingLog(spark, tmp_path), tmp_path / "landing"
+    matches, seen = CrashingTable(spark, tmp_path / "matches"), CrashingTable(spark, tmp_path / "seen")
+    job = partial(match_deliveries, responses=ResponseTable(spark, landing).stream(), target=matches, seen=seen)
+
+    def arrive(name: str, calls: list[dict], *sent: dict) -> None:
+        pq.write_table(arrow(RESPONSES, calls), landing / f"{name}.parquet")
+        log.arrive(*sent)
+
+    ann, bob = response(1, [account("ann")]), response(2, [account("bob")])
+    arrive("first", [ann, ann], message("x", "bob@", 2), message("x", "cy@", 9999))
+    log.catch_up(job)
+    arrive("second", [bob], message("x", "ann@", 10), message("x", "ann@", 10.001), message(None, "bob@", 3))
+    for _ in (matches, seen):
+        with pytest.raises(StreamingQueryException, match="planned crash"):
+            log.catch_up(job)
+    arrive("third", [ann, bob], message("x", "bob@", 0))
+    log.catch_up(job)
+    assert_rows(matches.read(), [(1, 0, 0, 2, 600_000), (2, 0, 0, 0, 120_000), (2, 0, 0, 5, 0)])

@@ -39,7 +39,7 @@ ROWS = {
     "quarantine_faulty": {"accepted": 2, "quarantine": 1},
     "divert_late": {"on_time": 3, "late": 0, "marks": 1},
     "drop_retries": {"cleaned": 3, "summary": 2},
-    "match_deliveries": {"target": 5},
+    "match_deliveries": {"target": 5, "seen": 9},
     "mark_known_users": {"target": 3},
     "score_profiles": {"target": 3},
 }

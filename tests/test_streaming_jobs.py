@@ -13,7 +13,7 @@ from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch
 from rollcall.sinks.totals import merge_totals
 from rollcall.streaming import aggregates, consumer, routing, users, widening
-from tests.building import GrowingLog, at, message, user
+from tests.building import CrashingTable, GrowingLog, at, message, user
 from tests.comparing import assert_rows, rows_of, run_sql
 
 # Each job with the names of the stores that it takes.
@@ -39,16 +39,6 @@ BATCHES = [
 ]
 
 
-class CrashingTable(FolderTable):
-    """Fails right after storing the second batch, before the job can do anything else."""
-
-    def _commit(self, rows, batch, *arguments, **options):
-        written = super()._commit(rows, batch, *arguments, **options)
-        if written and batch.number == 1:
-            raise ConnectionError("planned crash")
-        return written
-
-
 @pytest.fixture(autouse=True)
 def few_state_partitions(settings):
     settings({"spark.sql.shuffle.partitions": 2})
