@@ -96,7 +96,7 @@ def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BR
     """
     keys = wanted.columns
     if wanted.count() > max_rows:
-        return rows.join(wanted.distinct(), keys, "left_semi").select(*rows.columns)
+        return salted_join(rows, wanted.distinct(), keys, "left_semi").select(*rows.columns)
     hashes = wanted.select(key_hash(keys).alias("_hash"))
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("_hash"), "left_semi")
 

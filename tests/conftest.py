@@ -14,7 +14,7 @@ from tests.building import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A failed task gets a second attempt, as it would on a cluster."""
+    """A failed task gets a second attempt, as on a cluster, and an accidental cross join is an error."""
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
