@@ -28,6 +28,11 @@ class SharedPath:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The same without escapes, as Spark's readers and writers take it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

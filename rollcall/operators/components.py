@@ -1,35 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.skew import salted_join
-from rollcall.workspace import materialize
+from rollcall.operators.skew import counted_join, may_be_hot
+from rollcall.workspace import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``-``b`` with the smallest node of its ``component``.
 
-    Each pass merges every node into the neighbour with the smallest hash. That removes a constant
-    share of the nodes whatever the graph's shape, so a chain of any length takes logarithmically many
-    passes. Once at most ``max_task_edges`` edges are left, one task finishes them.
+    Each pass merges every node into the neighbour with the smallest hash, until no edge is left. That
+    removes a constant share of the nodes whatever the graph's shape, so a chain of any length takes
+    logarithmically many passes. A pass counts each node's edges, and so knows which nodes to salt.
     """
-    edges = materialize(_undirected(edges), "edges")
-    merges = []
-    while edges.count() > max_task_edges:
-        merges.append(materialize(_smallest_neighbours(edges, seed=len(merges)), "merges"))
-        half_moved = materialize(_renamed(edges, "a", merges[-1]), "edges")
-        edges = materialize(_undirected(_renamed(half_moved, "b", merges[-1])), "edges")
-    labels = materialize(_finish_in_task(edges), "labels")
-    if not merges:
-        return labels
-    for merge in reversed(merges):
-        labels = materialize(_renamed(merge, "component", labels), "labels")
+    edges, remaining = materialize_measured(_undirected(edges), "edges", F.count("*"))
+    passes = []
+    while remaining:
+        salt = may_be_hot(edges.sparkSession, remaining)
+        merge = materialize(_smallest_neighbours(edges, seed=len(passes)), "merges")
+        passes.append((merge.drop("count"), salt))
+        for end in "ab":
+            edges = _renamed(edges, end, merge, salt, counts=merge.select(F.col("node").alias(end), "count"))
+        edges, remaining = materialize_measured(_undirected(edges), "edges", F.count("*"))
+    if not passes:
+        return edges.toDF("node", "component")
+
+    labels, salt = passes.pop()
+    for merge, salt in reversed(passes):
+        labels = _renamed(merge, "component", labels, salt)
+    labels = materialize(labels, "labels")
     smallest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return _renamed(labels, "component", smallest)
+    return _renamed(labels, "component", smallest, salt)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -41,33 +43,11 @@ def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """A node counts as its own neighbour."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["end"].alias("component"))
+    return offers.groupBy("node").agg(F.min("offer")["end"].alias("component"), F.count("*").alias("count"))
 
 
-def _renamed(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, name: str, labels: DataFrame, salt: bool, counts: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in a column by their component, where they have one."""
     lookup = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    joined = salted_join(rows, lookup, [name], "left")
+    joined = counted_join(rows, lookup, [name], "left", counts) if salt else rows.join(lookup, name, "left")
     return joined.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
-
-
-def _finish_in_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, schema = {}, None
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for ends in zip(*batch.to_pydict().values()):
-                smaller, larger = sorted(map(root, ends))
-                parents[larger] = smaller
-        if parents:
-            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema)
-
-    pairs = edges.toDF("node", "component").coalesce(1)
-    return pairs.mapInArrow(union_find, pairs.schema)

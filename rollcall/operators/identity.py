@@ -11,7 +11,7 @@ from rollcall.functions.text import folded
 from rollcall.operators.components import connected_components
 from rollcall.operators.dedup import earliest_by
 from rollcall.operators.records import flatten, nested_columns
-from rollcall.operators.skew import salted_join
+from rollcall.operators.skew import counted_join, salted_join
 from rollcall.schemas import DETAIL_COLUMNS, USER_LEAVES, flat_name, user_fields
 from rollcall.workspace import materialize
 
@@ -37,16 +37,17 @@ def linked_clusters(detail: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.when(F.col("phone") != 0, F.concat(F.lit("phone:"), "phone")),
     )
     claims = detail.select("id", F.explode(links).alias("link")).where(F.col("link").isNotNull())
-    shared = claims.groupBy("link").agg(F.min("id").alias("hub"), F.count("*").alias("rows")).where("rows > 1")
-    reached = salted_join(claims, shared.drop("rows"), ["link"])
+    shared = claims.groupBy("link").agg(F.min("id").alias("hub"), F.count("*").alias("count")).where("count > 1")
+    shared = materialize(shared, "shared-links")
+    reached = counted_join(claims, shared.drop("count"), ["link"], counts=shared)
     # A row has three links, and so at most three hubs.
     linked = materialize(reached.groupBy("id").agg(F.collect_set("hub").alias("hubs")), "linked-rows")
     linked = linked.withColumn("node", F.array_min("hubs"))
 
     components = connected_components(linked.select(F.col("node").alias("a"), F.explode("hubs").alias("b")))
-    members = salted_join(linked, components, ["node"], "left")
+    members = counted_join(linked.drop("hubs"), components, ["node"], "left")
     members = materialize(members.select("id", F.coalesce("component", "node").alias("cluster_id")), "members")
-    sized = salted_join(members, members.groupBy("cluster_id").count(), ["cluster_id"])
+    sized = counted_join(members, members.groupBy("cluster_id").count(), ["cluster_id"])
     return detail.join(sized, "id", "left").select(
         "id",
         F.coalesce("cluster_id", "id").alias("cluster_id"),

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sample finds the hot keys. It only decides how rows are spread over tasks, so results are the same
-whatever it draws.
+The hot keys come from counts that the caller has anyway, or else from a sample. They only decide how
+rows are spread over tasks, so results are the same whichever keys are taken for hot.
 """
 
 from collections import defaultdict
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.session import shuffle_partitions
+
 # Session setting: the rows in one piece of a split key. Without it, they follow from the input's size.
 PIECE_ROWS_SETTING = "rollcall.skew.pieceRows"
 _MIN_PIECE_ROWS, _MAX_PIECE_ROWS = 10_000, 1_000_000
@@ -17,6 +19,8 @@ _MIN_PIECE_ROWS, _MAX_PIECE_ROWS = 10_000, 1_000_000
 _PIECES_OF_A_HOT_KEY = 4
 _DRAWS_PER_PIECE = 16
 _MAX_DRAWS = 400_000
+_COUNTED_PIECE_ROWS = 250
+_MAX_COUNTED_KEYS = 100_000
 _MAX_BROADCAST_ROWS = 100_000
 _MAX_BROADCAST_NUMERIC_ROWS = 4_000_000
 
@@ -44,6 +48,11 @@ def draw_hot_keys(rows: DataFrame, keys: Sequence[str], *values: Column) -> dict
     return {key: drawn for key, drawn in pieces.items() if len(drawn) >= _PIECES_OF_A_HOT_KEY}
 
 
+def may_be_hot(spark: SparkSession, rows: int) -> bool:
+    """Whether a key with so many rows is worth splitting at all."""
+    return rows > int(spark.conf.get(PIECE_ROWS_SETTING, None) or _MIN_PIECE_ROWS)
+
+
 def is_hot(keys: Sequence[str], hot: dict[int, list[list]]) -> Column:
     """Whether a row's key is among the hot ones. Spark evaluates the list as a hash set."""
     columns = ", ".join(f"`{key}`" for key in keys)
@@ -73,6 +82,46 @@ def salted_join(
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def salt_by_counts(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame, piece_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` that cuts the facts of a key into pieces and copies its lookup rows to each.
+
+    ``counts`` has the keys and the ``count`` of their facts. A piece has about ``piece_rows`` facts;
+    by default a key is spread as widely as there are shuffle partitions. Only the hashes of the 100,000
+    commonest keys are broadcast, so a key that stays whole has at most a 100,000th of the facts.
+    """
+    spark = facts.sparkSession
+    if piece_rows := piece_rows or int(spark.conf.get(PIECE_ROWS_SETTING, None) or 0):
+        needed = F.ceil(F.col("count") / piece_rows)
+    else:
+        needed = F.least(F.ceil(F.col("count") / _COUNTED_PIECE_ROWS), F.lit(shuffle_partitions(spark)))
+    hot = counts.select(key_hash(keys).alias("_hash"), needed.alias("_pieces")).where("_pieces > 1")
+    hot = hot.orderBy(F.desc("_pieces"), "_hash").limit(_MAX_COUNTED_KEYS)
+    hot = F.broadcast(hot.groupBy("_hash").agg(F.max("_pieces").alias("_pieces")))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_hash", key_hash(keys)).join(hot, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_pieces")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = F.when(pieces > 1, F.pmod(F.xxhash64(*facts.columns), pieces)).otherwise(0)
+    return salted(facts, dealt), salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
+def counted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """``salted_join`` as one lazy plan, with exact counts in place of a sample.
+
+    Without ``counts``, the facts' keys are counted, so they should be stored.
+    """
+    if counts is None:
+        counts = facts.groupBy(*keys).count()
+    facts, lookup = salt_by_counts(facts, lookup, keys, counts)
+    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_small(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = _MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -104,5 +153,5 @@ def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BR
 def _piece_rows(spark: SparkSession, total: int) -> int:
     if chosen := spark.conf.get(PIECE_ROWS_SETTING, None):
         return int(chosen)
-    task_rows = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task_rows = total // shuffle_partitions(spark)
     return min(max(task_rows // _PIECES_OF_A_HOT_KEY, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)

@@ -6,7 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rollcall.streaming.tuning import PLAIN_CACHES
+# A cached batch is read a few times and dropped, so compressing it would not pay.
+PLAIN_CACHES = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 _DEFAULTS = {
     **PLAIN_CACHES,
@@ -24,6 +25,10 @@ def start_session(settings: Mapping[str, Any] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply runtime settings, and put back what was there on leaving."""

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import SparkSession
 
 from rollcall.files import SharedPath
+from rollcall.session import PLAIN_CACHES
 from rollcall.workspace import shared_folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -20,9 +21,6 @@ LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
-# A cached batch is read a few times and dropped, so compressing it would not pay.
-PLAIN_CACHES = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-
 # Enough partitions for an aggregate with a few hundred groups, such as countries, whatever the input's size.
 FEW_GROUPS = 4
 

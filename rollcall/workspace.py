@@ -6,9 +6,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rollcall.files import SharedPath
+from rollcall.session import changed_settings
+
+# Once rows are written, nothing reads the shuffles that led to them, so their disk space is freed at once.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
@@ -31,15 +35,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{application}/{purpose}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that ``removing_intermediates`` may remove."""
+    folder = new_folder(spark, purpose)
+    _intermediates.get([]).append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write rows to the shared folder, with the given Parquet options, and read them back.
 
     This cuts the lineage, and lets Spark choose later joins by the real size of the rows.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    _intermediates.get([]).append(folder)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = intermediate_folder(spark, purpose)
+    with changed_settings(spark, FREE_SHUFFLES):
+        rows.write.options(**options).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int]:
+    """``materialize`` rows, and take an aggregate of them on the way. It is 0 if there are none."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, measure.alias("measure")), purpose)
+    return written, observation.get.get("measure") or 0
 
 
 @contextmanager

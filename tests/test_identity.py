@@ -8,6 +8,7 @@ import pytest
 
 from rollcall.operators.components import connected_components
 from rollcall.operators.identity import linked_clusters, near_duplicates
+from rollcall.operators.skew import PIECE_ROWS_SETTING
 from rollcall.sources.tables import DETAIL
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -27,8 +28,9 @@ def edits(a: str, b: str) -> int:
     return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 200, 100_000])
-def test_components_of_chains_stars_and_tangles(spark, max_task_edges):
+@pytest.mark.parametrize("piece_rows", [50, 100_000])
+def test_components_of_chains_stars_and_tangles(spark, settings, piece_rows):
+    settings({PIECE_ROWS_SETTING: piece_rows})
     chance = random.Random(3)
     nodes = [f"n{number}" for number in chance.sample(range(10_000), 600)]
     chain = list(zip(nodes[:199], nodes[1:200]))
@@ -36,7 +38,7 @@ def test_components_of_chains_stars_and_tangles(spark, max_task_edges):
     tangle = [tuple(chance.sample(nodes[400:], 2)) for _ in range(120)]
     edges = chain + star + tangle + chain[:5]
     graph = spark.createDataFrame(pa.table(dict(zip("ab", zip(*edges)))))
-    assert_rows(connected_components(graph, max_task_edges), smallest_reachable(edges))
+    assert_rows(connected_components(graph), smallest_reachable(edges))
 
 
 def test_a_value_links_only_within_its_own_column(spark):
