@@ -10,7 +10,7 @@ import heapq
 import json
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -32,7 +32,7 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 _NO_SYMBOL = -1
 
 
@@ -77,7 +77,7 @@ class BytePairCodec(NamedTuple):
 
         @F.arrow_udf("array<int>")
         def encode_bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return self._encode_batches(batches, block_bytes)
+            return self.encode_blocks(batches, block_bytes)
 
         return docs.withColumn(column, encode_bpe(text_of()))
 
@@ -101,17 +101,23 @@ class BytePairCodec(NamedTuple):
 
         @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
         def round_trip_bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in self._encode_batches(batches, BLOCK_BYTES):
+            for ids in self.encode_blocks(batches):
                 yield pa.StructArray.from_arrays([ids, self.decode_block(ids)], ["token_ids", "decoded"])
 
         return docs.select("doc_id", round_trip_bpe(text_of()).alias("coded")).select("doc_id", "coded.*")
 
-    def encode_block(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of some texts that are not null."""
-        words, first_words = _cut_before_spaces(texts)
-        words = words.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return arrays.as_lists(ids.values, ids.offsets.to_numpy()[first_words])
+    def encode_blocks(self, batches: Iterable[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.ListArray]:
+        """The ids of texts that are not null, block by block. Words of recent blocks are not merged again."""
+        blocks = (texts[part] for texts in batches for part in arrays.text_slices(texts, block_bytes))
+        known = known_ids = None
+        for block in blocks:
+            if known is None or known.nbytes > 2 * block_bytes:
+                known, known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+            words, first_words = _cut_before_spaces(block)
+            coded = pa.concat_arrays([known, words]).dictionary_encode()
+            known_ids = pa.concat_arrays([known_ids, self._encode_words(coded.dictionary[len(known) :])])
+            ids, known = known_ids.take(coded.indices[len(known) :]), coded.dictionary
+            yield arrays.as_lists(ids.values, ids.offsets.to_numpy()[first_words])
 
     def decode_block(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(_NO_SYMBOL).to_numpy()
@@ -120,11 +126,6 @@ class BytePairCodec(NamedTuple):
         joined = pc.binary_join(arrays.as_lists(self.spellings.take(known).fill_null(b""), offsets), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_batches(self, batches: Iterator[pa.Array], block_bytes: int) -> Iterator[pa.ListArray]:
-        for texts in batches:
-            for part in arrays.text_slices(texts, block_bytes):
-                yield self.encode_block(texts[part])
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Cut words into pieces, lay their bytes end to end and merge within the pieces."""
         pieces = pa.array(map(self._splitter(), words.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
@@ -172,12 +173,12 @@ class _PairIndex:
         # One extra position stands for the missing neighbour at either end of a piece.
         nowhere = len(symbols)
         self._symbols = np.append(symbols, np.int32(_NO_SYMBOL))
-        self._next = np.arange(1, nowhere + 2, dtype=np.int32)
+        self._next = np.arange(1, nowhere + 2)
         self._previous = self._next - 2
         self._next[bounds - 1] = self._previous[bounds] = nowhere
         self._occurrences: dict[int, list[np.ndarray]] = defaultdict(list)
         self._active: list[int] = []
-        self._add_pairs(np.arange(nowhere, dtype=np.int32))
+        self._add_pairs(np.arange(nowhere))
 
     def merge_all(self) -> np.ndarray:
         """The symbols once no pair is left. Those that were merged into their left neighbour are negative."""
@@ -206,8 +207,11 @@ class _PairIndex:
         self._next[at], self._previous[after] = after, at
         before = self._previous[at]
         pairs = np.concatenate([before, at])
-        # Two merges side by side name the pair between them twice.
-        self._add_pairs(np.unique(pairs) if (self._symbols[before] == merged).any() else pairs)
+        if (self._symbols[before] == merged).any():
+            # Two merges side by side name the pair between them twice.
+            pairs.sort()
+            pairs = pairs[arrays.run_offsets(pairs)[:-1]]
+        self._add_pairs(pairs)
 
     def _add_pairs(self, at: np.ndarray) -> None:
         codec = self._codec
@@ -216,7 +220,7 @@ class _PairIndex:
         found = np.minimum(codec.pairs.searchsorted(pairs), len(codec.pairs) - 1)
         merging = (codec.pairs[found] == pairs) & (right != _NO_SYMBOL)
         entries = np.sort(codec.ranks[found[merging]].astype(np.int64) << 32 | at[merging])
-        ranks, positions = entries >> 32, entries.astype(np.int32)
+        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
         offsets = arrays.run_offsets(ranks).tolist()
         for rank, start, end in zip(ranks[offsets[:-1]].tolist(), offsets, offsets[1:]):
             if rank not in self._occurrences:
@@ -247,7 +251,7 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _unassigned() -> str:
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
     letters_and_digits = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
     return tokenizers.normalizers.Replace(tokenizers.Regex(r"[\p{L}\p{N}]+"), "").normalize_str(letters_and_digits)
 

@@ -8,8 +8,8 @@ double precision, and of equal scores the path whose last piece starts first win
 
 import math
 import re
-from collections.abc import Iterator, Mapping
-from functools import lru_cache
+import string
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import ahocorasick
@@ -28,6 +28,21 @@ _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 64
 
 
+class _Memory(dict):
+    """The counts of recent short words. It is emptied when it is full."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        count = self._count(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            self[word] = count
+        return count
+
+
 class UnigramCounter:
     """Counts the tokens of normalized text for the given scores of pieces.
 
@@ -43,16 +58,11 @@ class UnigramCounter:
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
-        # If no piece reaches into the next word, every path passes through each word's start.
-        separate = SPACE_SIGN in scores and not any(SPACE_SIGN in piece.lstrip(SPACE_SIGN) for piece in scores)
-        self._words = re.compile(f"{SPACE_SIGN}+[^{SPACE_SIGN}]*|[^{SPACE_SIGN}]+" if separate else "(?s).+").findall
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
+        self._words = re.compile(_word_pattern(scores, byte_fallback)).findall
 
-    def count(self, text: str) -> int:
-        words = self._words(text)
-        if max(map(len, words), default=0) <= _LONGEST_REMEMBERED_WORD:
-            return sum(map(self._remembered, words))
-        return sum((self._viterbi if len(word) > _LONGEST_REMEMBERED_WORD else self._remembered)(word) for word in words)
+    def count_each(self, texts: Iterable[str]) -> Iterator[int]:
+        remembered = _Memory(self._viterbi).__getitem__
+        return (sum(map(remembered, self._words(text))) for text in texts)
 
     def _viterbi(self, word: str) -> int:
         best, counts = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
@@ -102,6 +112,24 @@ def count_tokens(docs: DataFrame, model_file: str, column: str = "n_tokens") ->
         model = SentencePieceProcessor(model_proto=serialized)
         counter = UnigramCounter(piece_scores(model), byte_fallback=any(map(model.is_byte, range(len(model)))))
         for texts in batches:
-            yield pa.array([counter.count(model.normalize(text.as_py())) for text in texts], pa.int64())
+            yield pa.array(counter.count_each(model.normalize(text.as_py()) for text in texts), pa.int64())
 
     return docs.withColumn(column, count_unigram_tokens(text_of()))
+
+
+def _word_pattern(pieces: Collection[str], byte_fallback: bool) -> str:
+    """Words that can be counted apart, because neither a piece nor a run of unknown characters spans two.
+
+    They begin at spaces, and where the text changes between letters and marks. Marks are the ASCII
+    characters that are no letters, and whatever shares a piece with a mark.
+    """
+    stems = [set(piece.lstrip(SPACE_SIGN)) for piece in pieces]
+    if SPACE_SIGN not in pieces or any(SPACE_SIGN in stem for stem in stems):
+        return "(?s).+"
+    if not byte_fallback:
+        return f"{SPACE_SIGN}*[^{SPACE_SIGN}]+|{SPACE_SIGN}+"
+    marks = set(string.punctuation + string.digits + string.whitespace)
+    while linked := [stem for stem in stems if not marks.isdisjoint(stem) and not marks >= stem]:
+        marks.update(*linked)
+    listed = re.escape("".join(sorted(marks)))
+    return f"{SPACE_SIGN}*[^{SPACE_SIGN}{listed}]+|{SPACE_SIGN}*[{listed}]+|{SPACE_SIGN}+"
