@@ -5,7 +5,7 @@ rows are spread over tasks, so results are the same whichever keys are taken for
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ _PIECES_OF_A_HOT_KEY = 4
 _DRAWS_PER_PIECE = 16
 _MAX_DRAWS = 400_000
 _COUNTED_PIECE_ROWS = 250
-_MAX_COUNTED_KEYS = 100_000
+_MIN_COUNTED_KEYS = 1_000
 _MAX_BROADCAST_ROWS = 100_000
 _MAX_BROADCAST_NUMERIC_ROWS = 4_000_000
 
@@ -53,7 +53,7 @@ def may_be_hot(spark: SparkSession, rows: int) -> bool:
     return rows > int(spark.conf.get(PIECE_ROWS_SETTING, None) or _MIN_PIECE_ROWS)
 
 
-def is_hot(keys: Sequence[str], hot: dict[int, list[list]]) -> Column:
+def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     """Whether a row's key is among the hot ones. Spark evaluates the list as a hash set."""
     columns = ", ".join(f"`{key}`" for key in keys)
     return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in hot)})")
@@ -77,9 +77,8 @@ def salted_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
     pieces = F.when(is_hot(keys, hot), max(len(draws) for draws in hot.values())).otherwise(1)
-    salt = F.when(pieces > 1, F.pmod(F.hash(*facts.columns), pieces)).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    facts, lookup = _salted(facts, lookup, pieces)
+    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def salt_by_counts(
@@ -87,32 +86,30 @@ def salt_by_counts(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` that cuts the facts of a key into pieces and copies its lookup rows to each.
 
-    ``counts`` has the keys and the ``count`` of their facts. A piece has about ``piece_rows`` facts;
-    by default a key is spread as widely as there are shuffle partitions. Only the hashes of the 100,000
-    commonest keys are broadcast, so a key that stays whole has at most a 100,000th of the facts.
+    ``counts`` has the keys and the ``count`` of their facts. A piece has at most about ``piece_rows``
+    facts; by default a key is spread as widely as there are shuffle partitions. Only the hashes of the
+    commonest keys are collected, so many that any other key has less than a quarter of a task's share.
     """
     spark = facts.sparkSession
     if piece_rows := piece_rows or int(spark.conf.get(PIECE_ROWS_SETTING, None) or 0):
         needed = F.ceil(F.col("count") / piece_rows)
     else:
         needed = F.least(F.ceil(F.col("count") / _COUNTED_PIECE_ROWS), F.lit(shuffle_partitions(spark)))
-    hot = counts.select(key_hash(keys).alias("_hash"), needed.alias("_pieces")).where("_pieces > 1")
-    hot = hot.orderBy(F.desc("_pieces"), "_hash").limit(_MAX_COUNTED_KEYS)
-    hot = F.broadcast(hot.groupBy("_hash").agg(F.max("_pieces").alias("_pieces")))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_hash", key_hash(keys)).join(hot, "_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_hash", "_pieces")
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = F.when(pieces > 1, F.pmod(F.xxhash64(*facts.columns), pieces)).otherwise(0)
-    return salted(facts, dealt), salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    most = max(_MIN_COUNTED_KEYS, _PIECES_OF_A_HOT_KEY * shuffle_partitions(spark))
+    # Pieces come in powers of two, so a row's key is looked up in only a few sets.
+    hot = defaultdict(list)
+    for key, count in counts.where(needed > 1).orderBy(F.desc("count")).select(key_hash(keys), needed).take(most):
+        hot[1 << (count - 1).bit_length()].append(key)
+    if not hot:
+        return facts.withColumn("_salt", F.lit(0)), lookup.withColumn("_salt", F.lit(0))
+    pieces = F.coalesce(*[F.when(is_hot(keys, hashes), count) for count, hashes in hot.items()], F.lit(1))
+    return _salted(facts, lookup, pieces)
 
 
 def counted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
-    """``salted_join`` as one lazy plan, with exact counts in place of a sample.
+    """``salted_join`` with exact counts in place of a sample.
 
     Without ``counts``, the facts' keys are counted, so they should be stored.
     """
@@ -150,6 +147,11 @@ def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BR
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("_hash"), "left_semi")
 
 
+def _salted(facts: DataFrame, lookup: DataFrame, pieces: Column) -> tuple[DataFrame, DataFrame]:
+    salt = F.when(pieces > 1, F.pmod(F.hash(*facts.columns), pieces)).otherwise(0)
+    return facts.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
 def _piece_rows(spark: SparkSession, total: int) -> int:
     if chosen := spark.conf.get(PIECE_ROWS_SETTING, None):
         return int(chosen)

@@ -8,6 +8,7 @@ from rollcall.operators.sequences import BLOCK_OFFSETS_SETTING, Sequences
 from rollcall.operators.skew import (
     PIECE_ROWS_SETTING,
     broadcast_if_few,
+    counted_join,
     draw_hot_keys,
     join_small,
     narrowed_to_keys,
@@ -43,15 +44,17 @@ def largest_task(rows, needed: str) -> int:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, facts, how):
+@pytest.mark.parametrize("join", [salted_join, counted_join])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, facts, how, join):
     lookup = spark.range(600).selectExpr("id DIV 2 AS key", "id AS label")
-    assert_rows(salted_join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
+    assert_rows(join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
 
 
-def test_a_salted_join_spreads_hot_and_null_keys(spark, facts):
+@pytest.mark.parametrize("join", [salted_join, counted_join])
+def test_a_salted_join_spreads_hot_and_null_keys(spark, facts, join):
     lookup = spark.range(500).selectExpr("id AS key", "id AS label")
     assert largest_task(facts.join(lookup, "key", "left"), "label") > ROWS / 3
-    assert largest_task(salted_join(facts, lookup, ["key"], "left"), "label") < ROWS / 5
+    assert largest_task(join(facts, lookup, ["key"], "left"), "label") < ROWS / 5
 
 
 def test_evenly_spread_keys_are_not_hot(facts):
