@@ -1,14 +1,25 @@
 """Reading and writing JSON text."""
 
+import operator
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField, StructType
 
 # The field in which the parser hands back text that is malformed or holds a mistyped value.
 FAULT = "_faulty_text"
 
 _READ_OPTIONS = {"columnNameOfCorruptRecord": FAULT, "allowNonNumericNumbers": "false"}
 
+# What may be a fraction in the parser's own spelling, alone or inside an object or array.
+_RESPELLED = r"\A(?:-?(?:\d+\.\d|Infinity)|[\[{])"
+
+# Two noncharacters that mark a string as a number in quotes.
+_MARK = "﷐﷑"
+_UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)'
+
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """Read text as a struct of the schema's fields and ``FAULT``.
@@ -18,6 +29,23 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.from_json(text, StructType([*schema, StructField(FAULT, StringType())]), _READ_OPTIONS)
 
 
+def parse_exactly(text: Column, schema: StructType) -> Column:
+    """``parse_object``, but a number in a text field stays as it was sent, and of a repeated name the last counts.
+
+    Spark's parser respells fractions, and keeps an earlier value if the last is mistyped. The rare
+    text to which either may have happened is read again, level by level and with its numbers in quotes.
+    """
+
+    def settled(first: Column) -> Column:
+        # The variant parser refuses repeated names.
+        repeats = first[FAULT].isNotNull() & F.try_parse_json(first[FAULT]).isNull()
+        in_doubt = reduce(operator.or_, [leaf.rlike(_RESPELLED) for leaf in _text_leaves(first, schema)], repeats)
+        again = _read_again(quote_numbers(text), first, schema).withField(FAULT, first[FAULT])
+        return F.when(in_doubt & was_object(first), again).otherwise(first)
+
+    return _with_value(parse_object(text, schema), settled)
+
+
 def was_object(parsed: Column) -> Column:
     """Whether ``parse_object`` was given one complete JSON object.
 
@@ -26,6 +54,16 @@ def was_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parse_object(parsed[FAULT], StructType())[FAULT].isNull()
 
 
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a marked string, which no parser rewrites."""
+    return F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_MARK}$2"')
+
+
+def unquote_numbers(text: Column) -> Column:
+    """Undo ``quote_numbers`` in any value that was read from its result as text."""
+    return F.regexp_replace(text, rf'\A{_MARK}|"{_MARK}([^"]*)"', "$1")
+
+
 def evaluated_once(value: Column) -> Column:
     """Select a costly value through a one-row generator.
 
@@ -36,3 +74,33 @@ def evaluated_once(value: Column) -> Column:
 
 def json_with_nulls(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a costly value several times within one expression."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _text_leaves(value: Column, data_type: DataType) -> Iterator[Column]:
+    if isinstance(data_type, StringType):
+        yield value
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _text_leaves(value[field.name], field.dataType)
+
+
+def _read_again(quoted: Column, first: Column, schema: StructType) -> Column:
+    """An object's fields. Any value fits a text field, so that each name's last value is the one read."""
+
+    def converted(text: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, StructType):
+            return F.when(text.startswith("{"), _read_again(text, first[field.name], field.dataType))
+        if isinstance(field.dataType, NumericType):
+            form = r"-?\d+" if isinstance(field.dataType, IntegralType) else ".+"
+            return F.regexp_extract(text, rf"\A{_MARK}({form})\z", 1).try_cast(field.dataType)
+        return unquote_numbers(text) if isinstance(field.dataType, StringType) else first[field.name]
+
+    def fields(members: Column) -> Column:
+        return F.struct(*[converted(members[field.name], field).alias(field.name) for field in schema])
+
+    return _with_value(F.from_json(quoted, StructType([StructField(name, StringType()) for name in schema.names])), fields)

@@ -5,9 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The number of tasks over which the copies of one streamed row are spread.
-_COPY_LANES = 1024
-
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row. Unlike a ranking window, this shrinks a hot key before the shuffle."""
@@ -19,17 +16,6 @@ def earliest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep any one row per key; in a stream this holds across batches.
-
-    Spark deduplicates streams without a partial step, so a first pass per input task stands in for it.
-    """
-    if rows.isStreaming:
-        lanes = rows.withColumn("_lane", F.spark_partition_id() % _COPY_LANES)
-        rows = lanes.dropDuplicates([*keys, "_lane"]).drop("_lane")
-    return rows.dropDuplicates(list(keys))
-
-
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.functions.ids import position_id
-from rollcall.functions.jsontext import evaluated_once, json_with_nulls, parse_object, was_object
+from rollcall.functions.jsontext import evaluated_once, json_with_nulls, parse_exactly, was_object
 from rollcall.functions.text import utf8
 from rollcall.schemas import USER, flat_name
 
@@ -26,13 +26,13 @@ def parse_records(messages: DataFrame, schema: StructType = USER, keep: Sequence
     leaves that are needed, because Spark converts all that it declares. To filter on the fields,
     use ``with_record``.
     """
-    parsed = messages.withColumn("_record", parse_object(utf8("msg_value"), schema))
+    parsed = messages.withColumn("_record", parse_exactly(utf8("msg_value"), schema))
     return parsed.select(*keep, *_fields(schema))
 
 
 def with_record(messages: DataFrame, schema: StructType = USER) -> DataFrame:
     """Add the schema's fields and the flag ``is_object``, so that a filter on them parses nothing again."""
-    parsed = messages.withColumn("_record", evaluated_once(parse_object(utf8("msg_value"), schema)))
+    parsed = messages.withColumn("_record", evaluated_once(parse_exactly(utf8("msg_value"), schema)))
     return parsed.select(*messages.columns, *_fields(schema), was_object(F.col("_record")).alias("is_object"))
 
 

@@ -6,8 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from rollcall.functions.dates import utc_date
 from rollcall.functions.ids import message_key
-from rollcall.functions.jsontext import FAULT, evaluated_once, parse_object, was_object
-from rollcall.operators.dedup import drop_copies
+from rollcall.functions.jsontext import FAULT, evaluated_once, parse_object, quote_numbers, unquote_numbers, was_object
 from rollcall.operators.records import with_record
 from rollcall.schemas import KEY_PARTS, TEXT, nested_schema
 
@@ -15,11 +14,13 @@ FIRST_ERROR_STATUS = 400
 
 _ELEMENTS = ArrayType(TEXT)
 _STRING_OPENING_WITH_BRACKET = r'"(?:[{\[]|\\u00[57][bB])'
+# What may be a number that does not survive the parser's detour through double precision.
+_EXTREME_NUMBER = r"[:,\[]\s*+-?(?:[\d.]{17}|[\d.]++[eE])"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each call once, however often it was landed. A watermark on ``fetched_at`` bounds stream state."""
-    return drop_copies(responses, ["response_id", "fetched_at"])
+    return responses.dropDuplicates(["response_id", "fetched_at"])
 
 
 def answered(responses: DataFrame) -> DataFrame:
@@ -31,19 +32,24 @@ def with_results(responses: DataFrame) -> DataFrame:
     """Add ``is_object`` for the body, its ``results`` and their ``user_count``.
 
     ``results`` holds each user as JSON text, so members that no schema declares are kept. An element
-    that is no object is null, which keeps the positions of the others.
+    that is no object is null, which keeps the positions of the others. A body with very long or very
+    large numbers is read with its numbers in quotes, so that they keep their values.
     """
     body, parsed = F.col("body"), F.col("_parsed")
-    users = F.zip_with(
-        parsed["results"], _unambiguous(body, parsed), lambda text, shape: F.when(shape.startswith("{"), text)
-    )
+    protected = F.when(F.col("_extreme"), quote_numbers(body)).otherwise(body)
+
+    def as_sent(text: Column, shape: Column) -> Column:
+        return F.when(shape.startswith("{"), F.when(F.col("_extreme"), unquote_numbers(text)).otherwise(text))
+
+    users = F.zip_with(parsed["results"], _unambiguous(body, parsed), as_sent)
     schema = nested_schema({"results": _ELEMENTS})
     return (
-        responses.withColumn("_parsed", evaluated_once(parse_object(body, schema)))
+        responses.withColumn("_extreme", evaluated_once(body.rlike(_EXTREME_NUMBER)))
+        .withColumn("_parsed", evaluated_once(parse_object(protected, schema)))
         .withColumn("is_object", was_object(parsed))
         .withColumn("results", F.when(F.col("is_object"), users))
         .withColumn("user_count", F.coalesce(F.array_size(F.array_compact("results")), F.lit(0)))
-        .drop("_parsed")
+        .drop("_extreme", "_parsed")
     )
 
 

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.operators.quality import recovered_fields
 from rollcall.operators.records import (
     decode_messages,
     detail_rows,
@@ -32,6 +33,11 @@ READINGS = [
     ('{"Location":{"country":"A"},"dob":{"age":50}}', None, 50, None, True),
     ('{"location":"X, A","dob":{"age":[1,{"age":4}]},"phone":1}', None, None, 1, True),
     ('{"location":{"country":"A"},"location":{"city":"X"},"dob":{"age":1,"age":2}}', None, 2, None, True),
+    ('{"dob":{"age":30,"age":"x"}}', None, None, None, True),
+    ('{"dob":{"age":30},"dob":5,"phone":"7","phone":8,"location":{"country":"9"}}', "9", None, 8, True),
+    ('{"location":{"country":12345678.5},"dob":{"age":"3"},"phone":2147483648}', "12345678.5", None, None, True),
+    ('{"location":{"country":[1.50, "1.0", -1e400]},"dob":{"age":-4}}', '[1.50,"1.0",-1e400]', -4, None, True),
+    (r'{"location":{"country":"1.5 \\\"2\""},"phone":1.0}', r'1.5 \"2"', None, None, True),
     ('{"_faulty_text":"x"}', None, None, None, True),
     (" {} ", None, None, None, True),
     ('{"location":{"country":"A"},"email":"cut o', None, None, None, False),
@@ -57,6 +63,11 @@ def test_a_field_reads_the_same_whichever_others_are_selected(spark):
     assert records.select("location.country").first()[0] == records.first().location.country == "C"
 
 
+def test_a_phone_that_was_sent_as_a_fraction_gives_the_digits_that_were_sent(spark):
+    log = log_of(spark, message('{"phone": 5551234567.0, "coordinates": {"latitude": 1e-7, "longitude": 8.50}}'))
+    assert_rows(recovered_fields(log).select("phone_digits", "latitude", "longitude"), [("55512345670", 1e-7, 8.5)])
+
+
 def test_only_json_numbers_fill_a_double(spark):
     sent = [1, -2.5, 1e-7, "1.5", "NaN", "Infinity", True]
     records = parse_records(log_of(spark, *[message({"coordinates": {"latitude": value}}) for value in sent]))

@@ -75,6 +75,12 @@ def test_published_messages_keep_every_member_of_their_user(spark, request, tabl
     )
 
 
+def test_extreme_numbers_are_published_as_they_were_sent(spark):
+    sent = '{"big":1e400,"long":[0.12345678901234567890123,7],"about":"' + '1e5 \\"x\\" ' * 20_000 + '"}'
+    published = fetched_users(frame(spark, RESPONSES, [response(1, f'{{"results": [2E3, {sent}]}}')]))
+    assert_rows(published.select("result_index", "msg_value"), [(1, sent.encode())])
+
+
 def test_a_log_that_cannot_be_written_fails_the_producer(spark, tmp_path):
     (tmp_path / "file").write_text("in the way")
     with pytest.raises(Exception, match="(?i)mkdirs|directory"):
