@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import utf8
 from rollcall.schemas import USER_LEAVES
 
+KINDS = {dict: "object", list: "array", str: "string", int: "integer", float: "fraction", bool: "boolean"}
+
 _DECLARED_PATHS = sorted(
     {path.rsplit(".", levels_up)[0] for path in USER_LEAVES for levels_up in range(path.count(".") + 1)}
 )
@@ -56,7 +58,6 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def _members(value: Column) -> Column:
     """Walk into objects but not arrays. Spark has no function that descends to an unknown depth."""
-    kinds = {dict: "object", list: "array", str: "string", int: "integer", float: "fraction", bool: "boolean"}
     arrow_type = pa.list_(pa.struct([("names", pa.list_(pa.string())), ("kind", pa.string())]))
 
     def walk(raw: bytes | None) -> list[tuple[list[str], str]]:
@@ -69,7 +70,7 @@ def _members(value: Column) -> Column:
             above, members = pending.pop()
             for name, member in members.items():
                 names = [*above, name.encode(errors="replace").decode()]
-                found.append((names, kinds.get(type(member), "null")))
+                found.append((names, KINDS.get(type(member), "null")))
                 if isinstance(member, dict):
                     pending.append((names, member))
         return found

@@ -4,26 +4,31 @@ Columns are only ever added, so stored files stay valid and queries on them keep
 
 * an undeclared leaf gets a column of the type it most often has;
 * a leaf whose column cannot hold one of its types gets a text column beside it;
-* a message with anything that still has no place keeps its bytes in ``unmapped_value``.
+* a leaf that lies too deep, or for which a full table has no room, goes into its own row's
+  ``unmapped_members``, a map from its path to its value, both as JSON text;
+* a message that is no JSON object, or has a value that its column cannot hold, keeps its bytes in
+  ``unmapped_value``.
 
 An added column carries its JSON path in its metadata, so the stored schema is all the state there is.
 """
 
+import json
 import re
 from itertools import count
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import BooleanType, DataType, MapType, StructType
 
 from rollcall.functions.ids import position_id
 from rollcall.functions.jsontext import FAULT, parse_object, was_object
 from rollcall.functions.text import utf8
-from rollcall.operators.drift import message_shapes
+from rollcall.operators.drift import KINDS, message_shapes
 from rollcall.schemas import BYTES, DETAIL, DOUBLE, INT, LONG, TEXT, USER_LEAVES, JsonPath, flat_name, nested_schema
 
-UNMAPPED = "unmapped_value"
+UNMAPPED, UNMAPPED_MEMBERS = "unmapped_value", "unmapped_members"
 
 _DECLARED = {flat_name(path): tuple(path.split(".")) for path in USER_LEAVES}
 _COLUMN_TYPES = {"integer": LONG, "fraction": DOUBLE, "boolean": BooleanType(), "string": TEXT, "array": TEXT}
@@ -32,7 +37,7 @@ _MAX_DEPTH = 8
 
 
 class Layout(NamedTuple):
-    """A table's schema, and whether it has a column for every member of the messages at hand."""
+    """A table's schema, and whether it is known to have a column for every member of the messages at hand."""
 
     schema: StructType
     complete: bool
@@ -49,21 +54,23 @@ class _Leaf(NamedTuple):
 def widen(schema: StructType, messages: DataFrame, max_columns: int = 200) -> Layout:
     """Add the columns that the messages need, commonest member first, up to ``max_columns`` in all."""
     widened = StructType(list(schema))
-    if UNMAPPED not in widened.names:
-        widened.add(UNMAPPED, BYTES)
-    most = max_columns * len(_COLUMN_TYPES)
-    members = _leaf_counts(messages).orderBy(F.desc("message_count"), "names", "kind").take(most + 1)
-    complete = len(members) <= most
-    for names, kind, _ in members:
-        leaves, path = _leaves(widened), tuple(names)
+    for name, data_type in {UNMAPPED: BYTES, UNMAPPED_MEMBERS: MapType(TEXT, TEXT)}.items():
+        if name not in widened.names:
+            widened.add(name, data_type)
+    complete, leaves = True, _leaves(widened)
+    for names, kind, _ in _leaf_counts(messages).orderBy(F.desc("message_count"), "names", "kind").toLocalIterator():
+        path = tuple(names)
         if _has_place(leaves, path, kind):
             continue
-        if len(widened) >= max_columns or len(path) > _MAX_DEPTH or path[0] == FAULT:
+        if len(widened) >= max_columns:
+            return Layout(widened, False)
+        if len(path) > _MAX_DEPTH or path[0] == FAULT:
             complete = False
         elif any(leaf.path == path for leaf in leaves):
             widened.add(_unused_name(widened, [*names, "text"]), TEXT, metadata={"path": names})
         else:
             widened.add(_unused_name(widened, names), _COLUMN_TYPES[kind], metadata={"path": names})
+        leaves = _leaves(widened)
     return Layout(widened, complete)
 
 
@@ -83,8 +90,9 @@ def widened_rows(messages: DataFrame, layout: Layout) -> DataFrame:
 
     values = {leaf.column: _unless_taken(leaf, readings) for leaf in readings} | {"id": position_id()}
     leftover = F.coalesce(*[values[spare.column] for spare in spares], F.lit(None))
-    all_placed = was_object(F.col("_reading0")) & leftover.isNull() & F.lit(layout.complete)
+    all_placed = was_object(F.col("_reading0")) & leftover.isNull()
     values[UNMAPPED] = F.when(~all_placed, F.col("msg_value"))
+    values[UNMAPPED_MEMBERS] = (F.lit(None) if layout.complete else _unplaced(leaves)).cast(MapType(TEXT, TEXT))
     return rows.select(*[values[column.name].alias(column.name, metadata=column.metadata) for column in layout.schema])
 
 
@@ -103,15 +111,44 @@ def _leaves(schema: StructType) -> list[_Leaf]:
     return [_Leaf(column.name, path, column.dataType) for column, path in zip(schema, paths) if path]
 
 
+def _places(leaves: list[_Leaf]) -> tuple[set[tuple[JsonPath, str]], set[JsonPath]]:
+    """The paths and kinds that have a column, and the paths at which whole objects have one.
+
+    A text column holds any value, and also whole objects unless there are columns for their members.
+    """
+    held = {(leaf.path, kind) for leaf in leaves for kind in _KINDS_HELD.get(leaf.data_type, _COLUMN_TYPES)}
+    parents = {leaf.path[:depth] for leaf in leaves for depth in range(len(leaf.path))}
+    return held, {leaf.path for leaf in leaves if leaf.data_type == TEXT} - parents
+
+
 def _has_place(leaves: list[_Leaf], path: JsonPath, kind: str) -> bool:
-    """A text column holds any value, and also whole objects unless there are columns for their members."""
-    for leaf in leaves:
-        if leaf.path == path and (leaf.data_type == TEXT or kind in _KINDS_HELD[leaf.data_type]):
-            return True
-        if leaf.data_type == TEXT and _lies_below(path, leaf.path):
-            if not any(_lies_below(other.path, leaf.path) for other in leaves):
-                return True
-    return False
+    held, whole = _places(leaves)
+    return (path, kind) in held or any(path[:depth] in whole for depth in range(len(path)))
+
+
+def _unplaced(leaves: list[_Leaf]) -> Column:
+    """Each message's leaves that have no column. Spark has no function that descends to an unknown depth."""
+    held, whole = _places(leaves)
+
+    def walk(raw: bytes | None) -> list[tuple[str, str]] | None:
+        try:
+            document = json.loads((raw or b"").decode(errors="replace"))
+        except (ValueError, RecursionError):
+            return None
+        found, pending = [], [((), document)] if isinstance(document, dict) else []
+        while pending:
+            path, member = pending.pop()
+            if isinstance(member, dict) and path not in whole:
+                pending += [((*path, name), inner) for name, inner in member.items()]
+            elif member is not None and path not in whole and (path, KINDS[type(member)]) not in held:
+                found.append((json.dumps(path), json.dumps(member)))
+        return sorted(found) or None
+
+    @F.arrow_udf("map<string, string>")
+    def unplaced_members(values: pa.Array) -> pa.Array:
+        return pa.array([walk(raw) for raw in values.to_pylist()], pa.map_(pa.string(), pa.string()))
+
+    return unplaced_members("msg_value")
 
 
 def _lies_below(path: JsonPath, parent: JsonPath) -> bool:

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from rollcall.functions.ids import position_id
+from rollcall.operators.evolution import UNMAPPED, UNMAPPED_MEMBERS
 from rollcall.plans import stores
 from rollcall.plans.sql import statement
 from rollcall.schemas import USER_LEAVES, flat_name
@@ -25,7 +26,7 @@ def leaves(members: dict, above=()):
 
 
 def assert_nothing_lost(table, messages) -> None:
-    """Every leaf of every message is in a column for its path, or the message's bytes were kept."""
+    """Every leaf of every message is in a column for its path or unmapped, or the message's bytes were kept."""
     columns = {tuple(path.split(".")): [flat_name(path)] for path in USER_LEAVES}
     for column in table.schema:
         columns.setdefault(tuple(column.metadata.get("path", ())), []).append(column.name)
@@ -34,7 +35,8 @@ def assert_nothing_lost(table, messages) -> None:
         row = stored[row_id]
         if row["unmapped_value"] != value:
             for path, leaf in leaves(json.loads(value)):
-                (held,) = [row[name] for name in columns[path] if row[name] is not None]
+                unmapped = [text for names, text in row["unmapped_members"] or [] if tuple(json.loads(names)) == path]
+                (held,) = [row[name] for name in columns.get(path, []) if row[name] is not None] + unmapped
                 assert held == leaf or json.loads(held) == leaf
 
 
@@ -54,7 +56,7 @@ def test_columns_follow_new_and_retyped_fields_across_restarts(spark, tmp_path):
     for value in ({"score": 1, "ok": True}, {"score": "high", "Score": 2.5, "id": 7, "tags": ["a"]}):
         log.arrive(message(value))
         log.catch_up(partial(store_widening_detail, target=FolderTable(spark, tmp_path / "table")))
-    added = FolderTable(spark, tmp_path / "table").read().drop(*DETAIL.schema.names, "unmapped_value")
+    added = FolderTable(spark, tmp_path / "table").read().drop(*DETAIL.schema.names, UNMAPPED, UNMAPPED_MEMBERS)
     assert added.dtypes == [
         ("ok", "boolean"),
         ("score", "bigint"),
@@ -75,3 +77,13 @@ def test_what_gets_no_column_is_kept_as_it_came(spark, tmp_path, max_columns):
     log.catch_up(partial(store_widening_detail, target=table, max_columns=max_columns))
     assert len(table.read().columns) <= max_columns
     assert_nothing_lost(table.read(), log.source().read())
+
+
+def test_a_message_that_is_too_deep_changes_no_other_row(spark, tmp_path):
+    log, table = GrowingLog(spark, tmp_path), FolderTable(spark, tmp_path / "table")
+    log.arrive(message({"n": 1}), message('{"n": 2, "a": ' + '{"a": ' * 8 + "true" + "}" * 9))
+    log.catch_up(partial(store_widening_detail, target=table))
+    assert_rows(
+        table.read().select("n", UNMAPPED, UNMAPPED_MEMBERS),
+        [(1, None, None), (2, None, [(json.dumps(["a"] * 9), "true")])],
+    )
