@@ -36,8 +36,23 @@ class Buckets(NamedTuple):
             writer = rows.write.format("parquet").options(path=folder, **options)
             writer.bucketBy(self.count, *self.keys).sortBy(*self.keys).saveAsTable(name)
 
+    def append(self, rows: DataFrame, folder: str) -> None:
+        """Add rows to a folder with this layout, or to a new one."""
+        with self._registered(rows.sparkSession, folder, rows.schema) as name:
+            rows.write.insertInto(name)
+
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """Open a folder that was written with this layout."""
+        with self._registered(spark, folder, schema) as name:
+            return spark.table(name)
+
+    def matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The rows from ``read`` whose keys are in ``wanted``. Only those keys are shuffled, each once."""
+        keys = self.gather(wanted.select(*self.keys).distinct())
+        return stored.join(keys.hint("shuffle_hash"), list(self.keys), "left_semi")
+
+    @contextmanager
+    def _registered(self, spark: SparkSession, folder: str, schema: StructType) -> Iterator[str]:
         keys = ", ".join(f"`{key}`" for key in self.keys)
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
         with _table_name(spark) as name:
@@ -45,7 +60,7 @@ class Buckets(NamedTuple):
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
                 f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS LOCATION '{location}'"
             )
-            return spark.table(name)
+            yield name
 
 
 @contextmanager

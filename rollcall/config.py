@@ -21,6 +21,7 @@ from rollcall.sinks.store import Store
 from rollcall.sources.landing import ResponseFiles, ResponseTable
 from rollcall.sources.logs import FolderLog, KafkaTopic, Log
 from rollcall.streaming import aggregates, consumer, matching, routing, scoring, users, widening
+from rollcall.streaming.memory import DailyMemory, KeyedMemory
 
 # What a section with a ``kind`` describes. Its other keys are the arguments of the class.
 KINDS = {
@@ -31,6 +32,8 @@ KINDS = {
     "cassandra": CassandraTable,
     "mongodb": MongoCollection,
     "folder": FolderTable,
+    "keyed_memory": KeyedMemory,
+    "daily_memory": DailyMemory,
 }
 
 # What a sink's ``job`` may be. The sink's other keys are the arguments of the function.
@@ -143,9 +146,10 @@ def _open_sink(spark: SparkSession, name: str, section: Mapping[str, Any]) -> co
         value = _open(spark, section[key], f"{where}.{key}") if isinstance(section[key], Mapping) else section[key]
         arguments[key] = _PREPARED[key](value) if key in _PREPARED else value
     bound = bind_arguments(job, arguments, where, leading=1)
+    kinds = {store: kind for kind, store in KINDS.items()}
     for key, wanted in get_type_hints(job).items():
-        if wanted is FolderTable and not isinstance(arguments[key], FolderTable):
-            raise ConfigError(f"{where}.{key} must be of the kind 'folder'")
+        if wanted in kinds and not isinstance(arguments[key], wanted):
+            raise ConfigError(f"{where}.{key} must be of the kind {kinds[wanted]!r}")
     return consumer.Sink(name, bound, _required(section, "checkpoint", where), section.get("max_partitions"))
 
 

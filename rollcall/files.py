@@ -36,11 +36,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """What a folder holds; nothing if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """What a folder holds that matches a glob pattern; nothing if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [status.getPath().getName() for status in self._system.listStatus(self._path, matching)]
 
     def total_bytes(self) -> int:
         return self._system.getContentSummary(self._path).getLength()

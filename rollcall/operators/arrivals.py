@@ -69,8 +69,8 @@ def high_marks(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_lateness(messages: DataFrame, tolerance: timedelta, earlier: DataFrame | None = None) -> DataFrame:
-    """Add ``late_seconds``: how far a message lags the newest before it in its partition, if too far.
+def with_high_mark(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``high_mark``: the newest timestamp at an earlier offset of a message's partition.
 
     ``earlier`` holds the ``high_marks`` of the messages that came before these.
     """
@@ -78,25 +78,25 @@ def with_lateness(messages: DataFrame, tolerance: timedelta, earlier: DataFrame
     if earlier is not None:
         rows = rows.unionByName(earlier, allowMissingColumns=True)
     partitions = Sequences.in_blocks(rows, ["msg_partition"], ["msg_offset"])
+    marked = partitions.with_running(rows, "high_mark", F.col("msg_timestamp"), F.max)
+    return marked.where("_is_message").select(*messages.columns, "high_mark")
+
+
+def with_lateness(messages: DataFrame, tolerance: timedelta, earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``late_seconds``: how far a message lags its ``high_mark``, if by more than the tolerance."""
     lag = micros_between("msg_timestamp", "high_mark")
     late_seconds = F.when(lag > micros(tolerance), whole_spans(lag, timedelta(seconds=1)))
-    return (
-        partitions.with_running(rows, "high_mark", F.col("msg_timestamp"), F.max)
-        .where("_is_message")
-        .select(*messages.columns, late_seconds.alias("late_seconds"))
-    )
+    return with_high_mark(messages, earlier).select(*messages.columns, late_seconds.alias("late_seconds"))
 
 
 def daily_lateness(messages: DataFrame, tolerances_minutes: Sequence[int]) -> DataFrame:
-    """Per day and tolerance, how many messages lag at least that far, in the sense of ``with_lateness``."""
+    """Per day and tolerance, how many messages ``with_lateness`` would find late."""
     tolerance = F.col("tolerance_minutes")
+    late = micros_between("msg_timestamp", "high_mark") > tolerance.cast("long") * micros(timedelta(minutes=1))
     return (
-        with_lateness(messages.select(*MESSAGE_ORDER), timedelta(0))
+        with_high_mark(messages.select(*MESSAGE_ORDER))
         .withColumn("tolerance_minutes", F.explode(F.lit(sorted(set(tolerances_minutes)))))
         .groupBy(utc_date("msg_timestamp").alias("message_date"), tolerance)
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(F.col("late_seconds") >= tolerance * 60).alias("late_count"),
-        )
+        .agg(F.count("*").alias("message_count"), F.count_if(late).alias("late_count"))
         .withColumn("late_share", F.col("late_count") / F.col("message_count"))
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rollcall.functions.ids import derived_uuid, email_in_key, position_id
+from rollcall.functions.ids import derived_uuid, email_in_key, message_key, position_id
 from rollcall.functions.text import folded, salted_hash, utf8
 from rollcall.operators.dedup import latest_by
 from rollcall.operators.profiles import deleted_users
 from rollcall.operators.records import leaf_columns, nested_columns, with_record
-from rollcall.operators.skew import salted_join
-from rollcall.schemas import DETAIL_COLUMNS, MESSAGE_ORDER
+from rollcall.operators.skew import broadcast_if_few, counted_join, salted_join
+from rollcall.schemas import DETAIL_COLUMNS, KEY_PARTS, MESSAGE_ORDER, POSITION
 from rollcall.workspace import materialize
 
 _DOCUMENT_ID_DIGITS = 24
@@ -107,9 +107,16 @@ def without_emails(store: DataFrame, emails: DataFrame) -> DataFrame:
 
 
 def without_users(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """The messages but for those whose key is a ``user_key`` of ``users``."""
-    rows = messages.withColumn("user_key", utf8("msg_key"))
-    return salted_join(rows, users, ["user_key"], "left_anti").select(*messages.columns)
+    """The messages but for those of a ``user_key`` in ``users``.
+
+    A key can be missing or belong to someone else, so the key that the value implies counts too.
+    """
+    keyed = salted_join(messages.withColumn("user_key", utf8("msg_key")), users, ["user_key"], "left_semi")
+    implied = with_record(messages, KEY_PARTS).withColumn("user_key", message_key("login.uuid", "email"))
+    strays = implied.where(F.isnotnull("user_key") & ~F.col("user_key").eqNullSafe(utf8("msg_key")))
+    strays = counted_join(materialize(strays.select("user_key", *POSITION), "strays"), users, ["user_key"], "left_semi")
+    erased = materialize(keyed.select(*POSITION).union(strays.select(*POSITION)), "erased-positions")
+    return messages.join(broadcast_if_few(erased), POSITION, "left_anti").select(*messages.columns)
 
 
 def masked(detail: DataFrame, salt: str) -> DataFrame:

@@ -1,16 +1,28 @@
 """Offsets: how the log's partitions are filled, and how far each sink has read them."""
 
 import operator
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import micros_between, utc_date
-from rollcall.operators.sequences import Sequences
+from rollcall.operators.sequences import Sequences, block_offsets
 from rollcall.operators.skew import join_small
 from rollcall.operators.summary import summarize, with_country_and_age
+from rollcall.session import shuffle_partitions
 
+# The most partitions whose offsets are gathered in one place or sent to every task.
+MAX_PARTITIONS = 1_000_000
+
+# For each partition, the first offset and the one after the last, which may be open.
+OffsetBounds = Mapping[int, tuple[int, int | None]]
+
+_MAX_PUSHED_BOUNDS = 128
+_NO_END = 2**63 - 1
 _WORD_BITS = 64
+_COMMIT_BLOCK_OFFSETS = 512
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
@@ -22,6 +34,60 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
     )
 
 
+def offset_stretches(messages: DataFrame, count: int) -> list[OffsetBounds]:
+    """Cut each partition into so many equal ranges of offsets."""
+    ranges = offset_ranges(messages).limit(MAX_PARTITIONS + 1).collect()
+    if len(ranges) > MAX_PARTITIONS:
+        raise ValueError(f"a log can have at most {MAX_PARTITIONS} partitions")
+    cuts = {
+        partition: [first + (last + 1 - first) * number // count for number in range(count + 1)]
+        for partition, _, first, last in ranges
+    }
+    return [{partition: (at[number], at[number + 1]) for partition, at in cuts.items()} for number in range(count)]
+
+
+def between_offsets(messages: DataFrame, bounds: OffsetBounds) -> DataFrame:
+    """The messages within their partition's bounds, and all of a partition that has none.
+
+    The bounds reach the scan as literals, so that it skips the row groups outside them. With very many
+    partitions, neighbours share their widest bounds there, and a join applies the exact ones.
+    """
+    if not bounds:
+        return messages
+    rows = sorted((partition, first, _NO_END if end is None else end) for partition, (first, end) in bounds.items())
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    size, conditions = -(-len(rows) // _MAX_PUSHED_BOUNDS), []
+    for start in range(0, len(rows), size):
+        numbers, firsts, ends = zip(*rows[start : start + size])
+        if numbers[-1] - numbers[0] < len(numbers):
+            elsewhere = (partition < numbers[0]) | (partition > numbers[-1])
+            conditions.append(elsewhere | ((offset >= min(firsts)) & (offset < max(ends))))
+    near = messages.where(_all(conditions))
+    if size == 1:
+        return near
+    exact = messages.sparkSession.createDataFrame(pa.table(list(zip(*rows)), ["msg_partition", "_first", "_end"]))
+    inside = F.isnull("_first") | ((offset >= F.col("_first")) & (offset < F.col("_end")))
+    return near.join(F.broadcast(exact), "msg_partition", "left").where(inside).select(*messages.columns)
+
+
+def with_next_offsets(messages: DataFrame, ends: Mapping[int, int]) -> tuple[DataFrame, dict[int, int]]:
+    """Number each partition's messages from its next offset in ``ends``, and give the new ends.
+
+    The messages should be cached. They are numbered in lanes, so that a hot partition fills no task.
+    """
+    lanes = ["msg_partition", "_lane"]
+    lane = F.pmod(F.hash(*messages.columns), F.lit(shuffle_partitions(messages.sparkSession)))
+    dealt, ends, starts = messages.withColumn("_lane", lane), dict(ends), []
+    sizes = dealt.groupBy(*lanes).count().toArrow().sort_by("_lane")
+    for partition, count in zip(sizes["msg_partition"].to_pylist(), sizes["count"].to_pylist()):
+        starts.append(ends.get(partition, 0))
+        ends[partition] = starts[-1] + count
+    table = sizes.select(lanes).append_column("_start", pa.array(starts, pa.int64()))
+    dealt = dealt.join(F.broadcast(messages.sparkSession.createDataFrame(table)), lanes)
+    place = F.row_number().over(Window.partitionBy(*lanes).orderBy("_start")) - 1
+    return dealt.withColumn("msg_offset", F.col("_start") + place).drop("_lane", "_start"), ends
+
+
 def with_segment(messages: DataFrame, segments: int) -> DataFrame:
     """Add ``segment``, which cuts each partition into that many equal ranges of offsets, from 0."""
     span = F.col("last_offset") - F.col("first_offset") + 1
@@ -157,23 +223,34 @@ def daily_progress(positions: DataFrame) -> DataFrame:
 def commit_delays(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per sink and day, how long messages took until the first commit that covered their offset.
 
-    Commits and messages are merged into one sequence that runs from high offsets to low, so each
-    message finds its commit in a running minimum and is never paired with all later commits.
+    Commits are reduced to stretches of offsets that a sink reached at one time, cut at fixed blocks. A
+    message crosses the shuffle once, to its block, and finds there one stretch for each sink.
     """
-    commits = positions.where(F.col("committed_at").isNotNull())
-    readers = commits.select("sink_name", "msg_partition").distinct()
-    sent = messages.select(
-        "msg_partition", (-F.col("msg_offset")).alias("place"), F.lit(0).alias("tie"), "msg_timestamp"
+    size = min(block_offsets(messages), _COMMIT_BLOCK_OFFSETS)
+
+    def block_end(offset: str) -> Column:
+        return (F.col(offset) - F.pmod(offset, F.lit(size)) + size - 1).alias("block_end")
+
+    reader = ["sink_name", "msg_partition"]
+    sent = messages.select("msg_partition", block_end("msg_offset"), "msg_offset", "msg_timestamp")
+    commits = positions.dropna(subset="committed_at").withColumn("last", F.col("next_offset") - 1)
+    blocks = sent.select("msg_partition", F.col("block_end").alias("last")).distinct()
+    ends = (
+        join_small(blocks, commits.select(*reader).distinct(), ["msg_partition"])
+        .unionByName(commits.select(*reader, "last", "committed_at"), allowMissingColumns=True)
+        .groupBy(*reader, "last", (-F.col("last")).alias("place"))
+        .agg(F.min("committed_at").alias("committed_at"))
     )
-    covering = commits.select(
-        "sink_name", "msg_partition", (-F.col("next_offset")).alias("place"), F.lit(1).alias("tie"), "committed_at"
+    stretches = (
+        Sequences.in_blocks(ends, reader, ["place"])
+        .with_running(ends, "later", F.col("committed_at"), F.min)
+        .select(*reader, block_end("last"), "last", F.least("committed_at", "later").alias("reached_at"))
+        .withColumn("after", F.lag("last", 1, -_NO_END).over(Window.partitionBy(*reader, "block_end").orderBy("last")))
     )
-    events = join_small(sent, readers, ["msg_partition"]).unionByName(covering, allowMissingColumns=True)
-    backwards = Sequences.in_blocks(events, ["sink_name", "msg_partition"], ["place", "tie"])
     delay = micros_between("msg_timestamp", "reached_at") / 1e6
     return (
-        backwards.with_running(events, "reached_at", F.col("committed_at"), F.min)
-        .where(delay.isNotNull())
+        sent.join(stretches.dropna(subset="reached_at"), ["msg_partition", "block_end"])
+        .where((F.col("msg_offset") > F.col("after")) & (F.col("msg_offset") <= F.col("last")))
         .groupBy("sink_name", utc_date("msg_timestamp").alias("message_date"))
         .agg(
             F.count("*").alias("message_count"),
@@ -181,3 +258,11 @@ def commit_delays(messages: DataFrame, positions: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_seconds"),
         )
     )
+
+
+def _all(conditions: list[Column]) -> Column:
+    """A balanced conjunction, which stays shallow however many conditions there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(True)
+    middle = len(conditions) // 2
+    return _all(conditions[:middle]) & _all(conditions[middle:])

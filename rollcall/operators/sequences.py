@@ -38,8 +38,7 @@ class Sequences:
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Cut at fixed steps of the first order column, an offset that few rows of a key share."""
-        size = int(rows.sparkSession.conf.get(BLOCK_OFFSETS_SETTING, str(_DEFAULT_BLOCK_OFFSETS)))
-        return cls(keys, order, F.floor(F.col(order[0]) / size), F.lit(True))
+        return cls(keys, order, F.floor(F.col(order[0]) / block_offsets(rows)), F.lit(True))
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -92,6 +91,10 @@ class Sequences:
         )
 
 
+def block_offsets(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_OFFSETS_SETTING, str(_DEFAULT_BLOCK_OFFSETS)))
+
+
 def _as_long(rows: DataFrame, name: str) -> Column:
     is_instant = isinstance(rows.schema[name].dataType, TimestampType)
     return F.unix_micros(name) if is_instant else F.col(name).cast("long")

@@ -1,24 +1,32 @@
-"""Bursts of activity: a user's messages with no pause longer than a gap between them."""
+"""Bursts of activity: a user's messages with no pause longer than a gap between them.
 
+Sessions are kept per day, so that new messages touch only the rows of their own days. A session that
+runs past midnight is kept in parts, which ``whole_sessions`` joins.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import micros, micros_between, time_slot
+from rollcall.functions.dates import DAY, micros, micros_between, time_slot
 from rollcall.operators.profiles import keyed
-from rollcall.schemas import DELETED
+
+USER_AND_DAY = ["user_key", "day"]
+_SPAN = ["first_seen", "last_seen", "message_count"]
 
 
 def session_pieces(messages: DataFrame, gap: timedelta) -> DataFrame:
-    """Reduce each user's messages to one row per time slot as long as the gap.
+    """Reduce each user's messages to one row per ``day`` and time slot as long as the gap.
 
     Messages in one slot always share a session. What is left of even the busiest user is bounded
     by the clock, not by their traffic.
     """
+    slots = [time_slot("msg_timestamp", DAY).alias("day"), time_slot("msg_timestamp", gap).alias("slot")]
     return (
         keyed(messages)
-        .groupBy("user_key", time_slot("msg_timestamp", gap).alias("slot"))
+        .groupBy("user_key", *slots)
         .agg(
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
@@ -28,26 +36,29 @@ def session_pieces(messages: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def session_changes(pieces: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
-    """The upserts, keyed by user and ``first_seen``, that work new pieces into stored sessions.
+def daily_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per user and day, with the ``sessions`` that the pieces make up."""
+    sessions = _joined(pieces, USER_AND_DAY, gap)
+    return sessions.groupBy(*USER_AND_DAY).agg(F.array_sort(F.collect_list(F.struct(*_SPAN))).alias("sessions"))
 
-    A stored session that now starts earlier, or that a late piece has joined to the one before, is
-    marked as deleted. Sessions that no piece touches give no row.
-    """
-    spans = pieces.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-    in_order = Window.partitionBy("user_key").orderBy("first_seen", "is_new")
+
+def as_pieces(daily: DataFrame) -> DataFrame:
+    """The rows of ``daily_sessions`` in the form of ``session_pieces``."""
+    return daily.select(*USER_AND_DAY, F.inline("sessions"))
+
+
+def whole_sessions(daily: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per session, from the rows of ``daily_sessions``."""
+    return _joined(as_pieces(daily), ["user_key"], gap)
+
+
+def _joined(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("first_seen")
     reach = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    session = Window.partitionBy("user_key", "start")
-    merged = (
-        spans.withColumn("opens", F.coalesce(micros_between(reach, "first_seen") > micros(gap), F.lit(True)))
-        .withColumn("start", F.max(F.when(F.col("opens"), F.col("first_seen"))).over(in_order))
-        .withColumns(
-            {
-                "last_seen": F.max("last_seen").over(session),
-                "message_count": F.sum("message_count").over(session),
-                "touched": F.max("is_new").over(session),
-                DELETED: ~F.col("is_new") & (F.col("first_seen") != F.col("start")),
-            }
-        )
+    opens = F.coalesce(micros_between(reach, "first_seen") > micros(gap), F.lit(True))
+    return (
+        spans.withColumn("start", F.when(opens, F.col("first_seen")))
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy(*keys, F.col("start").alias("first_seen"))
+        .agg(F.max("last_seen").alias("last_seen"), F.sum("message_count").alias("message_count"))
     )
-    return merged.where((F.col("opens") & F.col("touched")) | F.col(DELETED)).select(*pieces.columns, DELETED)

@@ -1,5 +1,7 @@
 """The country summary: how many messages each country has sent, and their mean age."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,7 +45,7 @@ def conform(rows: DataFrame, schema: StructType = DECLARED_SUMMARY) -> DataFrame
     return rows.to(schema)
 
 
-def as_totals(rows: DataFrame, sign: Column | int = 1) -> DataFrame:
+def as_totals(rows: DataFrame, sign: Column | int = 1, keys: Sequence[str] = ("country",)) -> DataFrame:
     """What each row of ``country`` and ``age`` adds to the totals, or takes away with a sign of -1.
 
     Totals carry the sum and number of ages because two means cannot be merged: the count of
@@ -51,17 +53,17 @@ def as_totals(rows: DataFrame, sign: Column | int = 1) -> DataFrame:
     """
     weight = F.lit(sign).cast("long")
     return rows.select(
-        "country",
+        *keys,
         weight.alias("user_count"),
         F.when(F.col("age").isNotNull(), weight).otherwise(0).alias("age_count"),
         F.coalesce(F.col("age") * weight, F.lit(0)).alias("age_sum"),
     )
 
 
-def add_up(totals: DataFrame) -> DataFrame:
-    """Merge totals into one row per country. A country whose count has fallen to zero goes."""
+def add_up(totals: DataFrame, keys: Sequence[str] = ("country",)) -> DataFrame:
+    """Merge totals into one row per key. A key whose count has fallen to zero goes."""
     sums = [F.sum(name).alias(name) for name in ("user_count", "age_count", "age_sum")]
-    merged = totals.groupBy("country").agg(*sums).where(F.col("user_count") != 0)
+    merged = totals.groupBy(*keys).agg(*sums).where(F.col("user_count") != 0)
     return merged.withColumn("avg_age", F.try_divide("age_sum", "age_count"))
 
 

@@ -5,14 +5,17 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.functions.dates import HOUR, time_slot, utc_date
 from rollcall.functions.ids import key_checksum
 from rollcall.operators.arrivals import value_bytes
 from rollcall.operators.dedup import latest_by
 from rollcall.operators.profiles import keyed
+from rollcall.operators.records import with_record
 from rollcall.operators.sequences import Sequences
 from rollcall.schemas import MESSAGE_ORDER
+from rollcall.workspace import materialize
 
 
 def scattered_keys(messages: DataFrame) -> DataFrame:
@@ -55,20 +58,29 @@ def load_by_partition_count(messages: DataFrame, partition_counts: Sequence[int]
 def daily_message_kinds(messages: DataFrame) -> DataFrame:
     """Per day, the messages and bytes of each kind, judged against the key's previous message.
 
-    Values are compared by their SHA-256, so they are neither parsed nor shuffled.
+    A value that is no JSON object is junk, and is passed over when looking back. The others are
+    compared by their SHA-256, so they are not shuffled.
     """
     digest, before = F.col("digest"), F.col("before")
     repeat = F.when(before["msg_timestamp"] == F.col("msg_timestamp"), "retry").otherwise("resend")
     kind = (
-        F.when(F.col("msg_key").isNull(), "no_key")
+        F.when(F.col("is_junk"), "junk")
+        .when(F.col("msg_key").isNull(), "no_key")
         .when(before.isNotNull() & before["digest"].eqNullSafe(digest), repeat)
         .when(digest.isNull(), "deletion")
         .when(before["digest"].isNull(), "sign_up")
         .otherwise("change")
     )
-    sends = messages.withColumns({"digest": F.unhex(F.sha2("msg_value", 256)), "size": F.length("msg_value")})
+    sends = with_record(messages, StructType()).select(
+        "msg_key",
+        *MESSAGE_ORDER,
+        (F.isnotnull("msg_value") & ~F.col("is_object")).alias("is_junk"),
+        F.unhex(F.sha2("msg_value", 256)).alias("digest"),
+        F.length("msg_value").alias("size"),
+    )
+    sends = materialize(sends, "sends")
     return (
-        Sequences.sampled(messages, ["msg_key"], MESSAGE_ORDER)
+        Sequences.sampled(sends, ["msg_key", "is_junk"], MESSAGE_ORDER)
         .with_previous(sends, "before", F.struct("digest", "msg_timestamp"))
         .groupBy(utc_date("msg_timestamp").alias("message_date"), kind.alias("message_kind"))
         .agg(F.count("*").alias("message_count"), F.sum(F.coalesce("size", F.lit(0))).alias("value_bytes"))

@@ -3,7 +3,8 @@
 A plan wires sources, operators and stores together, and never changes its input. One that stores
 something takes a ``target`` folder, without which it writes below ``spark.checkpoint.dir``. Streaming
 plans are fed by a replay of the stored tables and fill new stores, each in a subfolder of the target.
-To keep the same jobs running, list them as sinks in a configuration file.
+Called again with the same target, they continue where they stopped. To keep the same jobs running, list
+them as sinks in a configuration file.
 
 Unless a plan says otherwise:
 

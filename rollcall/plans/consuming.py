@@ -7,7 +7,7 @@ from rollcall.config import Config
 from rollcall.operators import records, summary
 from rollcall.operators.arrivals import daily_manifest
 from rollcall.operators.offsets import committed_offsets, offset_ranges
-from rollcall.plans.outputs import new_table, output_table, unused_folder
+from rollcall.plans.outputs import output_table
 from rollcall.schemas import POSITION
 from rollcall.service import run_consumer
 from rollcall.sources.logs import FolderLog, StartPosition, start_position
@@ -16,7 +16,6 @@ from rollcall.streaming import consumer
 from rollcall.streaming.replay import Replay
 from rollcall.streaming.runtime import each_batch
 from rollcall.streaming.tuning import FEW_GROUPS
-from rollcall.workspace import new_folder
 
 # The job, file format and limit on state partitions of each of the four standard sinks.
 _SINKS = {
@@ -59,8 +58,8 @@ def message_stream_scan(spark: SparkSession, data_dir: str, target: str | None =
 
     Parses nothing, so it tells problems of the source from problems of the payload.
     """
-    ranges = new_table(spark, "offset-ranges", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        ranges = replay.table("offset-ranges")
         replay.run(each_batch(offset_ranges(replay.stream()), ranges.replace, "complete"), max_partitions=FEW_GROUPS)
     return ranges.read()
 
@@ -147,8 +146,8 @@ def message_archive_daily(spark: SparkSession, data_dir: str, target: str | None
     A late message is filed under the day of its own timestamp. Returns the archive's manifest:
     messages, bytes and offset range per day and partition.
     """
-    archive = unused_folder(spark, "archive", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        archive = replay.folder("archive")
         replay.run(consumer.archive_messages(replay.stream(), archive))
     return daily_manifest(consumer.read_archive(spark, archive))
 
@@ -156,21 +155,20 @@ def message_archive_daily(spark: SparkSession, data_dir: str, target: str | None
 def _consume_into(
     spark: SparkSession, data_dir: str, target: str | None, *sink_names: str, start: StartPosition = "earliest"
 ) -> list[DataFrame]:
-    """Configure a deployment with new stores, let it catch up, and read the stores in the order named."""
-    with Replay(spark, data_dir) as replay:
-        config = Config(
-            log={"kind": "folder_log", "starting_offsets": start, **replay.files()._asdict()},
-            sinks={name: _sink_section(spark, name, target) for name in sink_names},
-        )
-        run_consumer(spark, config, once=True)
+    """Configure a deployment below the target, let it catch up, and read the stores in the order named."""
+    with Replay(spark, data_dir, target) as replay:
+        sinks = {name: _sink_section(replay, name) for name in sink_names}
+        config = Config(log={"kind": "folder_log", "starting_offsets": start, **replay.files()._asdict()}, sinks=sinks)
+        if not replay.finished:
+            run_consumer(spark, config, once=True)
     return [config.open_target(spark, name).read() for name in sink_names]
 
 
-def _sink_section(spark: SparkSession, name: str, target: str | None) -> dict:
+def _sink_section(replay: Replay, name: str) -> dict:
     job, file_format, max_partitions = _SINKS[name]
     return {
         "job": job,
-        "target": {"kind": "folder", "path": unused_folder(spark, name, target), "file_format": file_format},
-        "checkpoint": new_folder(spark, f"{name}-checkpoint"),
+        "target": {"kind": "folder", "path": replay.folder(name), "file_format": file_format},
+        "checkpoint": replay.checkpoint(name),
         "max_partitions": max_partitions,
     }

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.plans.outputs import new_table
 from rollcall.sources.tables import DETAIL
 from rollcall.streaming import aggregates, matching, routing, users
+from rollcall.streaming.memory import DailyMemory, KeyedMemory
 from rollcall.streaming.replay import Replay
 from rollcall.streaming.tuning import FEW_GROUPS
 
@@ -15,8 +15,8 @@ def city_summary_upsert_stream(spark: SparkSession, data_dir: str, target: str |
 
     Cities are too many to rewrite after every batch, as the country summary is.
     """
-    table = new_table(spark, "city-summary", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        table = replay.table("city-summary")
         replay.run(aggregates.keep_city_summary(replay.stream(), table))
     return table.read()
 
@@ -26,24 +26,25 @@ def hourly_country_stream(spark: SparkSession, data_dir: str, target: str | None
 
     No message is ever dropped, so an hour's row is never final; compare ``closed_hours_stream``.
     """
-    table = new_table(spark, "hourly-summary", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        table = replay.table("hourly-summary")
         replay.run(aggregates.keep_hourly_summary(replay.stream(), table))
     return table.read()
 
 
 def closed_hours_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, max_lateness: str = "2 hours", batches: int = 3
+    spark: SparkSession, data_dir: str, target: str | None = None, lateness_minutes: float = 120, batches: int = 3
 ) -> DataFrame:
     """Append each country's hour once, when it has closed, so that rows are final and state stays small.
 
-    An hour closes when a batch has shown a message ``max_lateness`` past its end. Messages for it
-    in later batches are dropped, and the log's last hours are still open when the run ends. The
-    more ``batches`` the replay has, the closer it comes to what a live stream would drop.
+    A partition closes an hour with its first message that is ``lateness_minutes`` past the hour's end,
+    and drops its later messages for it. The hour is appended once all partitions have closed it, so
+    the log's last hours are still open when the run ends. The number of ``batches`` changes nothing.
     """
-    table = new_table(spark, "closed-hours", target)
-    with Replay(spark, data_dir, batches) as replay:
-        replay.run(aggregates.append_closed_hours(replay.messages_in_order(in_step=True), table, max_lateness))
+    with Replay(spark, data_dir, target, batches) as replay:
+        table, open_hours = replay.table("closed-hours"), replay.table("open-hours")
+        messages = replay.messages_in_order(in_step=True)
+        replay.run(aggregates.append_closed_hours(messages, table, open_hours, lateness_minutes))
     return table.read()
 
 
@@ -52,8 +53,8 @@ def sliding_throughput_stream(spark: SparkSession, data_dir: str, target: str |
 
     The windows overlap, so each message counts in three.
     """
-    table = new_table(spark, "throughput", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        table = replay.table("throughput")
         replay.run(aggregates.keep_throughput(replay.stream(), table))
     return table.read()
 
@@ -63,8 +64,8 @@ def approx_distinct_users_stream(spark: SparkSession, data_dir: str, target: str
 
     The estimate has a standard error below one percent. The message count beside it is exact.
     """
-    table = new_table(spark, "distinct-users", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        table = replay.table("distinct-users")
         replay.run(aggregates.keep_distinct_users(replay.stream(), table), max_partitions=FEW_GROUPS)
     return table.read()
 
@@ -75,8 +76,8 @@ def current_users_upsert_stream(spark: SparkSession, data_dir: str, target: str
     Junk is ignored. An old message that arrives late changes nothing. Returns one row per user who
     has not been deleted, with the time of their last profile.
     """
-    table = new_table(spark, "current-users", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        table = replay.table("current-users")
         replay.run(users.keep_current_users(replay.stream(), table))
     return table.read().withColumnRenamed("msg_timestamp", "updated_at").drop("msg_partition", "msg_offset")
 
@@ -86,8 +87,8 @@ def live_population_stream(spark: SparkSession, data_dir: str, target: str | Non
 
     Each user counts once, where their last profile puts them. An emptied country loses its row.
     """
-    table, residents = new_table(spark, "population", target), new_table(spark, "residents", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        table, residents = replay.table("population"), KeyedMemory(spark, replay.folder("residents"))
         replay.run(users.keep_population(replay.stream(), table, residents))
     return table.read().select("country", F.col("user_count").alias("people_count"), "avg_age")
 
@@ -98,8 +99,8 @@ def profile_change_feed_stream(spark: SparkSession, data_dir: str, target: str |
     Surname, city, country, age and phone are watched. A profile is compared with the user's
     previous one in the same partition; junk and deletions in between are passed over.
     """
-    feed, last_seen = new_table(spark, "changes", target), new_table(spark, "last-profiles", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        feed, last_seen = replay.table("changes"), KeyedMemory(spark, replay.folder("last-profiles"))
         replay.run(users.feed_changes(replay.messages_in_order(), feed, last_seen))
     return feed.read()
 
@@ -111,10 +112,10 @@ def user_sessions_stream(
 
     Returns every session with its first and last instant and its messages, unfinished ones included.
     """
-    table = new_table(spark, "sessions", target)
-    with Replay(spark, data_dir) as replay:
-        replay.run(users.keep_sessions(replay.stream(), table, gap_minutes))
-    return table.read()
+    with Replay(spark, data_dir, target) as replay:
+        sessions = DailyMemory(spark, replay.folder("sessions"))
+        replay.run(users.keep_sessions(replay.stream(), sessions, gap_minutes))
+    return users.read_sessions(sessions, gap_minutes)
 
 
 def message_quarantine_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -123,8 +124,8 @@ def message_quarantine_stream(spark: SparkSession, data_dir: str, target: str |
     A reason is the first that fits of null_value, not_object, no_country, no_age and
     age_out_of_range. The quarantine keeps the original bytes, so messages can be repaired later.
     """
-    accepted, quarantine = new_table(spark, "accepted", target), new_table(spark, "quarantine", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        accepted, quarantine = replay.table("accepted"), replay.table("quarantine")
         replay.run(routing.quarantine_faulty(replay.stream(), accepted, quarantine))
     value_bytes = F.length("msg_value").alias("value_bytes")
     return quarantine.read().select("msg_partition", "msg_offset", "reason", value_bytes)
@@ -138,8 +139,8 @@ def late_message_routing_stream(
     A message is late if an earlier offset of its partition has a timestamp more than the tolerance
     ahead of its own. Unlike a watermark, this does not depend on where batches end.
     """
-    on_time, late, marks = (new_table(spark, name, target) for name in ("on-time", "late", "high-marks"))
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        on_time, late, marks = (replay.table(name) for name in ("on-time", "late", "high-marks"))
         replay.run(routing.divert_late(replay.messages_in_order(), on_time, late, marks, tolerance_minutes))
     return late.read().select("msg_partition", "msg_offset", "msg_timestamp", "late_seconds")
 
@@ -149,9 +150,10 @@ def retry_dedup_stream(spark: SparkSession, data_dir: str, target: str | None =
 
     A copy has the same key, value and timestamp, in any partition and any number of batches later.
     """
-    cleaned, totals = new_table(spark, "cleaned-log", target), new_table(spark, "send-totals", target)
-    with Replay(spark, data_dir) as replay:
-        replay.run(routing.drop_retries(replay.stream(), cleaned, totals))
+    with Replay(spark, data_dir, target) as replay:
+        cleaned, totals = replay.table("cleaned-log"), replay.table("send-totals")
+        seen = DailyMemory(spark, replay.folder("send-digests"))
+        replay.run(routing.drop_retries(replay.stream(), cleaned, totals, seen))
     return totals.read().select("country", "user_count", "avg_age")
 
 
@@ -161,7 +163,7 @@ def known_user_lookup_stream(spark: SparkSession, data_dir: str, target: str | N
     Case and outer spaces of emails are ignored. A status is no_email, new, known_same_country or
     known_other_country.
     """
-    table = new_table(spark, "marked-messages", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        table = replay.table("marked-messages")
         replay.run(matching.mark_known_users(replay.stream(), DETAIL.read(spark, data_dir), table))
     return table.read()

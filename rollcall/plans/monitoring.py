@@ -30,8 +30,10 @@ def partition_count_sizing(
 ) -> DataFrame:
     """How evenly the log's keys would fill a new topic, for several numbers of partitions.
 
-    Keys are placed by their CRC-32. Where ``max_messages`` stops falling, one key fills a partition
-    by itself, and more partitions no longer help.
+    Keys are placed by their CRC-32, as folder logs and Kafka producers built on librdkafka do. Spark's
+    Kafka sink, and so this library's, uses murmur2: a topic that it fills has the same hot keys, but
+    other exact figures. Where ``max_messages`` stops falling, one key fills a partition by itself,
+    and more partitions help under no hash.
     """
     return topic.load_by_partition_count(MESSAGES.read(spark, data_dir), partition_counts)
 
@@ -51,6 +53,7 @@ def message_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A retry has that message's bytes and timestamp, a resend only its bytes. The others are a
     deletion, a sign_up (the first message, or the first since a deletion), a change, or have no_key.
+    A value that is no JSON object is junk, and counts as nobody's previous message.
     """
     return topic.daily_message_kinds(MESSAGES.read(spark, data_dir))
 
@@ -58,7 +61,7 @@ def message_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals_daily(
     spark: SparkSession, data_dir: str, tolerances_minutes: Sequence[int] = (1, 10, 60, 360, 1440, 4320)
 ) -> DataFrame:
-    """Per day, the share of messages that arrived at least so many minutes late, for choosing a watermark.
+    """Per day, the share of messages that arrived more than so many minutes late, for choosing a watermark.
 
     A message's lateness is how far it lags the newest timestamp at an earlier offset of its partition.
     """

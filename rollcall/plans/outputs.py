@@ -23,17 +23,12 @@ def output_table(spark: SparkSession, purpose: str, target: str | None = None) -
     return FolderTable(spark, output_folder(spark, purpose, target))
 
 
-def unused_folder(spark: SparkSession, purpose: str, target: str | None = None) -> str:
-    """The folder ``<target>/<purpose>`` for a job that starts from nothing and would count again what is there."""
+def new_table(spark: SparkSession, purpose: str, target: str | None = None) -> FolderTable:
+    """An empty table in ``<target>/<purpose>``, for a job that would count again what is there."""
     folder = output_folder(spark, purpose, target and f"{target}/{purpose}")
     if SharedPath(spark, folder).exists():
         raise FileExistsError(f"{folder} exists already; name another target")
-    return folder
-
-
-def new_table(spark: SparkSession, purpose: str, target: str | None = None) -> FolderTable:
-    """An empty table in an ``unused_folder``."""
-    return FolderTable(spark, unused_folder(spark, purpose, target))
+    return FolderTable(spark, folder)
 
 
 def stored(rows: DataFrame, purpose: str, target: str | None = None) -> DataFrame:

@@ -12,11 +12,12 @@ from rollcall.functions.text import utf8
 from rollcall.operators.delivery import undelivered
 from rollcall.operators.records import encode_records, flatten, parse_records
 from rollcall.operators.responses import daily_outcomes, fetched_users
-from rollcall.plans.outputs import new_table, output_folder, unused_folder
+from rollcall.plans.outputs import output_folder
 from rollcall.sources.logs import DEFAULT_TOPIC, FolderLog
 from rollcall.sources.tables import DOCUMENTS, MESSAGES, RESPONSES
 from rollcall.streaming.consumer import keep_summary
 from rollcall.streaming.matching import match_deliveries
+from rollcall.streaming.memory import DailyMemory
 from rollcall.streaming.producer import keep_publishing, publish
 from rollcall.streaming.replay import Replay
 
@@ -54,8 +55,8 @@ def responses_to_summary_stream(spark: SparkSession, data_dir: str, target: str
 
     The two are separate streams with separate checkpoints, as they are in a deployment.
     """
-    log, table = FolderLog(spark, unused_folder(spark, "log", target)), new_table(spark, "summary-table", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        log, table = FolderLog(spark, replay.folder("log")), replay.table("summary-table")
         replay.run(keep_publishing(replay.stream(RESPONSES), log), keep_summary(log.stream(), table))
     return table.read()
 
@@ -102,7 +103,7 @@ def fetch_publish_match_stream(
     One row for each fetched user and each message with their key and a value that followed in
     time, so a retried send shows as a second row.
     """
-    matches, seen = new_table(spark, "deliveries", target), new_table(spark, "sightings", target)
-    with Replay(spark, data_dir) as replay:
+    with Replay(spark, data_dir, target) as replay:
+        matches, seen = replay.table("deliveries"), DailyMemory(spark, replay.folder("sightings"))
         replay.run(match_deliveries(replay.stream(MESSAGES), replay.stream(RESPONSES), matches, seen, within_minutes))
     return matches.read()

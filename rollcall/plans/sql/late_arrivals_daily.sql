@@ -1,5 +1,5 @@
 SELECT message_date, tolerance_minutes, count(*) AS message_count,
-       count(*) FILTER (behind >= tolerance_minutes * 60000000::BIGINT) AS late_count,
+       count(*) FILTER (behind > tolerance_minutes * 60000000::BIGINT) AS late_count,
        late_count / message_count AS late_share
 FROM (
     SELECT (msg_timestamp AT TIME ZONE 'UTC')::DATE AS message_date,

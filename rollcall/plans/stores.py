@@ -2,20 +2,24 @@
 
 from collections.abc import Collection
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import maintenance, topic
-from rollcall.operators.offsets import with_segment
+from rollcall.operators import access, maintenance, redrive, topic
+from rollcall.operators.offsets import between_offsets, offset_stretches
 from rollcall.operators.profiles import deleted_users
+from rollcall.operators.quality import with_rejection
 from rollcall.operators.records import flatten
 from rollcall.operators.summary import as_totals, conform, summarize, with_country_and_age
 from rollcall.plans.outputs import new_table, output_folder, stored
-from rollcall.sinks.export import export_masked
+from rollcall.sinks.export import export_by_person, export_masked
+from rollcall.sinks.folder import FolderTable
+from rollcall.sinks.quarantine import release_mendable
 from rollcall.sinks.store import Batch
 from rollcall.sinks.totals import merge_totals
-from rollcall.sources.tables import DETAIL, DOCUMENTS, MESSAGES, Table
+from rollcall.sources.tables import DETAIL, DOCUMENTS, MESSAGES, RESPONSES, Table
 from rollcall.streaming.replay import Replay
 from rollcall.streaming.widening import store_widening_detail
 from rollcall.workspace import materialize
@@ -70,9 +74,9 @@ def summary_incremental_merge(
     totals = new_table(spark, "totals", target)
     history = DETAIL.read(spark, data_dir).select("location_country", "dob_age").toDF("country", "age")
     merge_totals(totals, as_totals(history), Batch(DETAIL.name))
-    log = with_segment(MESSAGES.read(spark, data_dir), increments)
-    for number in range(increments):
-        stretch = with_country_and_age(log.where(F.col("segment") == number))
+    log = MESSAGES.read(spark, data_dir)
+    for number, bounds in enumerate(offset_stretches(log, increments)):
+        stretch = with_country_and_age(between_offsets(log, bounds))
         merge_totals(totals, as_totals(stretch), Batch(MESSAGES.name, number))
     return totals.read().select("country", "user_count", "age_count", "avg_age")
 
@@ -105,11 +109,48 @@ def store_repair(spark: SparkSession, data_dir: str, target: str | None = None)
     return listed(DOCUMENTS, documents, "document_id").union(listed(DETAIL, detail, "id"))
 
 
+def quarantine_redrive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Work off the quarantine: mend rejected messages from the same user's earlier profile and accept them.
+
+    A message with a usable country or age takes the other from the user's last accepted message,
+    unless a deletion came in between. The two tables are those that ``message_quarantine_stream`` left
+    below ``target``; if there are none, they are first filled from the log. Returns every message that
+    was quarantined as released, no_donor or beyond_repair. A second run releases nothing more.
+    """
+    folder = output_folder(spark, "checked-messages", target)
+    accepted, quarantine = FolderTable(spark, f"{folder}/accepted"), FolderTable(spark, f"{folder}/quarantine")
+    if not quarantine.exists():
+        checked = with_rejection(MESSAGES.read(spark, data_dir))
+        accepted.append(redrive.accepted_rows(checked), Batch(MESSAGES.name))
+        quarantine.append(redrive.quarantined_rows(checked))
+    release_mendable(quarantine, accepted)
+    return redrive.redrive_outcomes(quarantine.read(), accepted.read())
+
+
+def subject_access_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Gather what responses, log and both stores hold about each person, for those who ask for their data.
+
+    Returns every record that names an email, with its whole content and the person's number of
+    records. ``rollcall.sinks.export.records_of`` fetches one person's records from the export.
+    """
+    tables = {
+        RESPONSES.name: access.fetched_records(RESPONSES.read(spark, data_dir)),
+        MESSAGES.name: access.logged_records(MESSAGES.read(spark, data_dir)),
+        DOCUMENTS.name: access.stored_records(DOCUMENTS.read(spark, data_dir), "document_id"),
+        DETAIL.name: access.stored_records(DETAIL.read(spark, data_dir), "id"),
+    }
+    labelled = [records.withColumn("source_table", F.lit(name)) for name, records in tables.items()]
+    counted = access.with_record_counts(materialize(reduce(DataFrame.union, labelled), "personal-records"))
+    records = counted.select("source_table", "record_id", "person_email", "person_records", "content")
+    return export_by_person(records, output_folder(spark, "access-export", target))
+
+
 def erase_deleted_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite both stores without the rows of users whom the log has deleted, and list what is left.
 
     A user is deleted if their very last message has no value. Rows are found by the email in that
     message's key, whatever its case and outer spaces. Each store gets a folder below ``target``.
+    What an earlier run left there moves to the hidden subfolder ``_replaced``, which you must delete.
     """
     folder = output_folder(spark, "erased-stores", target)
     emails = materialize(maintenance.deleted_emails(MESSAGES.read(spark, data_dir)), "deleted-emails")
@@ -125,7 +166,7 @@ def erase_deleted_messages(spark: SparkSession, data_dir: str, target: str | Non
     """Rewrite the log without any message of a deleted user, and report per partition what is left.
 
     Otherwise a replay from the archive would put erased users back into the stores. The deletions
-    go too, since their keys hold the email.
+    go too, since their keys hold the email, and so do profiles that were sent under another key or none.
     """
     messages = MESSAGES.read(spark, data_dir)
     users = materialize(deleted_users(messages), "deleted-users")
@@ -169,12 +210,13 @@ def detail_schema_evolution(spark: SparkSession, data_dir: str, target: str | No
     """Stream the log into a copy of the detail table that gains columns as producers add or retype fields.
 
     Returns the widened table. Declared columns keep their types, earlier rows are null in the added
-    ones, and a message with a value that fits no column keeps its bytes in ``unmapped_value``.
+    ones. Members that get no column are kept in ``unmapped_members``, and a message that is junk or
+    holds a number too large for its column keeps its bytes in ``unmapped_value``.
     """
-    table = new_table(spark, "widening-detail", target)
-    table.append(DETAIL.read(spark, data_dir))
-    with Replay(spark, data_dir) as replay:
-        replay.run(store_widening_detail(replay.stream(), table))
+    with Replay(spark, data_dir, target) as replay:
+        table, messages = replay.table("widening-detail"), replay.stream()
+        table.append(DETAIL.read(spark, data_dir), Batch(DETAIL.name))
+        replay.run(store_widening_detail(messages, table))
     return table.read()
 
 

@@ -1,12 +1,15 @@
-"""The masked export for analysts."""
+"""Exports: masked for analysts, and complete for people who ask for their data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollcall.functions.text import folder_label
+from rollcall.functions.text import folded, folder_label
 from rollcall.operators.maintenance import masked
 from rollcall.sinks.folder import FolderTable
 
 _FOLDER = "country_folder"
+_PERSON_FOLDER = "person_folder"
+_PERSON_FOLDERS = 64
 
 
 def export_masked(detail: DataFrame, path: str, salt: str) -> DataFrame:
@@ -17,3 +20,25 @@ def export_masked(detail: DataFrame, path: str, salt: str) -> DataFrame:
     export = FolderTable(detail.sparkSession, path, partition_by=[_FOLDER])
     export.replace(masked(detail, salt).withColumn(_FOLDER, folder_label("country")).hint("rebalance", _FOLDER))
     return export.read().drop(_FOLDER)
+
+
+def export_by_person(records: DataFrame, path: str) -> DataFrame:
+    """Replace the export at ``path`` with records that have a ``person_email``, and return it as read back.
+
+    A person's records lie in one folder, whose files are sorted by email.
+    """
+    export = FolderTable(records.sparkSession, path, partition_by=[_PERSON_FOLDER])
+    filed = records.withColumn(_PERSON_FOLDER, _person_folder(F.col("person_email"))).hint("rebalance", _PERSON_FOLDER)
+    export.replace(filed.sortWithinPartitions(_PERSON_FOLDER, "person_email"))
+    return export.read().drop(_PERSON_FOLDER)
+
+
+def records_of(spark: SparkSession, path: str, email: str) -> DataFrame:
+    """One person's part of an ``export_by_person``. Other folders, and row groups of other emails, are skipped."""
+    person = folded(F.lit(email))
+    own_folder = FolderTable(spark, path).read().where(F.col(_PERSON_FOLDER) == _person_folder(person))
+    return own_folder.where(F.col("person_email") == person).drop(_PERSON_FOLDER)
+
+
+def _person_folder(email: Column) -> Column:
+    return F.pmod(F.xxhash64(email), F.lit(_PERSON_FOLDERS))

@@ -1,8 +1,9 @@
 """A table in a folder, for deployments without a database."""
 
 import json
+import logging
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import pairwise
 from uuid import uuid4
@@ -13,12 +14,14 @@ from pyspark.sql.types import StructType
 
 from rollcall.files import SharedPath
 from rollcall.operators.dedup import latest_by
-from rollcall.operators.skew import narrowed_to_keys
 from rollcall.schemas import DELETED
 from rollcall.sinks.store import Batch
 
+logger = logging.getLogger(__name__)
+
 _COMMIT = "commit_number"
 _NOTE = "_commit.json"
+_REPLACED = "_replaced"
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
 
 
@@ -33,6 +36,7 @@ class _Note:
     writers: dict[str, int] = field(default_factory=dict)
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
+    properties: dict = field(default_factory=dict)
 
     @property
     def live(self) -> list[int]:
@@ -53,8 +57,10 @@ class FolderTable:
     was committed before is skipped. The table takes one writer at a time and needs a file system
     that renames folders atomically.
 
-    A replaced commit is removed after ``keep_replaced`` further replacements, and only if this
-    object wrote it. ``superseded`` lists what earlier runs have left behind.
+    Replaced commits leave the folder, so that any Parquet reader sees only the table. Those that this
+    object wrote are removed. What earlier runs wrote is never deleted: it is moved to the hidden
+    subfolder ``_replaced``, and listed by ``superseded``. ``keep_replaced`` delays both by so many
+    replacements, for the sake of slow readers; the table must then be read through ``read``.
     """
 
     def __init__(
@@ -64,7 +70,7 @@ class FolderTable:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         compact_every: int = 32,
-        keep_replaced: int = 3,
+        keep_replaced: int = 0,
     ):
         self.spark = spark
         self.path = str(path)
@@ -75,7 +81,7 @@ class FolderTable:
         self._root = SharedPath(spark, self.path)
         self._note = _Note()
         self._written: set[int] = set()
-        self._replaced: deque[set[int]] = deque()
+        self._replaced: deque[Sequence[int]] = deque()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -85,9 +91,13 @@ class FolderTable:
         """Whether the batch has been committed."""
         return batch is not None and batch.number <= self._latest().writers.get(batch.writer, -1)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+    def properties(self) -> dict:
+        """What the latest ``append`` was given to keep."""
+        return self._latest().properties
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, properties: Mapping | None = None) -> bool:
         """Add rows. They may bring new columns, which are null in earlier rows."""
-        return self._commit(rows, batch)
+        return self._commit(rows, batch, properties=properties)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         return self._commit(rows, batch, replacing=self._latest().live)
@@ -119,16 +129,10 @@ class FolderTable:
         note = self._latest()
         return self._commits(note, [note.number]).drop(_COMMIT)
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows, deletions included, for the keys in ``wanted``; see ``narrowed_to_keys``."""
-        note = self._latest()
-        return _winners(narrowed_to_keys(self._commits(note, note.live), wanted), note)
-
     def superseded(self) -> list[str]:
-        """Commit folders that are no longer part of the table, for a retention policy to drop."""
-        note = self._latest()
-        unused = set(self._numbers()).difference(note.live)
-        return [self._folder(number) for number in sorted(unused) if number < note.number]
+        """The folders that hold replaced rows of earlier runs, for their owner to delete."""
+        hidden = self._root / _REPLACED
+        return [f"{hidden}/{name}" for name in sorted(hidden.names())]
 
     def _folder(self, number: int) -> str:
         return f"{self._root}/{_COMMIT}={number}"
@@ -138,7 +142,7 @@ class FolderTable:
 
     def _numbers(self) -> list[int]:
         prefix = f"{_COMMIT}="
-        return sorted(int(name[len(prefix) :]) for name in self._root.names() if name.startswith(prefix))
+        return sorted(int(name[len(prefix) :]) for name in self._root.names(f"{prefix}*"))
 
     def _latest(self) -> _Note:
         """Only appends make a table long to list, so their writer just looks whether anyone has followed it."""
@@ -165,6 +169,7 @@ class FolderTable:
         replacing: Sequence[int] = (),
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
+        properties: Mapping | None = None,
     ) -> bool:
         if self.holds(batch):
             return False
@@ -177,6 +182,7 @@ class FolderTable:
             writers={**last.writers, batch.writer: batch.number} if batch else last.writers,
             keys=list(keys),
             order=list(order),
+            properties=dict(properties or {}),
         )
         if note.older or note.first < note.number:
             _check_continues(last, note)
@@ -192,15 +198,23 @@ class FolderTable:
         self._note = note
         self._written.add(note.number)
         if replacing:
-            self._retire_own_commits(self._written.intersection(replacing))
+            self._retire(replacing)
         return True
 
-    def _retire_own_commits(self, numbers: set[int]) -> None:
-        self._written -= numbers
-        self._replaced.append(numbers)
+    def _retire(self, replaced: Sequence[int]) -> None:
+        """Clear away every commit that is neither live nor recently replaced, also those that a crash has left."""
+        self._replaced.append(replaced)
         while len(self._replaced) > self.keep_replaced:
-            for number in self._replaced.popleft():
+            self._replaced.popleft()
+        for number in set(self._numbers()).difference(self._note.live, *self._replaced):
+            if number in self._written:
+                self._written.remove(number)
                 self._path(number).remove()
+            else:
+                hidden = self._root / _REPLACED
+                hidden.make_folder()
+                self._path(number).rename(hidden / f"commit-{number}")
+                logger.warning("Rows of an earlier run were replaced and now lie in %s until you delete them", hidden)
 
 
 def _winners(rows: DataFrame, note: _Note) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.files import SharedPath
 from rollcall.operators.responses import answered, distinct_responses
 from rollcall.schemas import RESPONSE
-from rollcall.sources.logs import stream_folder
+from rollcall.sources.logs import file_stream_reader, stream_folder
 
 # Only answered calls are landed as files, so they are all read back with this status.
 _OK = 200
@@ -56,9 +56,7 @@ class ResponseFiles:
 
     def stream(self) -> DataFrame:
         """The files as they land."""
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = file_stream_reader(self.spark, self.files_per_batch)
         return _as_responses(reader.load(str(self.path), "binaryFile", _FILE_COLUMNS))
 
     def land(self, responses: DataFrame) -> None:

@@ -5,16 +5,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rollcall.files import SharedPath
 from rollcall.functions.ids import key_checksum
+from rollcall.operators.offsets import MAX_PARTITIONS, between_offsets, with_next_offsets
 from rollcall.schemas import MESSAGE
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch
+from rollcall.workspace import cached
 
 DEFAULT_TOPIC = "users"
 
@@ -24,8 +26,8 @@ StartPosition = str | Mapping[int, int]
 # In a start position, the offset that stands for a partition's earliest message.
 EARLIEST = -2
 
-# The most partitions that a start position may list, which bounds what is sent to every task.
-MAX_PARTITIONS = 1_000_000
+# By default a file stream silently skips files that are a week older than its newest, such as restored ones.
+_ANY_FILE_AGE = "365000d"
 
 # A message counts as sent once all replicas have it, and a failed send is tried three more times.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "3"}
@@ -51,7 +53,8 @@ class Log(Protocol):
 class KafkaTopic:
     """A topic on a broker. ``options`` go to the connector, such as ``maxOffsetsPerTrigger``.
 
-    Offsets per partition must list every partition, with ``EARLIEST`` where there is no better start.
+    A partition for which the start position has no offset is read from its earliest message. The
+    connector wants all of them named, so give the number of ``partitions`` if the last may be missing.
     Publishing is at least once.
     """
 
@@ -60,13 +63,16 @@ class KafkaTopic:
     topic: str = DEFAULT_TOPIC
     starting_offsets: StartPosition = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = 1
 
     def __post_init__(self):
         _check_start(self.starting_offsets)
 
     def stream(self, checkpoint: str | None = None) -> DataFrame:
-        start = self.starting_offsets
-        position = start if isinstance(start, str) else json.dumps({self.topic: dict(start)})
+        position = self.starting_offsets or "earliest"
+        if not isinstance(position, str):
+            unlisted = dict.fromkeys(range(max(self.partitions, *position)), EARLIEST)
+            position = json.dumps({self.topic: unlisted | dict(position)})
         options = self._options({"subscribe": self.topic, "startingOffsets": position})
         return _from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
@@ -115,43 +121,31 @@ class FolderLog:
     def stream(self, checkpoint: str | None = None) -> DataFrame:
         messages = stream_folder(self.spark, self.path, MESSAGE, self.files_per_batch)
         starts = self._first_start(checkpoint) if checkpoint else self._configured_start()
-        if not starts:
-            return messages
-        table = pa.table({"msg_partition": list(starts), "start": list(starts.values())})
-        return (
-            messages.join(F.broadcast(self.spark.createDataFrame(table)), "msg_partition", "left")
-            .where(F.col("start").isNull() | (F.col("msg_offset") >= F.col("start")))
-            .select(*MESSAGE.names)
-        )
+        return between_offsets(messages, {partition: (start, None) for partition, start in starts.items()})
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.table.path, recursiveFileLookup=True)
 
     def append(self, messages: DataFrame, batch: Batch | None = None) -> bool:
-        """Publish exactly once per batch, without a shuffle.
+        """Publish exactly once per batch, at offsets that continue each partition without a hole.
 
-        A key always gets the same partition, and messages without one are spread over all. Offsets
-        rise from commit to commit but have wide gaps, since each task numbers its rows on its own.
+        A key always gets the same partition, and messages without one are spread over all.
         """
-        numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id() + self._next_offset())
-        placed = numbered.withColumns(
-            {
-                "topic": F.lit(self.topic),
-                "msg_partition": F.coalesce(key_checksum(), "msg_offset") % self.partitions,
-                "msg_timestamp": F.current_timestamp(),
-                "timestamp_type": F.lit(0),
-            }
-        )
-        return self.table.append(placed, batch)
-
-    def _next_offset(self) -> int:
-        """The latest commit has the greatest offset, unless it is empty."""
-        if self.table.exists():
-            for read in (self.table.last_written, self.table.read):
-                last = read().agg(F.max("msg_offset")).first()[0]
-                if last is not None:
-                    return last + 1
-        return 0
+        if self.table.holds(batch):
+            return False
+        partition = F.pmod(F.coalesce(key_checksum(), F.xxhash64(*messages.columns)), F.lit(self.partitions))
+        stamps = {"topic": F.lit(self.topic), "msg_timestamp": F.current_timestamp(), "timestamp_type": F.lit(0)}
+        with cached(messages.withColumn("msg_partition", partition)) as placed:
+            numbered, ends = with_next_offsets(placed, self._ends())
+            return self.table.append(numbered.withColumns(stamps), batch, {"ends": list(ends.items())})
+
+    def _ends(self) -> dict[int, int]:
+        """Each partition's next offset. A log that does not carry them in its latest commit is scanned."""
+        if "ends" in (kept := self.table.properties()):
+            return dict(kept["ends"])
+        if not SharedPath(self.spark, self.path).names():
+            return {}
+        return start_position(self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1))
 
     def _first_start(self, checkpoint: str) -> dict[int, int]:
         """Where the checkpoint's first run began. Spark records the files it has read, but not this."""
@@ -164,7 +158,7 @@ class FolderLog:
         if self.starting_offsets == "earliest":
             return {}
         if self.starting_offsets == "latest":
-            return start_position(self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1))
+            return self._ends()
         return {partition: offset for partition, offset in self.starting_offsets.items() if offset != EARLIEST}
 
 
@@ -180,10 +174,13 @@ def stream_folder(
 ) -> DataFrame:
     """Stream the Parquet files below a folder, which may still be empty."""
     SharedPath(spark, path).make_folder()
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(path))
+    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(str(path))
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of all files that appear below a folder, whatever their modification times."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _check_start(position: StartPosition) -> None:

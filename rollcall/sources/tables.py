@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
+from rollcall.sinks.folder import FolderTable
 
 
 class Table(NamedTuple):
@@ -16,8 +17,11 @@ class Table(NamedTuple):
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The declared columns, without those that the names of subfolders would add."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir)).select(*self.schema.names)
+        """The declared columns. Of a folder that a job has written, only the current rows count."""
+        stored = FolderTable(spark, self.path(data_dir))
+        if stored.exists():
+            return stored.read().to(self.schema)
+        return spark.read.schema(self.schema).parquet(stored.path).select(*self.schema.names)
 
 
 RESPONSES = Table("api_responses", schemas.RESPONSE)

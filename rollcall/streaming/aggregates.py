@@ -4,21 +4,26 @@
 later messages are dropped. Without it no message is lost and state grows with the number of windows.
 """
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollcall.operators.arrivals import value_bytes
+from rollcall.functions.dates import HOUR, micros, slot_start, time_slot, whole_spans
+from rollcall.operators.arrivals import high_marks, value_bytes, with_high_mark
 from rollcall.operators.records import parse_records
 from rollcall.operators.sketches import distinct_users
-from rollcall.operators.summary import as_totals, summarize, with_country_and_age
-from rollcall.schemas import user_fields
+from rollcall.operators.summary import add_up, as_totals, summarize, with_country_and_age
+from rollcall.schemas import MESSAGE_ORDER, user_fields
 from rollcall.sinks.folder import FolderTable
-from rollcall.sinks.store import Store
+from rollcall.sinks.store import Batch, Store
 from rollcall.sinks.totals import merge_totals
 from rollcall.streaming.runtime import each_batch
+from rollcall.workspace import cached
+
+_HOUR_AND_COUNTRY = ("hour", "country")
 
 
 def keep_totals(messages: DataFrame, target: FolderTable) -> DataStreamWriter:
@@ -38,12 +43,52 @@ def keep_city_summary(messages: DataFrame, target: Store) -> DataStreamWriter:
 
 def keep_hourly_summary(messages: DataFrame, target: Store, max_lateness: str | None = None) -> DataStreamWriter:
     """Upsert count and mean age per hour and country. A late message corrects its own hour."""
-    return _upsert_changes(_by_hour(messages, max_lateness), target, ["window_start", "country"])
+    rows = with_country_and_age(_watermarked(messages, max_lateness))
+    hours = _with_window_start(summarize(rows, F.window("msg_timestamp", "1 hour"), "country"))
+    return _upsert_changes(hours, target, ["window_start", "country"])
+
+
+def append_closed_hours(
+    messages: DataFrame, target: Store, open_hours: FolderTable, lateness_minutes: float = 120
+) -> DataStreamWriter:
+    """Append each hour's count and mean age per country once, when all partitions have closed the hour.
+
+    A partition closes an hour with its first message that is ``lateness_minutes`` past the hour's end,
+    and its later messages for that hour are dropped. Unlike a watermark, this does not depend on where
+    batches end, as long as they continue each partition in offset order. A silent partition keeps
+    hours open, and one that first appears after an hour was appended cannot add to it.
 
+    ``open_hours`` is written last. It holds each partition's high mark and the totals still to come.
+    """
 
-def append_closed_hours(messages: DataFrame, target: Store, max_lateness: str = "2 hours") -> DataStreamWriter:
-    """Append each hour's count and mean age per country once, when the watermark has passed it."""
-    return each_batch(_by_hour(messages, max_lateness), target.append)
+    def first_open(mark: str) -> Column:
+        return whole_spans(F.unix_micros(mark) - micros(timedelta(minutes=lateness_minutes)), HOUR)
+
+    def close(arrived: DataFrame, batch: Batch) -> None:
+        if open_hours.holds(batch):
+            return
+        with cached(arrived):
+            state = open_hours.read() if open_hours.exists() else _no_open_hours(arrived)
+            earlier = state.where(F.isnotnull("msg_partition")).select(*MESSAGE_ORDER)
+            appended_before = state.agg(F.max("closed_before")).scalar()
+            limit = F.greatest(first_open("high_mark"), appended_before)
+            on_time = with_high_mark(arrived, earlier).where(limit.isNull() | (F.col("hour") >= limit))
+            added = as_totals(on_time, keys=_HOUR_AND_COUNTRY)
+            totals = add_up(added.union(state.where(F.isnotnull("hour")).select(*added.columns)), _HOUR_AND_COUNTRY)
+
+            marks = high_marks(arrived.select(*MESSAGE_ORDER).union(earlier))
+            slowest = marks.agg(F.min("msg_timestamp").alias("mark"))
+            (reached,) = slowest.select(F.greatest(first_open("mark"), appended_before)).first()
+            closed_before = F.lit(reached).cast("long")
+            with cached(totals):
+                closed = totals.where(F.col("hour") < closed_before)
+                window_start = slot_start(F.col("hour"), HOUR).alias("window_start")
+                target.append(closed.select(window_start, "country", "user_count", "avg_age"), batch)
+                state = totals.where(F.col("hour") >= closed_before).unionByName(marks, allowMissingColumns=True)
+                open_hours.replace(state.withColumn("closed_before", closed_before), batch)
+
+    rows = with_country_and_age(messages).select(*MESSAGE_ORDER, "country", "age")
+    return each_batch(rows.withColumn("hour", time_slot("msg_timestamp", HOUR)), close)
 
 
 def keep_throughput(
@@ -75,9 +120,9 @@ def _upsert_changes(aggregate: DataFrame, target: Store, keys: list[str]) -> Dat
     return each_batch(aggregate, lambda changed, batch: target.upsert(changed, batch, keys=keys), "update")
 
 
-def _by_hour(messages: DataFrame, max_lateness: str | None) -> DataFrame:
-    rows = with_country_and_age(_watermarked(messages, max_lateness))
-    return _with_window_start(summarize(rows, F.window("msg_timestamp", "1 hour"), "country"))
+def _no_open_hours(arrived: DataFrame) -> DataFrame:
+    numbers = dict.fromkeys(["user_count", "age_count", "age_sum", "closed_before"], F.lit(None).cast("long"))
+    return arrived.limit(0).withColumns(numbers)
 
 
 def _watermarked(messages: DataFrame, max_lateness: str | None) -> DataFrame:

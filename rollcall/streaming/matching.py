@@ -6,71 +6,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollcall.buckets import Buckets
+from rollcall.functions.dates import DAY, slot_start, time_slot
 from rollcall.functions.text import folded
 from rollcall.operators.delivery import new_deliveries, sightings
 from rollcall.operators.records import with_record
 from rollcall.operators.responses import users_in
-from rollcall.operators.skew import draw_hot_keys, narrowed_to_keys, salted_join
+from rollcall.operators.skew import narrowed_to_keys, salted_join
 from rollcall.schemas import user_fields
-from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch, Store
+from rollcall.streaming.memory import BATCH, DailyMemory
 from rollcall.streaming.runtime import each_batch
-from rollcall.workspace import cached, materialize
+from rollcall.workspace import cached, intermediate_folder
 
 
 def match_deliveries(
-    messages: DataFrame, responses: DataFrame, target: Store, seen: FolderTable, within_minutes: float = 10
+    messages: DataFrame, responses: DataFrame, target: Store, seen: DailyMemory, within_minutes: float = 10
 ) -> DataStreamWriter:
     """Append each fetched user's matches in the message stream, whichever arrives first and however late.
 
     Spark's join of two streams could promise that only by keeping every row in executor state. This
-    job keeps keys and times in ``seen``, and reads back those of a batch's own keys and time range.
-    That table is written last, and is valid for one value of ``within_minutes``.
+    job keeps keys and times in ``seen``, and reads back those of a batch's own keys and days.
+    That memory is valid for one value of ``within_minutes``.
     """
     within = timedelta(minutes=within_minutes)
 
-    def seen_before(arrived: DataFrame) -> DataFrame:
-        if not seen.exists():
-            return arrived.limit(0)
-        first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
-        same_time = seen.read().where(F.col("slot").between(first, last))
-        return narrowed_to_keys(same_time, arrived.select("msg_key", "slot"))
-
     def match(arrived: DataFrame, batch: Batch) -> None:
-        if seen.holds(batch):
-            return
-        with cached(arrived), cached(seen_before(arrived)) as earlier:
-            target.append(new_deliveries(arrived, earlier, within), batch)
-            seen.append(arrived, batch)
+        with cached(arrived):
+            same_keys = narrowed_to_keys(seen.recall(arrived, batch), arrived.select("msg_key", "slot"))
+            with cached(same_keys.drop(BATCH).distinct()) as earlier:
+                target.append(new_deliveries(arrived, earlier, within), batch)
+            seen.remember(arrived, batch)
 
-    return each_batch(sightings(users_in(responses), messages, within), match)
+    day = time_slot(slot_start(F.col("slot"), within), DAY)
+    return each_batch(sightings(users_in(responses), messages, within).withColumn("day", day), match)
 
 
 def mark_known_users(messages: DataFrame, detail: DataFrame, target: Store) -> DataStreamWriter:
     """Append, for each message, how many stored rows have its email and whether one has its country.
 
-    The detail table is counted by email and country when the job starts, so an email with many stored
-    rows never multiplies its messages. A batch shuffles only the counts for its own emails.
+    When the job starts, the detail table is reduced to one row per email, with the countries that it
+    occurs in, and stored in buckets. A batch sends its distinct emails to these, and nothing stored is shuffled.
     """
-    by_email, by_place = ["email"], ["email", "place"]
-    # Inside an array a null country joins with a null country.
-    stored = detail.select(folded("email").alias("email"), F.array("location_country").alias("place"))
-    all_places = materialize(stored.dropna().groupBy(*by_place).count(), "known-places")
+    spark = detail.sparkSession
+    # Inside an array a null country equals a null country.
+    stored = detail.select(folded("email").alias("email"), F.array("location_country").alias("place")).dropna()
+    emails = stored.groupBy("email").agg(F.count("*").alias("stored_rows"), F.collect_set("place").alias("places"))
+    layout, folder = Buckets.like_shuffles(spark, "email"), intermediate_folder(spark, "known-emails")
+    layout.write(layout.gather(emails), folder)
     status = (
         F.when(F.col("email").isNull(), "no_email")
         .when(F.col("stored_rows").isNull(), "new")
-        .when(F.col("count").isNotNull(), "known_same_country")
+        .when(F.array_contains("places", F.col("place")), "known_same_country")
         .otherwise("known_other_country")
     )
 
     def mark(arrived: DataFrame, batch: Batch) -> None:
         with cached(arrived):
-            places = narrowed_to_keys(all_places, arrived.select(*by_email))
-            emails = places.groupBy(*by_email).agg(F.sum("count").alias("stored_rows"))
-            counted = salted_join(arrived, emails, by_email, "left")
-            placed = salted_join(counted, places, by_place, "left", hot=draw_hot_keys(arrived, by_place))
+            known = layout.matching(layout.read(arrived.sparkSession, folder, emails.schema), arrived)
+            marked = salted_join(arrived, known, ["email"], "left")
             stored_rows = F.coalesce("stored_rows", F.lit(0)).alias("stored_rows")
-            target.append(placed.select("msg_partition", "msg_offset", stored_rows, status.alias("user_status")), batch)
+            target.append(marked.select("msg_partition", "msg_offset", stored_rows, status.alias("user_status")), batch)
 
     incoming = with_record(messages, user_fields("email", "location.country")).select(
         "msg_partition", "msg_offset", folded("email").alias("email"), F.array("location.country").alias("place")

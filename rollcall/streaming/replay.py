@@ -1,9 +1,13 @@
 """Running a streaming job over stored tables, to backfill its stores or to try it out."""
 
+import json
+import logging
 import math
 from collections import deque
+from collections.abc import Callable
 from contextlib import ExitStack
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,12 +15,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollcall.files import SharedPath
 from rollcall.operators.offsets import with_period, with_segment
 from rollcall.session import changed_settings
+from rollcall.sinks.folder import FolderTable
 from rollcall.sources.logs import stream_folder
 from rollcall.sources.tables import MESSAGES, Table
 from rollcall.streaming.runtime import start, supervised
 from rollcall.streaming.tuning import fewer_partitions, settings_for_replay
 from rollcall.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 # Jobs cache their batch, so a large table is cut into batches that give each core about this much.
 _BATCH_BYTES_PER_CORE = 1 << 30
 
@@ -37,33 +44,62 @@ class BatchedFiles(NamedTuple):
 class Replay(ExitStack):
     """Offers the tables of a data folder as streams that arrive in ``min_batches`` batches or more.
 
+    Stores lie below ``target``, and checkpoints in its subfolder ``replay``. A replay that was broken
+    off continues when it is run again with the same target, and one that has ``finished`` does nothing.
+    A target serves one job and one data folder.
+
     A table with enough files is streamed where it lies. It is copied only if it has too few, or if
-    the job needs offset order. Leaving the context removes the copies and restores the session's
-    settings; checkpoints stay.
+    the job needs offset order. A run that finishes removes the copies that it made.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, min_batches: int = 3):
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None, min_batches: int = 3):
         super().__init__()
         self.spark = spark
         self.data_dir = data_dir
         self.min_batches = min_batches
+        self._target = SharedPath(spark, target or new_folder(spark, "stores"))
+        self._home = self._target / "replay"
+        self.finished = (self._home / "finished").exists()
+        self._stores: list[str] = []
+        self._copies: list[SharedPath] = []
         self._held_back: deque[tuple[SharedPath, SharedPath]] = deque()
         self._input_bytes = 0
         self._tuning = self.enter_context(ExitStack())
+        self.push(self._finish)
+
+    def folder(self, name: str) -> str:
+        """The path of a store. All stores are named before the first stream is asked for."""
+        self._stores.append(name)
+        logger.info("Writing %s to %s", name, self._target / name)
+        return str(self._target / name)
+
+    def table(self, name: str) -> FolderTable:
+        return FolderTable(self.spark, self.folder(name))
+
+    def checkpoint(self, name: str) -> str:
+        return str(self._home / f"checkpoint-{name}")
 
     def files(self, table: Table = MESSAGES) -> BatchedFiles:
         """The table as files for a streaming source to read, in no particular order."""
+        self._claim_target()
         size = self.tune_for(table)
-        batches = self._batches_for(size)
-        folder, rows = table.path(self.data_dir), table.read(self.spark, self.data_dir)
-        file_count = len(rows.inputFiles())
-        if file_count < batches:
-            folder = str(self._new_copy())
+        chosen = self._home / f"{table.name}.json"
+        if chosen.exists():
+            return BatchedFiles(*json.loads(chosen.read_text()))
+        batches, rows = self._batches_for(size), table.read(self.spark, self.data_dir)
+
+        def write(folder: SharedPath) -> None:
             tasks = min(math.ceil(size / batches / _MIN_FILE_BYTES), self.spark.sparkContext.defaultParallelism)
             rows_per_file = math.ceil(rows.count() / max(batches * tasks, 1))
-            rows.write.options(maxRecordsPerFile=rows_per_file, **_COPY_OPTIONS).parquet(folder)
-            file_count = len(self.spark.read.schema(table.schema).parquet(folder).inputFiles())
-        return BatchedFiles(folder, _files_per_batch(file_count, batches))
+            rows.write.options(maxRecordsPerFile=rows_per_file, **_COPY_OPTIONS).parquet(str(folder))
+
+        folder, file_count = table.path(self.data_dir), len(rows.inputFiles())
+        if file_count < batches:
+            copy = self._copy(table, write)
+            folder, file_count = str(copy), len(copy.names("*.parquet"))
+        files = BatchedFiles(folder, _files_per_batch(file_count, batches))
+        chosen.publish_text(json.dumps(files))
+        return files
 
     def stream(self, table: Table = MESSAGES) -> DataFrame:
         """The table as a stream, in no particular order."""
@@ -74,28 +110,33 @@ class Replay(ExitStack):
         """The messages as a broker serves them: each batch continues every partition where the last ended.
 
         The log is written in segments, which ``run`` moves into the stream's folder one at a time.
-        A job with a watermark needs the partitions ``in_step``, or the fastest makes the others look late.
+        A job that waits for all partitions to pass an instant keeps less state if they are ``in_step``.
         """
+        self._claim_target()
         batches = self._batches_for(self.tune_for(MESSAGES))
         messages = MESSAGES.read(self.spark, self.data_dir)
-        copy = self._new_copy()
+
+        def write(folder: SharedPath) -> None:
+            segmented = with_period(messages, batches) if in_step else with_segment(messages, batches)
+            segmented.write.options(**_COPY_OPTIONS).partitionBy("segment").parquet(str(folder / "waiting"))
+            if not (folder / "waiting").names("segment=*"):
+                # An empty log still gives one batch, so that the job creates its tables.
+                messages.write.parquet(str(folder / "arrived"))
+
+        copy = self._copy(MESSAGES, write)
         waiting, arrived = copy / "waiting", copy / "arrived"
-        segmented = with_period(messages, batches) if in_step else with_segment(messages, batches)
-        segmented.write.options(**_COPY_OPTIONS).partitionBy("segment").parquet(str(waiting))
-        written = set(waiting.names())
-        segments = [name for number in range(batches) if (name := f"segment={number}") in written]
+        segments = sorted(waiting.names("segment=*"), key=lambda name: int(name.removeprefix("segment=")))
         self._held_back.extend((waiting / name, arrived / name) for name in segments)
-        if not segments:
-            # An empty log still gives one batch, so that the job creates its tables.
-            messages.write.parquet(str(arrived))
         return stream_folder(self.spark, str(arrived), MESSAGES.schema)
 
     def run(self, *writers: DataStreamWriter, max_partitions: int | None = None) -> None:
         """Run jobs until they have read everything. A job that reads another's output goes after it."""
+        if self.finished:
+            return
         with changed_settings(self.spark, fewer_partitions(self.spark, max_partitions)), supervised() as queries:
             self._release_segment()
-            for writer in writers:
-                queries.append(start(writer, new_folder(self.spark, "checkpoint")))
+            for number, writer in enumerate(writers):
+                queries.append(start(writer, self.checkpoint(str(number))))
             while True:
                 for query in queries:
                     query.processAllAvailable()
@@ -107,16 +148,32 @@ class Replay(ExitStack):
         size = SharedPath(self.spark, table.path(self.data_dir)).total_bytes()
         self._input_bytes += size
         self._tuning.close()
-        self._tuning.enter_context(changed_settings(self.spark, settings_for_replay(self.spark, self._input_bytes)))
+        settings = settings_for_replay(self.spark, self._input_bytes, self._home)
+        self._tuning.enter_context(changed_settings(self.spark, settings))
         return size
 
+    def _claim_target(self) -> None:
+        """Refuse stores that anything else has filled, as their rows would be counted again."""
+        claim = {"data_dir": SharedPath(self.spark, self.data_dir).qualified, "stores": sorted(self._stores)}
+        note = self._home / "claim.json"
+        if not note.exists() and set(self._target.names()).isdisjoint(self._stores):
+            note.publish_text(json.dumps(claim))
+        elif not note.exists() or json.loads(note.read_text()) != claim:
+            raise FileExistsError(f"{self._target} was filled by another job or from other data; name another target")
+
     def _batches_for(self, size: int) -> int:
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return max(self.min_batches, math.ceil(size / batch_bytes))
 
-    def _new_copy(self) -> SharedPath:
-        copy = SharedPath(self.spark, new_folder(self.spark, "replay"))
-        self.callback(copy.remove)
+    def _copy(self, table: Table, write: Callable[[SharedPath], None]) -> SharedPath:
+        """A copy appears by one rename, so a later run finds all of it or nothing."""
+        copy = self._home / table.name
+        if not self.finished and not copy.exists():
+            draft = self._home / f"draft-{uuid4().hex}"
+            self.callback(draft.remove)
+            write(draft)
+            draft.rename(copy)
+            self._copies.append(copy)
         return copy
 
     def _release_segment(self) -> bool:
@@ -126,6 +183,12 @@ class Replay(ExitStack):
         waiting.rename(arrived)
         return True
 
+    def _finish(self, failure: type[BaseException] | None, *_) -> None:
+        if not failure and not self.finished:
+            (self._home / "finished").write_text("")
+            for copy in self._copies:
+                copy.remove()
+
 
 def _files_per_batch(file_count: int, batches: int) -> int:
     """An even share, rounded down where rounding up would leave the last batch without a file."""

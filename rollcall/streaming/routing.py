@@ -10,30 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollcall.functions.dates import DAY, time_slot
 from rollcall.functions.ids import content_digest
 from rollcall.operators.arrivals import high_marks, with_lateness
 from rollcall.operators.dedup import earliest_by
 from rollcall.operators.quality import with_rejection
-from rollcall.operators.skew import broadcast_if_few
+from rollcall.operators.redrive import accepted_rows, quarantined_rows
+from rollcall.operators.skew import broadcast_if_few, narrowed_to_keys
 from rollcall.operators.summary import as_totals, with_country_and_age
-from rollcall.schemas import MESSAGE, POSITION, USER
+from rollcall.schemas import MESSAGE, POSITION
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch, Store
 from rollcall.sinks.totals import merge_totals
+from rollcall.streaming.memory import DailyMemory
 from rollcall.streaming.runtime import each_batch
 from rollcall.workspace import cached
 
-_SEND = ["send_digest", "send_micros"]
+_SEND = ["send_digest", "msg_timestamp"]
 
 
 def quarantine_faulty(messages: DataFrame, accepted: Store, quarantine: Store) -> DataStreamWriter:
     """Append usable messages, parsed, to one store and the rest, untouched and with a reason, to another."""
 
     def route(checked: DataFrame, batch: Batch) -> None:
-        usable = F.col("reason").isNull()
         with cached(checked):
-            accepted.append(checked.where(usable).drop("msg_value", "reason"), batch)
-            quarantine.append(checked.where(~usable).drop(*USER.names), batch)
+            accepted.append(accepted_rows(checked), batch)
+            quarantine.append(quarantined_rows(checked), batch)
 
     rejected_value = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
     return each_batch(with_rejection(messages).withColumn("msg_value", rejected_value), route)
@@ -63,25 +65,19 @@ def divert_late(
     return each_batch(messages, route)
 
 
-def drop_retries(messages: DataFrame, cleaned: FolderTable, summary: FolderTable) -> DataStreamWriter:
+def drop_retries(messages: DataFrame, cleaned: FolderTable, summary: FolderTable, seen: DailyMemory) -> DataStreamWriter:
     """Append each send once to a cleaned log, and add the new sends to stored country totals.
 
-    Messages with the same key, value and timestamp are one send. The cleaned log is its own memory:
-    since copies share a timestamp, a batch is compared only with stored digests from its time range.
+    Messages with the same key, value and timestamp are one send. Since copies share a timestamp, a
+    batch is compared only with the digests that ``seen`` holds for its own days.
     """
 
-    def unseen(sends: DataFrame) -> DataFrame:
-        if not cleaned.exists():
-            return sends
-        first, last = sends.agg(F.min("send_micros"), F.max("send_micros")).first()
-        stored = cleaned.read().where(F.col("send_micros").between(first, last))
-        return sends.join(stored.select(*_SEND), _SEND, "left_anti")
-
     def clean(arrived: DataFrame, batch: Batch) -> None:
-        if not cleaned.holds(batch):
-            with cached(earliest_by(arrived, _SEND, POSITION)) as sends:
-                cleaned.append(unseen(sends).select(*MESSAGE.names, *_SEND), batch)
+        with cached(earliest_by(arrived, _SEND, POSITION)) as sends:
+            digests = sends.select(*_SEND, time_slot("msg_timestamp", DAY).alias("day"))
+            known = narrowed_to_keys(seen.recall(digests, batch), sends.select(*_SEND)).select(*_SEND)
+            cleaned.append(sends.join(known.distinct(), _SEND, "left_anti").select(*MESSAGE.names), batch)
+            seen.remember(digests, batch)
         merge_totals(summary, as_totals(with_country_and_age(cleaned.last_written())), batch)
 
-    identity = {"send_digest": content_digest("msg_key", "msg_value"), "send_micros": F.unix_micros("msg_timestamp")}
-    return each_batch(messages.withColumns(identity), clean)
+    return each_batch(messages.withColumn("send_digest", content_digest("msg_key", "msg_value")), clean)

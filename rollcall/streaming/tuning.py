@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from rollcall.files import SharedPath
 from rollcall.session import PLAIN_CACHES
-from rollcall.workspace import shared_folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -29,7 +28,7 @@ _MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES = 2 << 20, 64 << 20
 _MAX_INPUT_BYTES_FOR_HEAP_STATE = 512 << 20
 
 
-def settings_for_replay(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+def settings_for_replay(spark: SparkSession, input_bytes: int, checkpoints: SharedPath) -> dict[str, str]:
     """Settings for a stream that will read ``input_bytes`` and end.
 
     Every state partition writes files in every batch, so there is one per core unless they would be
@@ -39,7 +38,7 @@ def settings_for_replay(spark: SparkSession, input_bytes: int) -> dict[str, str]
     preferred = dict(PLAIN_CACHES)
     if input_bytes > _MAX_INPUT_BYTES_FOR_HEAP_STATE:
         preferred |= STATE_ON_DISK
-    if SharedPath(spark, shared_folder(spark)).uri.startswith("file:"):
+    if checkpoints.uri.startswith("file:"):
         preferred |= LOCAL_CHECKPOINTS
     settings = {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
     bytes_per_core = math.ceil(input_bytes / spark.sparkContext.defaultParallelism)

@@ -1,8 +1,7 @@
 """Jobs that remember something about every user.
 
 A batch is first reduced per user, which takes the weight off hot keys, and then compared with the
-stored rows of just those users. What a job remembers is written after what it emits, so a restart in
-between works from the same memory as the first attempt.
+remembered rows of just those users.
 """
 
 from collections.abc import Sequence
@@ -15,11 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollcall.operators.dedup import latest_by
 from rollcall.operators.profiles import field_changes, latest_events, population_changes, profile_events
 from rollcall.operators.sequences import Sequences
-from rollcall.operators.sessions import session_changes, session_pieces
+from rollcall.operators.sessions import USER_AND_DAY, as_pieces, daily_sessions, session_pieces, whole_sessions
+from rollcall.operators.skew import narrowed_to_keys
 from rollcall.schemas import DELETED, MESSAGE_ORDER
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch, Store
 from rollcall.sinks.totals import merge_totals
+from rollcall.streaming.memory import BATCH, DailyMemory, KeyedMemory
 from rollcall.streaming.runtime import each_batch
 from rollcall.workspace import cached
 
@@ -42,19 +43,20 @@ def keep_current_users(
     return each_batch(messages, apply)
 
 
-def keep_population(messages: DataFrame, target: FolderTable, users: FolderTable) -> DataStreamWriter:
+def keep_population(messages: DataFrame, target: FolderTable, users: KeyedMemory) -> DataStreamWriter:
     """Keep totals per country over current users: a user's new profile is added, their old one taken away."""
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         with cached(latest_events(arrived, ["location.country", "dob.age"])) as incoming:
-            merge_totals(target, population_changes(incoming, _remembered(users, incoming, ["user_key"])), batch)
-            users.upsert(incoming, batch, keys=["user_key"], order=MESSAGE_ORDER)
+            remembered = users.recall(incoming, batch, ["user_key"], MESSAGE_ORDER)
+            merge_totals(target, population_changes(incoming, remembered), batch)
+            users.remember(incoming, batch, ["user_key"], MESSAGE_ORDER)
 
     return each_batch(messages, apply)
 
 
 def feed_changes(
-    messages: DataFrame, target: Store, last_seen: FolderTable, fields: Sequence[str] = WATCHED_FIELDS
+    messages: DataFrame, target: Store, last_seen: KeyedMemory, fields: Sequence[str] = WATCHED_FIELDS
 ) -> DataStreamWriter:
     """Append a row whenever a watched field differs from the user's previous profile in the partition.
 
@@ -63,28 +65,27 @@ def feed_changes(
     keys, order = ["user_key", "msg_partition"], ["msg_offset"]
 
     def apply(profiles: DataFrame, batch: Batch) -> None:
-        if last_seen.holds(batch):
-            return
         with cached(profiles):
-            history = profiles.unionByName(_remembered(last_seen, profiles, keys))
+            history = profiles.unionByName(last_seen.recall(profiles, batch, keys, order))
             target.append(field_changes(history, fields, Sequences.sampled(profiles, keys, order)), batch)
-            last_seen.upsert(latest_by(profiles, keys, order), batch, keys=keys, order=order)
+            last_seen.remember(latest_by(profiles, keys, order), batch, keys, order)
 
     return each_batch(profile_events(messages, fields).where(~F.col(DELETED)).drop(DELETED), apply)
 
 
-def keep_sessions(messages: DataFrame, target: FolderTable, gap_minutes: float = 30) -> DataStreamWriter:
-    """Keep a table of each user's sessions. A late message may extend one, or join two into one."""
+def keep_sessions(messages: DataFrame, target: DailyMemory, gap_minutes: float = 30) -> DataStreamWriter:
+    """Keep each user's sessions day by day. A late message may extend one, or join two into one."""
     gap = timedelta(minutes=gap_minutes)
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        with cached(session_pieces(arrived, gap)) as pieces:
-            stored = _remembered(target, pieces.withColumn(DELETED, F.lit(False)), ["user_key"])
-            changes = session_changes(pieces, stored.where(~F.col(DELETED)).drop(DELETED), gap)
-            target.upsert(changes, batch, keys=["user_key", "first_seen"])
+        with cached(daily_sessions(session_pieces(arrived, gap), gap)) as incoming:
+            stored = narrowed_to_keys(target.recall(incoming, batch), incoming.select(*USER_AND_DAY))
+            both = incoming.unionByName(latest_by(stored, USER_AND_DAY, [BATCH]).drop(BATCH))
+            target.remember(daily_sessions(as_pieces(both), gap), batch)
 
     return each_batch(messages.select("msg_key", "msg_timestamp"), apply)
 
 
-def _remembered(table: FolderTable, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    return table.matching(incoming.select(*keys)) if table.exists() else incoming.limit(0)
+def read_sessions(target: DailyMemory, gap_minutes: float = 30) -> DataFrame:
+    """The sessions that ``keep_sessions`` has kept with the same gap, one row each."""
+    return whole_sessions(latest_by(target.read(), USER_AND_DAY, [BATCH]), timedelta(minutes=gap_minutes))

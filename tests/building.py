@@ -15,6 +15,7 @@ from rollcall.sinks.folder import FolderTable
 from rollcall.sources.logs import FolderLog
 from rollcall.sources.tables import DETAIL, DOCUMENTS, MESSAGES, POSITIONS, RESPONSES, Table
 from rollcall.streaming.consumer import Sink, consume
+from rollcall.streaming.memory import DailyMemory, KeyedMemory
 from rollcall.streaming.runtime import UNTIL_CAUGHT_UP
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -81,10 +82,10 @@ class GrowingLog:
         self.path.mkdir(parents=True)
         self._sent = 0
 
-    def arrive(self, *messages: dict) -> None:
+    def arrive(self, *messages: dict, days_old: int = 0) -> None:
         file = self.path / f"{self._sent}.parquet"
         pq.write_table(arrow(MESSAGES, with_offsets(messages, self._sent)), file)
-        arrival = START.timestamp() + self._sent
+        arrival = (START - timedelta(days_old)).timestamp() + self._sent
         os.utime(file, (arrival, arrival))
         self._sent += len(messages)
 
@@ -104,3 +105,26 @@ class CrashingTable(FolderTable):
         if written and batch.number == 1:
             raise ConnectionError("planned crash")
         return written
+
+
+class CrashesOnce:
+    """Makes a memory fail right after its first attempt at the second batch has been stored."""
+
+    crashed = False
+
+    def remember(self, rows, batch, *arguments):
+        super().remember(rows, batch, *arguments)
+        if batch.number == 1 and not self.crashed:
+            self.crashed = True
+            raise ConnectionError("planned crash")
+
+
+class CrashingKeyedMemory(CrashesOnce, KeyedMemory):
+    pass
+
+
+class CrashingDailyMemory(CrashesOnce, DailyMemory):
+    pass
+
+
+CRASHING = {FolderTable: CrashingTable, KeyedMemory: CrashingKeyedMemory, DailyMemory: CrashingDailyMemory}

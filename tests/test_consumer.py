@@ -1,19 +1,22 @@
 """Restarts, start positions and failures of the consumer."""
 
+import os
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollcall.operators.offsets import offset_gaps
 from rollcall.schemas import MESSAGE
 from rollcall.sinks.folder import FolderTable
+from rollcall.sources.landing import ResponseFiles
 from rollcall.sources.logs import EARLIEST, FolderLog
 from rollcall.sources.tables import MESSAGES
 from rollcall.streaming import consumer
 from rollcall.streaming.consumer import Sink, consume, keep_summary
 from rollcall.streaming.replay import Replay
-from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, each_batch
+from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, each_batch, start
 from tests.building import GrowingLog, log_of, message, user
 from tests.comparing import assert_rows, rows_of
 
@@ -117,20 +120,38 @@ def test_the_archive_files_late_messages_under_their_day_and_stores_a_repeated_b
     assert_rows(consumer.read_archive(spark, archive).select(*MESSAGE.names), rows_of(log.source().read()))
 
 
-def test_a_folder_log_gives_every_published_message_its_own_rising_position(spark, tmp_path):
-    log = FolderLog(spark, tmp_path, topic="people")
-    for value in ("earlier", "later"):
-        log.append(log_of(spark, *[message(value)] * 10).select("msg_key", "msg_value").repartition(3))
-    rows = log.read().orderBy("msg_offset").collect()
-    assert len({(row.msg_partition, row.msg_offset) for row in rows}) == 20
+def test_a_folder_log_continues_each_partition_without_a_hole(spark, tmp_path):
+    for value in ("earlier", None, "later"):
+        log = FolderLog(spark, tmp_path, topic="people", partitions=4)
+        sent = [message(f"{value} {n}", [None, "hot", str(n)][n % 3]) for n in range(60) if value]
+        log.append(log_of(spark, *sent).select("msg_key", "msg_value").repartition(3))
+    rows = log.read().orderBy("msg_partition", "msg_offset").collect()
+    assert len({(row.msg_partition, row.msg_offset) for row in rows}) == 120
     assert {row.topic for row in rows} == {"people"}
-    assert [row.msg_value for row in rows] == [b"earlier"] * 10 + [b"later"] * 10
+    assert rows == sorted(rows, key=lambda row: (row.msg_partition, row.msg_value[0]))
+    assert_rows(offset_gaps(log.read()).select("first_offset", "missing_offsets"), [(0, 0)] * 4)
+
+
+def test_a_file_that_is_dated_a_year_back_is_counted_after_a_restart(log, table):
+    for days_old in (0, 365):
+        log.arrive(message(user("a", 10)), days_old=days_old)
+        log.catch_up(partial(keep_summary, target=table))
+    assert_rows(table.read(), [("a", 2, 10.0)])
+
+
+def test_a_response_that_is_dated_years_back_is_read_after_a_restart(spark, log, table):
+    for response_id, modified in ((1, 1_700_000_000), (2, 1_600_000_000)):
+        (file := log.path / f"{response_id}.json").write_text("{}")
+        os.utime(file, (modified, modified))
+        landed = ResponseFiles(spark, log.path).stream()
+        start(each_batch(landed, table.append), log.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    assert_rows(table.read().select("response_id"), [(1,), (2,)])
 
 
 @pytest.mark.parametrize("batches", [2, 5])
 def test_an_ordered_replay_delivers_each_partition_by_rising_offsets(spark, awkward_dir, batches):
     seen = []
-    with Replay(spark, awkward_dir, batches) as replay:
+    with Replay(spark, awkward_dir, min_batches=batches) as replay:
         positions = replay.messages_in_order().select("msg_partition", "msg_offset")
         replay.run(each_batch(positions, lambda rows, batch: seen.append(sorted(rows_of(rows)))))
     delivered = [position for batch in seen for position in batch]

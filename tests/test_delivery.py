@@ -14,7 +14,7 @@ from rollcall.operators.skew import PIECE_ROWS_SETTING
 from rollcall.sources.landing import ResponseTable
 from rollcall.sources.tables import RESPONSES
 from rollcall.streaming.matching import match_deliveries
-from tests.building import CrashingTable, GrowingLog, arrow, frame, log_of, message, response
+from tests.building import CrashingDailyMemory, CrashingTable, GrowingLog, arrow, frame, log_of, message, response
 from tests.comparing import assert_rows, rows_of
 
 WITHIN = timedelta(minutes=10)
@@ -37,7 +37,7 @@ def test_a_key_that_floods_one_instant_is_spread_over_tasks(spark, as_if_huge, s
 
 def test_either_side_may_come_days_late_and_neither_repeats_nor_crashes_add_a_match(spark, tmp_path):
     log, landing = GrowingLog(spark, tmp_path), tmp_path / "landing"
-    matches, seen = CrashingTable(spark, tmp_path / "matches"), CrashingTable(spark, tmp_path / "seen")
+    matches, seen = CrashingTable(spark, tmp_path / "matches"), CrashingDailyMemory(spark, tmp_path / "seen")
     job = partial(match_deliveries, responses=ResponseTable(spark, landing).stream(), target=matches, seen=seen)
 
     def arrive(name: str, calls: list[dict], *sent: dict) -> None:

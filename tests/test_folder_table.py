@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rollcall.files import SharedPath
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch
+from rollcall.sources.tables import DETAIL
+from tests.building import frame
 from tests.comparing import assert_rows
 
 
@@ -31,7 +33,7 @@ def test_a_repeated_batch_is_skipped_but_another_writers_is_not(spark, tmp_path,
 
 
 def test_a_reader_keeps_its_snapshot_and_sees_the_next_on_reading_again(spark, tmp_path, rows):
-    writer, reader = FolderTable(spark, tmp_path), FolderTable(spark, tmp_path)
+    writer, reader = FolderTable(spark, tmp_path, keep_replaced=1), FolderTable(spark, tmp_path)
     writer.replace(rows("('old', 1)"))
     snapshot = reader.read()
     writer.replace(rows("('new', 2)"))
@@ -61,8 +63,21 @@ def test_only_commits_of_the_same_run_are_ever_removed(spark, tmp_path, rows):
     table = FolderTable(spark, tmp_path, keep_replaced=1)
     for number in range(1, 5):
         table.replace(rows(f"('this run', {number})"))
-    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["0", "3", "4"]
-    assert [folder[-1] for folder in table.superseded()] == ["0", "3"]
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["_replaced", "commit_number=3", "commit_number=4"]
+    assert_rows(spark.read.parquet(*table.superseded()), [("earlier run", 0)])
+
+
+def test_a_plain_reader_sees_only_what_the_last_run_wrote(spark, tmp_path, rows):
+    for number in range(3):
+        FolderTable(spark, tmp_path).replace(rows(f"('run', {number})"))
+    assert_rows(spark.read.parquet(str(tmp_path)).select("k", "v"), [("run", 2)])
+
+
+def test_a_data_folders_table_is_read_without_its_replaced_rows(spark, tmp_path):
+    table = FolderTable(spark, DETAIL.path(tmp_path), keep_replaced=1)
+    for row_id in ("old", "new"):
+        table.replace(frame(spark, DETAIL, [{"id": row_id}]).withColumn("copy_count", F.lit(1)))
+    assert_rows(DETAIL.read(spark, tmp_path), [("new", *[None] * 17)])
 
 
 def test_json_documents_keep_null_and_empty_apart(spark, tmp_path, rows):

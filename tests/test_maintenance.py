@@ -1,12 +1,16 @@
 """Laws of the store repairs, and what the export puts on disk."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from rollcall.operators import maintenance
-from rollcall.sinks.export import export_masked
+from rollcall.operators.profiles import deleted_users
+from rollcall.plans import live, stores
+from rollcall.sinks.export import export_masked, records_of
+from rollcall.sinks.folder import FolderTable
 from rollcall.sources.tables import DETAIL, DOCUMENTS, MESSAGES
 from rollcall.workspace import materialize
-from tests.building import frame, log_of, message
+from tests.building import frame, log_of, message, user, with_offsets, write_tables
 from tests.comparing import assert_rows, rows_of
 
 
@@ -74,3 +78,38 @@ def test_the_export_has_a_folder_per_country_and_no_personal_data(spark, awkward
 
     replaced = export_masked(frame(spark, DETAIL, [{"id": "only", "location_country": "x" * 500}]), tmp_path, "")
     assert_rows(replaced, [("only", "x" * 500, None, None, None)])
+    assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [("only",)])
+
+
+def test_an_erased_log_holds_no_profile_of_a_deleted_user_under_any_key(spark):
+    gone, stays = ({"login": {"uuid": uuid}, "email": "@"} for uuid in ("gone", "stays"))
+    sent = [message(gone, key) for key in ("gone@", None, "", "stays@")] + [message(stays), message("junk", "other")]
+    log = log_of(spark, *sent, message(None, "gone@", 1))
+    assert_rows(maintenance.without_users(log, deleted_users(log)).select("msg_offset"), [(4,), (5,)])
+
+
+def test_a_redrive_moves_each_mendable_message_once_despite_a_crash(spark, tmp_path, monkeypatch):
+    values = [user("A", 20), user(" ", 21), {"location": {"country": "B"}}, user(None, 999), None, user("C")]
+    data_dir = write_tables(tmp_path, user_messages=with_offsets(message(value, "ann") for value in values))
+    live.message_quarantine_stream(spark, data_dir, tmp_path)
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(FolderTable, "replace")
+        stores.quarantine_redrive(spark, data_dir, tmp_path)
+    for _ in range(2):
+        assert_rows(
+            stores.quarantine_redrive(spark, data_dir, tmp_path),
+            [(0, 1, "released", "A", 21, 0, 0), (0, 2, "released", "B", 20, 0, 0), (0, 5, "no_donor", *[None] * 4)]
+            + [(0, offset, "beyond_repair", *[None] * 4) for offset in (3, 4)],
+        )
+    assert_rows(spark.read.parquet(f"{tmp_path}/accepted").select("msg_offset"), [(0,), (1,), (2,)])
+    left = spark.read.parquet(f"{tmp_path}/quarantine").select(*MESSAGES.schema.names)
+    assert_rows(left, rows_of(MESSAGES.read(spark, data_dir).where("msg_offset > 2")))
+
+
+def test_one_persons_records_are_fetched_from_one_folder(spark, awkward_dir, as_if_huge, tmp_path, capsys):
+    export = stores.subject_access_export(spark, awkward_dir, tmp_path)
+    own = records_of(spark, tmp_path, " A@x.EXAMPLE")
+    assert_rows(own, rows_of(export.where("person_email = 'a@x.example'")))
+    assert_rows(own.selectExpr("count(DISTINCT source_table)", "max(person_records) - count(*)"), [(4, 0)])
+    own.explain("formatted")
+    assert "PartitionFilters: [isnotnull(person_folder" in capsys.readouterr().out

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from rollcall.operators import profiles, quality, records, responses, summary
+from rollcall.operators import offsets, profiles, quality, records, responses, summary
 from rollcall.plans import audience, monitoring, stores
+from rollcall.sources.logs import FolderLog, stream_folder
 from rollcall.sources.tables import MESSAGES, RESPONSES
+from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, start
 
 
 @pytest.fixture
@@ -27,6 +29,11 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def parses_of_every_row(plan: str) -> int:
+    """The parses of a whole value as it came. Second readings take only what the first has found doubtful."""
+    return len(re.findall(r"cast\(msg_value#\d+ as string\), Some\(", plan))
+
+
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"ReadSchema: struct<(.*)>", plan))
 
@@ -34,7 +41,7 @@ def columns_read(plan: str) -> set[str]:
 def test_the_summary_reads_values_parses_two_leaves_once_and_shuffles_only_totals(messages, plan_of):
     plan = plan_of(summary.country_summary(messages))
     assert columns_read(plan) == {"msg_value:binary"}
-    assert plan.count("from_json(") == 1 and "email" not in plan
+    assert parses_of_every_row(plan) == 1 and "email" not in plan
     assert [step for step in steps(plan) if step != "Project"][1:4] == ["HashAggregate", "Exchange", "HashAggregate"]
     assert steps(plan).count("Exchange") == 1
 
@@ -42,13 +49,13 @@ def test_the_summary_reads_values_parses_two_leaves_once_and_shuffles_only_total
 @pytest.mark.parametrize("rows_from", [records.detail_rows, records.parse_records])
 def test_stored_rows_take_one_parse_and_neither_a_shuffle_nor_python(messages, plan_of, rows_from):
     plan = plan_of(rows_from(messages))
-    assert plan.count("from_json(") == 1
+    assert parses_of_every_row(plan) == 1
     assert set(steps(plan)) == {"Scan", "ColumnarToRow", "Project"}
 
 
 def test_a_filter_on_parsed_fields_does_not_parse_the_value_again(messages, plan_of):
     plan = plan_of(quality.with_rejection(messages).where("reason IS NULL"))
-    assert len(re.findall(r"cast\(msg_value#\d+ as string\)", plan)) == 1
+    assert parses_of_every_row(plan) == 1
 
 
 def test_failed_calls_are_dropped_at_the_scan_and_users_are_never_shuffled(spark, awkward_dir, plan_of):
@@ -75,3 +82,29 @@ def test_each_task_picks_its_users_latest_events_before_the_shuffle(messages, pl
 )
 def test_reports_read_only_the_leaves_they_use(spark, awkward_dir, plan_of, plan, columns):
     assert columns_read(plan_of(plan(spark, awkward_dir))) == {columns}
+
+
+def test_a_stream_of_responses_is_deduplicated_once(spark, tmp_path, plan_of):
+    plan = plan_of(responses.fetched_users(stream_folder(spark, tmp_path, RESPONSES.schema)))
+    assert steps(plan).count("StreamingDeduplicate") == steps(plan).count("Exchange") == 1
+
+
+def test_the_bounds_of_an_increment_reach_the_scan(messages, plan_of):
+    plan = plan_of(offsets.between_offsets(messages, {0: (5, 9), 7: (11, 20)}))
+    assert "And(GreaterThanOrEqual(msg_offset,11),LessThan(msg_offset,20))" in plan and "Join" not in plan
+
+
+def test_a_start_position_reaches_the_scan_of_a_stream(spark, messages, tmp_path, capsys):
+    messages.write.parquet(str(tmp_path / "log"))
+    stream = FolderLog(spark, tmp_path / "log", starting_offsets={0: 5}).stream()
+    query = start(stream.writeStream.format("noop"), tmp_path / "checkpoint", UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    query.explain()
+    assert re.search(r"PushedFilters: \[Or\(Or\(LessThan\(msg_partition,0\).*GreaterThanOrEqual", capsys.readouterr().out)
+
+
+def test_messages_cross_the_shuffle_once_to_find_their_commits(spark, awkward_dir, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(monitoring.sink_commit_delay(spark, awkward_dir)))
+    (with_messages,) = [columns for columns in shuffled if "msg_timestamp" in columns]
+    assert "sink_name" not in with_messages

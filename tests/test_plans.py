@@ -34,10 +34,3 @@ def test_plan_copes_with_empty_tables_and_writes_to_its_target(spark, empty_dir,
         assert_matches_sql(result, empty_dir, statement(STATEMENTS[name]))
     else:
         assert result.collect() == []
-
-
-def test_a_replay_refuses_to_add_to_a_store_that_it_has_filled_before(spark, awkward_dir, tmp_path):
-    rows = PLANS["user_detail_stream"](spark, awkward_dir, tmp_path).count()
-    with pytest.raises(FileExistsError):
-        PLANS["user_detail_stream"](spark, awkward_dir, tmp_path)
-    assert spark.read.parquet(str(tmp_path / "detail_table")).count() == rows

@@ -1,7 +1,7 @@
 """Streaming jobs across batch boundaries, restarts and crashes."""
 
-from datetime import timedelta
 from functools import partial
+from typing import get_type_hints
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +13,8 @@ from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Batch
 from rollcall.sinks.totals import merge_totals
 from rollcall.streaming import aggregates, consumer, routing, users, widening
-from tests.building import CrashingTable, GrowingLog, at, message, user
+from rollcall.streaming.memory import DailyMemory, KeyedMemory
+from tests.building import CRASHING, GrowingLog, at, message, user
 from tests.comparing import assert_rows, rows_of, run_sql
 
 # Each job with the names of the stores that it takes.
@@ -22,9 +23,10 @@ JOBS = {
     consumer.store_detail: ["target"],
     aggregates.keep_totals: ["target"],
     aggregates.keep_city_summary: ["target"],
+    aggregates.append_closed_hours: ["target", "open_hours"],
     routing.quarantine_faulty: ["accepted", "quarantine"],
     routing.divert_late: ["on_time", "late", "marks"],
-    routing.drop_retries: ["cleaned", "summary"],
+    routing.drop_retries: ["cleaned", "summary", "seen"],
     users.keep_current_users: ["target"],
     users.keep_population: ["target", "users"],
     users.feed_changes: ["target", "last_seen"],
@@ -56,24 +58,27 @@ def table(spark, tmp_path):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_a_crash_after_each_write_of_a_batch_changes_nothing(spark, tmp_path, job):
-    def prepared(name, table_class):
+    kinds = {store: kind if (kind := get_type_hints(job)[store]) in CRASHING else FolderTable for store in JOBS[job]}
+
+    def prepared(name, classes):
         log = GrowingLog(spark, tmp_path / name)
         for batch in BATCHES:
             log.arrive(*batch)
-        return log, {store: table_class(spark, tmp_path / name / store) for store in JOBS[job]}
+        return log, {store: classes.get(kind, kind)(spark, tmp_path / name / store) for store, kind in kinds.items()}
 
-    calm_log, calm = prepared("calm", FolderTable)
+    calm_log, calm = prepared("calm", {})
     calm_log.catch_up(partial(job, **calm))
-    troubled_log, troubled = prepared("troubled", CrashingTable)
+    troubled_log, troubled = prepared("troubled", CRASHING)
     for _ in troubled:
         with pytest.raises(StreamingQueryException, match="planned crash"):
             troubled_log.catch_up(partial(job, **troubled))
     troubled_log.catch_up(partial(job, **troubled))
 
-    for store in calm:
-        expected = rows_of(calm[store].read())
+    readers = {store: FolderTable.read for store, kind in kinds.items() if kind is FolderTable}
+    for store, read in (readers or {"target": users.read_sessions}).items():
+        expected = rows_of(read(calm[store]))
         assert expected
-        assert_rows(troubled[store].read(), expected)
+        assert_rows(read(troubled[store]), expected)
 
 
 def test_a_late_message_neither_overwrites_a_profile_nor_revives_a_user(log, table):
@@ -85,7 +90,7 @@ def test_a_late_message_neither_overwrites_a_profile_nor_revives_a_user(log, tab
 
 
 def test_the_population_is_right_after_every_batch(spark, log, table, tmp_path):
-    job = partial(users.keep_population, target=table, users=FolderTable(spark, tmp_path / "users"))
+    job = partial(users.keep_population, target=table, users=KeyedMemory(spark, tmp_path / "users", 1))
     standings = [[("A", 1, 20.0), ("B", 1, 40.0)], [("B", 1, 21.0)], [("B", 1, 21.0)]]
     for batch, standing in zip(BATCHES, standings):
         log.arrive(*batch)
@@ -93,15 +98,16 @@ def test_the_population_is_right_after_every_batch(spark, log, table, tmp_path):
         assert_rows(table.read().select("country", "user_count", "avg_age"), standing)
 
 
-def test_late_messages_join_and_extend_sessions(log, table):
-    log.arrive(*[message("x", "ann", minute) for minute in (100, 160, 191, 500)])
+def test_late_messages_join_and_extend_sessions(spark, log, tmp_path):
+    sessions = DailyMemory(spark, tmp_path / "sessions")
+    log.arrive(*[message("x", "ann", minute) for minute in (100, 160, 191, 1400, 1450)])
     log.arrive(message(None, "ann", 130))
-    log.arrive(message("x", "ann", 70), message("x", None, 70))
-    log.catch_up(partial(users.keep_sessions, target=table))
+    log.arrive(message("x", "ann", 70), message("x", None, 70), message("x", "ann", 1425))
+    log.catch_up(partial(users.keep_sessions, target=sessions))
     assert_rows(
-        table.read(), [("ann", at(70), at(160), 4), ("ann", at(191), at(191), 1), ("ann", at(500), at(500), 1)]
+        users.read_sessions(sessions),
+        [("ann", at(70), at(160), 4), ("ann", at(191), at(191), 1), ("ann", at(1400), at(1450), 3)],
     )
-    assert_rows(table.last_written().select("first_seen", "is_deleted"), [(at(70), False), (at(100), True)])
 
 
 def test_running_totals_continue_from_what_the_table_held_before_the_stream(spark, log, table):
@@ -121,33 +127,41 @@ def test_only_changed_cities_are_written(log, table):
     assert_rows(table.read(), [("A", "X", 1, 10.0), ("A", None, 2, 15.0)])
 
 
-def test_an_hour_is_appended_once_and_stragglers_after_its_close_are_dropped(log, table):
+def test_an_hour_is_appended_once_and_stragglers_after_its_close_are_dropped(spark, log, table, tmp_path):
     log.arrive(message(user("A", 10), minute=5), message(user("B", 1), minute=70))
     log.arrive(message(user("A", 30), minute=50), message(user("B", 2), minute=200))
     log.arrive(message(user("B", 3), minute=210))
     log.arrive(message(user("A", 99), minute=55), message(user("B", 4), minute=250))
-    log.catch_up(partial(aggregates.append_closed_hours, target=table))
+    log.catch_up(partial(aggregates.append_closed_hours, target=table, open_hours=FolderTable(spark, tmp_path / "open")))
     assert_rows(table.read(), [(at(0), "A", 2, 20.0), (at(60), "B", 1, 1.0)])
 
 
-def test_closed_hours_of_a_replay_lack_only_stragglers_and_the_open_end(spark, sample_dir):
-    closed = rows_of(live.closed_hours_stream(spark, sample_dir, batches=15))
-    counts = {(hour, country): count for hour, country, count, _ in closed}
-    hours = rows_of(run_sql(sample_dir, statement("hourly_country_stream")))
-    last_closed = max(hour for hour, *_ in hours) - timedelta(hours=3)
-    complete = {(hour, country): count for hour, country, count, _ in hours if hour <= last_closed}
+def test_a_partition_drops_by_its_own_clock_and_the_slowest_closes_the_hour(spark, log, table, tmp_path):
+    def sent(partition: int, *minutes: float) -> list[dict]:
+        return [message(user("A", partition), minute=minute, partition=partition) for minute in minutes]
+
+    job = partial(aggregates.append_closed_hours, target=table, open_hours=FolderTable(spark, tmp_path / "open"))
+    log.arrive(*sent(0, 1, 180, 2), *sent(1, 3, 179.9, 4))
+    log.catch_up(job)
+    assert_rows(table.read(), [])
+    log.arrive(*sent(1, 5, 180, 6))
+    log.arrive(*sent(2, 7, 180))
+    log.catch_up(job)
+    assert_rows(table.read(), [(at(0), "A", 4, 0.75)])
+
 
-    assert len(counts) == len(closed)
-    assert all(count <= complete[group] for group, count in counts.items())
-    late_messages = run_sql(sample_dir, statement("late_message_routing_stream")).num_rows
-    assert 0 < sum(complete.values()) - sum(counts.values()) <= late_messages
+def test_closed_hours_do_not_depend_on_the_number_of_batches(spark, sample_dir):
+    expected = rows_of(run_sql(sample_dir, statement("closed_hours_stream")))
+    assert 0 < len(expected) < run_sql(sample_dir, statement("hourly_country_stream")).num_rows
+    assert_rows(live.closed_hours_stream(spark, sample_dir, batches=30), expected)
 
 
 def test_sends_that_differ_only_in_where_bytes_stand_are_all_kept(spark, log, table, tmp_path):
     sends = [message("b", "a"), message("ab", ""), message("ab", None), message("", "ab"), message(None, "ab")]
     log.arrive(*sends)
     log.arrive(*sends, message("b", "a", minute=1), message("b", "a", partition=1))
-    log.catch_up(partial(routing.drop_retries, cleaned=table, summary=FolderTable(spark, tmp_path / "totals")))
+    totals, seen = FolderTable(spark, tmp_path / "totals"), DailyMemory(spark, tmp_path / "seen")
+    log.catch_up(partial(routing.drop_retries, cleaned=table, summary=totals, seen=seen))
     assert sorted(row.msg_offset for row in table.read().collect()) == [0, 1, 2, 3, 4, 10]
 
 

@@ -6,8 +6,9 @@ from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
-from rollcall.operators.offsets import offset_gaps, with_period
-from rollcall.operators.topic import compacted
+from rollcall.operators.arrivals import daily_lateness, with_lateness
+from rollcall.operators.offsets import between_offsets, offset_gaps, with_period
+from rollcall.operators.topic import compacted, daily_message_kinds
 from rollcall.plans import monitoring
 from rollcall.sources.tables import MESSAGES
 from tests.building import frame, log_of, message
@@ -63,3 +64,26 @@ def test_compaction_keeps_last_offsets_recent_deletions_and_keyless_messages_who
     once = compacted(log, timedelta(hours=1))
     assert_rows(once, rows_of(log.where("msg_offset NOT IN (0, 3)")))
     assert_rows(compacted(once, timedelta(hours=1)), rows_of(once))
+
+
+def test_junk_is_no_sign_up_and_is_passed_over_between_equal_profiles(spark):
+    sent = [("junk", 0), ("{}", 1), ("[]", 2), ("{}", 3), ("{}", 3), ('{"a": 1}', 4), (None, 5), ("", 6), ("{}", 7)]
+    kinds = daily_message_kinds(log_of(spark, *[message(value, "ann", minute) for value, minute in sent], message("{}")))
+    assert_rows(
+        kinds.select("message_kind", "message_count"),
+        [("junk", 3), ("sign_up", 2), ("resend", 1), ("retry", 1), ("change", 1), ("deletion", 1), ("no_key", 1)],
+    )
+
+
+def test_a_lag_of_exactly_the_tolerance_is_on_time_in_the_report_as_in_routing(spark):
+    log = log_of(spark, *[message("x", minute=minute) for minute in (100, 40, 40 - 1 / 60e6)])
+    assert_rows(with_lateness(log, timedelta(hours=1)).dropna(subset="late_seconds").select("msg_offset"), [(2,)])
+    assert_rows(daily_lateness(log, [59, 60]).select("tolerance_minutes", "late_count"), [(59, 2), (60, 1)])
+
+
+def test_offset_bounds_are_exact_however_many_partitions_have_them(spark):
+    bounds = {number: (number % 3, 4 if number % 2 else None) for number in range(400) if number % 7}
+    positions = [(partition, offset) for partition in range(400) for offset in range(6)]
+    log = spark.range(2400).selectExpr("id div 6 AS msg_partition", "id % 6 AS msg_offset")
+    inside = [(at, offset) for at, offset in positions if offset in range(6)[slice(*bounds.get(at, [None]))]]
+    assert_rows(between_offsets(log, bounds), inside)
