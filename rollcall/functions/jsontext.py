@@ -17,7 +17,7 @@ _READ_OPTIONS = {"columnNameOfCorruptRecord": FAULT, "allowNonNumericNumbers": "
 _RESPELLED = r"\A(?:-?(?:\d+\.\d|Infinity)|[\[{])"
 
 # Two noncharacters that mark a string as a number in quotes.
-_MARK = "﷐﷑"
+_MARK = "\ufdd0\ufdd1"
 _UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)'
 
 
@@ -103,4 +103,5 @@ def _read_again(quoted: Column, first: Column, schema: StructType) -> Column:
     def fields(members: Column) -> Column:
         return F.struct(*[converted(members[field.name], field).alias(field.name) for field in schema])
 
-    return _with_value(F.from_json(quoted, StructType([StructField(name, StringType()) for name in schema.names])), fields)
+    all_text = StructType([StructField(name, StringType()) for name in schema.names])
+    return _with_value(F.from_json(quoted, all_text), fields)

@@ -65,7 +65,9 @@ def divert_late(
     return each_batch(messages, route)
 
 
-def drop_retries(messages: DataFrame, cleaned: FolderTable, summary: FolderTable, seen: DailyMemory) -> DataStreamWriter:
+def drop_retries(
+    messages: DataFrame, cleaned: FolderTable, summary: FolderTable, seen: DailyMemory
+) -> DataStreamWriter:
     """Append each send once to a cleaned log, and add the new sends to stored country totals.
 
     Messages with the same key, value and timestamp are one send. Since copies share a timestamp, a

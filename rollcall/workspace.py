@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -47,11 +47,14 @@ def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
 
     This cuts the lineage, and lets Spark choose later joins by the real size of the rows.
     """
-    spark = rows.sparkSession
+    return _written(rows, intermediate_folder(rows.sparkSession, purpose), options)
+
+
+def materialize_alone(spark: SparkSession, purpose: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the rows that ``make`` returns, and remove the intermediates that it needed for them."""
     folder = intermediate_folder(spark, purpose)
-    with changed_settings(spark, FREE_SHUFFLES):
-        rows.write.options(**options).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with removing_intermediates(spark):
+        return _written(make(), folder, {})
 
 
 def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int]:
@@ -82,3 +85,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame:
+    with changed_settings(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.options(**options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -100,7 +100,8 @@ def test_a_start_position_reaches_the_scan_of_a_stream(spark, messages, tmp_path
     query = start(stream.writeStream.format("noop"), tmp_path / "checkpoint", UNTIL_CAUGHT_UP)
     query.awaitTermination()
     query.explain()
-    assert re.search(r"PushedFilters: \[Or\(Or\(LessThan\(msg_partition,0\).*GreaterThanOrEqual", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: \[Or\(Or\(LessThan\(msg_partition,0\).*GreaterThanOrEqual", plan)
 
 
 def test_messages_cross_the_shuffle_once_to_find_their_commits(spark, awkward_dir, settings, plan_of):

@@ -132,7 +132,8 @@ def test_an_hour_is_appended_once_and_stragglers_after_its_close_are_dropped(spa
     log.arrive(message(user("A", 30), minute=50), message(user("B", 2), minute=200))
     log.arrive(message(user("B", 3), minute=210))
     log.arrive(message(user("A", 99), minute=55), message(user("B", 4), minute=250))
-    log.catch_up(partial(aggregates.append_closed_hours, target=table, open_hours=FolderTable(spark, tmp_path / "open")))
+    open_hours = FolderTable(spark, tmp_path / "open")
+    log.catch_up(partial(aggregates.append_closed_hours, target=table, open_hours=open_hours))
     assert_rows(table.read(), [(at(0), "A", 2, 20.0), (at(60), "B", 1, 1.0)])
 
 

@@ -68,9 +68,9 @@ def test_compaction_keeps_last_offsets_recent_deletions_and_keyless_messages_who
 
 def test_junk_is_no_sign_up_and_is_passed_over_between_equal_profiles(spark):
     sent = [("junk", 0), ("{}", 1), ("[]", 2), ("{}", 3), ("{}", 3), ('{"a": 1}', 4), (None, 5), ("", 6), ("{}", 7)]
-    kinds = daily_message_kinds(log_of(spark, *[message(value, "ann", minute) for value, minute in sent], message("{}")))
+    log = log_of(spark, *[message(value, "ann", minute) for value, minute in sent], message("{}"))
     assert_rows(
-        kinds.select("message_kind", "message_count"),
+        daily_message_kinds(log).select("message_kind", "message_count"),
         [("junk", 3), ("sign_up", 2), ("resend", 1), ("retry", 1), ("change", 1), ("deletion", 1), ("no_key", 1)],
     )
 

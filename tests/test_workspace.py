@@ -6,7 +6,7 @@ import pytest
 
 from rollcall.files import SharedPath
 from rollcall.plans.outputs import stored
-from rollcall.workspace import cached, materialize, new_folder, removing_intermediates, shared_folder
+from rollcall.workspace import cached, materialize, materialize_alone, new_folder, removing_intermediates, shared_folder
 
 
 def cluster_session(settings: dict):
@@ -40,6 +40,17 @@ def test_only_intermediates_from_inside_the_scope_are_removed(spark):
     assert left == [True, False, True]
 
 
+def test_a_result_can_outlive_the_intermediates_that_led_to_it(spark):
+    steps = []
+
+    def make():
+        steps.append(materialize(spark.range(3), "step"))
+        return steps[0].where("id > 0")
+
+    assert materialize_alone(spark, "result", make).count() == 2
+    assert not SharedPath(spark, steps[0].inputFiles()[0]).exists()
+
+
 def test_a_cache_is_released_after_a_failure(spark):
     rows = spark.range(5)
     with pytest.raises(ZeroDivisionError), cached(rows):
