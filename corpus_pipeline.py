@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import jobs
+from rollcall.llm.corpus import text_of
 from rollcall.llm.exact_dedup import drop_exact_duplicates
 from rollcall.llm.near_dedup import drop_near_duplicates
 from rollcall.workspace import materialize
@@ -38,9 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by its ``token_ids`` and their number, ``n_tokens``."""
-    encoded = jobs.byte_pair_codec().encode(docs).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace ``text`` by its ``token_ids``, their number, and whether they decode to the text again."""
+    coded = jobs.byte_pair_codec().round_trip()
+    tokens = {"token_ids": coded["token_ids"], "n_tokens": F.size(coded["token_ids"]).cast("long")}
+    return docs.withColumns({**tokens, "decodes_back": coded["decoded"] == text_of()}).drop("text")
 
 
 STAGES = [

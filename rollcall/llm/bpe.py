@@ -10,7 +10,7 @@ import heapq
 import json
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -96,15 +96,15 @@ class BytePairCodec(NamedTuple):
 
         return rows.withColumn(column, decode_bpe(ids))
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, its ``token_ids`` and the text ``decoded`` from them, in a single pass."""
+    def round_trip(self) -> Column:
+        """A struct of the ``token_ids`` of a row's ``text`` and the text ``decoded`` from them, in one pass."""
 
         @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
         def round_trip_bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in self.encode_blocks(batches):
                 yield pa.StructArray.from_arrays([ids, self.decode_block(ids)], ["token_ids", "decoded"])
 
-        return docs.select("doc_id", round_trip_bpe(text_of()).alias("coded")).select("doc_id", "coded.*")
+        return round_trip_bpe(text_of())
 
     def encode_blocks(self, batches: Iterable[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.ListArray]:
         """The ids of texts that are not null, block by block. Words of recent blocks are not merged again."""
@@ -140,7 +140,7 @@ class BytePairCodec(NamedTuple):
         left = np.flatnonzero(symbols != _NO_SYMBOL)
         return arrays.as_lists(symbols[left], np.searchsorted(left, bounds[pieces.offsets.to_numpy()]))
 
-    def _splitter(self):
+    def _splitter(self) -> Callable[[str], list[str]]:
         """A function that cuts a word into added tokens and the pieces between them."""
         find_pieces = regex.compile(PIECE_PATTERN).findall
         longest_first = sorted(self.added, key=len, reverse=True)
@@ -258,8 +258,9 @@ def _unassigned() -> str:
 
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
-    extras += [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    extras = [*map(model.get, options), spec["normalizer"]]
+    extras += [splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     for token in spec["added_tokens"]:
         extras += [token["single_word"], token["lstrip"], token["rstrip"], " " in token["content"]]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):

@@ -47,7 +47,8 @@ def _decide(docs: DataFrame, ignored: str, fan_in: int, digest_bits: int = 60) -
         merged = _merge(merged, fan_in)
 
     # The root answers each leaf run once, so the copies of a common text never meet in one task.
-    answers = leaves.select("run", *_VERIFIED_TEXT).distinct().join(merged.where("copies > 1").drop("run"), _VERIFIED_TEXT)
+    groups = merged.where("copies > 1").drop("run")
+    answers = leaves.select("run", *_VERIFIED_TEXT).distinct().join(groups, _VERIFIED_TEXT)
     alone = F.isnull("copies")
     return leaves.join(answers, ["run", *_VERIFIED_TEXT], "left").select(
         "key",

@@ -43,15 +43,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with hashes of the ids and of the text decoded from them."""
-    return (
-        byte_pair_codec(tokenizer_dir)
-        .round_trip(_texts(spark, data_dir))
-        .select(
-            "doc_id",
-            F.size("token_ids").cast("long").alias("n_tokens"),
-            F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
-        )
+    coded = _texts(spark, data_dir).withColumn("coded", byte_pair_codec(tokenizer_dir).round_trip())
+    return coded.select(
+        "doc_id",
+        F.size("coded.token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

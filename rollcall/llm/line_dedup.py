@@ -48,7 +48,7 @@ class LineIndex:
             raise ValueError("fan_in must be at least 2")
         self._spark, self._folder, self._fan_in = spark, SharedPath(spark, folder), fan_in
         self._written: set[Run] = set()
-        found = [Run(*map(int, re.findall(r"\d+", name))) for name in self._folder.names() if name.startswith("batches-")]
+        found = [Run(*map(int, re.findall(r"\d+", name))) for name in self._folder.names("batches-*")]
         self.runs: list[Run] = []
         for run in sorted(found, key=lambda run: (run.first, -run.last)):
             if not self.runs or run.first > self.runs[-1].last:
@@ -62,13 +62,13 @@ class LineIndex:
         with equal ids count as one document, and should be in the same batch.
         """
         holders = lines.select("hash", F.col("key.doc_id").cast("long").alias("owner")).distinct()
-        batch = self.runs[-1].last + 1 if self.runs else 0
-        run = self._write(_merged(holders.withColumn("documents", F.lit(1))), batch, batch, level=0)
-        fresh = self._read(run)
-        for earlier in self.runs:
-            fresh = fresh.join(self._read(earlier).hint("merge"), "hash", "left_anti")
+        draft = self._draft(_merged(holders.withColumn("documents", F.lit(1))))
+        fresh = self._read(draft)
+        for run in self.runs:
+            fresh = fresh.join(self._read(self._folder / run.name).hint("merge"), "hash", "left_anti")
         fresh = materialize(fresh.select("hash", "owner"), "new-lines")
-        self.runs.append(run)
+        batch = self.runs[-1].last + 1 if self.runs else 0
+        self.runs.append(self._publish(draft, batch, batch, level=0))
         self._compact()
         return fresh
 
@@ -78,21 +78,26 @@ class LineIndex:
 
     def _compact(self) -> None:
         while len(full := [run for run in self.runs if run.level == self.runs[-1].level]) >= self._fan_in:
-            self.runs[-len(full) :] = [self._write(self._union(full), full[0].first, full[-1].last, full[0].level + 1)]
+            draft = self._draft(self._union(full))
+            self.runs[-len(full) :] = [self._publish(draft, full[0].first, full[-1].last, full[0].level + 1)]
             for run in self._written.intersection(full):
                 (self._folder / run.name).remove()
 
     def _union(self, runs: list[Run]) -> DataFrame:
-        return _merged(reduce(DataFrame.union, map(self._read, runs)))
+        return _merged(reduce(DataFrame.union, [self._read(self._folder / run.name) for run in runs]))
 
-    def _read(self, run: Run) -> DataFrame:
+    def _read(self, folder: SharedPath) -> DataFrame:
         schema = StructType.fromDDL("hash binary, documents long, owner long")
-        return self._layout.read(self._spark, (self._folder / run.name).qualified, schema)
+        return self._layout.read(self._spark, folder.qualified, schema)
 
-    def _write(self, rows: DataFrame, first: int, last: int, level: int) -> Run:
-        run, draft = Run(first, last, level, self._layout.count), self._folder / f"_draft-{uuid4().hex}"
+    def _draft(self, rows: DataFrame) -> SharedPath:
+        draft = self._folder / f"draft-{uuid4().hex}"
         with changed_settings(self._spark, FREE_SHUFFLES):
             self._layout.write(self._layout.gather(rows), draft.qualified)
+        return draft
+
+    def _publish(self, draft: SharedPath, first: int, last: int, level: int) -> Run:
+        run = Run(first, last, level, self._layout.count)
         draft.rename(self._folder / run.name)
         self._written.add(run)
         return run
@@ -141,7 +146,8 @@ def drop_common_lines(
     drops, positions = materialize_measured(drops, "dropped-lines", F.sum(F.size("dropped")))
 
     rows = keyed(docs).join(F.broadcast(drops) if positions <= max_broadcast else drops, "key", "left")
-    rows = rows.select("key.doc_id", "dropped", text_of("doc.text").alias("text")).withColumn("lines", F.split("text", "\n"))
+    rows = rows.select("key.doc_id", "dropped", text_of("doc.text").alias("text"))
+    rows = rows.withColumn("lines", F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")
     return rows.select(

@@ -5,9 +5,10 @@ row of shards with a fixed number of slots. Each shard draws how many of its slo
 A source's slots are numbered across the shards, and a pseudorandom permutation, another for each
 source and epoch, turns a slot's number into the index of a block. Blocks are then joined by index.
 
-The draws are multinomial, but without replacement from the sources' quotas. Shards thus vary as
-chance has it, while each source meets its target to the word and no block comes more often than
-allowed. The plan is made from sizes alone; texts are read again only for output that needs them.
+The draws are multinomial on condition that each source meets its quota in the end, which is the same
+as drawing without replacement. Shards thus vary as chance has it, while targets are met to the word
+and no block comes more often than allowed. The plan is made from sizes alone; texts are read again
+only for output that needs them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -89,9 +90,8 @@ class Mix:
         pieces = self._with_documents(wanted).select("key.doc_id", "doc.source", F.inline(cuts[0]))
         in_order = F.array_sort(F.collect_list(F.struct("offset", "tokens", "doc_id"))).alias("pieces")
         packed = pieces.groupBy("shard", "slot", "source").agg(in_order)
-        return packed.select(
-            "shard", "slot", "source", F.flatten("pieces.tokens").alias("tokens"), F.col("pieces.doc_id").alias("doc_ids")
-        )
+        tokens, doc_ids = F.flatten("pieces.tokens").alias("tokens"), F.col("pieces.doc_id").alias("doc_ids")
+        return packed.select("shard", "slot", "source", tokens, doc_ids)
 
     def documents(self) -> DataFrame:
         """The input's rows, once for each epoch that takes words of them.
@@ -100,7 +100,8 @@ class Mix:
         the white space that followed it. Whole documents are unchanged.
         """
         spans = F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("spans")
-        wanted = self._spans().groupBy("key", "row", "epoch").agg(spans, (F.sum("words") == F.max("size")).alias("whole"))
+        whole = (F.sum("words") == F.max("size")).alias("whole")
+        wanted = self._spans().groupBy("key", "row", "epoch").agg(spans, whole)
         split = F.array(F.regexp_extract_all(text_of("doc.text"), F.lit(f"{WORD}{SPACE}*"), 0))
         cuts = F.transform(split, lambda words: F.flatten(F.transform("spans", lambda span: _cut(words, span))))
         text = F.when(F.col("whole"), F.col("doc.text")).otherwise(F.array_join(cuts[0], ""))
@@ -131,7 +132,7 @@ class Mix:
         return drawn.where(F.col("ticket").between(first, last)).groupBy("shard", "source_id").count()
 
     def _slots(self) -> DataFrame:
-        """For each ``shard`` and ``slot``: the source, ``epoch`` and ``block`` that fill it, and its ``room`` in words."""
+        """For each ``shard`` and ``slot``: its source, ``epoch`` and ``block``, and its ``room`` in words."""
         within_shard = Window.partitionBy("shard").orderBy("source_id")
         counts = self._shard_counts().withColumn("first_place", F.sum("count").over(within_shard) - F.col("count"))
         counts = materialize(counts, "shard-counts")
@@ -212,7 +213,8 @@ def _targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int)
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
     level = F.try_divide(F.sum("source_size").over(everything) * float(budget) - given, open_weight)
     share = F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0))
-    return sources.withColumn("level", level).select("source_id", "source_size", F.least("limit", share).alias("target"))
+    target = F.least("limit", share).alias("target")
+    return sources.withColumn("level", level).select("source_id", "source_size", target)
 
 
 def _weight(weights: Weights) -> Column:

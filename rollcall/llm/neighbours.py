@@ -91,36 +91,41 @@ class VectorIndex:
         the smaller id. Unless ``ratio`` is given, it is the smallest with which the probes reach
         ``recall``. A query reads more lists if those hold too few rows. Equal vectors are searched once.
         """
+        if k < 1 or (ratio is not None and ratio < 1):
+            raise ValueError("k and ratio must be at least 1")
         asked = materialize(self._one_per_id(_usable(queries)), "queries")
-        questions, count = materialize_measured(asked.select("print", "vector").distinct(), "questions", F.count("*"))
+        questions, count = materialize_measured(asked.select("digest", "vector").distinct(), "questions", F.count("*"))
         if not count:
             return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
         # One more than k, because a query may find itself.
         depth = k + 1
         ratio = ratio or self._calibrate(questions, count, depth, recall).ratio
         found = self._scan(materialize(self._route(questions, ratio, depth), "routes"), depth)
-        answered = counted_join(asked.select(F.col("vec_id").alias("query_id"), "print"), found, ["print"])
+        answered = counted_join(asked.select(F.col("vec_id").alias("query_id"), "digest"), found, ["digest"])
         others = F.slice(F.filter("hits", lambda hit: hit["vec_id"] != F.col("query_id")), 1, k)
         ranked = answered.select("query_id", F.posexplode(others).alias("place", "hit"))
-        return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (0 - F.col("hit.loss")).alias("score"))
+        rank, score = F.col("place") + 1, 0 - F.col("hit.loss")
+        return ranked.select("query_id", rank.alias("rank"), "hit.vec_id", score.alias("score"))
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.96) -> Calibration:
         """What ``search`` would choose for these queries, of which at least one must be usable."""
-        questions = self._one_per_id(_usable(queries)).select("print", "vector").distinct()
+        questions = self._one_per_id(_usable(queries)).select("digest", "vector").distinct()
         return self._calibrate(*materialize_measured(questions, "questions", F.count("*")), k + 1, recall)
 
     def _one_per_id(self, usable: DataFrame) -> DataFrame:
-        """Each id's vector with its ``print``, a 128-bit hash."""
+        """Each id's vector with its ``digest``, a 128-bit hash."""
         fitting = usable.where(F.size("vector") == self._dimensions)
         halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), "vector")), 16, "0") for half in range(2)]
-        return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("print", F.unhex(F.concat(*halves)))
+        smallest = fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        return smallest.withColumn("digest", F.unhex(F.concat(*halves)))
 
     def _fit(self) -> CentroidGraph:
         fewest, most = _SAMPLE_ROWS_PER_LIST
         lists = math.ceil(self.size / self._settings.list_vectors)
         wanted = max(1, min(most * lists, self._settings.sample_values // self._dimensions))
         points = _on_sphere(_matrix(_sample(self._vectors, self.size, wanted)["vector"]), self._radius)
-        return CentroidGraph.over(balanced_centroids(points, min(lists, math.ceil(len(points) / fewest)), self._settings.seed))
+        lists = min(lists, math.ceil(len(points) / fewest))
+        return CentroidGraph.over(balanced_centroids(points, lists, self._settings.seed))
 
     def _post(self) -> DataFrame:
         """Every vector with the ``lists`` that hold it."""
@@ -139,7 +144,7 @@ class VectorIndex:
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = _first_copies(pa.table(batch), ["print"], depth)
+                rows = _first_copies(pa.table(batch), ["digest"], depth)
                 ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
                 hits = _best_hits(probes, ids, vectors, probes @ vectors.T, depth)
                 yield pa.record_batch({"probe": np.arange(len(probes)), "hits": hits})
@@ -181,17 +186,21 @@ class VectorIndex:
         return questions.withColumn("visits", page_visits("vector"))
 
     def _scan(self, routes: DataFrame, depth: int) -> DataFrame:
-        """The best ``hits`` of each question's ``print`` in the lists that it reads."""
-        layout = pa.table({"list": np.arange(len(self._pages.first)), "first": self._pages.first, "parts": self._pages.parts})
-        postings = self.postings.select("vec_id", "print", "vector", F.explode("lists").alias("list"))
-        postings = postings.join(F.broadcast(routes.sparkSession.createDataFrame(layout)), "list")
-        postings = postings.withColumn("page", F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts")).drop("first", "parts")
-        visits = routes.select("print", "vector", F.inline("visits"))
+        """The best ``hits`` of each question's ``digest`` in the lists that it reads."""
+        _, first, parts = self._pages
+        layout = pa.table({"list": np.arange(len(first)), "first": first, "parts": parts})
+        page = F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts")
+        postings = (
+            self.postings.withColumn("list", F.explode("lists"))
+            .join(F.broadcast(routes.sparkSession.createDataFrame(layout)), "list")
+            .select("list", "vec_id", "digest", "vector", page.alias("page"))
+        )
+        visits = routes.select("digest", "vector", F.inline("visits"))
         counts = routes.select(F.explode("visits.page").alias("page")).groupBy("page").count()
         visits, postings = salt_by_counts(visits, postings, ["page"], counts, self._settings.page_queries)
         groups = visits.unionByName(postings, allowMissingColumns=True).groupBy("page", "_salt")
-        hits = groups.applyInArrow(lambda group: _scan_page(group, depth), f"print binary, {_HITS}")
-        return _merge_hits(hits, "print", depth, self._settings.replicas)
+        hits = groups.applyInArrow(lambda group: _scan_page(group, depth), f"digest binary, {_HITS}")
+        return _merge_hits(hits, "digest", depth, self._settings.replicas)
 
 
 class _Pages(NamedTuple):
@@ -226,9 +235,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _sample(rows: DataFrame, count: int, wanted: int) -> pa.Table:
     """At most ``wanted`` different vectors, chosen by hash from so many rows."""
-    drawn = rows.where(F.pmod(F.xxhash64("print"), F.lit(count)) < wanted).select("print", "vector").distinct()
-    sample = drawn.orderBy("print").limit(wanted).toArrow()
-    return sample if len(sample) else rows.orderBy("print").limit(1).toArrow()
+    drawn = rows.where(F.pmod(F.xxhash64("digest"), F.lit(count)) < wanted).select("digest", "vector").distinct()
+    sample = drawn.orderBy("digest").limit(wanted).toArrow()
+    return sample if len(sample) else rows.orderBy("digest").limit(1).toArrow()
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -262,7 +271,7 @@ def _scan_page(group: pa.Table, depth: int) -> pa.Table:
     visits, postings = group.filter(group["vec_id"].is_null()), group.filter(group["vec_id"].is_valid())
     if not len(visits) or not len(postings):
         return pa.table({})
-    postings = _first_copies(postings, ["list", "print"], depth)
+    postings = _first_copies(postings, ["list", "digest"], depth)
     chosen, columns = arrays.distinct(postings["vec_id"].to_numpy())
     ids, vectors = postings["vec_id"].to_numpy()[chosen], _matrix(postings["vector"])[chosen]
     lists = postings["list"].to_numpy()
@@ -277,10 +286,12 @@ def _scan_page(group: pa.Table, depth: int) -> pa.Table:
             readers, members = askers[wanted == lists[start]], columns[start:end]
             scores[np.ix_(readers, members)] = queries[readers] @ vectors[members].T
         hits.append(_best_hits(queries, ids, vectors, scores, depth))
-    return pa.table({"print": visits["print"], "hits": pa.chunked_array(hits)})
+    return pa.table({"digest": visits["digest"], "hits": pa.chunked_array(hits)})
 
 
-def _best_hits(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, scores: np.ndarray, depth: int) -> pa.ListArray:
+def _best_hits(
+    queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, scores: np.ndarray, depth: int
+) -> pa.ListArray:
     """The best of each row of scores.
 
     How a matrix product rounds depends on a row's place in it. Whatever comes close to the best is

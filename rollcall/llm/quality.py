@@ -6,7 +6,7 @@ are averaged after every round. A score is one sparse dot product.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import arrays
 from rollcall.llm.corpus import text_of
-from rollcall.workspace import materialize_measured
+from rollcall.workspace import materialize_measured, removing_intermediates
 
 _BLOCK_BYTES = 1 << 20
 _MIN_STEPS_PER_ROUND = 2_000
@@ -98,14 +98,15 @@ def train_quality_model(
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples)
     examples = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = examples.select(F.xxhash64("doc_id", "text").alias("place"), "label", "text").distinct()
-    examples, count = materialize_measured(examples, "quality-examples", F.count("*"))
 
-    shards = math.ceil(count / settings.shard_examples)
     state = FollowTheLeader(settings)
-    for _ in range(settings.rounds if count else 0):
-        dealt = examples.withColumn("shard", F.pmod("place", F.lit(shards))).groupBy("shard")
-        learned = dealt.applyInArrow(_shard_learner(state), "feature long, gradients double, squares double")
-        state = state.advanced(_mean_changes(learned, shards).toArrow())
+    with removing_intermediates(docs.sparkSession):
+        examples, count = materialize_measured(examples, "quality-examples", F.count("*"))
+        shards = math.ceil(count / settings.shard_examples)
+        for _ in range(settings.rounds if count else 0):
+            dealt = examples.withColumn("shard", F.pmod("place", F.lit(shards))).groupBy("shard")
+            learned = dealt.applyInArrow(_shard_learner(state), "feature long, gradients double, squares double")
+            state = state.advanced(_mean_changes(learned, shards).toArrow())
     weights = state.weights(slice(None))
     return QualityModel(np.flatnonzero(weights), weights[weights != 0], settings)
 
@@ -183,7 +184,7 @@ def _featurized(texts: pa.Array, settings: QualitySettings) -> Iterator[Features
     return (hashed_features(texts[part], settings) for part in arrays.text_slices(texts, _BLOCK_BYTES))
 
 
-def _shard_learner(start: FollowTheLeader):
+def _shard_learner(start: FollowTheLeader) -> Callable[[pa.Table], pa.Table]:
     """A function that learns from a shard's examples, in the order of their hashes, and tells what changed."""
 
     def learn_shard(shard: pa.Table) -> pa.Table:
@@ -206,8 +207,11 @@ def _shard_learner(start: FollowTheLeader):
 
 def _mean_changes(learned: DataFrame, shards: int) -> DataFrame:
     """Decimals add up to the same sum in any order."""
-    sums = {name: F.sum(F.col(name).cast("decimal(18, 12)")) for name in ("gradients", "squares")}
-    return learned.groupBy("feature").agg(*[(total.cast("double") / shards).alias(name) for name, total in sums.items()])
+
+    def mean(name: str) -> Column:
+        return (F.sum(F.col(name).cast("decimal(18, 12)")).cast("double") / shards).alias(name)
+
+    return learned.groupBy("feature").agg(mean("gradients"), mean("squares"))
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:

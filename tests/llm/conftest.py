@@ -2,13 +2,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import SCHEMA, odd_rows
+from tests.llm.corpora import as_table, odd_rows
 
 
 def write_corpus(folder, rows: list[tuple]) -> str:
-    pq.write_table(pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA), folder / "documents.parquet")
-    labels = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "quality": pa.array([1] * len(rows), pa.int32())}
-    pq.write_table(pa.table(labels), folder / "labels.parquet")
+    documents = as_table(rows)
+    pq.write_table(documents, folder / "documents.parquet")
+    labels = pa.table({"doc_id": documents["doc_id"], "quality": pa.repeat(1, len(rows))})
+    pq.write_table(labels, folder / "labels.parquet")
     return str(folder)
 
 

@@ -46,14 +46,17 @@ def odd_rows() -> list[tuple]:
         (None, line, "Z"),
         *[(number, f"{prose(chance, 9)}\n{line}\n", "a") for number in range(7, 12)],
         (-3, "x" * 20_000, "a"),
-        (12, "no break wide\x1c\x85 😀 İß\x00", "😀"),
+        (12, "no\xa0break\u2003wide\x1c\x85 😀 İß\x00", "😀"),
     ]
 
 
-def corpus(spark, rows: list[tuple], partitions: int = 3) -> DataFrame:
+def as_table(rows: list[tuple]) -> pa.Table:
     """Rows of id and text, or of id, text and source."""
-    table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
-    return spark.createDataFrame(table).repartition(partitions)
+    return pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
+
+
+def corpus(spark, rows: list[tuple], partitions: int = 3) -> DataFrame:
+    return spark.createDataFrame(as_table(rows)).repartition(partitions)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import CLASHING, corpus, odd_rows, stored_rows, with_clashing_columns
 
 # Made-up fragments that meet the pattern's special cases, overlapping pairs and recent Unicode letters.
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "'s", "'ll", "'", "a", "aaaa", "the"]
-FRAGMENTS += ["abab", "000", "----", "é", "«", "€", "梦", "😀", "<|endoftext|>", "<|", "࢏", "\U00011de0", "\x00"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'ll", "'", "a", "aaaa", "the"]
+FRAGMENTS += ["abab", "000", "----", "é", "«", "€", "梦", "😀", "<|endoftext|>", "<|", "\u088f", "\U00011de0", "\x00"]
 
 
 @pytest.fixture(scope="module")

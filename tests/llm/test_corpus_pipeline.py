@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, sample_dir):
     clean = " ".join(random.Random(0).sample(words_of(" ".join(good)), 300))
     planted = [f"{clean}\n", clean.upper().replace(" ", "!! "), clean, f"{prose(random.Random(1), 3)} {clean}"]
     rows = [(-4 + number, text, "en", "src0", len(text)) for number, text in enumerate(planted)]
-    *filtered, mixed, encoded = after_each_stage(spark, docs.union(spark.createDataFrame(rows, docs.schema)), sample_dir)
+    docs = docs.union(spark.createDataFrame(rows, docs.schema))
+    *filtered, mixed, encoded = after_each_stage(spark, materialize(docs, "documents"), sample_dir)
 
     ids = [{row[0] for row in rows_of(stage.select("doc_id"))} for stage in filtered]
     assert [sorted(doc_id for doc_id in kept if doc_id < 0) for kept in ids] == [[-4, -2, -1], [-4, -1], [-4]]
@@ -39,15 +40,16 @@ def test_every_stage_takes_effect(spark, sample_dir):
     assert sum(after) == pytest.approx(1.5 * sum(before), abs=10)
     assert set(Counter(rows_of(mixed.select("doc_id"))).values()) == {1, 2}
     assert mixed.where(F.col("n_chars") != F.length("text")).isEmpty()
-    assert_rows(jobs.byte_pair_codec().decode(encoded).select("doc_id", "text"), rows_of(mixed.select("doc_id", "text")))
+    decoded = jobs.byte_pair_codec().decode(encoded.where("decodes_back"))
+    assert_rows(decoded.select("doc_id", "text"), rows_of(mixed.select("doc_id", "text")))
 
 
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, odd_corpus_dir):
     stages = after_each_stage(spark, with_clashing_columns(corpus(spark, odd_rows())), odd_corpus_dir)
     assert [stage.count() for stage in stages[:3]] == [19, 13, 13]
-    assert {row[2:-2] for row in rows_of(stages[-1])} == {tuple(CLASHING)}
+    assert {row[2:-3] for row in rows_of(stages[-1])} == {tuple(CLASHING)}
 
 
 def test_no_documents_give_no_tokens(spark, empty_corpus_dir):
     encoded = corpus_pipeline.run(spark, empty_corpus_dir)
-    assert encoded.columns == ["doc_id", "source", "token_ids", "n_tokens"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "source", "token_ids", "n_tokens", "decodes_back"] and encoded.isEmpty()

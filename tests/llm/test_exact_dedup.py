@@ -20,7 +20,7 @@ def test_the_job_matches_its_sql(spark, any_corpus_dir):
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
-    docs = corpus(spark, [(1, "ab"), (3, "a b"), (2, "ab\n"), (None, "a\tb"), (4, "a b"), (5, None), (6, "")])
+    docs = corpus(spark, [(1, "ab"), (3, "a b"), (2, "ab\n"), (None, "a\tb"), (4, "a\xa0b"), (5, None), (6, "")])
     assert_rows(
         exact_duplicates(docs).drop("text_sha256"),
         [(1, 2, 4, False), (3, 2, 4, False), (2, 2, 4, True), (None, 2, 4, False)]

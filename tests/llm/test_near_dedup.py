@@ -69,7 +69,8 @@ def test_no_link_is_lost_in_crowds_chains_and_boilerplate(spark):
 def test_dropping_keeps_the_smallest_id_with_all_its_columns(spark):
     text = prose(random.Random(2), 100)
     rows = [(7, text, "s"), (3, f"{text.upper()} more", "t"), (3, f"{text.upper()} more", "t"), (8, "alone", None)]
-    assert_rows(drop_near_duplicates(with_clashing_columns(corpus(spark, rows))), [(*row, *CLASHING) for row in rows[2:]])
+    kept = drop_near_duplicates(with_clashing_columns(corpus(spark, rows)))
+    assert_rows(kept, [(*row, *CLASHING) for row in rows[2:]])
 
 
 @pytest.mark.parametrize("size", [3, 40, 900])

@@ -36,7 +36,8 @@ def test_held_out_documents_of_both_kinds_are_classified_well(spark, samples, si
 def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     jobs.read_table(spark, sample_dir, "documents").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
-    jobs.read_table(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = jobs.read_table(spark, sample_dir, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_rows(jobs.quality_scores(spark, str(tmp_path)), rows_of(jobs.quality_scores(spark, sample_dir)))
 
 
