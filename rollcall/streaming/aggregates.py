@@ -4,6 +4,7 @@
 later messages are dropped. Without it no message is lost and state grows with the number of windows.
 """
 
+import logging
 from datetime import timedelta
 from functools import partial
 
@@ -23,6 +24,8 @@ from rollcall.sinks.totals import merge_totals
 from rollcall.streaming.runtime import each_batch
 from rollcall.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 _HOUR_AND_COUNTRY = ("hour", "country")
 
 
@@ -72,8 +75,9 @@ def append_closed_hours(
             earlier = state.where(F.isnotnull("msg_partition")).select(*MESSAGE_ORDER)
             appended_before = state.agg(F.max("closed_before")).scalar()
             limit = F.greatest(first_open("high_mark"), appended_before)
-            on_time = with_high_mark(arrived, earlier).where(limit.isNull() | (F.col("hour") >= limit))
-            added = as_totals(on_time, keys=_HOUR_AND_COUNTRY)
+            # Dropped messages are counted under a null hour.
+            hour = F.when(limit.isNull() | (F.col("hour") >= limit), F.col("hour"))
+            added = as_totals(with_high_mark(arrived, earlier).withColumn("hour", hour), keys=_HOUR_AND_COUNTRY)
             totals = add_up(added.union(state.where(F.isnotnull("hour")).select(*added.columns)), _HOUR_AND_COUNTRY)
 
             marks = high_marks(arrived.select(*MESSAGE_ORDER).union(earlier))
@@ -81,6 +85,8 @@ def append_closed_hours(
             (reached,) = slowest.select(F.greatest(first_open("mark"), appended_before)).first()
             closed_before = F.lit(reached).cast("long")
             with cached(totals):
+                if dropped := totals.where(F.isnull("hour")).agg(F.sum("user_count")).first()[0]:
+                    logger.warning("Batch %d dropped %d messages whose hour had closed", batch.number, dropped)
                 closed = totals.where(F.col("hour") < closed_before)
                 window_start = slot_start(F.col("hour"), HOUR).alias("window_start")
                 target.append(closed.select(window_start, "country", "user_count", "avg_age"), batch)

@@ -86,9 +86,13 @@ def test_the_service_deployment_takes_its_endpoints_from_the_environment(spark,
         ({"exclude": []}, "sinks.summary: .*'exclude'"),
         ({"target": {"kind": "cassandra", "keyspace": "people"}}, "sinks.summary.target: .*'table'"),
         (
-            {"job": "keep_sessions", "target": {"kind": "cassandra", "keyspace": "people", "table": "sessions"}},
+            {"job": "keep_totals", "target": {"kind": "cassandra", "keyspace": "people", "table": "totals"}},
             "sinks.summary.target must be of the kind 'folder'",
         ),
+        (
+            {"job": "keep_sessions", "target": {"kind": "cassandra", "keyspace": "people", "table": "sessions"}},
+            "sinks.summary.target must be of the kind 'daily_memory'",
+        ),
     ],
 )
 def test_mistakes_are_named_before_anything_runs(spark, tmp_path, change, complaint):

@@ -11,8 +11,11 @@ from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.store import Store
 from rollcall.sources.tables import DETAIL
 from rollcall.streaming.consumer import read_archive
+from rollcall.streaming.memory import DailyMemory, KeyedMemory
 from tests.building import frame, user
 
+STORE_KINDS = {Store: "folder", FolderTable: "folder", KeyedMemory: "keyed_memory", DailyMemory: "daily_memory"}
+
 SENT = [
     user("A", 20, "X", email="ann@x.example", login={"uuid": "1"}),
     user("B", 20, "X", email="ann@x.example", login={"uuid": "1"}),
@@ -60,10 +63,10 @@ def config(spark, tmp_path):
 
     def section(job: str) -> dict:
         hints = get_type_hints(JOBS[job])
-        stores = [key for key, wanted in hints.items() if wanted in (Store, FolderTable)]
+        stores = {key: STORE_KINDS[wanted] for key, wanted in hints.items() if wanted in STORE_KINDS}
         return (
             {"job": job, "checkpoint": str(tmp_path / job / "checkpoint"), "max_partitions": 1}
-            | {key: {"kind": "folder", "path": str(tmp_path / job / key)} for key in stores}
+            | {key: {"kind": kind, "path": str(tmp_path / job / key)} for key, kind in stores.items()}
             | {key: value for key, value in inputs.items() if key in hints}
         )
 
@@ -79,7 +82,8 @@ def test_all_jobs_run_side_by_side_and_a_second_run_adds_nothing(spark, tmp_path
     run_consumer(spark, config, once=True)
     run_consumer(spark, config, once=True)
 
-    held = {job: {key: FolderTable(spark, tmp_path / job / key).read().count() for key in ROWS[job]} for job in JOBS}
+    files = spark.read.option("recursiveFileLookup", True)
+    held = {job: {key: files.parquet(str(tmp_path / job / key)).count() for key in ROWS[job]} for job in JOBS}
     assert held == ROWS
     assert read_archive(spark, tmp_path / "archive").count() == 3
     assert config.open_target(spark, "store_detail").read().columns == ["email", "login_uuid", "id"]

@@ -137,7 +137,7 @@ def test_an_hour_is_appended_once_and_stragglers_after_its_close_are_dropped(spa
     assert_rows(table.read(), [(at(0), "A", 2, 20.0), (at(60), "B", 1, 1.0)])
 
 
-def test_a_partition_drops_by_its_own_clock_and_the_slowest_closes_the_hour(spark, log, table, tmp_path):
+def test_a_partition_drops_by_its_own_clock_and_the_slowest_closes_the_hour(spark, log, table, tmp_path, caplog):
     def sent(partition: int, *minutes: float) -> list[dict]:
         return [message(user("A", partition), minute=minute, partition=partition) for minute in minutes]
 
@@ -149,6 +149,7 @@ def test_a_partition_drops_by_its_own_clock_and_the_slowest_closes_the_hour(spar
     log.arrive(*sent(2, 7, 180))
     log.catch_up(job)
     assert_rows(table.read(), [(at(0), "A", 4, 0.75)])
+    assert caplog.text.count("dropped 1 messages") == 3
 
 
 def test_closed_hours_do_not_depend_on_the_number_of_batches(spark, sample_dir):
