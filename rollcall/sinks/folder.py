@@ -5,7 +5,6 @@ import logging
 from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +26,10 @@ _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
 
 @dataclass(frozen=True)
 class _Note:
-    """Kept with each commit: the table then consists of the commits ``older`` and ``first`` to ``number``."""
+    """Kept with each commit: the table then consists of the commits ``first`` to ``number``."""
 
     number: int = -1
     first: int = 0
-    older: Sequence[int] = ()
     schema: dict | None = None
     writers: dict[str, int] = field(default_factory=dict)
     keys: Sequence[str] = ()
@@ -39,15 +37,8 @@ class _Note:
     properties: dict = field(default_factory=dict)
 
     @property
-    def live(self) -> list[int]:
-        return [*self.older, *range(self.first, self.number + 1)]
-
-    def worth_merging(self) -> list[int]:
-        """The newest commits, back to one that stands for more than twice as many writes as all after it."""
-        for before, number in reversed(list(pairwise([-1, *self.live]))):
-            if number - before > 2 * (self.number + 1 - number):
-                return [later for later in self.live if later > number]
-        return self.live
+    def live(self) -> range:
+        return range(self.first, self.number + 1)
 
 
 class FolderTable:
@@ -108,11 +99,10 @@ class FolderTable:
         """Apply changes, at most one per key. The greatest ``order`` wins, then the later commit.
 
         Only the changes are written, so a batch costs its own size, and reading picks each key's
-        winner. Every ``compact_every`` commits the recent ones are merged. The bulk of the table
-        joins in ever more rarely, so a row is rewritten only logarithmically often.
+        winner. Every ``compact_every`` commits the table is replaced by its winners.
         """
         note = self._latest()
-        merged = note.worth_merging() if note.number - note.first + 1 >= self.compact_every else []
+        merged = note.live if len(note.live) >= self.compact_every else ()
         if merged:
             pending = rows.withColumn(_COMMIT, F.lit(note.number + 1))
             rows = _winners(self._commits(note, merged).unionByName(pending), note)
@@ -124,6 +114,10 @@ class FolderTable:
         rows = _winners(self._commits(note, note.live), note)
         return rows.where(~F.col(DELETED)).drop(DELETED) if note.keys and DELETED in rows.columns else rows
 
+    def schema(self) -> StructType:
+        """The columns of the latest commit, without listing any file."""
+        return self._schema(self._latest())
+
     def last_written(self) -> DataFrame:
         """The rows of the latest commit alone."""
         note = self._latest()
@@ -155,10 +149,13 @@ class FolderTable:
             self._note = _Note(**json.loads((self._path(number) / _NOTE).read_text())) if number >= 0 else _Note()
         return self._note
 
-    def _commits(self, note: _Note, numbers: Sequence[int]) -> DataFrame:
+    def _schema(self, note: _Note) -> StructType:
         if note.schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        schema = StructType.fromJson(note.schema).add(_COMMIT, "long")
+        return StructType.fromJson(note.schema)
+
+    def _commits(self, note: _Note, numbers: Sequence[int]) -> DataFrame:
+        schema = self._schema(note).add(_COMMIT, "long")
         folders = [self._folder(number) for number in numbers]
         return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
 
@@ -177,14 +174,13 @@ class FolderTable:
         note = _Note(
             number=last.number + 1,
             first=last.number + 1 if replacing else last.first,
-            older=sorted(set(last.live).difference(replacing)) if replacing else last.older,
             schema=rows.schema.jsonValue(),
             writers={**last.writers, batch.writer: batch.number} if batch else last.writers,
             keys=list(keys),
             order=list(order),
             properties=dict(properties or {}),
         )
-        if note.older or note.first < note.number:
+        if note.first < note.number:
             _check_continues(last, note)
         pending = self._root / f"_pending-{uuid4().hex}"
         options = _WRITE_OPTIONS.get(self.file_format, {})

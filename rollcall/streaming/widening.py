@@ -18,7 +18,7 @@ def store_widening_detail(messages: DataFrame, target: FolderTable, max_columns:
     """Append one flat row per message, first adding the columns that the batch needs."""
 
     def append(arrived: DataFrame, batch: Batch) -> None:
-        schema = target.read().schema if target.exists() else DETAIL
+        schema = target.schema() if target.exists() else DETAIL
         layout = widen(schema, arrived, max_columns)
         if added := layout.schema.names[len(schema) :]:
             logger.info("Batch %d adds the columns %s", batch.number, ", ".join(added))
