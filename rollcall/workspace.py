@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollcall.files import SharedPath
 from rollcall.session import changed_settings
@@ -58,10 +58,9 @@ def materialize_alone(spark: SparkSession, purpose: str, make: Callable[[], Data
 
 
 def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int]:
-    """``materialize`` rows, and take an aggregate of them on the way. It is 0 if there are none."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")), purpose)
-    return written, observation.get.get("measure") or 0
+    """``materialize`` rows, and take an aggregate of what was written. It is 0 if there are no rows."""
+    written = materialize(rows, purpose)
+    return written, written.agg(measure).first()[0] or 0
 
 
 @contextmanager
