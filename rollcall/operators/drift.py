@@ -5,7 +5,9 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rollcall.functions.jsontext import parse_object, was_object
 from rollcall.functions.text import utf8
 from rollcall.schemas import USER_LEAVES
 
@@ -23,8 +25,9 @@ def message_shapes(messages: DataFrame) -> DataFrame:
     boolean or null. Grouping happens in the JVM, so only one example of each shape reaches Python.
     """
     text = utf8("msg_value")
-    # The variant parser refuses repeated member names. Such a message is a shape of its own.
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json(text)), F.when(text.contains("{"), text))
+    # The variant parser refuses repeated member names. Such an object is a shape of its own, and all junk is one.
+    is_object = was_object(parse_object(text, StructType()))
+    shape = F.coalesce(F.schema_of_variant(F.try_parse_json(text)), F.when(is_object, text))
     return (
         messages.groupBy(shape.alias("shape"))
         .agg(
@@ -33,7 +36,8 @@ def message_shapes(messages: DataFrame) -> DataFrame:
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
         )
-        .select(_members(F.col("example")).alias("members"), "message_count", "first_seen", "last_seen")
+        .withColumn("members", _members(F.when(F.isnotnull("shape"), F.col("example"))))
+        .select("members", "message_count", "first_seen", "last_seen")
     )
 
 
