@@ -74,17 +74,18 @@ class LineIndex:
 
     def counts(self) -> DataFrame:
         """For each ``hash``, the number of ``documents`` in all batches. There must have been a batch."""
-        return self._union(self.runs).drop("owner")
+        return self._merge(self.runs).drop("owner")
 
     def _compact(self) -> None:
         while len(full := [run for run in self.runs if run.level == self.runs[-1].level]) >= self._fan_in:
-            draft = self._draft(self._union(full))
+            draft = self._draft(self._merge(full))
             self.runs[-len(full) :] = [self._publish(draft, full[0].first, full[-1].last, full[0].level + 1)]
             for run in self._written.intersection(full):
                 (self._folder / run.name).remove()
 
-    def _union(self, runs: list[Run]) -> DataFrame:
-        return _merged(reduce(DataFrame.union, [self._read(self._folder / run.name) for run in runs]))
+    def _merge(self, runs: list[Run]) -> DataFrame:
+        """The runs are read in one scan. A union of bucketed scans claims to keep the buckets, but does not."""
+        return _merged(self._read(self._folder / f"{{{','.join(run.name for run in runs)}}}"))
 
     def _read(self, folder: SharedPath) -> DataFrame:
         schema = StructType.fromDDL("hash binary, documents long, owner long")

@@ -39,6 +39,8 @@ def test_runs_are_compacted_by_level_and_survive_reopening(spark, tmp_path):
     earlier = {path.name for path in tmp_path.iterdir()}
     assert earlier == {run.name for run in index.runs}
     assert "Exchange" not in plan_of(index.counts())
+    assert sorted(row.documents for row in index.counts().collect()) == [1, 1, 2, 2, 3]
+    assert spark.read.parquet(str(tmp_path / index.runs[0].name)).count() == 4
 
     assert add(LineIndex(spark, str(tmp_path), fan_in=2), 3) == 1
     reopened = LineIndex(spark, str(tmp_path), fan_in=2)
