@@ -63,13 +63,32 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
-def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct value, in ascending order of the values, and each value's place among them."""
-    order = np.argsort(values)
-    offsets = run_offsets(values[order])
-    places = np.empty(len(values), np.int32)
-    places[order] = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-    return order[offsets[:-1]], places
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit numbers, and the sorted numbers.
+
+    Sorting is much faster than ``argsort``, so each position rides in the low bits of its hash. Only
+    if two hashes differ in nothing but those bits is there anything left to put right.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes.view(np.uint64) & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low_bits).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        correction = np.argsort(ascending, kind="stable")
+        return order[correction], ascending[correction]
+    return order, ascending
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct hash, in ascending order of the hashes, and each hash's place among them."""
+    order, ascending = sort_hashes(hashes)
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return order[is_new], places
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

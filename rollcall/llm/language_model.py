@@ -13,6 +13,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -79,49 +80,66 @@ class _Smoothing(NamedTuple):
 
 
 class _Grams(NamedTuple):
-    """The distinct n-grams of one length on a tape, in the order of their hashes."""
+    """The distinct n-grams of one length on a tape, numbered in the order of their hashes."""
 
-    hashes: np.ndarray
-    counts: np.ndarray  # occurrences in the tape's training texts
-    token: np.ndarray  # the last token, by its place among the unigrams
-    history: np.ndarray | None = None  # the n-gram without its last token, by its place among the shorter ones
-    suffix: np.ndarray | None = None  # the same, without its first token
+    hashes: np.ndarray  # for each token, the hash of the n-gram that ends with it
+    ends: np.ndarray  # for each n-gram, a token with which it ends
+    numbers: np.ndarray  # for each token, the number of the n-gram that ends with it
+
+
+class _Tokens:
+    """A tape's tokens. Before the first comes the last, which is a boundary like that before any text."""
+
+    def __init__(self, tape: Tape):
+        self._hashes = np.insert(tape.vocabulary[tape.codes], np.cumsum(tape.lengths), _BOUNDARY)
+        self._positions = arrays.ranges(0, tape.lengths + 1)
+        self._ending = [self._hashes]
+
+    def reach(self, length: int) -> np.ndarray:
+        """Which tokens end an n-gram of this length that lies within their own text."""
+        return self._positions >= length - 2
+
+    def grams(self, length: int) -> _Grams:
+        """All n-grams that reach into another text are given one hash, and must not be counted."""
+        while len(self._ending) < length:
+            self._ending.append(arrays.chain(np.roll(self._ending[-1], 1), self._hashes))
+        hashes = self._ending[length - 1] * self.reach(length)
+        return _Grams(hashes, *arrays.distinct(hashes))
 
 
 class _Automaton:
     """The states and arcs that one tape can reach. Weights are log10 probabilities."""
 
     def __init__(self, levels: list[_Grams], totals: list[Totals], smoothing: _Smoothing):
-        self._memory = len(levels) - 1
-        first_state = 1 + arrays.offsets_of([len(level.hashes) for level in levels[:-1]])
+        tokens, self._width, self._memory = levels[0].numbers, len(levels[0].ends), len(levels) - 1
+        first_state = 1 + arrays.offsets_of([len(level.ends) for level in levels[:-1]])
         self._failure_target = np.full(first_state[-1], _ROOT, np.int32)
         self._failure_weight = np.zeros(first_state[-1])
-        self._width = len(levels[0].hashes)
 
         mass = smoothing.tokens + smoothing.pseudo_count * (smoothing.words + 1)
         chance = (totals[0].of(_COUNT) + smoothing.pseudo_count) / mass
         self.root_weights = np.log10(chance)
-        source = target = np.full(self._width, _ROOT)
+        label, target = self._label(_ROOT, np.arange(self._width)), np.full(self._width, _ROOT, np.int32)
         seen, arcs = np.ones(self._width, bool), []
         for depth, level in enumerate(levels):
             if depth:
+                history, suffix = levels[depth - 1].numbers[level.ends - 1], levels[depth - 1].numbers[level.ends]
                 discount, counts = smoothing.discounts[depth - 1], totals[depth].of(_COUNT)
                 visits, followers = np.maximum(totals[depth - 1].of(_COUNT), 1), totals[depth - 1].of(_FOLLOWERS)
                 spared = np.where(followers > 0, discount * followers / visits, 1)
                 self._failure_weight[first_state[depth - 1] : first_state[depth]] = np.log10(spared)
-                own = np.maximum(counts - discount, 0) / visits[level.history]
-                chance = own + spared[level.history] * chance[level.suffix]
-                source, target, seen = first_state[depth - 1] + level.history, target[level.suffix], counts > 0
+                chance = np.maximum(counts - discount, 0) / visits[history] + spared[history] * chance[suffix]
+                label = self._label(first_state[depth - 1] + history, tokens[level.ends])
+                target, seen = target[suffix], counts > 0
             if depth < self._memory:
                 # An n-gram that something follows is a state. Its failure arc goes where its suffix leads.
-                states = np.arange(first_state[depth], first_state[depth + 1])
-                self._failure_target[states] = target
-                target = np.where(totals[depth].of(_FOLLOWERS) > 0, states, target)
-            arcs.append((self._label(source, level.token)[seen], target[seen].astype(np.int32), np.log10(chance[seen])))
+                first, end = first_state[depth : depth + 2]
+                self._failure_target[first:end] = target
+                target = np.where(totals[depth].of(_FOLLOWERS) > 0, np.arange(first, end, dtype=np.int32), target)
+            arcs.append((label[seen], target[seen], np.log10(chance[seen])))
 
-        labels, targets, weights = map(np.concatenate, zip(*arcs))
-        by_label = np.argsort(labels)
-        self._labels, self._targets, self._weights = labels[by_label], targets[by_label], weights[by_label]
+        labels, self._targets, self._weights = map(np.concatenate, zip(*arcs))
+        self._arcs = pd.Index(labels)
 
     def weigh(self, tokens: np.ndarray) -> np.ndarray:
         """The weight of each token in a traversal from left to right.
@@ -136,55 +154,33 @@ class _Automaton:
         for step, weight in enumerate(weights):
             token, waiting = padded[step::_LANE_TOKENS], np.arange(lanes)
             while len(waiting):
-                wanted = self._label(states[waiting], token[waiting])
-                arcs = np.minimum(np.searchsorted(self._labels, wanted), len(self._labels) - 1)
-                found = self._labels[arcs] == wanted
-                weight[waiting] += np.where(found, self._weights[arcs], self._failure_weight[states[waiting]])
-                states[waiting] = np.where(found, self._targets[arcs], self._failure_target[states[waiting]])
+                state = states[waiting]
+                arcs = self._arcs.get_indexer(self._label(state, token[waiting]))
+                found = arcs >= 0
+                weight[waiting] += np.where(found, self._weights[arcs], self._failure_weight[state])
+                states[waiting] = np.where(found, self._targets[arcs], self._failure_target[state])
                 waiting = waiting[~found]
         return weights[self._memory :].T.ravel()[: len(tokens)]
 
-    def _label(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
+    def _label(self, state: np.ndarray | int, token: np.ndarray) -> np.ndarray:
         return state * self._width + token
 
 
-def _ngrams(tape: Tape, order: int) -> tuple[np.ndarray, list[_Grams]]:
-    """A tape's tokens, and its n-grams of each length up to ``order``. None reaches into another text."""
-    hashes = np.append(tape.vocabulary, np.uint64(_BOUNDARY))
-    chosen, places = arrays.distinct(hashes)
-    hashes = hashes[chosen]
-    tokens = np.insert(places[tape.codes], np.cumsum(tape.lengths), _BOUNDARY)
-    training = np.repeat(~tape.tags.field("held_out").to_numpy(zero_copy_only=False), tape.lengths + 1)
-    levels = [_Grams(hashes, np.bincount(tokens[training], minlength=len(hashes)), np.arange(len(hashes)))]
-
-    position, ending = arrays.ranges(0, tape.lengths + 1), tokens
-    for length in range(2, order + 1):
-        ends = np.flatnonzero(position >= length - 2)
-        # Before the first token comes the last one, which is a boundary too.
-        history = ending[ends - 1]
-        longer = arrays.chain(levels[-1].hashes[history], hashes[tokens[ends]])
-        chosen, places = arrays.distinct(longer)
-        counts = np.bincount(places[training[ends]], minlength=len(chosen))
-        levels.append(_Grams(longer[chosen], counts, tokens[ends[chosen]], history[chosen], ending[ends[chosen]]))
-        ending = np.zeros_like(tokens)
-        ending[ends] = places
-    return tokens, levels
-
-
 def _count(length: int, tape: Tape, longer: list[Totals]) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram of a length: its occurrences, and this tape's share of the different tokens after it."""
-    _, levels = _ngrams(tape, length + len(longer))
-    level = levels[length - 1]
-    values = [level.counts]
+    tokens = _Tokens(tape)
+    hashes, ends, numbers = tokens.grams(length)
+    training = np.repeat(~tape.tags.field("held_out").to_numpy(zero_copy_only=False), tape.lengths + 1)
+    values = [np.bincount(numbers[training & tokens.reach(length)], minlength=len(ends))]
     for totals in longer:
-        reported = totals.elected & (totals.of(_COUNT) > 0)
-        values.append(np.bincount(levels[length].history[reported], minlength=len(level.hashes)))
-    return level.hashes, np.column_stack(values)
+        reported = tokens.grams(length + 1).ends[totals.elected & (totals.of(_COUNT) > 0)]
+        values.append(np.bincount(numbers[reported - 1], minlength=len(ends)))
+    return hashes[ends], np.column_stack(values)
 
 
 def _score(smoothing: _Smoothing, tape: Tape, totals: list[Totals]) -> pa.Table:
-    tokens, levels = _ngrams(tape, len(totals))
-    automaton = _Automaton(levels, totals, smoothing)
+    levels = list(map(_Tokens(tape).grams, range(1, len(totals) + 1)))
+    tokens, automaton = levels[0].numbers, _Automaton(levels, totals, smoothing)
     starts = arrays.offsets_of(tape.lengths + 1)[:-1]
     known = (totals[0].of(_COUNT) > 0).astype(np.int64)
     return pa.table(
