@@ -117,15 +117,15 @@ class _Automaton:
         self._failure_weight = np.zeros(first_state[-1])
 
         mass = smoothing.tokens + smoothing.pseudo_count * (smoothing.words + 1)
-        chance = (totals[0].of(_COUNT) + smoothing.pseudo_count) / mass
+        chance = (totals[0].sums[_COUNT] + smoothing.pseudo_count) / mass
         self.root_weights = np.log10(chance)
         label, target = self._label(_ROOT, np.arange(self._width)), np.full(self._width, _ROOT, np.int32)
         seen, arcs = np.ones(self._width, bool), []
         for depth, level in enumerate(levels):
             if depth:
                 history, suffix = levels[depth - 1].numbers[level.ends - 1], levels[depth - 1].numbers[level.ends]
-                discount, counts = smoothing.discounts[depth - 1], totals[depth].of(_COUNT)
-                visits, followers = np.maximum(totals[depth - 1].of(_COUNT), 1), totals[depth - 1].of(_FOLLOWERS)
+                discount, counts = smoothing.discounts[depth - 1], totals[depth].sums[_COUNT]
+                visits, followers = np.maximum(totals[depth - 1].sums[_COUNT], 1), totals[depth - 1].sums[_FOLLOWERS]
                 spared = np.where(followers > 0, discount * followers / visits, 1)
                 self._failure_weight[first_state[depth - 1] : first_state[depth]] = np.log10(spared)
                 chance = np.maximum(counts - discount, 0) / visits[history] + spared[history] * chance[suffix]
@@ -135,7 +135,7 @@ class _Automaton:
                 # An n-gram that something follows is a state. Its failure arc goes where its suffix leads.
                 first, end = first_state[depth : depth + 2]
                 self._failure_target[first:end] = target
-                target = np.where(totals[depth].of(_FOLLOWERS) > 0, np.arange(first, end, dtype=np.int32), target)
+                target = np.where(totals[depth].sums[_FOLLOWERS] > 0, np.arange(first, end, dtype=np.int32), target)
             arcs.append((label[seen], target[seen], np.log10(chance[seen])))
 
         labels, self._targets, self._weights = map(np.concatenate, zip(*arcs))
@@ -173,7 +173,7 @@ def _count(length: int, tape: Tape, longer: list[Totals]) -> tuple[np.ndarray, n
     training = np.repeat(~tape.tags.field("held_out").to_numpy(zero_copy_only=False), tape.lengths + 1)
     values = [np.bincount(numbers[training & tokens.reach(length)], minlength=len(ends))]
     for totals in longer:
-        reported = tokens.grams(length + 1).ends[totals.elected & (totals.of(_COUNT) > 0)]
+        reported = tokens.grams(length + 1).ends[totals.elected & (totals.sums[_COUNT] > 0)]
         values.append(np.bincount(numbers[reported - 1], minlength=len(ends)))
     return hashes[ends], np.column_stack(values)
 
@@ -182,7 +182,7 @@ def _score(smoothing: _Smoothing, tape: Tape, totals: list[Totals]) -> pa.Table:
     levels = list(map(_Tokens(tape).grams, range(1, len(totals) + 1)))
     tokens, automaton = levels[0].numbers, _Automaton(levels, totals, smoothing)
     starts = arrays.offsets_of(tape.lengths + 1)[:-1]
-    known = (totals[0].of(_COUNT) > 0).astype(np.int64)
+    known = (totals[0].sums[_COUNT] > 0).astype(np.int64)
     return pa.table(
         {
             "doc_id": tape.tags.field("doc_id"),

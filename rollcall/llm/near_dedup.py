@@ -190,7 +190,7 @@ def _verified(
 
 def _profile_tape(settings: MinHashSettings, texts: int, tape: Tape, totals: list[Totals]) -> pa.Table:
     entries = shingles_of(tape, settings.shingle_words)
-    holders = totals[0].sums[entries.shingle]
+    holders = totals[0].sums[0][entries.shingle]
     smoothing = 1 + settings.idf_smoothing * texts
     rarity = 1 + np.log((texts + smoothing) / (holders + smoothing))
     weights = ((1 + np.log(entries.frequency)) * rarity).astype(np.float32)

@@ -24,6 +24,10 @@ from rollcall.workspace import FREE_SHUFFLES, intermediate_folder, materialize
 TAPE_BYTES = 5 << 20
 _BUCKET_KEYS = 1 << 20
 
+# Nearly all counts are small, so they travel as one byte each. This byte stands for a count that is listed apart.
+_LARGE = 255
+_COUNTS = "small binary, large binary"
+
 # Parquet options for rows of megabytes: small row groups, whose size is checked after every row.
 _LARGE_ROWS = {
     "compression": "zstd",
@@ -45,14 +49,9 @@ class Tape(NamedTuple):
 class Totals(NamedTuple):
     """The answer to one tape, in the order of the keys that it sent."""
 
-    sums: np.ndarray
-    values_per_key: int
+    sums: list[np.ndarray]  # for each count that was sent with the keys, its sums over all tapes
     elected: np.ndarray  # true in exactly one of the tapes that sent a key
 
-    def of(self, value: int) -> np.ndarray:
-        """For each key, the sum over all tapes of one of its values."""
-        return self.sums[value :: self.values_per_key]
-
 
 class Tapes:
     """The ``text`` of some rows as stored tapes, each text with its ``tag``. ``fold`` changes the case."""
@@ -92,11 +91,11 @@ class Tapes:
     def tally(
         self, count: Callable[[Tape, list[Totals]], tuple[np.ndarray, np.ndarray]], *earlier: DataFrame
     ) -> DataFrame:
-        """Add up values by key over all tapes, and store the answers for ``apply`` or a later tally.
+        """Add up counts by key over all tapes, and store the answers for ``apply`` or a later tally.
 
         ``count`` gets a tape and its totals from the ``earlier`` tallies. It returns distinct
-        64-bit hashes in ascending order, and a row of values for each. The result's columns
-        ``total``, ``seen``, ``once`` and ``twice`` add up to the first value's sum over all keys, and
+        64-bit hashes in ascending order, and a row of counts for each. The result's columns
+        ``total``, ``seen``, ``once`` and ``twice`` add up to the first count's sum over all keys, and
         to the number of keys for which its sum is positive, 1 and 2.
         """
         buckets = np.uint64(self._buckets)
@@ -110,12 +109,12 @@ class Tapes:
                     "bucket": bucket[offsets[:-1]],
                     "tape": np.full(len(offsets) - 1, number),
                     "keys": arrays.as_blobs(keys, offsets),
-                    "values": arrays.as_blobs(values.astype(np.int32), offsets),
+                    **_packed(values, offsets),
                 }
             )
 
-        requests = self._each(send, "bucket long, tape long, keys binary, values binary", earlier)
-        schema = "bucket long, tape long, sums binary, elected binary, total long, seen long, once long, twice long"
+        requests = self._each(send, f"bucket long, tape long, keys binary, {_COUNTS}", earlier)
+        schema = f"bucket long, tape long, width long, {_COUNTS}, total long, seen long, once long, twice long"
         return materialize(requests.groupBy("bucket").applyInArrow(_answer, schema), "totals", **_LARGE_ROWS)
 
     def _each(
@@ -131,7 +130,7 @@ class Tapes:
         if not tallies:
             return tapes.applyInArrow(lambda row: run(row, None), schema)
         answers, *others = (
-            rows.select("tape", "bucket", "sums", "elected", F.lit(tally).alias("tally"))
+            rows.select("tape", "bucket", "width", "small", "large", F.lit(tally).alias("tally"))
             for tally, rows in enumerate(tallies)
         )
         for other in others:
@@ -148,25 +147,45 @@ def _tape(row: pa.Table) -> Tape:
     )
 
 
-def _totals(answers: pa.Table) -> Totals:
-    answers = answers.sort_by("bucket")
-    elected = arrays.from_blobs(answers["elected"], bool)
-    sums = arrays.from_blobs(answers["sums"], np.int64)
-    return Totals(sums, len(sums) // len(elected) if len(elected) else 1, elected)
+def _packed(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Segments of rows of counts, as two columns."""
+    large = np.flatnonzero(counts >= _LARGE)
+    large_offsets = np.searchsorted(large, offsets * (counts.size // len(counts)))
+    return {
+        "small": arrays.as_blobs(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        "large": arrays.as_blobs(counts.ravel()[large].astype(np.int64), large_offsets),
+    }
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    counts = arrays.from_blobs(rows["small"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = arrays.from_blobs(rows["large"], np.int64)
+    return counts
 
 
 def _answer(requests: pa.Table) -> pa.Table:
+    """Add up one bucket. The lowest bit of a key's first sum tells a tape that it is elected."""
     keys = arrays.from_blobs(requests["keys"], np.uint64)
-    values = arrays.from_blobs(requests["values"], np.int32).reshape(len(keys), -1)
     offsets = arrays.offsets_of(arrays.blob_lengths(requests["keys"], np.uint64))
     chosen, places = arrays.distinct(keys)
-    sums = np.column_stack([np.bincount(places, column) for column in values.T]).astype(np.int64)
-    elected = np.zeros(len(keys), bool)
-    elected[chosen] = True
-    answers = requests.select(["bucket", "tape"])
-    answers = answers.append_column("sums", arrays.as_blobs(sums.take(places, axis=0), offsets))
-    answers = answers.append_column("elected", arrays.as_blobs(elected, offsets))
-    counts, first_row = sums[:, 0], np.arange(len(answers)) == 0
-    for name, terms in {"total": counts, "seen": counts > 0, "once": counts == 1, "twice": counts == 2}.items():
-        answers = answers.append_column(name, pa.array(first_row * int(terms.sum())))
-    return answers
+    columns = _unpacked(requests).reshape(len(keys), -1).T
+    counts, *others = (np.bincount(places, column).astype(np.int64) for column in columns)
+    sums = np.column_stack([counts * 2, *others]).take(places, axis=0)
+    sums[chosen, 0] += 1
+
+    first_row = np.arange(len(requests)) == 0
+    figures = {"total": counts, "seen": counts > 0, "once": counts == 1, "twice": counts == 2}
+    return pa.table(
+        {
+            "bucket": requests["bucket"],
+            "tape": requests["tape"],
+            "width": np.full(len(requests), len(columns)),
+            **_packed(sums, offsets),
+            **{name: first_row * int(terms.sum()) for name, terms in figures.items()},
+        }
+    )
+
+
+def _totals(answers: pa.Table) -> Totals:
+    sums = _unpacked(answers.sort_by("bucket")).reshape(-1, answers["width"][0].as_py()).T
+    return Totals([sums[0] >> 1, *sums[1:]], sums[0] & 1 == 1)
