@@ -17,7 +17,7 @@ from rollcall.workspace import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, learned from the folder's labels, rejects. Without labels all rows stay."""
-    return jobs.quality_model(spark, docs, sf_dir).keep_good(docs)
+    return jobs.quality_model(spark, sf_dir).keep_good(docs)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,8 +54,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of a third of the documents are held out for testing."""
-    docs = _texts(spark, data_dir)
-    scored = quality_model(spark, docs, data_dir).score(docs)
+    scored = quality_model(spark, data_dir).score(_texts(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -91,9 +90,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier learned from those of the folder's labels that are not held out."""
-    return train_quality_model(docs, read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3)))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier learned from the folder's documents and those of their labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3))
+    return train_quality_model(_texts(spark, data_dir), labels)
 
 
 def training_mix(docs: DataFrame) -> Mix:
