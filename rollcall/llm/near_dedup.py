@@ -10,7 +10,8 @@ listing the pairs in a band's bucket, so thousands of near copies cost no more t
 3. Each bucket's most ordinary text is its pivot. Every text is verified against the pivot with which
    it shares the most bands. The texts linked to one pivot form a *star*.
 4. Only buckets that hold several stars can hide more links. Their texts are verified against the other
-   stars there, in blocks. An exact filter on rare shingles leaves out those that share only boilerplate.
+   stars there, in blocks. Exact bounds from rare shingles leave out what cannot reach the threshold,
+   such as texts that share only boilerplate, and copies with too many edits.
 """
 
 from functools import partial
@@ -28,11 +29,11 @@ from rollcall.llm.tapes import TAPE_BYTES, Tape, Tapes, Totals
 from rollcall.llm.weighted_minhash import WeightedSampler, shingles_of
 from rollcall.operators.components import connected_components
 from rollcall.operators.skew import counted_join, salt_by_counts
-from rollcall.workspace import materialize, materialize_measured
+from rollcall.workspace import materialize, materialize_alone, materialize_measured
 
 _PROFILE = (
     "digest binary, total double, private double, rarity double, "
-    "shingles binary, weights binary, bands array<long>, rare array<long>, core long"
+    "shingles binary, weights binary, bands array<long>, rare array<long>, reach array<double>"
 )
 _VECTOR = ("node", "total", "private", "shingles", "weights", "bands")
 # Weights have single precision. A similarity that equals the threshold must not be lost to their rounding.
@@ -82,7 +83,8 @@ def _decide(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         raise ValueError("the threshold must be above 0 and at most 1, and shingles and bands must not be empty")
     digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
     texts = docs.select(text_of().alias("text")).distinct().withColumn("tag", digest)
-    components = _components(_profiles(texts, settings), settings)
+    profiles = materialize_alone(docs.sparkSession, "profiles", lambda: _profiles(texts, settings))
+    components = _components(profiles, settings)
 
     rows = keyed(docs).select("key", text_of("doc.text").alias("text"))
     rows = materialize(rows.select("key", digest.alias("digest"), F.monotonically_increasing_id().alias("row")), "rows")
@@ -108,7 +110,7 @@ def _profiles(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 
     tapes = Tapes(texts, pc.utf8_lower, settings.tape_bytes)
     profiles = tapes.apply(partial(_profile_tape, settings, tapes.texts), _PROFILE, tapes.tally(count_holders))
-    return materialize(profiles.withColumn("node", F.monotonically_increasing_id()), "profiles")
+    return profiles.withColumn("node", F.monotonically_increasing_id())
 
 
 def _components(profiles: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -123,11 +125,13 @@ def _components(profiles: DataFrame, settings: MinHashSettings) -> DataFrame:
 
     # A pivot can itself belong to another star.
     links = stars.select("star").distinct().select(F.col("star").alias("node"), F.col("star").alias("host"))
-    contested, count = materialize_measured(_contested(profiles, stars, settings), "contested", F.count("*"))
+    contested = materialize(_contested(profiles, stars, settings), "contested")
+    visits, count = materialize_measured(_visits(contested), "visits", F.count("*"))
     if count:
+        block = ["host", "block"]
         hosts = contested.select("node", F.col("star").alias("host"), "block")
-        visits = materialize(_visits(contested), "visits")
-        links = links.union(_verified(visits, hosts, ["host", "block"], profiles, settings))
+        hosts = hosts.join(visits.select(*block).distinct(), block)
+        links = links.union(_verified(visits, hosts, block, profiles, settings))
     merged = connected_components(links.join(stars, "node").select(F.col("star").alias("a"), F.col("host").alias("b")))
     labelled = counted_join(stars, merged.withColumnRenamed("node", "star"), ["star"], "left")
     return labelled.select("digest", F.coalesce("component", "star").alias("component"))
@@ -145,36 +149,46 @@ def _pivots(profiles: DataFrame) -> DataFrame:
 
 def _contested(profiles: DataFrame, stars: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The nodes that share a bucket with another star, each with its rare shingles and a ``block`` of its star."""
-    entries = profiles.select("node", "bands").join(stars, "node").select("node", "star", F.explode("bands").alias("band"))
+    banded = profiles.select("node", "bands").join(stars, "node")
+    entries = banded.select("node", "star", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg((F.min("star") < F.max("star")).alias("mixed"), F.count("*").alias("count"))
     mixed = materialize(buckets.where("mixed"), "mixed-buckets")
     nodes = counted_join(entries, mixed, ["band"], "left_semi", mixed).select("node").distinct()
     blocks = stars.groupBy("star").agg(F.ceil(F.sum("size") / settings.block_shingles).alias("blocks"))
-    placed = counted_join(stars, blocks, ["star"]).select("node", "star", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    return placed.join(nodes, "node").join(profiles.select("node", "rare", "core"), "node")
+    block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
+    placed = counted_join(stars, blocks, ["star"]).select("node", "star", block)
+    return placed.join(nodes, "node").join(profiles.select("node", "total", "rare", "reach"), "node")
 
 
 def _visits(contested: DataFrame) -> DataFrame:
     """The blocks of other stars in which a ``node`` can have a link, as ``host`` and ``block``.
 
-    Take the rarest shingle that two linked texts share. It is among the ``rare`` ones of both, and
-    among the first ``core`` of those in the lighter text (Xiao and others, WWW 2008). At each shingle,
-    the largest star only receives visits, so its members never meet each other again.
+    Take the rarest shingle that two linked texts share. It is among the ``rare`` ones of both, and the
+    weight of each text is within the other's ``reach`` at that shingle (Xiao and others, WWW 2008). At
+    each shingle, the largest star only receives visits, so its members never meet each other again.
+    Among the others the lighter text receives the visit, so it must be within its own reach.
     """
-    entries = contested.select("*", F.posexplode("rare").alias("place", "shingle"))
-    entries = entries.select("shingle", "star", "block", "node", (F.col("place") < F.col("core")).alias("in_core"))
-    by_star = entries.groupBy("shingle", "star").count()
+    rare = F.inline(F.arrays_zip(F.col("rare").alias("shingle"), "reach"))
+    entries = contested.select("star", "block", "node", "total", rare)
+    extremes = F.min("total").alias("lightest"), F.max("reach").alias("widest")
+    within_reach = (F.col("reach") >= F.col("lightest")) & (F.col("total") <= F.col("widest"))
+
+    by_star = entries.groupBy("shingle", "star").agg(
+        F.count("*").alias("count"), F.min("total").alias("total"), F.max("reach").alias("reach")
+    )
     places = by_star.groupBy("shingle").agg(
-        F.max_by("star", "count").alias("largest"), F.sum("count").alias("count"), F.count("*").alias("stars")
+        F.count("*").alias("stars"),
+        F.max_by("star", "count").alias("largest"),
+        F.sum("count").alias("count"),
+        *extremes,
     )
-    places = materialize(places.where("stars > 1"), "meeting-places")
-    entries = counted_join(entries, places.select("shingle", "largest"), ["shingle"], counts=places)
-    entries = materialize(entries.withColumn("largest", F.col("star") == F.col("largest")), "meetings")
+    places = materialize(places.where("stars > 1").drop("stars"), "meeting-places")
+    present = counted_join(entries, places.drop("count"), ["shingle"], counts=places).where(within_reach)
+    present = materialize(present.select(*entries.columns, "largest"), "meetings")
 
-    hosts = entries.where("largest OR in_core").groupBy("shingle", F.col("star").alias("host"), "block")
-    hosts = hosts.agg(F.max("in_core").alias("host_in_core"))
-    met = counted_join(entries.where("NOT largest").drop("block"), hosts, ["shingle"], counts=places)
-    return met.where("star != host AND (in_core OR host_in_core)").select("node", "host", "block").distinct()
+    hosts = present.where("star = largest OR total <= reach").groupBy("shingle", F.col("star").alias("host"), "block")
+    met = counted_join(present.where("star != largest").drop("block"), hosts.agg(*extremes), ["shingle"])
+    return met.where(within_reach).where("star != host").select("node", "host", "block").distinct()
 
 
 def _verified(
@@ -189,6 +203,7 @@ def _verified(
 
 
 def _profile_tape(settings: MinHashSettings, texts: int, tape: Tape, totals: list[Totals]) -> pa.Table:
+    """A profile has its shared ``shingles`` rarest first, and its ``total`` and ``private`` weight."""
     entries = shingles_of(tape, settings.shingle_words)
     holders = totals[0].sums[0][entries.shingle]
     smoothing = 1 + settings.idf_smoothing * texts
@@ -200,24 +215,26 @@ def _profile_tape(settings: MinHashSettings, texts: int, tape: Tape, totals: lis
 
     sampler = WeightedSampler(settings.bands * settings.band_samples, settings.seed)
     offsets, digests = arrays.run_offsets(entries.text), tape.tags.take(eligible)
-    columns = {name: [] for name in ("rarity", "shingles", "weights", "bands", "rare", "core")}
+    columns = {name: [] for name in ("rarity", "shingles", "weights", "bands", "rare", "reach")}
     for text, digest in zip(eligible, digests.to_pylist()):
         own = np.arange(offsets[text], offsets[text + 1])
         shared = own[holders[own] > 1]
         shared = shared[np.argsort(holders[shared], kind="stable")]
         hashes, weight = entries.hashes[entries.shingle[shared]], weights[shared]
-        rarer = private[text] + np.cumsum(weight, dtype=np.float64) - weight
+        # A partner that lacks all rarer shingles shares at most the rest, which limits how heavy it may be.
+        rest = np.cumsum(weight[::-1], dtype=np.float64)[::-1]
+        rest = rest[rest >= threshold * total[text]]
         columns["rarity"].append(-np.log(holders[own]).mean())
         columns["shingles"].append(hashes.tobytes())
         columns["weights"].append(weight.tobytes())
-        columns["rare"].append(hashes[rarer <= (1 - threshold) * total[text]].view(np.int64))
-        columns["core"].append(np.count_nonzero(rarer <= (1 - threshold) / (1 + threshold) * total[text]))
+        columns["rare"].append(hashes[: len(rest)].view(np.int64))
+        columns["reach"].append(rest * (1 + threshold) / threshold - total[text])
         if private[text]:
             # All private shingles act as one element. That changes no similarity with another text.
             hashes, weight = np.append(hashes, np.frombuffer(digest, np.uint64, 1)), np.append(weight, private[text])
         columns["bands"].append(sampler.bands(hashes, weight, settings.bands))
 
-    types = (pa.float64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64())
+    types = (pa.float64(), pa.binary(), pa.binary(), *map(pa.list_, [pa.int64(), pa.int64(), pa.float64()]))
     described = {name: pa.array(values, kind) for (name, values), kind in zip(columns.items(), types)}
     return pa.table({"digest": digests, "total": total[eligible], "private": private[eligible], **described})
 
