@@ -1,8 +1,6 @@
 """Reading and writing JSON text."""
 
-import operator
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +11,8 @@ FAULT = "_faulty_text"
 
 _READ_OPTIONS = {"columnNameOfCorruptRecord": FAULT, "allowNonNumericNumbers": "false"}
 
-# What may be a fraction in the parser's own spelling, alone or inside an object or array.
-_RESPELLED = r"\A(?:-?(?:\d+\.\d|Infinity)|[\[{])"
+# A line that may be a fraction in the parser's own spelling, or an object or array that holds one.
+_RESPELLED = r"\n(?:-?(?:\d+\.\d|Infinity)|[\[{])"
 
 # Two noncharacters that mark a string as a number in quotes.
 _MARK = "\ufdd0\ufdd1"
@@ -39,9 +37,9 @@ def parse_exactly(text: Column, schema: StructType) -> Column:
     def settled(first: Column) -> Column:
         # The variant parser refuses repeated names.
         repeats = first[FAULT].isNotNull() & F.try_parse_json(first[FAULT]).isNull()
-        in_doubt = reduce(operator.or_, [leaf.rlike(_RESPELLED) for leaf in _text_leaves(first, schema)], repeats)
-        again = _read_again(quote_numbers(text), first, schema).withField(FAULT, first[FAULT])
-        return F.when(in_doubt & was_object(first), again).otherwise(first)
+        respelled = F.concat_ws("\n", F.lit(""), *_text_leaves(first, schema)).rlike(_RESPELLED)
+        again = _read_again(quote_numbers(text), first, schema, first[FAULT].alias(FAULT))
+        return F.when((respelled | repeats) & was_object(first), again).otherwise(first)
 
     return _with_value(parse_object(text, schema), settled)
 
@@ -89,19 +87,21 @@ def _text_leaves(value: Column, data_type: DataType) -> Iterator[Column]:
             yield from _text_leaves(value[field.name], field.dataType)
 
 
-def _read_again(quoted: Column, first: Column, schema: StructType) -> Column:
-    """An object's fields. Any value fits a text field, so that each name's last value is the one read."""
+def _read_again(quoted: Column, first: Column, schema: StructType, *extra: Column) -> Column:
+    """An object's fields, and ``extra``. Any value fits a text field, so each name's last value is the one read."""
 
     def converted(text: Column, field: StructField) -> Column:
         if isinstance(field.dataType, StructType):
-            return F.when(text.startswith("{"), _read_again(text, first[field.name], field.dataType))
+            # Only the first reading can tell an object from a string that looks like one.
+            is_object = text.startswith("{") & first[field.name].isNotNull()
+            return F.when(is_object, _read_again(text, first[field.name], field.dataType))
         if isinstance(field.dataType, NumericType):
             form = r"-?\d+" if isinstance(field.dataType, IntegralType) else ".+"
             return F.regexp_extract(text, rf"\A{_MARK}({form})\z", 1).try_cast(field.dataType)
         return unquote_numbers(text) if isinstance(field.dataType, StringType) else first[field.name]
 
     def fields(members: Column) -> Column:
-        return F.struct(*[converted(members[field.name], field).alias(field.name) for field in schema])
+        return F.struct(*[converted(members[field.name], field).alias(field.name) for field in schema], *extra)
 
     all_text = StructType([StructField(name, StringType()) for name in schema.names])
     return _with_value(F.from_json(quoted, all_text), fields)
