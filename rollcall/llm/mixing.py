@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.corpus import SPACE, WORD, keyed, text_of
 from rollcall.operators.skew import counted_join
+from rollcall.session import shuffle_partitions
 from rollcall.workspace import materialize, materialize_measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -137,8 +138,10 @@ class Mix:
         counts = self._shard_counts().withColumn("first_place", F.sum("count").over(within_shard) - F.col("count"))
         counts = materialize(counts, "shard-counts")
         counts = _with_start(counts, "count", _quotient(F.col("shard"), _SHARDS_PER_CELL), ["shard"])
-        slots = self._with_source(counts, "source_size", "quota", "blocks")
-        slots = slots.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        counts = self._with_source(counts, "source_size", "quota", "blocks")
+        # The counts are so few that Spark would give them to one task, and with them the work on all slots.
+        counts = counts.repartition(shuffle_partitions(counts.sparkSession), "shard")
+        slots = counts.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
 
         draw = F.col("start") + F.col("number")
         slots = slots.withColumns({"epoch": _quotient(draw, F.col("blocks")), "index": draw % F.col("blocks")})
