@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from rollcall.operators.sequences import BLOCK_OFFSETS_SETTING
 from rollcall.operators.skew import PIECE_ROWS_SETTING
 from rollcall.session import changed_settings
+from rollcall.streaming.tuning import LOCAL_CHECKPOINTS
 from tests.awkward import write_awkward_tables
 from tests.building import write_tables
 
@@ -23,6 +24,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         # Most generated code runs once on a few rows here, so optimizing it would only cost time.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config(map=LOCAL_CHECKPOINTS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
