@@ -5,13 +5,20 @@ joined word by word. Instead, texts are split once and stored as *tapes* of a fe
 counts its own n-grams and sends the sums to buckets of hashes. A bucket adds up what it gets and
 answers each tape with the totals. An n-gram thus travels once per tape however common it is, the
 tapes stay where they are, and no task holds more than one tape or one bucket at a time.
+
+With millions of tapes and buckets, a message would hold a single n-gram, and a common word's bucket
+would hear from every tape. Counts therefore travel through a butterfly of as many hops as it takes to
+keep the number of partners bounded. On the way there, a bucket adds up a group of senders and passes
+the sums on like a tape. On the way back, it deals the totals out to these senders.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -22,11 +29,15 @@ from rollcall.session import changed_settings, shuffle_partitions
 from rollcall.workspace import FREE_SHUFFLES, intermediate_folder, materialize
 
 TAPE_BYTES = 5 << 20
+# The most buckets that one sender writes to. Two hops serve a quadrillion words.
+FAN_OUT = 1 << 15
 _BUCKET_KEYS = 1 << 20
 
 # Nearly all counts are small, so they travel as one byte each. This byte stands for a count that is listed apart.
 _LARGE = 255
 _COUNTS = "small binary, large binary"
+_REQUESTS = f"bucket long, sender long, keys binary, {_COUNTS}"
+_ANSWERS = f"bucket long, sender long, width long, {_COUNTS}, total long, seen long, once long, twice long"
 
 # Parquet options for rows of megabytes: small row groups, whose size is checked after every row.
 _LARGE_ROWS = {
@@ -53,10 +64,48 @@ class Totals(NamedTuple):
     elected: np.ndarray  # true in exactly one of the tapes that sent a key
 
 
+class Hop(NamedTuple):
+    """A layer of buckets: one for each of so many ``groups`` of senders and so many ``ranges`` of hashes."""
+
+    groups: int
+    ranges: int
+
+    def requests(self, sender: int, group: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Ascending keys and their rows of counts, cut into one message per bucket."""
+        place = ((keys >> np.uint64(32)) * np.uint64(self.ranges) >> np.uint64(32)).astype(np.int64)
+        offsets = arrays.run_offsets(place)
+        return pa.table(
+            {
+                "bucket": group % self.groups * self.ranges + place[offsets[:-1]],
+                "sender": np.full(len(offsets) - 1, sender),
+                "keys": arrays.as_blobs(keys, offsets),
+                **_packed(counts, offsets),
+            }
+        )
+
+
+def butterfly(buckets: int, fan_out: int) -> list[Hop]:
+    """The fewest layers of at least so many buckets. Each has fewer groups and finer ranges than the one before."""
+    depth = 1
+    while fan_out**depth < buckets:
+        depth += 1
+    width = min(fan_out, math.ceil(buckets ** (1 / depth)))
+    return [Hop(groups=width ** (depth - hop), ranges=width**hop) for hop in range(1, depth + 1)]
+
+
 class Tapes:
     """The ``text`` of some rows as stored tapes, each text with its ``tag``. ``fold`` changes the case."""
 
-    def __init__(self, rows: DataFrame, fold: Callable[[pa.Array], pa.Array], tape_bytes: int = TAPE_BYTES):
+    def __init__(
+        self,
+        rows: DataFrame,
+        fold: Callable[[pa.Array], pa.Array],
+        tape_bytes: int = TAPE_BYTES,
+        fan_out: int = FAN_OUT,
+    ):
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
         def record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in arrays.text_slices(batch["text"], tape_bytes):
@@ -80,7 +129,7 @@ class Tapes:
             layout.write(tapes, folder, **_LARGE_ROWS)
         self._tapes = layout.read(spark, folder, tapes.schema)
         self.texts, words = (total or 0 for total in self._tapes.agg(F.sum("texts"), F.sum("words")).first())
-        self._buckets = max(shuffle_partitions(spark), (words + self.texts) // _BUCKET_KEYS)
+        self._hops = butterfly(max(shuffle_partitions(spark), (words + self.texts) // _BUCKET_KEYS), fan_out)
 
     def apply(
         self, function: Callable[[Tape, list[Totals]], pa.Table], schema: str, *tallies: DataFrame
@@ -98,24 +147,12 @@ class Tapes:
         ``total``, ``seen``, ``once`` and ``twice`` add up to the first count's sum over all keys, and
         to the number of keys for which its sum is positive, 1 and 2.
         """
-        buckets = np.uint64(self._buckets)
+        first_hop = self._hops[0]
 
         def send(number: int, tape: Tape, totals: list[Totals]) -> pa.Table:
-            keys, values = count(tape, totals)
-            bucket = ((keys >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
-            offsets = arrays.run_offsets(bucket)
-            return pa.table(
-                {
-                    "bucket": bucket[offsets[:-1]],
-                    "tape": np.full(len(offsets) - 1, number),
-                    "keys": arrays.as_blobs(keys, offsets),
-                    **_packed(values, offsets),
-                }
-            )
-
-        requests = self._each(send, f"bucket long, tape long, keys binary, {_COUNTS}", earlier)
-        schema = f"bucket long, tape long, width long, {_COUNTS}, total long, seen long, once long, twice long"
-        return materialize(requests.groupBy("bucket").applyInArrow(_answer, schema), "totals", **_LARGE_ROWS)
+            return first_hop.requests(number, xxhash.xxh3_64_intdigest(str(number).encode()), *count(tape, totals))
+
+        return _answered(self._each(send, _REQUESTS, earlier), self._hops)
 
     def _each(
         self, function: Callable[[int, Tape, list[Totals]], pa.Table], schema: str, tallies: tuple[DataFrame, ...]
@@ -130,12 +167,12 @@ class Tapes:
         if not tallies:
             return tapes.applyInArrow(lambda row: run(row, None), schema)
         answers, *others = (
-            rows.select("tape", "bucket", "width", "small", "large", F.lit(tally).alias("tally"))
+            rows.select("sender", "bucket", "width", "small", "large", F.lit(tally).alias("tally"))
             for tally, rows in enumerate(tallies)
         )
         for other in others:
             answers = answers.union(other)
-        return tapes.cogroup(answers.groupBy("tape")).applyInArrow(run, schema)
+        return tapes.cogroup(answers.groupBy("sender")).applyInArrow(run, schema)
 
 
 def _tape(row: pa.Table) -> Tape:
@@ -163,27 +200,64 @@ def _unpacked(rows: pa.Table) -> np.ndarray:
     return counts
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one bucket. The lowest bit of a key's first sum tells a tape that it is elected."""
-    keys = arrays.from_blobs(requests["keys"], np.uint64)
-    offsets = arrays.offsets_of(arrays.blob_lengths(requests["keys"], np.uint64))
-    chosen, places = arrays.distinct(keys)
-    columns = _unpacked(requests).reshape(len(keys), -1).T
-    counts, *others = (np.bincount(places, column).astype(np.int64) for column in columns)
-    sums = np.column_stack([counts * 2, *others]).take(places, axis=0)
-    sums[chosen, 0] += 1
-
-    first_row = np.arange(len(requests)) == 0
-    figures = {"total": counts, "seen": counts > 0, "once": counts == 1, "twice": counts == 2}
-    return pa.table(
-        {
-            "bucket": requests["bucket"],
-            "tape": requests["tape"],
-            "width": np.full(len(requests), len(columns)),
-            **_packed(sums, offsets),
-            **{name: first_row * int(terms.sum()) for name, terms in figures.items()},
-        }
-    )
+def _answered(requests: DataFrame, hops: list[Hop]) -> DataFrame:
+    """The stored answers to the requests that were sent to the first of these hops."""
+    hop, *further = hops
+
+    def settle(received: pa.Table) -> pa.Table:
+        bucket = _Bucket(received)
+        sums = bucket.sums()
+        return bucket.answers(Totals(sums, elected=np.ones(len(sums[0]), bool)))
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        bucket, number = _Bucket(received), received["bucket"][0].as_py()
+        return further[0].requests(number, number // hop.ranges, bucket.keys(), np.column_stack(bucket.sums()))
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Bucket(received).answers(_totals(answers))
+
+    if further:
+        buckets = materialize(requests, "requests", **_LARGE_ROWS).groupBy("bucket")
+        returned = _answered(buckets.applyInArrow(pass_on, _REQUESTS), further)
+        replies = buckets.cogroup(returned.groupBy("sender")).applyInArrow(hand_back, _ANSWERS)
+    else:
+        replies = requests.groupBy("bucket").applyInArrow(settle, _ANSWERS)
+    return materialize(replies, "totals", **_LARGE_ROWS)
+
+
+class _Bucket:
+    """The requests that one bucket has received."""
+
+    def __init__(self, requests: pa.Table):
+        self._requests = requests
+        self._keys = arrays.from_blobs(requests["keys"], np.uint64)
+        self._chosen, self._places = arrays.distinct(self._keys)
+
+    def keys(self) -> np.ndarray:
+        return self._keys[self._chosen]
+
+    def sums(self) -> list[np.ndarray]:
+        columns = _unpacked(self._requests).reshape(len(self._keys), -1).T
+        return [np.bincount(self._places, column).astype(np.int64) for column in columns]
+
+    def answers(self, totals: Totals) -> pa.Table:
+        """A row per request. The lowest bit of a key's first sum tells a sender that it is elected."""
+        counts, *others = totals.sums
+        sums = np.column_stack([counts * 2, *others]).take(self._places, axis=0)
+        sums[self._chosen[totals.elected], 0] += 1
+
+        requests, own = self._requests, counts[totals.elected]
+        first_row = np.arange(len(requests)) == 0
+        figures = {"total": own, "seen": own > 0, "once": own == 1, "twice": own == 2}
+        return pa.table(
+            {
+                "bucket": requests["bucket"],
+                "sender": requests["sender"],
+                "width": np.full(len(requests), len(totals.sums)),
+                **_packed(sums, arrays.offsets_of(arrays.blob_lengths(requests["keys"], np.uint64))),
+                **{name: first_row * int(terms.sum()) for name, terms in figures.items()},
+            }
+        )
 
 
 def _totals(answers: pa.Table) -> Totals:
