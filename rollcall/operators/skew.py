@@ -5,9 +5,9 @@ rows are spread over tasks, so results are the same whichever keys are taken for
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.session import shuffle_partitions
@@ -18,7 +18,7 @@ _MIN_PIECE_ROWS, _MAX_PIECE_ROWS = 10_000, 1_000_000
 
 _PIECES_OF_A_HOT_KEY = 4
 _DRAWS_PER_PIECE = 16
-_MAX_DRAWS = 400_000
+_MAX_PIECES = 200_000
 _COUNTED_PIECE_ROWS = 250
 _MIN_COUNTED_KEYS = 1_000
 _MAX_BROADCAST_ROWS = 100_000
@@ -34,18 +34,21 @@ def draw_hot_keys(rows: DataFrame, keys: Sequence[str], *values: Column) -> dict
     """Map the hash of each hot key to one sampled row of ``values`` per piece that it should be split into.
 
     A key is hot if it would fill a task by itself. Its sampled rows are evenly spaced in the order of
-    their values. The sample has a fixed upper size, beyond which larger inputs give larger pieces.
+    their values, which are integers. The sample is thinned out by the executors, so only one row per piece
+    is collected. The number of pieces has a fixed bound, beyond which larger inputs give larger pieces.
     """
     total = rows.count()
     piece_rows = _piece_rows(rows.sparkSession, total)
     if total < piece_rows * _PIECES_OF_A_HOT_KEY:
         return {}
-    fraction = min(_DRAWS_PER_PIECE / piece_rows, _MAX_DRAWS / total, 1.0)
-    draws = defaultdict(list)
-    for key, *drawn in rows.select(key_hash(keys), *values).sample(fraction, seed=0).collect():
-        draws[key].append(drawn)
-    pieces = {key: sorted(drawn)[_DRAWS_PER_PIECE - 1 :: _DRAWS_PER_PIECE] for key, drawn in draws.items()}
-    return {key: drawn for key, drawn in pieces.items() if len(drawn) >= _PIECES_OF_A_HOT_KEY}
+    fraction = min(_DRAWS_PER_PIECE / max(piece_rows, total / _MAX_PIECES), 1.0)
+    draws = rows.select(key_hash(keys), F.array(*values).cast("array<long>")).toDF("key", "drawn")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("drawn"))
+    draws = draws.sample(fraction, seed=0).withColumn("ends_piece", number % _DRAWS_PER_PIECE == 0)
+    pieces = defaultdict(list)
+    for key, drawn, _ in draws.where("ends_piece").collect():
+        pieces[key].append(drawn)
+    return {key: sorted(drawn) for key, drawn in pieces.items() if len(drawn) >= _PIECES_OF_A_HOT_KEY}
 
 
 def may_be_hot(spark: SparkSession, rows: int) -> bool:
@@ -76,8 +79,7 @@ def salted_join(
         hot = draw_hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    pieces = F.when(is_hot(keys, hot), max(len(draws) for draws in hot.values())).otherwise(1)
-    facts, lookup = _salted(facts, lookup, pieces)
+    facts, lookup = _salted(facts, lookup, keys, {key: len(draws) for key, draws in hot.items()})
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -96,14 +98,10 @@ def salt_by_counts(
     else:
         needed = F.least(F.ceil(F.col("count") / _COUNTED_PIECE_ROWS), F.lit(shuffle_partitions(spark)))
     most = max(_MIN_COUNTED_KEYS, _PIECES_OF_A_HOT_KEY * shuffle_partitions(spark))
-    # Pieces come in powers of two, so a row's key is looked up in only a few sets.
-    hot = defaultdict(list)
-    for key, count in counts.where(needed > 1).orderBy(F.desc("count")).select(key_hash(keys), needed).take(most):
-        hot[1 << (count - 1).bit_length()].append(key)
-    if not hot:
+    commonest = counts.where(needed > 1).orderBy(F.desc("count")).select(key_hash(keys), needed).take(most)
+    if not commonest:
         return facts.withColumn("_salt", F.lit(0)), lookup.withColumn("_salt", F.lit(0))
-    pieces = F.coalesce(*[F.when(is_hot(keys, hashes), count) for count, hashes in hot.items()], F.lit(1))
-    return _salted(facts, lookup, pieces)
+    return _salted(facts, lookup, keys, dict(commonest))
 
 
 def counted_join(
@@ -147,7 +145,14 @@ def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BR
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("_hash"), "left_semi")
 
 
-def _salted(facts: DataFrame, lookup: DataFrame, pieces: Column) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], needed: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """The pieces ``needed`` per hash are rounded up to powers of two, so a key is looked up in only a few sets."""
+    hot = defaultdict(list)
+    for key, count in needed.items():
+        hot[1 << (count - 1).bit_length()].append(key)
+    pieces = F.coalesce(*[F.when(is_hot(keys, hashes), count) for count, hashes in hot.items()], F.lit(1))
     salt = F.when(pieces > 1, F.pmod(F.hash(*facts.columns), pieces)).otherwise(0)
     return facts.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
 

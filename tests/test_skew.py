@@ -68,6 +68,13 @@ def test_a_key_is_hot_if_it_has_more_than_one_tasks_share(spark, settings, parti
     assert len(draw_hot_keys(rows, ["key"])) == hot_keys
 
 
+def test_a_key_with_a_ten_thousandth_of_the_rows_is_split_if_it_fills_a_task(spark, settings):
+    settings({PIECE_ROWS_SETTING: 20})
+    rows = spark.range(1_200_000).selectExpr("IF(id % 10000 = 0, -1, id) AS key", "id")
+    (cuts,) = draw_hot_keys(rows, ["key"], F.col("id")).values()
+    assert 5 <= len(cuts) <= 7 and cuts == sorted(cuts)
+
+
 @pytest.mark.parametrize("max_rows, join", [(500, "BroadcastHashJoin"), (499, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, facts, capsys, max_rows, join):
     lookup = spark.range(500).selectExpr("id AS key", "id AS label")
