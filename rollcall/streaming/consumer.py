@@ -93,9 +93,10 @@ def store_documents(
 def archive_messages(messages: DataFrame, folder: str) -> DataStreamWriter:
     """Store messages unchanged in a folder per day of their own timestamp, however late they come.
 
-    Spark's file sink records which files each batch wrote, so a repeated batch is stored once.
+    Spark's file sink records which files each batch wrote, so a repeated batch is stored once. A batch's
+    stragglers of one day are gathered into one file, while a full day is shared by many tasks.
     """
-    dated = messages.withColumn("message_date", utc_date("msg_timestamp"))
+    dated = messages.withColumn("message_date", utc_date("msg_timestamp")).hint("rebalance", "message_date")
     return dated.writeStream.format("parquet").partitionBy("message_date").option("path", str(folder))
 
 

@@ -103,6 +103,20 @@ def test_a_rebuild_replaces_whatever_the_table_held(spark, log, table):
         assert_rows(table.read(), [("a", 1, 1.0), (None, 1, None)])
 
 
+def test_the_archive_gathers_a_days_stragglers_but_shares_a_full_day(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    messages = spark.range(0, 20_000, 1, 8).selectExpr(
+        "binary(sha2(string(id), 256)) AS msg_value", "timestamp_seconds(IF(id % 500 = 0, 0, 86400)) AS msg_timestamp"
+    )
+    messages.write.parquet(str(tmp_path / "log"))
+    job = consumer.archive_messages(FolderLog(spark, tmp_path / "log").stream(), tmp_path / "archive")
+    start(job, tmp_path / "checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+
+    late, full = (len(list(day.glob("*.parquet"))) for day in sorted(tmp_path.glob("archive/message_date=*")))
+    assert late == 1 and full > 1
+    assert consumer.read_archive(spark, tmp_path / "archive").count() == 20_000
+
+
 def test_the_archive_files_late_messages_under_their_day_and_stores_a_repeated_batch_once(spark, log, tmp_path):
     archive = tmp_path / "archive"
     log.arrive(message(b"\xff", "k", minute=1), message(None, minute=1441))
