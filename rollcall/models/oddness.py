@@ -12,7 +12,7 @@ from rollcall.functions.dates import leading_date
 from rollcall.operators.identity import persons
 from rollcall.operators.records import leaf_columns, with_record
 from rollcall.schemas import DETAIL_COLUMNS, POSITION
-from rollcall.workspace import materialize
+from rollcall.workspace import materialize, materialize_measured
 
 # Traits are counted in this many hash buckets, which bounds the model that is broadcast.
 _BUCKETS = 1 << 22
@@ -30,21 +30,25 @@ class OddnessModel:
     """
 
     counts: DataFrame
+    population: int
     threshold: float | None = None
 
     @classmethod
     def fit(cls, detail: DataFrame, unusual_share: float = 0.01) -> OddnessModel:
         """Learn from one row per email, so that an account cannot make itself ordinary by repetition."""
         columns = [name for name in _JUDGED if name != "email"]
-        people = materialize(persons(detail, F.col("email"), *columns).select("id", _traits()), "traits")
-        buckets = people.select(F.inline("traits")).select(F.explode(F.array("context", "value")).alias("bucket"))
+        people = persons(detail, F.col("email"), *columns).select(*_buckets())
+        people, population = materialize_measured(people, "traits", F.count("*"))
+        buckets = people.select(F.explode(F.array("*")).alias("bucket"))
         counts = materialize(buckets.groupBy("bucket").count(), "trait-counts")
-        own_scores = cls(counts)._scores(people, ["id"], counted_already=1)
-        return cls(counts, own_scores.agg(F.percentile_approx("score", 1 - unusual_share)).first()[0])
+        own_scores = cls(counts, population)._scores(people, [], counted_already=1)
+        return cls(counts, population, own_scores.agg(F.percentile_approx("score", 1 - unusual_share)).first()[0])
 
     def score(self, profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Score flat profiles, which ``keys`` tell apart, and name the trait that adds most."""
-        scores = self._scores(profiles.select(*keys, _traits()), keys, counted_already=0)
+        """The ``keys`` of each flat profile with its score and the trait that adds most, without a shuffle."""
+        # Behind a one-row generator, a constant column cannot turn its lookup into a cross join.
+        buckets = profiles.select(*keys, F.inline(F.array(F.struct(*_buckets()))))
+        scores = self._scores(buckets, keys, counted_already=0)
         return scores.withColumn("is_unusual", F.coalesce(F.col("score") > self.threshold, F.lit(False)))
 
     def score_messages(self, messages: DataFrame) -> DataFrame:
@@ -52,21 +56,25 @@ class OddnessModel:
         return self.score(with_record(messages).where("is_object").select(*POSITION, *leaf_columns()), POSITION)
 
     def _scores(self, rows: DataFrame, keys: Sequence[str], counted_already: int) -> DataFrame:
-        traits = rows.select(*keys, F.posexplode("traits")).select(*keys, "pos", "col.*")
-        for name in ("context", "value"):
-            traits = traits.join(F.broadcast(self.counts.toDF(name, f"{name}_count")), name, "left")
+        """All other columns are buckets. The joins that look them up share one broadcast of the counts."""
+        for bucket in rows.drop(*keys).columns:
+            rows = rows.join(F.broadcast(self.counts.toDF(bucket, f"{bucket}_count")), bucket, "left")
 
-        def with_this_one(name: str) -> Column:
-            return F.coalesce(f"{name}_count", F.lit(0)) + 1 - counted_already
+        def surprisal(name: str, context: Column | None) -> Column:
+            peers = F.lit(self.population) if context is None else F.col(f"{name}_context_count")
+            peers, alike = (F.zeroifnull(count) + 1 - counted_already for count in (peers, f"{name}_value_count"))
+            return F.greatest(F.log2(peers / alike), F.lit(0.0)).alias(name)
 
-        bits = F.greatest(F.log2(with_this_one("context") / with_this_one("value")), F.lit(0.0))
-        rarest = F.get(F.lit(list(_trait_definitions())), F.max_by("pos", bits))
-        return traits.groupBy(*keys).agg(F.sum(bits).alias("score"), rarest.alias("rarest_trait"))
+        traits = _trait_definitions()
+        names = list(traits)
+        bits = rows.select(*keys, *[surprisal(name, context) for name, (_, context) in traits.items()])
+        rarest = F.element_at(F.lit(names), F.array_position(F.array(*names), F.greatest(*names)).cast("int"))
+        return bits.select(*keys, sum(map(F.col, names)).alias("score"), rarest.alias("rarest_trait"))
 
 
-def _trait_definitions() -> dict[str, tuple[Column, Column]]:
-    """Each trait's value, and the context among whose persons that value is common or rare."""
-    anyone, country, decade = F.lit(0), F.col("location_country"), F.floor(F.col("dob_age") / 10)
+def _trait_definitions() -> dict[str, tuple[Column, Column | None]]:
+    """Each trait's value, and the context among whose persons that value is common or rare, if not among all."""
+    anyone, country, decade = None, F.col("location_country"), F.floor(F.col("dob_age") / 10)
     map_cell = F.array(*[F.floor(F.col(f"coordinates_{axis}") / 15) for axis in ("latitude", "longitude")])
     email_form = F.regexp_replace(F.regexp_replace("email", "[a-z0-9._+-]+", "a"), "[A-Z][A-Za]*", "A")
     year_of_record = F.year(leading_date("registered_date")) + F.col("registered_age").cast("long")
@@ -85,15 +93,15 @@ def _trait_definitions() -> dict[str, tuple[Column, Column]]:
     }
 
 
-def _traits() -> Column:
+def _buckets() -> list[Column]:
+    """For each trait, the bucket of its context, if it has one, and that of its value within the context."""
+
     def bucket(*parts: Column) -> Column:
         return F.pmod(F.xxhash64(*parts), F.lit(_BUCKETS))
 
-    traits = [
-        F.struct(
-            bucket(F.lit(name), context).alias("context"),
-            bucket(F.lit(name), context, F.lit("="), value).alias("value"),
-        )
-        for name, (value, context) in _trait_definitions().items()
-    ]
-    return F.array(*traits).alias("traits")
+    buckets = []
+    for name, (value, context) in _trait_definitions().items():
+        if context is not None:
+            buckets.append(bucket(F.lit(name), context).alias(f"{name}_context"))
+        buckets.append(bucket(F.lit(name), F.lit(context), F.lit("="), value).alias(f"{name}_value"))
+    return buckets

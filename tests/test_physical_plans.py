@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rollcall.operators import offsets, profiles, quality, records, responses, summary
-from rollcall.plans import audience, monitoring, stores
+from rollcall.plans import audience, learning, monitoring, stores
 from rollcall.sources.logs import FolderLog, stream_folder
 from rollcall.sources.tables import MESSAGES, RESPONSES
 from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, start
@@ -104,6 +104,13 @@ def test_a_start_position_reaches_the_scan_of_a_stream(spark, messages, tmp_path
     assert re.search(r"PushedFilters: \[Or\(Or\(LessThan\(msg_partition,0\).*GreaterThanOrEqual", plan)
 
 
+def test_profiles_are_scored_with_one_broadcast_and_no_shuffle(spark, awkward_dir, settings, plan_of):
+    settings({"spark.sql.adaptive.enabled": False})
+    plan = plan_of(learning.unusual_profile_scores(spark, awkward_dir))
+    assert parses_of_every_row(plan) == steps(plan).count("BroadcastExchange") == 1
+    assert "Exchange" not in steps(plan)
+
+
 def test_messages_cross_the_shuffle_once_to_find_their_commits(spark, awkward_dir, settings, plan_of):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(monitoring.sink_commit_delay(spark, awkward_dir)))
