@@ -81,6 +81,9 @@ def near_duplicates(detail: DataFrame, tile_persons: int = 500) -> DataFrame:
     Distinct surnames are matched first, through patterns that only similar names share, and persons
     are joined on afterwards. The work therefore grows with the matches, not with a block's size squared.
     Many namesakes are cut into tiles of about ``tile_persons``, so that no one task lists all their matches.
+
+    All joins sort and merge, so a task holds only its own share and can spill it. Left to itself, Spark
+    would judge their sides by the small compressed files that they come from, and broadcast them whole.
     """
     named = (
         persons(detail, folded("email"), *_SAME, "name_last")
@@ -89,17 +92,17 @@ def near_duplicates(detail: DataFrame, tile_persons: int = 500) -> DataFrame:
     )
     named = materialize(named, "persons")
     crowded = named.groupBy("block").count().where("count > 1").select("block")
-    people = materialize(salted_join(named, crowded, ["block"], "left_semi"), "crowded-persons")
+    people = materialize(salted_join(named, crowded.hint("merge"), ["block"], "left_semi"), "crowded-persons")
 
     names = people.groupBy("block", "name_last").agg(F.ceil(F.count("*") / tile_persons).alias("tiles"))
-    tiled = salted_join(people, names, ["block", "name_last"]).select(
+    tiled = salted_join(people, names.hint("merge"), ["block", "name_last"]).select(
         "block", "name_last", F.pmod(F.xxhash64("id"), "tiles"), "id"
     )
     pairs = _similar_names(names).withColumn("tile_a", F.explode(F.sequence(F.lit(0), F.col("tiles_a") - 1)))
     pairs = pairs.withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("tiles_b") - 1)))
     for side in "ab":
         keys = ["block", f"name_{side}", f"tile_{side}"]
-        pairs = pairs.join(tiled.toDF(*keys, side), keys)
+        pairs = pairs.join(tiled.toDF(*keys, side).hint("merge"), keys)
     differ = F.col("name_a") != F.col("name_b")
     return pairs.where(differ | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), differ.cast("int").alias("edit_count")
@@ -119,8 +122,9 @@ def _similar_names(names: DataFrame) -> DataFrame:
         "block", F.explode(F.array_distinct(opened)), name, "tiles"
     )
     a, b = (patterns.toDF("block", "pattern", f"name_{side}", f"tiles_{side}") for side in "ab")
+    # The pattern is the first key because rows sort faster by a number than by a struct.
     one_edit = (
-        a.join(b, ["block", "pattern"])
+        a.join(b.hint("merge"), ["pattern", "block"])
         .where((F.col("name_a") < F.col("name_b")) & (F.levenshtein("name_a", "name_b", 1) == 1))
         .drop("pattern")
         .distinct()

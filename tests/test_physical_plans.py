@@ -1,14 +1,18 @@
 """What Spark is asked to do: how often it parses, what it reads and what it shuffles."""
 
 import re
+from itertools import combinations
 
 import pytest
 
-from rollcall.operators import offsets, profiles, quality, records, responses, summary
+from rollcall.operators import identity, offsets, profiles, quality, records, responses, summary
+from rollcall.operators.skew import PIECE_ROWS_SETTING
 from rollcall.plans import audience, learning, monitoring, stores
 from rollcall.sources.logs import FolderLog, stream_folder
-from rollcall.sources.tables import MESSAGES, RESPONSES
+from rollcall.sources.tables import DETAIL, MESSAGES, RESPONSES
 from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, start
+from tests.building import frame
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -116,3 +120,15 @@ def test_messages_cross_the_shuffle_once_to_find_their_commits(spark, awkward_di
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(monitoring.sink_commit_delay(spark, awkward_dir)))
     (with_messages,) = [columns for columns in shuffled if "msg_timestamp" in columns]
     assert "sink_name" not in with_messages
+
+
+@pytest.mark.parametrize("piece_rows", [3, 100_000])
+def test_near_duplicates_broadcast_neither_name_patterns_nor_persons(spark, settings, plan_of, piece_rows):
+    settings({PIECE_ROWS_SETTING: piece_rows})
+    # These people are made up for the test. There are enough namesakes to be salted if pieces are small.
+    surnames = {f"{n:03}": name for n, name in enumerate(["Berg"] * 70 + ["Borg", "Burg"])}
+    same = {"location_country": "A", "location_city": "X", "name_first": "Al", "dob_age": 30}
+    people = [{"id": key, "email": f"{key}@x.example", "name_last": name, **same} for key, name in surnames.items()]
+    pairs = identity.near_duplicates(frame(spark, DETAIL, people))
+    assert_rows(pairs, [(a, b, int(surnames[a] != surnames[b])) for a, b in combinations(surnames, 2)])
+    assert {step for step in steps(plan_of(pairs)) if "Join" in step} == {"SortMergeJoin"}
