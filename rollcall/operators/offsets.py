@@ -73,19 +73,21 @@ def between_offsets(messages: DataFrame, bounds: OffsetBounds) -> DataFrame:
 def with_next_offsets(messages: DataFrame, ends: Mapping[int, int]) -> tuple[DataFrame, dict[int, int]]:
     """Number each partition's messages from its next offset in ``ends``, and give the new ends.
 
-    The messages should be cached. They are numbered in lanes, so that a hot partition fills no task.
+    The messages must be cached. They are numbered in lanes, so that a hot partition fills no task.
+    Those that come from one task share a lane and keep their order, as they do when sent to a broker.
     """
     lanes = ["msg_partition", "_lane"]
-    lane = F.pmod(F.hash(*messages.columns), F.lit(shuffle_partitions(messages.sparkSession)))
-    dealt, ends, starts = messages.withColumn("_lane", lane), dict(ends), []
+    lane = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(messages.sparkSession)))
+    dealt = messages.withColumns({"_lane": lane, "_turn": F.monotonically_increasing_id()})
+    ends, starts = dict(ends), []
     sizes = dealt.groupBy(*lanes).count().toArrow().sort_by("_lane")
     for partition, count in zip(sizes["msg_partition"].to_pylist(), sizes["count"].to_pylist()):
         starts.append(ends.get(partition, 0))
         ends[partition] = starts[-1] + count
     table = sizes.select(lanes).append_column("_start", pa.array(starts, pa.int64()))
     dealt = dealt.join(F.broadcast(messages.sparkSession.createDataFrame(table)), lanes)
-    place = F.row_number().over(Window.partitionBy(*lanes).orderBy("_start")) - 1
-    return dealt.withColumn("msg_offset", F.col("_start") + place).drop("_lane", "_start"), ends
+    place = F.row_number().over(Window.partitionBy(*lanes).orderBy("_turn")) - 1
+    return dealt.withColumn("msg_offset", F.col("_start") + place).drop("_lane", "_turn", "_start"), ends
 
 
 def with_segment(messages: DataFrame, segments: int) -> DataFrame:

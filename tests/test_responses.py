@@ -81,6 +81,12 @@ def test_extreme_numbers_are_published_as_they_were_sent(spark):
     assert_rows(published.select("result_index", "msg_value"), [(1, sent.encode())])
 
 
+def test_the_users_of_a_response_are_published_in_their_order(spark, tmp_path):
+    log = FolderLog(spark, tmp_path)
+    publish(frame(spark, RESPONSES, [response(1, [json.loads(USER)] * 40)]), log)
+    assert_rows(log.table.read().select("result_index", "msg_offset"), [(n, n) for n in range(40)])
+
+
 def test_a_log_that_cannot_be_written_fails_the_producer(spark, tmp_path):
     (tmp_path / "file").write_text("in the way")
     with pytest.raises(Exception, match="(?i)mkdirs|directory"):
