@@ -8,8 +8,9 @@ from rollcall.functions.jsontext import json_with_nulls
 from rollcall.functions.text import folded, utf8
 from rollcall.operators.records import with_record
 from rollcall.operators.responses import distinct_responses, with_results
-from rollcall.operators.skew import counted_join
+from rollcall.operators.skew import Groups, counted_join
 from rollcall.schemas import POSITION, user_fields
+from rollcall.workspace import materialize
 
 
 def fetched_records(responses: DataFrame) -> DataFrame:
@@ -32,10 +33,14 @@ def stored_records(store: DataFrame, key: str) -> DataFrame:
     return _records(store, F.col(key), json_with_nulls(F.struct(*store.columns)))
 
 
-def with_record_counts(records: DataFrame) -> DataFrame:
-    """Add ``person_records``, the number of records of the same person. The records should be stored."""
-    counts = records.groupBy("person_email").count()
-    return counted_join(records, counts.withColumnRenamed("count", "person_records"), ["person_email"], counts=counts)
+def with_record_counts(records: DataFrame, groups: Groups | None = None) -> DataFrame:
+    """Add ``person_records``, the number of records of the same person. The records should be stored.
+
+    If ``groups`` of persons are given, the shuffle that brings records to their counts also gathers those.
+    """
+    counts = materialize(records.groupBy("person_email").count(), "record-counts")
+    lookup = counts.withColumnRenamed("count", "person_records")
+    return counted_join(records, lookup, ["person_email"], counts=counts, groups=groups)
 
 
 def _records(rows: DataFrame, record_id: Column, content: Column) -> DataFrame:

@@ -4,8 +4,10 @@ The hot keys come from counts that the caller has anyway, or else from a sample.
 rows are spread over tasks, so results are the same whichever keys are taken for hot.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,14 @@ _MAX_BROADCAST_ROWS = 100_000
 _MAX_BROADCAST_NUMERIC_ROWS = 4_000_000
 
 
+class Groups(NamedTuple):
+    """``count`` groups with about equally many keys. The column ``name`` holds a key's group ``number``, from 0."""
+
+    name: str
+    number: Column
+    count: int
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """Eight bytes that stand for a key where a rare collision does no harm."""
     return F.xxhash64(*keys)
@@ -84,13 +94,19 @@ def salted_join(
 
 
 def salt_by_counts(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame, piece_rows: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame,
+    piece_rows: int | None = None,
+    total_pieces: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` that cuts the facts of a key into pieces and copies its lookup rows to each.
 
     ``counts`` has the keys and the ``count`` of their facts. A piece has at most about ``piece_rows``
     facts; by default a key is spread as widely as there are shuffle partitions. Only the hashes of the
     commonest keys are collected, so many that any other key has less than a quarter of a task's share.
+    ``total_pieces`` makes pieces larger where those keys together would get more than about so many.
     """
     spark = facts.sparkSession
     if piece_rows := piece_rows or int(spark.conf.get(PIECE_ROWS_SETTING, None) or 0):
@@ -98,21 +114,32 @@ def salt_by_counts(
     else:
         needed = F.least(F.ceil(F.col("count") / _COUNTED_PIECE_ROWS), F.lit(shuffle_partitions(spark)))
     most = max(_MIN_COUNTED_KEYS, _PIECES_OF_A_HOT_KEY * shuffle_partitions(spark))
-    commonest = counts.where(needed > 1).orderBy(F.desc("count")).select(key_hash(keys), needed).take(most)
+    commonest = counts.where(needed > 1).orderBy(F.desc("count")).select(key_hash(keys), needed, "count").take(most)
     if not commonest:
         return facts.withColumn("_salt", F.lit(0)), lookup.withColumn("_salt", F.lit(0))
-    return _salted(facts, lookup, keys, dict(commonest))
+    least_rows = sum(count for _, _, count in commonest) / total_pieces if total_pieces else 1
+    pieces = {key: min(wanted, math.ceil(count / least_rows)) for key, wanted, count in commonest}
+    return _salted(facts, lookup, keys, pieces)
 
 
 def counted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    groups: Groups | None = None,
 ) -> DataFrame:
     """``salted_join`` with exact counts in place of a sample.
 
-    Without ``counts``, the facts' keys are counted, so they should be stored.
+    Without ``counts``, the facts' keys are counted, so they should be stored. With ``groups``, stored
+    facts also get their group's number and come out gathered and sorted by it, so that writing a
+    folder per group takes no second shuffle.
     """
     if counts is None:
         counts = facts.groupBy(*keys).count()
+    if groups is not None:
+        return _join_in_groups(facts, lookup, keys, how, counts, groups)
     facts, lookup = salt_by_counts(facts, lookup, keys, counts)
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
@@ -145,6 +172,25 @@ def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BR
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("_hash"), "left_semi")
 
 
+def _join_in_groups(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counts: DataFrame, groups: Groups
+) -> DataFrame:
+    """Each group has tasks of its own. A hot key's pieces go on to the following tasks, those of other groups too."""
+    spark = facts.sparkSession
+    tasks_per_group = math.ceil(max(shuffle_partitions(spark), facts.rdd.getNumPartitions()) / groups.count)
+    tasks = groups.count * tasks_per_group
+    first_task = groups.number * tasks_per_group + F.pmod(F.hash(*keys), F.lit(tasks_per_group))
+    place = {groups.name: groups.number, "_task": ((first_task + F.col("_salt")) % tasks).cast("int")}
+
+    # A plain comparison lets the scan of stored counts skip the pages without a hot key.
+    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, None) or _COUNTED_PIECE_ROWS)
+    common = counts.where(F.col("count") > piece_rows)
+    # Every piece may become a file, so there are only a few per task.
+    sides = salt_by_counts(facts, lookup, keys, common, total_pieces=_PIECES_OF_A_HOT_KEY * tasks)
+    facts, lookup = (side.withColumns(place).repartitionById(tasks, "_task") for side in sides)
+    return facts.join(lookup.hint("merge"), [groups.name, *keys, "_salt", "_task"], how).drop("_salt", "_task")
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], needed: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:

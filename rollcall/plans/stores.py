@@ -14,7 +14,7 @@ from rollcall.operators.quality import with_rejection
 from rollcall.operators.records import flatten
 from rollcall.operators.summary import as_totals, conform, summarize, with_country_and_age
 from rollcall.plans.outputs import new_table, output_folder, stored
-from rollcall.sinks.export import export_by_person, export_masked
+from rollcall.sinks.export import export_by_person, export_masked, person_folders
 from rollcall.sinks.folder import FolderTable
 from rollcall.sinks.quarantine import release_mendable
 from rollcall.sinks.store import Batch
@@ -140,9 +140,10 @@ def subject_access_export(spark: SparkSession, data_dir: str, target: str | None
         DETAIL.name: access.stored_records(DETAIL.read(spark, data_dir), "id"),
     }
     labelled = [records.withColumn("source_table", F.lit(name)) for name, records in tables.items()]
-    counted = access.with_record_counts(materialize(reduce(DataFrame.union, labelled), "personal-records"))
-    records = counted.select("source_table", "record_id", "person_email", "person_records", "content")
-    return export_by_person(records, output_folder(spark, "access-export", target))
+    folders = person_folders()
+    counted = access.with_record_counts(materialize(reduce(DataFrame.union, labelled), "personal-records"), folders)
+    records = counted.select("source_table", "record_id", "person_email", "person_records", "content", folders.name)
+    return export_by_person(records, output_folder(spark, "access-export", target), gathered=True)
 
 
 def erase_deleted_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded, folder_label
 from rollcall.operators.maintenance import masked
+from rollcall.operators.skew import Groups
 from rollcall.sinks.folder import FolderTable
 
 _FOLDER = "country_folder"
@@ -22,14 +23,21 @@ def export_masked(detail: DataFrame, path: str, salt: str) -> DataFrame:
     return export.read().drop(_FOLDER)
 
 
-def export_by_person(records: DataFrame, path: str) -> DataFrame:
+def person_folders() -> Groups:
+    """How ``export_by_person`` deals persons into folders."""
+    return Groups(_PERSON_FOLDER, _person_folder(F.col("person_email")), _PERSON_FOLDERS)
+
+
+def export_by_person(records: DataFrame, path: str, gathered: bool = False) -> DataFrame:
     """Replace the export at ``path`` with records that have a ``person_email``, and return it as read back.
 
-    A person's records lie in one folder, whose files are sorted by email.
+    A person's records lie in one folder, whose files are sorted by email. Records that a join has
+    ``gathered`` in the ``person_folders`` bring their folder along and are not shuffled again.
     """
     export = FolderTable(records.sparkSession, path, partition_by=[_PERSON_FOLDER])
-    filed = records.withColumn(_PERSON_FOLDER, _person_folder(F.col("person_email"))).hint("rebalance", _PERSON_FOLDER)
-    export.replace(filed.sortWithinPartitions(_PERSON_FOLDER, "person_email"))
+    if not gathered:
+        records = records.withColumn(_PERSON_FOLDER, person_folders().number).hint("rebalance", _PERSON_FOLDER)
+    export.replace(records.sortWithinPartitions(_PERSON_FOLDER, "person_email"))
     return export.read().drop(_PERSON_FOLDER)
 
 

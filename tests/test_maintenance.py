@@ -6,11 +6,11 @@ import pytest
 from rollcall.operators import maintenance
 from rollcall.operators.profiles import deleted_users
 from rollcall.plans import live, stores
-from rollcall.sinks.export import export_masked, records_of
+from rollcall.sinks.export import export_by_person, export_masked, records_of
 from rollcall.sinks.folder import FolderTable
 from rollcall.sources.tables import DETAIL, DOCUMENTS, MESSAGES
 from rollcall.workspace import materialize
-from tests.building import frame, log_of, message, user, with_offsets, write_tables
+from tests.building import frame, log_of, message, response, user, with_offsets, write_tables
 from tests.comparing import assert_rows, rows_of
 
 
@@ -113,3 +113,32 @@ def test_one_persons_records_are_fetched_from_one_folder(spark, awkward_dir, as_
     assert_rows(own.selectExpr("count(DISTINCT source_table)", "max(person_records) - count(*)"), [(4, 0)])
     own.explain("formatted")
     assert "PartitionFilters: [isnotnull(person_folder" in capsys.readouterr().out
+
+
+def test_the_access_export_counts_copies_and_leaves_out_records_that_name_nobody(spark, as_if_huge, tmp_path):
+    # These people and the broken values are made up for the test.
+    ann, bob = {"email": " Ann@x.example"}, {"email": "bob@x.example"}
+    messages = with_offsets([message(ann), message(None, "0" * 36 + bob["email"]), message("{junk"), message(None)])
+    data_dir = write_tables(
+        tmp_path,
+        api_responses=[response(1, [ann, 7, ann, {"email": " "}])] * 2 + [response(2, None)],
+        user_messages=[*messages, messages[0]],
+        user_documents=[{"document_id": "d", "email": None}],
+        user_detail=[{"id": "r", **ann}, {"id": "r", **ann}, {"id": None, **ann}, {"id": "s", "email": ""}],
+    )
+    anns = {"api_responses": ["1:0", "1:2"], "user_messages": ["0:0", "0:0"], "user_detail": ["r", "r", None]}
+    export = stores.subject_access_export(spark, data_dir, tmp_path / "export")
+    assert_rows(
+        export.withColumn("content", export.content.isNotNull()),
+        [(table, key, "ann@x.example", 7, True) for table, keys in anns.items() for key in keys]
+        + [("user_messages", "0:1", "bob@x.example", 1, False)],
+    )
+
+
+def test_gathered_and_ungathered_records_are_filed_alike_and_sorted_by_email(spark, sample_dir, tmp_path):
+    export_by_person(stores.subject_access_export(spark, sample_dir, tmp_path / "gathered"), tmp_path / "plain")
+    gathered, plain = (FolderTable(spark, tmp_path / name).read() for name in ("gathered", "plain"))
+    assert_rows(gathered, rows_of(plain))
+    for file in tmp_path.rglob("*.parquet"):
+        emails = pq.read_table(file)["person_email"].to_pylist()
+        assert emails == sorted(emails)

@@ -8,6 +8,7 @@ import pytest
 from rollcall.operators import identity, offsets, profiles, quality, records, responses, summary
 from rollcall.operators.skew import PIECE_ROWS_SETTING
 from rollcall.plans import audience, learning, monitoring, stores
+from rollcall.sinks.folder import FolderTable
 from rollcall.sources.logs import FolderLog, stream_folder
 from rollcall.sources.tables import DETAIL, MESSAGES, RESPONSES
 from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, start
@@ -132,3 +133,19 @@ def test_near_duplicates_broadcast_neither_name_patterns_nor_persons(spark, sett
     pairs = identity.near_duplicates(frame(spark, DETAIL, people))
     assert_rows(pairs, [(a, b, int(surnames[a] != surnames[b])) for a, b in combinations(surnames, 2)])
     assert {step for step in steps(plan_of(pairs)) if "Join" in step} == {"SortMergeJoin"}
+
+
+def test_the_access_export_shuffles_and_sorts_contents_once_and_does_not_count_again(
+    spark, awkward_dir, as_if_huge, plan_of, monkeypatch
+):
+    replace, plans = FolderTable.replace, []
+
+    def explain_and_replace(table, rows):
+        plans.append(plan_of(rows))
+        return replace(table, rows)
+
+    monkeypatch.setattr(FolderTable, "replace", explain_and_replace)
+    stores.subject_access_export(spark, awkward_dir)
+    (plan,) = plans
+    assert re.findall(r"\) (Exchange|Sort)\nInput .*content#", plan) == ["Exchange", "Sort"]
+    assert "HashAggregate" not in steps(plan) and "BroadcastExchange" not in steps(plan)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.sequences import BLOCK_OFFSETS_SETTING, Sequences
 from rollcall.operators.skew import (
     PIECE_ROWS_SETTING,
+    Groups,
     broadcast_if_few,
     counted_join,
     draw_hot_keys,
@@ -57,6 +58,31 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, facts, join):
     assert largest_task(join(facts, lookup, ["key"], "left"), "label") < ROWS / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_in_groups_gives_the_rows_of_a_plain_one_and_spreads_hot_and_null_keys(spark, facts, how):
+    lookup = spark.range(600).selectExpr("id DIV 2 AS key", "id AS label")
+    groups = Groups("group", F.pmod(F.xxhash64("key"), F.lit(8)), 8)
+    joined = counted_join(facts, lookup, ["key"], how, groups=groups)
+    expected = rows_of(facts.join(lookup, "key", how).select(groups.number, "*"))
+    assert_rows(joined, expected)
+    assert largest_task(joined, "value") < len(expected) / 4
+
+
+@pytest.mark.parametrize("input_tasks, tasks", [(1, 9), (20, 21)])
+def test_groups_have_tasks_of_their_own_and_get_more_for_a_larger_input(spark, input_tasks, tasks):
+    numbers = spark.range(ROWS, numPartitions=input_tasks)
+    joined = counted_join(numbers, spark.range(ROWS), ["id"], groups=Groups("group", F.col("id") % 3, 3))
+    places = joined.select(F.spark_partition_id(), "group").distinct()
+    assert_rows(places, [(task, task * 3 // tasks) for task in range(tasks)])
+
+
+def test_many_common_keys_do_not_scatter_their_groups_over_all_tasks(spark, settings):
+    settings({PIECE_ROWS_SETTING: 3})
+    numbers = spark.range(ROWS, numPartitions=1).selectExpr("id % 100 AS id")
+    joined = counted_join(numbers, spark.range(100), ["id"], groups=Groups("group", F.col("id") % 8, 8))
+    assert_rows(joined.select(F.spark_partition_id(), "group").distinct(), [(group, group) for group in range(8)])
+
+
 def test_evenly_spread_keys_are_not_hot(facts):
     assert draw_hot_keys(facts, ["offset"]) == {}
 
