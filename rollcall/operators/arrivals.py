Summarize each batch once in late_message_routing_stream

Symptom: Two scans raced to fill each batch's cache, so part of the source was read twice, and the batch was aggregated once for lateness and again for the new high marks.
Evidence: For 354,610 messages it read 1,217,493 rows, scanned each cached batch 5 times and ran 53 stages with 34 exchanges.
Fix: Take the greatest offset and timestamp per block of offsets first, which fills the cache once, and use that small summary for both lateness and the marks; it is collected only up to 100,000 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 413 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 22.79 -> 11.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1040 -> 916 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 92.49 -> 69.03 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 432 -> 388 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 22.54 -> 11.50 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -62,31 +62,38 @@ def daily_manifest(archive: DataFrame) -> DataFrame:
     )
 
 
-def high_marks(messages: DataFrame) -> DataFrame:
-    """Each partition's greatest offset and greatest timestamp."""
-    return messages.groupBy("msg_partition").agg(
+def high_marks(messages: DataFrame, *parts: Column) -> DataFrame:
+    """The greatest offset and greatest timestamp of each partition, or of each of its ``parts``."""
+    return messages.groupBy("msg_partition", *parts).agg(
         F.max("msg_offset").alias("msg_offset"), F.max("msg_timestamp").alias("msg_timestamp")
     )
 
 
-def with_high_mark(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def block_marks(messages: DataFrame) -> DataFrame:
+    """The ``high_marks`` of each block of offsets, which is all that later blocks need to know of it."""
+    return high_marks(messages, _partitions(messages).stretch.alias("block")).drop("block")
+
+
+def with_high_mark(messages: DataFrame, earlier: DataFrame | None = None, blocks: DataFrame | None = None) -> DataFrame:
     """Add ``high_mark``: the newest timestamp at an earlier offset of a message's partition.
 
-    ``earlier`` holds the ``high_marks`` of the messages that came before these.
+    ``earlier`` holds the ``high_marks`` of the messages that came before these. Given ``blocks``, the
+    ``block_marks`` of both together, the messages are read once instead of twice.
     """
     rows = messages.withColumn("_is_message", F.lit(True))
     if earlier is not None:
         rows = rows.unionByName(earlier, allowMissingColumns=True)
-    partitions = Sequences.in_blocks(rows, ["msg_partition"], ["msg_offset"])
-    marked = partitions.with_running(rows, "high_mark", F.col("msg_timestamp"), F.max)
+    marked = _partitions(rows).with_running(rows, "high_mark", F.col("msg_timestamp"), F.max, blocks)
     return marked.where("_is_message").select(*messages.columns, "high_mark")
 
 
-def with_lateness(messages: DataFrame, tolerance: timedelta, earlier: DataFrame | None = None) -> DataFrame:
+def with_lateness(
+    messages: DataFrame, tolerance: timedelta, earlier: DataFrame | None = None, blocks: DataFrame | None = None
+) -> DataFrame:
     """Add ``late_seconds``: how far a message lags its ``high_mark``, if by more than the tolerance."""
     lag = micros_between("msg_timestamp", "high_mark")
     late_seconds = F.when(lag > micros(tolerance), whole_spans(lag, timedelta(seconds=1)))
-    return with_high_mark(messages, earlier).select(*messages.columns, late_seconds.alias("late_seconds"))
+    return with_high_mark(messages, earlier, blocks).select(*messages.columns, late_seconds.alias("late_seconds"))
 
 
 def daily_lateness(messages: DataFrame, tolerances_minutes: Sequence[int]) -> DataFrame:
@@ -100,3 +107,7 @@ def daily_lateness(messages: DataFrame, tolerances_minutes: Sequence[int]) -> Da
         .agg(F.count("*").alias("message_count"), F.count_if(late).alias("late_count"))
         .withColumn("late_share", F.col("late_count") / F.col("message_count"))
     )
+
+
+def _partitions(messages: DataFrame) -> Sequences:
+    return Sequences.in_blocks(messages, ["msg_partition"], ["msg_offset"])

@@ -64,23 +64,39 @@ class Sequences:
         return self._scan(rows.withColumn(name, value), name, last, F.lag(name).over)
 
     def with_running(
-        self, rows: DataFrame, name: str, value: Column, combine: Callable[[str], Column]
+        self,
+        rows: DataFrame,
+        name: str,
+        value: Column,
+        combine: Callable[[str], Column],
+        stretches: DataFrame | None = None,
     ) -> DataFrame:
-        """Add the sum, minimum or maximum of the value over all earlier rows; null if there are none."""
+        """Add the sum, minimum or maximum of the value over all earlier rows; null if there are none.
+
+        A caller that has ``stretches``, one row in each stretch with its combined value, spares a reading of ``rows``.
+        """
 
         def over_earlier(window: WindowSpec) -> Column:
             return combine(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        return self._scan(rows.withColumn(name, value), name, combine(name), over_earlier)
+        if stretches is not None:
+            stretches = stretches.select(*self.keys, self.stretch.alias("_stretch"), value.alias(name))
+        return self._scan(rows.withColumn(name, value), name, combine(name), over_earlier, stretches)
 
     def _scan(
-        self, rows: DataFrame, name: str, reduced: Column, look_back: Callable[[WindowSpec], Column]
+        self,
+        rows: DataFrame,
+        name: str,
+        reduced: Column,
+        look_back: Callable[[WindowSpec], Column],
+        stretches: DataFrame | None = None,
     ) -> DataFrame:
         per_key = Window.partitionBy(*self.keys)
         if self.stretch is None:
             return rows.withColumn(name, look_back(per_key.orderBy(*self.order)))
         rows = rows.withColumn("_stretch", self.stretch)
-        stretches = rows.where(self.split).groupBy(*self.keys, "_stretch").agg(reduced.alias(name))
+        if stretches is None:
+            stretches = rows.where(self.split).groupBy(*self.keys, "_stretch").agg(reduced.alias(name))
         inherited = stretches.withColumn(name, look_back(per_key.orderBy("_stretch")))
         # The inherited rows have a null order, which sorts them first and marks them for removal.
         return (

@@ -154,6 +154,15 @@ def join_small(
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head)), list(keys))
 
 
+def collected_if_few(rows: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
+    """Narrow rows, computed once and held as one partition, which can be grouped without a shuffle.
+
+    If there are more than ``max_rows``, they stay on the executors and are computed for each use.
+    """
+    head = rows.limit(max_rows + 1).toArrow()
+    return rows.sparkSession.createDataFrame(head, rows.schema).coalesce(1) if head.num_rows <= max_rows else rows
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = _MAX_BROADCAST_NUMERIC_ROWS) -> DataFrame:
     """Mark rows of a few numbers for broadcast if there are at most ``max_rows``. They should be cached."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

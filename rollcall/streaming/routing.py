@@ -12,11 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.functions.dates import DAY, time_slot
 from rollcall.functions.ids import content_digest
-from rollcall.operators.arrivals import high_marks, with_lateness
+from rollcall.operators.arrivals import block_marks, high_marks, with_lateness
 from rollcall.operators.dedup import earliest_by
 from rollcall.operators.quality import with_rejection
 from rollcall.operators.redrive import accepted_rows, quarantined_rows
-from rollcall.operators.skew import broadcast_if_few, narrowed_to_keys
+from rollcall.operators.skew import broadcast_if_few, collected_if_few, narrowed_to_keys
 from rollcall.operators.summary import as_totals, with_country_and_age
 from rollcall.schemas import MESSAGE, POSITION
 from rollcall.sinks.folder import FolderTable
@@ -55,12 +55,16 @@ def divert_late(
         if marks.holds(batch):
             return
         earlier = marks.read() if marks.exists() else high_marks(arrived.limit(0))
-        lags = with_lateness(arrived.select(*earlier.columns), timedelta(minutes=tolerance_minutes), earlier)
-        with cached(arrived), cached(lags.select(*POSITION, "late_seconds").dropna()) as late_positions:
-            stragglers = broadcast_if_few(late_positions)
-            on_time.append(arrived.join(stragglers, POSITION, "left_anti").select(*arrived.columns), batch)
-            late.append(arrived.join(stragglers, POSITION).select(*arrived.columns, "late_seconds"), batch)
-            marks.replace(high_marks(arrived.select(*earlier.columns).unionByName(earlier)), batch)
+        timed = arrived.select(*earlier.columns)
+        with cached(arrived):
+            # This also fills the cache. Two scans in one query would each read the source to fill it.
+            blocks = collected_if_few(block_marks(timed.unionByName(earlier)))
+            lags = with_lateness(timed, timedelta(minutes=tolerance_minutes), earlier, blocks)
+            with cached(lags.select(*POSITION, "late_seconds").dropna()) as late_positions:
+                stragglers = broadcast_if_few(late_positions)
+                on_time.append(arrived.join(stragglers, POSITION, "left_anti").select(*arrived.columns), batch)
+                late.append(arrived.join(stragglers, POSITION).select(*arrived.columns, "late_seconds"), batch)
+            marks.replace(high_marks(blocks), batch)
 
     return each_batch(messages, route)
 

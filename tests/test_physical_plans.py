@@ -1,6 +1,7 @@
 """What Spark is asked to do: how often it parses, what it reads and what it shuffles."""
 
 import re
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -11,8 +12,9 @@ from rollcall.plans import audience, learning, monitoring, stores
 from rollcall.sinks.folder import FolderTable
 from rollcall.sources.logs import FolderLog, stream_folder
 from rollcall.sources.tables import DETAIL, MESSAGES, RESPONSES
+from rollcall.streaming import routing
 from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, start
-from tests.building import frame
+from tests.building import GrowingLog, frame, message
 from tests.comparing import assert_rows
 
 
@@ -149,3 +151,20 @@ def test_the_access_export_shuffles_and_sorts_contents_once_and_does_not_count_a
     (plan,) = plans
     assert re.findall(r"\) (Exchange|Sort)\nInput .*content#", plan) == ["Exchange", "Sort"]
     assert "HashAggregate" not in steps(plan) and "BroadcastExchange" not in steps(plan)
+
+
+def test_one_summary_of_a_batch_serves_both_its_lateness_and_its_new_marks(spark, tmp_path, settings, plan_of):
+    settings({"spark.sql.adaptive.enabled": False})
+
+    class Explained(FolderTable):
+        def _commit(self, rows, *arguments, **options):
+            self.steps = steps(plan_of(rows))
+            return super()._commit(rows, *arguments, **options)
+
+    log = GrowingLog(spark, tmp_path)
+    log.arrive(message("x", minute=100))
+    log.arrive(message("x", minute=0), message("x", minute=200))
+    on_time, late, marks = (Explained(spark, tmp_path / name) for name in ("on_time", "late", "marks"))
+    log.catch_up(partial(routing.divert_late, on_time=on_time, late=late, marks=marks))
+    assert late.steps.count("Exchange") == 1
+    assert {"Scan", "InMemoryTableScan", "Exchange"}.isdisjoint(marks.steps)

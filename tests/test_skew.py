@@ -9,6 +9,7 @@ from rollcall.operators.skew import (
     PIECE_ROWS_SETTING,
     Groups,
     broadcast_if_few,
+    collected_if_few,
     counted_join,
     draw_hot_keys,
     join_small,
@@ -110,6 +111,15 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, facts, capsys, max_r
         assert_rows(joined, rows_of(facts.join(lookup, "key")))
 
 
+@pytest.mark.parametrize("max_rows, source", [(500, "LocalTableScan"), (499, "Range")])
+def test_rows_are_collected_only_within_their_bound(spark, capsys, max_rows, source):
+    rows = spark.range(500).selectExpr("nullif(id, 7) AS key", "timestamp_micros(id) AS instant")
+    kept = collected_if_few(rows, max_rows)
+    kept.explain()
+    assert source in capsys.readouterr().out
+    assert_rows(kept, rows_of(rows))
+
+
 @pytest.mark.parametrize("max_rows, join", [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
 def test_wanted_keys_are_broadcast_only_within_their_bound(spark, facts, capsys, max_rows, join):
     narrowed = narrowed_to_keys(facts, spark.range(100).selectExpr("id DIV 2 AS key"), max_rows)

@@ -176,6 +176,20 @@ def test_routed_messages_are_whole_and_in_exactly_one_store(spark, log, tmp_path
     assert_rows(on_time.read().union(late.read().drop("late_seconds")), rows_of(log.source().read()))
 
 
+def test_marks_carry_over_blocks_and_batches_despite_nulls_copies_and_an_empty_batch(spark, log, as_if_huge, tmp_path):
+    on_time, late, marks = (FolderTable(spark, tmp_path / name) for name in ("on_time", "late", "marks"))
+    newest = message("x", minute=200, msg_offset=0)
+    log.arrive(newest, newest, message("x", msg_timestamp=None), message(None, minute=10, msg_offset=9))
+    log.arrive(message("x", minute=5, partition=1), message("x", minute=7, partition=None))
+    minutes = {10: 140, 11: 139, 40: 300, 90: 0}
+    log.arrive(*[message("x", minute=minute, msg_offset=offset) for offset, minute in minutes.items()])
+    log.arrive()
+    log.catch_up(partial(routing.divert_late, on_time=on_time, late=late, marks=marks))
+    assert_rows(late.read().select("msg_offset", "late_seconds"), [(9, 11400), (11, 3660), (90, 18000)])
+    assert_rows(on_time.read().union(late.read().drop("late_seconds")), rows_of(log.source().read()))
+    assert_rows(marks.read(), [(0, 90, at(300)), (1, 4, at(5)), (None, 5, at(7))])
+
+
 def test_the_quarantine_keeps_the_original_bytes(spark, log, table, tmp_path):
     quarantine = FolderTable(spark, tmp_path / "quarantine")
     log.arrive(message(user("A", 0, phone="(555)")), message(b"\xff{", "k"), message(user("A", 121), ""))
