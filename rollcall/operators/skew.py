@@ -168,14 +168,18 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = _MAX_BROADCAST_NUMERIC_ROW
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def narrowed_to_keys(rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BROADCAST_NUMERIC_ROWS) -> DataFrame:
+def narrowed_to_keys(
+    rows: DataFrame, wanted: DataFrame, max_rows: int = _MAX_BROADCAST_NUMERIC_ROWS, wanted_rows: int | None = None
+) -> DataFrame:
     """All rows that agree with a row of ``wanted`` in its columns, and perhaps very few others.
 
     Up to ``max_rows``, the wanted keys are broadcast as hashes, so a large table is scanned but not
-    shuffled. ``wanted`` is counted first and should be cached.
+    shuffled. Unless ``wanted_rows`` gives their number, they are counted first and should be cached.
     """
     keys = wanted.columns
-    if wanted.count() > max_rows:
+    if wanted_rows is None:
+        wanted_rows = wanted.count()
+    if wanted_rows > max_rows:
         return salted_join(rows, wanted.distinct(), keys, "left_semi").select(*rows.columns)
     hashes = wanted.select(key_hash(keys).alias("_hash"))
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("_hash"), "left_semi")

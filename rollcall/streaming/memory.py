@@ -6,7 +6,7 @@ no reader minds. A memory belongs to the checkpoint of the query that first wrot
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,14 +103,23 @@ class KeyedMemory(Memory):
 class DailyMemory(Memory):
     """Rows in a folder for each value of their ``day``. A batch opens only the days that it touches."""
 
-    def recall(self, incoming: DataFrame, batch: Batch) -> DataFrame:
-        """The rows of earlier batches, with their number, on the days of ``incoming``, which should be cached."""
-        if self._described(batch):
-            # The calendar bounds what is collected here.
-            days = [self._root / f"{DAY}={day}" for (day,) in incoming.select(DAY).distinct().collect()]
-            if folders := [str(day) for day in days if day.exists()]:
-                stored = incoming.sparkSession.read.load(folders, "parquet", self._schema(), basePath=str(self._root))
-                return stored.where(F.col(BATCH) < batch.number)
+    def shared_days(self, incoming: DataFrame, batch: Batch) -> dict[int, int]:
+        """The days of ``incoming`` on which anything is remembered, each with its number of incoming rows."""
+        if not self._described(batch):
+            return {}
+        # The calendar bounds what is collected here.
+        return {day: rows for day, rows in incoming.groupBy(DAY).count().collect() if self._folder(day).exists()}
+
+    def recall(self, incoming: DataFrame, batch: Batch, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of earlier batches, with their number, on the days of ``incoming``.
+
+        Unless its ``shared_days`` are given, ``incoming`` is read for them and should be cached.
+        """
+        if days is None:
+            days = self.shared_days(incoming, batch)
+        if folders := [str(self._folder(day)) for day in days]:
+            stored = incoming.sparkSession.read.load(folders, "parquet", self._schema(), basePath=str(self._root))
+            return stored.where(F.col(BATCH) < batch.number)
         return incoming.withColumn(BATCH, F.lit(batch.number)).limit(0)
 
     def remember(self, rows: DataFrame, batch: Batch) -> None:
@@ -119,3 +128,6 @@ class DailyMemory(Memory):
     def read(self) -> DataFrame:
         """The rows of all days and batches."""
         return self.spark.read.schema(self._schema()).parquet(str(self._root))
+
+    def _folder(self, day: int) -> SharedPath:
+        return self._root / f"{DAY}={day}"

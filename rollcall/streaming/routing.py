@@ -75,13 +75,16 @@ def drop_retries(
     """Append each send once to a cleaned log, and add the new sends to stored country totals.
 
     Messages with the same key, value and timestamp are one send. Since copies share a timestamp, a
-    batch is compared only with the digests that ``seen`` holds for its own days.
+    batch is compared with the digests in ``seen`` only on the days that both have.
     """
 
     def clean(arrived: DataFrame, batch: Batch) -> None:
         with cached(earliest_by(arrived, _SEND, POSITION)) as sends:
             digests = sends.select(*_SEND, time_slot("msg_timestamp", DAY).alias("day"))
-            known = narrowed_to_keys(seen.recall(digests, batch), sends.select(*_SEND)).select(*_SEND)
+            days = seen.shared_days(digests, batch)
+            stored = seen.recall(digests, batch, days)
+            maybe_seen = digests.where(F.col("day").isin(list(days))).select(*_SEND)
+            known = narrowed_to_keys(stored, maybe_seen, wanted_rows=sum(days.values())).select(*_SEND)
             cleaned.append(sends.join(known.distinct(), _SEND, "left_anti").select(*MESSAGE.names), batch)
             seen.remember(digests, batch)
         merge_totals(summary, as_totals(with_country_and_age(cleaned.last_written())), batch)

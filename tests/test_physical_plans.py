@@ -13,6 +13,7 @@ from rollcall.sinks.folder import FolderTable
 from rollcall.sources.logs import FolderLog, stream_folder
 from rollcall.sources.tables import DETAIL, MESSAGES, RESPONSES
 from rollcall.streaming import routing
+from rollcall.streaming.memory import DailyMemory
 from rollcall.streaming.runtime import UNTIL_CAUGHT_UP, start
 from tests.building import GrowingLog, frame, message
 from tests.comparing import assert_rows
@@ -168,3 +169,25 @@ def test_one_summary_of_a_batch_serves_both_its_lateness_and_its_new_marks(spark
     log.catch_up(partial(routing.divert_late, on_time=on_time, late=late, marks=marks))
     assert late.steps.count("Exchange") == 1
     assert {"Scan", "InMemoryTableScan", "Exchange"}.isdisjoint(marks.steps)
+
+
+def test_dropping_retries_sizes_up_a_batch_once_and_the_first_not_at_all(spark, tmp_path, monkeypatch):
+    frames, actions = type(spark.range(0)), []
+
+    def noted(action):
+        def run(rows):
+            actions.append(action.__name__)
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frames, name, noted(getattr(frames, name)))
+    log = GrowingLog(spark, tmp_path)
+    log.arrive(message("x"))
+    log.arrive(message("x"), message("x", minute=1500))
+    cleaned, totals = FolderTable(spark, tmp_path / "cleaned"), FolderTable(spark, tmp_path / "totals")
+    seen = DailyMemory(spark, tmp_path / "seen")
+    log.catch_up(partial(routing.drop_retries, cleaned=cleaned, summary=totals, seen=seen))
+    assert actions == ["collect"]
+    assert_rows(cleaned.read().select("msg_offset"), [(0,), (2,)])

@@ -167,6 +167,21 @@ def test_sends_that_differ_only_in_where_bytes_stand_are_all_kept(spark, log, ta
     assert sorted(row.msg_offset for row in table.read().collect()) == [0, 1, 2, 3, 4, 10]
 
 
+def test_retries_are_found_on_old_and_new_days_among_nulls_copies_and_an_empty_batch(spark, log, table, tmp_path):
+    # The junk value is made up for the test.
+    junk, blank = message("{junk", minute=3000), message(None)
+    old, timeless = message(user("A", 20), msg_offset=0), message(user("B", 30), msg_timestamp=None)
+    log.arrive(old, old, blank, timeless, timeless)
+    log.arrive(message(user("A", 40), minute=1500))
+    log.arrive(old, blank, junk, junk, timeless)
+    log.arrive()
+    totals, seen = FolderTable(spark, tmp_path / "totals"), DailyMemory(spark, tmp_path / "seen")
+    log.catch_up(partial(routing.drop_retries, cleaned=table, summary=totals, seen=seen))
+    # A send without a timestamp is recognized only within its batch.
+    assert sorted(row.msg_offset for row in table.read().collect()) == [0, 2, 3, 5, 8, 10]
+    assert_rows(totals.read().select("country", "user_count"), [("A", 2), ("B", 2), (None, 2)])
+
+
 def test_routed_messages_are_whole_and_in_exactly_one_store(spark, log, tmp_path):
     on_time, late, marks = (FolderTable(spark, tmp_path / name) for name in ("on_time", "late", "marks"))
     for batch in BATCHES:
